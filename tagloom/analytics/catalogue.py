@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.feed_layout import ID_COLUMN, SCORE_COLUMNS, SCORE_TAGS, TAG_NAMES
+from tagloom.feed_layout import ID_COLUMN, SCORE_COLUMNS, TAG_NAMES
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
 from tagloom.operators.deliveries import final_deliveries
 from tagloom.operators.matching import Criteria, GroupMatcher, assign_groups, group_tag_sets, score_group_pairs
-from tagloom.operators.scoring import in_range_sql, score_features
-from tagloom.operators.tagging import EarnedTags, lowest_thresholds
+from tagloom.operators.scoring import valid_score_means
+from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds
 
 
 def _tag_sets(customers: DataFrame) -> DataFrame:
@@ -140,18 +140,18 @@ def score_profiles(feed: DataFrame, rules: DataFrame, groups: DataFrame) -> Data
     A member is a customer on one day, with the mean of their valid values, so many rows give nobody more weight. Tags
     and means come from the same aggregation, which spares a join of the assignments back to the feed.
     """
-    earned = EarnedTags(lowest_thresholds(rules))
-    means = F.expr(f"array({', '.join(f'avg({in_range_sql(tag)})' for tag in SCORE_TAGS)}) AS means")
+    earned = TagBits(earning_conditions(lowest_thresholds(rules)))
     members = (
-        score_features(final_deliveries(feed).where(F.col(ID_COLUMN).isNotNull()), keep=["received_at"])
-        .groupBy("received_at", "cust_uuid")
-        .agg(means, *earned.aggregates())
+        final_deliveries(feed)
+        .where(F.col(ID_COLUMN).isNotNull())
+        .groupBy("received_at", F.col(ID_COLUMN).alias("cust_uuid"))
+        .agg(valid_score_means().alias("means"), *earned.aggregates())
+        .where(earned.any_set())
         .select("cust_uuid", "means", earned.tags().alias("tags"))
     )
     score = Window.partitionBy("place")
     return (
         assign_groups(members, groups)
-        .where("size(tags) > 0")
         .selectExpr("group_uuid", "posexplode(means) AS (place, value)")
         .groupBy("group_uuid", "place")
         .agg(F.count("value").alias("members"), F.sum("value").alias("total"))

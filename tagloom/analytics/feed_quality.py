@@ -6,14 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.feed_layout import FEED_COLUMNS, FLAG_COLUMNS, ID_COLUMN, MAX_SCORE, SCORE_COLUMNS, TAG_NAMES
+from tagloom.feed_layout import FEATURES, FEED_COLUMNS, FLAG_COLUMNS, ID_COLUMN, MAX_SCORE, SCORE_COLUMNS, SCORE_TAGS
 from tagloom.functions.quoting import sql_array, sql_text, sql_texts
-from tagloom.operators.scoring import score_features
+from tagloom.operators.scoring import score_sql, spells_sql
+from tagloom.operators.tagging import TagBits
+from tagloom.scaling.scratch import checkpointed
 from tagloom.scaling.skew import join_spreading_hot_keys
 
 # Ten ranges of valid scores, then one bin for scores out of range and one for nulls.
 _DRIFT_BINS = 12
 
+# Up to this many repeated ids are broadcast, as 8-byte hashes, to pick out their rows without shuffling the feed.
+MAX_BROADCAST_IDS = 2_000_000
+
 
 def profile_columns(feed: DataFrame) -> DataFrame:
     """Per delivery and feed column: the exact numbers of rows, nulls, distinct values and odd values.
@@ -24,7 +29,7 @@ def profile_columns(feed: DataFrame) -> DataFrame:
     others = [column for column in FEED_COLUMNS if column not in (ID_COLUMN, *FLAG_COLUMNS, *SCORE_COLUMNS)]
     profiles = [
         _profile(feed, [ID_COLUMN], is_odd="false"),
-        _profile(feed, FLAG_COLUMNS, is_odd="lower(value) NOT IN ('true', 'false')"),
+        _profile(feed, FLAG_COLUMNS, is_odd=f"NOT ({spells_sql('value', 'true')} OR {spells_sql('value', 'false')})"),
         _profile(feed, SCORE_COLUMNS, is_odd=f"value < 0 OR value > {MAX_SCORE}"),
         _profile(feed, others, is_odd="false"),
     ]
@@ -47,47 +52,64 @@ def _profile(feed: DataFrame, columns: Sequence[str], is_odd: str) -> DataFrame:
     )
 
 
-def conflicting_rows(feed: DataFrame) -> DataFrame:
+def conflicting_rows(feed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
     """The ids with several rows in one delivery: how many, how many differ, and the `conflicting_columns`, ascending.
 
-    Null is a value like any other. Ids are counted on their own first, so that only repeated ones are compared.
+    Null is a value like any other. Ids are counted on their own first, so that only the rows of repeated ones are
+    compared, and cells are compared by their 64-bit hashes, which aggregate in place whatever their length.
     """
     key = ["received_at", ID_COLUMN]
     columns = sorted(column for column in FEED_COLUMNS if column != ID_COLUMN)
-    repeated = feed.groupBy(*key).count().where("count > 1").drop("count")
-    variants = join_spreading_hot_keys(feed, repeated, key, "left_semi").groupBy(*key, *columns).count()
-
-    def name_if_conflicting(column: str) -> str:
-        differs = f"min({column}) != max({column}) OR count({column}) NOT IN (0, count(*))"
-        return f"IF({differs}, {sql_text(column)}, NULL)"
-
-    return variants.groupBy(*key).agg(
-        F.expr("sum(count) AS row_count"),
-        F.expr("count(*) AS distinct_rows"),
-        F.expr(f"concat_ws(',', {', '.join(map(name_if_conflicting, columns))}) AS conflicting_columns"),
+    repeated = checkpointed(feed.groupBy(*key).count().where("count > 1").select(F.xxhash64(*key).alias("digest")))
+    rows = feed.withColumn("digest", F.xxhash64(*key))
+    if repeated.count() <= max_broadcast_ids:
+        rows = rows.join(F.broadcast(repeated), "digest", "left_semi")
+    else:
+        rows = join_spreading_hot_keys(rows, repeated, ["digest"], "left_semi")
+
+    cells = F.expr(f"array({', '.join(f'xxhash64({column})' for column in columns)}) AS cells")
+    names = (f"IF(min(cells[{n}]) != max(cells[{n}]), {sql_text(name)}, NULL)" for n, name in enumerate(columns))
+    return (
+        rows.groupBy(*key, cells)
+        .count()
+        .groupBy(*key)
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS distinct_rows"),
+            F.expr(f"concat_ws(',', {', '.join(names)}) AS conflicting_columns"),
+        )
+        .where("row_count > 1")
     )
 
 
 def score_changes(feed: DataFrame) -> DataFrame:
     """Every score that differs between a delivery and the customer's previous one, nulls on either side aside.
 
-    A customer's score in a delivery is the greatest among their rows.
+    A customer's score in a delivery is the greatest among their rows. Yes-or-no scores are shuffled as single bits.
     """
-    scores = score_features(feed.where(F.col(ID_COLUMN).isNotNull()), keep=["received_at"])
-    greatest = F.expr(f"array({', '.join(f'max({tag})' for tag in TAG_NAMES)}) AS scores")
+    yes_or_no = {feature.tag: f"{score_sql(feature)} > 0" for feature in FEATURES if feature.tag not in SCORE_TAGS}
+    tags = [*sorted(yes_or_no), *SCORE_TAGS]
+    numbers = F.expr(f"array({', '.join(f'max({column})' for column in SCORE_COLUMNS)}) AS numbers")
+    scores = F.struct(F.array(*TagBits(yes_or_no).aggregates()).alias("words"), numbers)
+
+    def score_at_place(scores: str) -> str:
+        bit = TagBits.bit_sql(f"{scores}.words", "place")
+        return f"IF(place < {len(yes_or_no)}, {bit} * {MAX_SCORE}L, {scores}.numbers[place - {len(yes_or_no)}])"
+
     return (
-        scores.groupBy("cust_uuid", "received_at")
-        .agg(greatest)
+        feed.where(F.col(ID_COLUMN).isNotNull())
+        .groupBy(F.col(ID_COLUMN).alias("cust_uuid"), "received_at")
+        .agg(scores.alias("scores"))
         .withColumn("previous", F.lag("scores").over(Window.partitionBy("cust_uuid").orderBy("received_at")))
-        .selectExpr("cust_uuid", "received_at", "scores", "posexplode(previous) AS (place, previous_score)")
-        .where("previous_score != scores[place]")
+        .withColumn("place", F.expr(f"explode(sequence(0, {len(tags) - 1}))"))
         .selectExpr(
             "cust_uuid",
             "received_at",
-            f"{sql_texts(TAG_NAMES)}[place] AS tag_name",
-            "previous_score",
-            "scores[place] AS new_score",
+            f"{sql_texts(tags)}[place] AS tag_name",
+            f"{score_at_place('previous')} AS previous_score",
+            f"{score_at_place('scores')} AS new_score",
         )
+        .where("previous_score != new_score")
     )
 
 

@@ -1,44 +1,43 @@
 """Each customer's nearest neighbours by the Jaccard similarity of their tags: exact, without comparing all pairs.
 
-With a few dozen tags, any bucket keyed by a tag or a MinHash band holds a fixed share of all customers. So customers
-are first reduced to their distinct tag sets, called profiles, which find each other in two ways:
-
-* A short profile lists every subset that is large enough to be its whole overlap with a neighbour. The best partners
-  through a subset are the shortest profiles that contain it, so only those few are kept, and the work is linear.
-* A long profile has too many subsets. It is joined to the profiles that share a combination of its rarest tags, as
-  every similar one must (prefix filtering).
-
-The more profiles there are, the longer those that count as short, which keeps the join from dominating at any scale.
+With a few dozen tags, any bucket keyed by one tag or one MinHash band holds a fixed share of all customers. So the
+buckets here deepen until they are small, which extends prefix filtering:
+
+* Customers are reduced to their distinct tag sets, called profiles, with the tags ordered rarest first.
+* A profile enters a bucket for each tag that could be the first it shares with a neighbour. There are few of those, as
+  a neighbour lacks only a few of its tags.
+* A small bucket is searched in a task. A crowded one is split by the tag that could be shared next, and so on.
+* Two profiles may share only the tags that name a crowded bucket. Then the best partners are simply its shortest
+  profiles, so no comparison is needed.
 """
 
-import math
-from collections.abc import Iterable
 from fractions import Fraction
-from itertools import combinations
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions.matrices import incidence, top_cells
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
-from tagloom.scaling.bounded import local_table
 from tagloom.scaling.scratch import checkpointed
 from tagloom.scaling.skew import join_spreading_hot_keys
 
-# Listing one subset costs about as much as having this many possible partners in the join.
-_PARTNERS_PER_SUBSET = 200
-_ALWAYS_LISTED_SUBSETS = 50
-_MAX_PATTERNS = 100_000
+MAX_BUCKET = 1024
+
+# Any fixed order of the tags gives the same result; only this many of the commonest are ordered by their counts.
 _RANKED_TAGS = 256
-_SALTS = 8
 
 
 def similar_customers(
-    customers: DataFrame, neighbours: int = 5, min_similarity: float = 0.7, longest_short: int | None = None
+    customers: DataFrame, neighbours: int = 5, min_similarity: float = 0.7, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
     """Up to `neighbours` rows per `cust_uuid`: a `neighbour_uuid` and its `similarity`, at least `min_similarity`.
 
-    `longest_short` overrides up to how many tags a profile counts as short. It changes the cost, not the result.
+    `max_bucket` is the most profiles that a task compares with each other. It changes the cost, not the result.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
@@ -46,134 +45,85 @@ def similar_customers(
     identified = customers.where("cust_uuid IS NOT NULL")
     members = checkpointed(identified.select("cust_uuid", tag_set("tags").alias("tags"))).where("size(tags) > 0")
     profiles = checkpointed(_profiles(members, neighbours + 1))
-    sizes = dict(profiles.groupBy("size").count().collect())
-    if longest_short is None:
-        longest_short = _longest_short(sizes, threshold)
 
-    pairs = _pairs_by_subset(profiles, [size for size in sizes if size <= longest_short], threshold, neighbours + 1)
-    if any(size > longest_short for size in sizes):
-        pairs = pairs.unionByName(_pairs_by_rare_tags(profiles, sizes, threshold, longest_short))
-    found = pairs.groupBy("profile", "partner").agg(F.max("similarity").alias("similarity"))
-    nearest = _first(found, ["profile"], [F.desc("similarity"), "partner"], neighbours + 1)
-
-    others = f"slice(filter(candidates, candidate -> candidate.neighbour_uuid != cust_uuid), 1, {neighbours})"
-    return (
-        join_spreading_hot_keys(members, _candidates(profiles, nearest, min_similarity), ["tags"])
-        .selectExpr("cust_uuid", f"inline({others})")
-        .select("cust_uuid", "neighbour_uuid", "similarity")
+    found = _similar_profiles(profiles, threshold, neighbours + 1, max_bucket)
+    pairs = found.groupBy("profile", "partner").agg(F.max("similarity").alias("similarity"))
+    candidates = (
+        _first(pairs, "profile", [F.desc("similarity"), F.col("partner")], neighbours + 1)
+        .join(profiles.selectExpr("profile AS partner", "explode(examples) AS neighbour_uuid"), "partner")
+        .groupBy("profile")
+        .agg(F.expr("sort_array(collect_list(struct(similarity, neighbour_uuid)), false) AS candidates"))
+        .join(profiles.select("profile", "tags"), "profile")
     )
+    others = f"slice(filter(candidates, candidate -> candidate.neighbour_uuid != cust_uuid), 1, {neighbours})"
+    nearest = join_spreading_hot_keys(members, candidates, ["tags"]).selectExpr("cust_uuid", f"inline({others})")
+    return nearest.select("cust_uuid", "neighbour_uuid", "similarity")
 
 
-def _first(rows: DataFrame, keys: list[str], order: list, count: int) -> DataFrame:
+def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFrame:
     """The first rows of each key. Spark applies such a limit before the shuffle too, so hot keys do no harm."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") <= count).drop("_place")
 
 
 def _profiles(members: DataFrame, examples: int) -> DataFrame:
-    """The distinct tag sets, numbered shortest first, with a few `examples` of holders and the tags as `codes`.
-
-    Codes are in one order for everyone, rarest tag first. `bits` folds them into 64 bits.
-    """
+    """The distinct tag sets, each named for the first of a few `examples` of holders, with `codes` rarest first."""
     counts = members.selectExpr("explode(tags) AS tag").groupBy("tag").count()
     common = [row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_RANKED_TAGS)]
     code = f"coalesce(nullif(array_position({sql_texts(reversed(common))}, tag), 0), xxhash64(tag) | shiftleft(1L, 63))"
     return (
-        _first(members, ["tags"], ["cust_uuid"], examples)
+        _first(members, "tags", [F.col("cust_uuid")], examples)
         .groupBy("tags")
-        .agg(F.collect_list("cust_uuid").alias("examples"))
-        .withColumn("size", F.size("tags"))
-        .orderBy("size", F.xxhash64("tags"))
-        .selectExpr("*", "monotonically_increasing_id() AS profile", f"sort_array(transform(tags, tag -> {code})) AS ranks")
-        .withColumn("codes", F.expr("transform(ranks, rank -> xxhash64(rank))"))
-        .withColumn("bits", F.expr("aggregate(ranks, 0L, (bits, rank) -> bits | shiftleft(1L, CAST(rank & 63 AS int)))"))
-        .withColumn("all_codes", F.expr("aggregate(codes, 0L, (total, code) -> total ^ code)"))
-        .drop("ranks")
+        .agg(F.min("cust_uuid").alias("profile"), F.collect_list("cust_uuid").alias("examples"))
+        .selectExpr("*", "size(tags) AS size", f"sort_array(transform(tags, tag -> {code})) AS codes")
     )
 
 
-def _spare(size: int, threshold: Fraction) -> int:
-    """How many of a profile's tags a neighbour may lack."""
-    return size - math.ceil(size * threshold)
-
-
-def _longest_short(sizes: dict[int, int], threshold: Fraction) -> int:
-    patterns = 0
-    for size in sorted(sizes):
-        subsets = sum(math.comb(size, dropped) for dropped in range(_spare(size, threshold) + 1))
-        partners = sum(count for other, count in sizes.items() if size * threshold <= other <= size / threshold)
-        patterns += subsets
-        if patterns > _MAX_PATTERNS or subsets > max(_ALWAYS_LISTED_SUBSETS, partners / _PARTNERS_PER_SUBSET):
-            return size - 1
-    return max(sizes, default=0)
-
-
-def _with_signatures(profiles: DataFrame, patterns: Iterable[tuple[int, tuple[int, ...]]]) -> DataFrame:
-    """One row per profile and pattern of its size, whose `signature` combines the codes at the pattern's `places`."""
-    patterns = list(patterns)
-    table = local_table(profiles.sparkSession, patterns, "size int, places array<int>")
-    longest = max((len(places) for _, places in patterns), default=0)
-    signature = " ^ ".join(["0L", *(f"coalesce(get(codes, get(places, {n})), 0)" for n in range(longest))])
-    # Profiles are stored by size, and the long ones have by far the most patterns.
-    spread = profiles.repartition(int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), "profile")
-    return spread.join(table, "size").withColumn("signature", F.expr(signature))
-
-
-def _pairs_by_subset(profiles: DataFrame, sizes: list[int], threshold: Fraction, kept: int) -> DataFrame:
-    """Pairs of short profiles, each also with itself. The greatest `similarity` found for a nearest pair is exact."""
-    dropped = (
-        (size, places)
-        for size in sizes
-        for count in range(_spare(size, threshold) + 1)
-        for places in combinations(range(size), count)
-    )
-    subsets = _with_signatures(profiles, dropped).selectExpr(
-        "all_codes ^ signature AS subset", "profile", "size", "size - size(places) AS shared"
-    )
-    shortest = _first(subsets, ["subset"], ["profile"], kept)
-    return (
-        subsets.join(shortest.selectExpr("subset", "profile AS partner", "size AS partner_size"), "subset")
-        .selectExpr("profile", "partner", "shared / (size + partner_size - shared) AS similarity")
-        .where(F.col("similarity") >= float(threshold))
-    )
+def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_bucket: int) -> DataFrame:
+    """Pairs that include each `profile` with its `kept` nearest, itself first.
 
-
-def _pairs_by_rare_tags(profiles: DataFrame, sizes: Iterable[int], threshold: Fraction, longest_short: int) -> DataFrame:
-    """All similar pairs in which a profile is long, in both directions, and each long profile with itself."""
-    least_shared = math.ceil((longest_short + 1) * threshold)
-    spares = {size: _spare(size, threshold) for size in sizes if size >= least_shared}
-    width = min(4, least_shared)
-    while width > 1 and sum(math.comb(spare + width, width) for spare in spares.values()) > _MAX_PATTERNS:
-        width -= 1
-    rarest = ((size, places) for size, spare in spares.items() for places in combinations(range(spare + width), width))
-    keyed = _with_signatures(profiles, rarest).select("signature", "profile", "size", "bits", "codes")
-
-    long = keyed.where(F.col("size") > longest_short).selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    partners = keyed.toDF("signature", "partner", "partner_size", "partner_bits", "partner_codes")
-    partners = partners.withColumn("salt", F.pmod(F.hash("partner"), F.lit(_SALTS)))
-    # Differing bits never outnumber differing tags, so this cheap test turns away most pairs and no similar one.
-    slack = (1 - threshold) / (1 + threshold)
-    plausible = f"bit_count(bits ^ partner_bits) * {slack.denominator}L <= (size + partner_size) * {slack.numerator}L"
-    return (
-        long.join(partners, ["signature", "salt"])
-        .where(f"partner <= profile AND {plausible}")
-        .withColumn("shared", F.size(F.array_intersect("codes", "partner_codes")))
-        .withColumn("similarity", F.expr("shared / (size + partner_size - shared)"))
-        .where(F.col("similarity") >= float(threshold))
-        .selectExpr("stack(2, profile, partner, partner, profile) AS (one, other)", "similarity")
-        .toDF("profile", "partner", "similarity")
-    )
-
-
-def _candidates(profiles: DataFrame, nearest: DataFrame, min_similarity: float) -> DataFrame:
-    """Per tag set, the example customers of its nearest profiles, most similar first, checked on the tags themselves."""
-    partners = profiles.selectExpr("profile AS partner", "tags AS partner_tags", "examples")
-    similarity = "size(array_intersect(tags, partner_tags)) / size(array_union(tags, partner_tags)) AS similarity"
+    A pair may be found several times; for the nearest ones, the greatest `similarity` found is the exact one.
+    """
+    spare = f"CAST(size * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator} AS int)"
+    pairs = [profiles.selectExpr("profile", "profile AS partner", "1D AS similarity")]
+    crowded = profiles.selectExpr("profile", "size", "codes", "CAST(array() AS array<bigint>) AS bucket", "-1 AS place")
+    while True:
+        next_shared = F.expr(f"explode(sequence(place + 1, least(size(bucket) + {spare}, size - 1)))")
+        entries = (
+            crowded.where("place + 1 < size")
+            .withColumn("place", next_shared)
+            .withColumn("bucket", F.expr("array_append(bucket, codes[place])"))
+        )
+        counts = checkpointed(entries.groupBy("bucket").count().where("count > 1"))
+        small, large = counts.where(f"count <= {max_bucket}"), counts.where(f"count > {max_bucket}")
+        pairs.append(_search_buckets(entries.join(small, "bucket", "left_semi"), float(threshold), kept))
+        if large.isEmpty():
+            return reduce(DataFrame.unionByName, pairs)
+        crowded = checkpointed(entries.join(large, "bucket", "left_semi"))
+        pairs.append(_pair_with_shortest(crowded, float(threshold), kept))
+
+
+def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFrame:
+    def search(bucket: pa.Table) -> pa.Table:
+        codes = bucket["codes"].combine_chunks()
+        held = incidence(codes, pc.unique(codes.flatten()))
+        shared, sizes = held @ held.T, held.sum(axis=1, dtype=np.float64)
+        similarity = shared / (sizes[:, None] + sizes - shared)
+        one, other = top_cells(similarity * (similarity >= threshold), kept)
+        names = bucket["profile"]
+        return pa.table({"profile": names.take(one), "partner": names.take(other), "similarity": similarity[one, other]})
+
+    # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
+    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = entries.select("bucket", "profile", "codes").repartition(tasks, "bucket").groupBy("bucket")
+    return buckets.applyInArrow(search, "profile string, partner string, similarity double")
+
+
+def _pair_with_shortest(crowded: DataFrame, threshold: float, kept: int) -> DataFrame:
+    enough = crowded.where(F.size("bucket") / F.col("size") >= threshold).select("bucket", "profile", "size")
+    shortest = _first(enough, "bucket", [F.col("size"), F.col("profile")], kept).toDF("bucket", "partner", "partner_size")
     return (
-        nearest.join(partners, "partner")
-        .join(profiles.select("profile", "tags"), "profile")
-        .selectExpr("profile", "tags", similarity, "explode(examples) AS neighbour_uuid")
-        .groupBy("profile", "tags")
-        .agg(F.expr("sort_array(collect_list(struct(similarity, neighbour_uuid)), false) AS candidates"))
-        .select("tags", F.filter("candidates", lambda found: found.similarity >= min_similarity).alias("candidates"))
+        join_spreading_hot_keys(enough, shortest, ["bucket"])
+        .selectExpr("profile", "partner", "size(bucket) / (size + partner_size - size(bucket)) AS similarity")
+        .where(F.col("similarity") >= threshold)
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.business_time import day_of_minute
 from tagloom.functions.tags import tag_set
+from tagloom.functions.text import strip
 
 # 2 ** 14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -35,8 +36,10 @@ def group_reach(log: DataFrame) -> DataFrame:
 
 def tag_sketches(snapshots: DataFrame) -> DataFrame:
     """A `sketch` of the holders of each `tag` on each `exec_date`."""
-    held = _identified(snapshots).select("exec_date", "customer", F.explode(tag_set("tags")).alias("tag"))
-    return held.groupBy("exec_date", "tag").agg(_sketch())
+    held = _identified(snapshots).select("exec_date", "customer", F.explode("tags").alias("entry"))
+    # A sketch ignores repeats, so entries need cleaning only once per spelling, not once per customer.
+    spellings = held.groupBy("exec_date", "entry").agg(_sketch()).withColumn("tag", F.explode(F.array(strip("entry"))))
+    return spellings.where("tag != ''").groupBy("exec_date", "tag").agg(F.hll_union_agg("sketch", True).alias("sketch"))
 
 
 def tag_list_reach(

@@ -10,8 +10,7 @@ from tagloom.functions.business_time import business_day
 from tagloom.functions.quoting import sql_array, sql_texts
 from tagloom.operators.deliveries import final_deliveries
 from tagloom.operators.matching import GroupMatcher
-from tagloom.operators.scoring import score_features
-from tagloom.operators.tagging import EarnedTags, lowest_thresholds, usable_rules
+from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds, usable_rules
 from tagloom.scaling.bounded import local_table
 from tagloom.scaling.ordered import with_total_before
 from tagloom.scaling.scratch import checkpointed
@@ -89,16 +88,19 @@ def threshold_change_impact(feed: DataFrame, rules: DataFrame, groups: DataFrame
     """
     stored = lowest_thresholds(rules)
     raised = {tag: threshold + raise_by * (tag in SCORE_TAGS) for tag, threshold in stored.items()}
-    scenarios = {"from_group": EarnedTags(stored, "stored"), "to_group": EarnedTags(raised, "raised")}
+    scenarios = {
+        "from_group": TagBits(earning_conditions(stored), "stored"),
+        "to_group": TagBits(earning_conditions(raised), "raised"),
+    }
     customers = (
-        score_features(final_deliveries(feed), keep=["received_at"])
-        .groupBy("received_at", "cust_uuid")
+        final_deliveries(feed)
+        .groupBy("received_at", F.col(ID_COLUMN).alias("cust_uuid"))
         .agg(*(word for earned in scenarios.values() for word in earned.aggregates()))
     )
     matcher = GroupMatcher(groups)
     for name, earned in scenarios.items():
         assigned = matcher.assign(customers.withColumn("tags", earned.tags()))
-        customers = assigned.withColumn(name, F.expr("IF(size(tags) > 0, group_uuid, NULL)"))
+        customers = assigned.withColumn(name, F.when(earned.any_set(), F.col("group_uuid")))
     return (
         customers.where("coalesce(from_group, to_group) IS NOT NULL")
         .groupBy("received_at", *scenarios)

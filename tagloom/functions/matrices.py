@@ -39,3 +39,14 @@ def to_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 def from_matrix(matrix: np.ndarray) -> pa.Array:
     """Matrix rows as lists."""
     return to_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def top_cells(score: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and column of each row's `top` greatest positive cells, row by row, greatest first. Clears those cells."""
+    rows = np.arange(len(score))
+    picks = np.empty((len(score), min(top, score.shape[1])), dtype=np.int64)
+    for rank in range(picks.shape[1]):
+        best = score.argmax(axis=1)
+        picks[:, rank] = np.where(score[rows, best] > 0, best, -1)
+        score[rows, best] = 0
+    return np.nonzero(picks >= 0)[0], picks[picks >= 0]

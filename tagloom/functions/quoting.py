@@ -24,4 +24,5 @@ def sql_array(columns: Iterable[str]) -> str:
 
 def sql_texts(values: Iterable[str]) -> str:
     """An array of string literals."""
-    return f"CAST(array({', '.join(map(sql_text, values))}) AS array<string>)"
+    literals = ", ".join(map(sql_text, values))
+    return f"array({literals})" if literals else "CAST(array() AS array<string>)"

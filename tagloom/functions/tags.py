@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import or_blank, strip
+from tagloom.functions.quoting import sql_name, sql_text
+from tagloom.functions.text import WHITE_SPACE, or_blank
 
 
 def or_empty(tags: Column | str) -> Column:
@@ -11,10 +12,13 @@ def or_empty(tags: Column | str) -> Column:
     return F.coalesce(tags, F.expr("CAST(array() AS array<string>)"))
 
 
-def tag_set(tags: Column | str) -> Column:
-    """The tags that a list stands for: trimmed, distinct, ascending, without nulls or blanks. Case counts."""
-    trimmed = F.transform(or_empty(tags), strip)
-    return F.sort_array(F.array_except(trimmed, F.expr("array('', NULL)")))
+def tag_set(column: str) -> Column:
+    """The tags that a list column stands for: trimmed, distinct, ascending, without nulls or blanks. Case counts."""
+    tags = f"coalesce({sql_name(column)}, array())"
+    # One look at the whole list spares the usual, clean one the trimming of every entry.
+    unpadded = rf"concat_ws('', {tags}) RLIKE r'\A[!-~]*+\z'"
+    trimmed = f"IF({unpadded}, {tags}, transform({tags}, entry -> btrim(entry, {sql_text(WHITE_SPACE)})))"
+    return F.expr(f"sort_array(array_except({trimmed}, array('', NULL)))")
 
 
 def joined(tags: Column | str) -> Column:

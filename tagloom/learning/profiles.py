@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tagloom.feed_layout import ID_COLUMN, SCORE_COLUMNS
 from tagloom.functions.matrices import from_matrix, to_matrix
-from tagloom.operators.scoring import in_range_sql
+from tagloom.operators.scoring import valid_score_means
 from tagloom.scaling.scratch import checkpointed
 
 WIDTH = len(SCORE_COLUMNS)
@@ -20,7 +20,7 @@ def customer_profiles(feed: DataFrame, *aggregates: Column) -> DataFrame:
 
     The result is checkpointed, as every model reads it several times.
     """
-    means = F.expr(f"array({', '.join(f'avg({in_range_sql(column)})' for column in SCORE_COLUMNS)}) AS profile")
+    means = valid_score_means().alias("profile")
     identified = feed.where(F.col(ID_COLUMN).isNotNull())
     return checkpointed(identified.groupBy(F.col(ID_COLUMN).alias("cust_uuid")).agg(means, *aggregates))
 

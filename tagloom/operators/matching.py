@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.matrices import incidence, list_lengths, to_lists
+from tagloom.functions.matrices import incidence, list_lengths, to_lists, top_cells
 from tagloom.functions.tags import tag_set
 from tagloom.functions.text import WHITE_SPACE, fingerprint, or_blank
 from tagloom.scaling.bounded import collect_if_small
@@ -134,23 +134,12 @@ class _GroupMatrix:
         score = overlap * (overlap >= needed.astype(np.float32))
         if criteria.relative:
             score = score / np.maximum(list_lengths(customers)[:, None] + sizes - overlap, 1)
-        customer, group = np.nonzero(score) if criteria.top is None else _top_cells(score, criteria.top)
+        customer, group = np.nonzero(score) if criteria.top is None else top_cells(score, criteria.top)
         fields = [self.ids.take(group), overlap[customer, group].astype(np.int64), sizes[group].astype(np.int64)]
         found = pa.StructArray.from_arrays(fields, ["group_uuid", "tag_overlap", "tag_count"])
         return to_lists(found, np.bincount(customer, minlength=len(customers)))
 
 
-def _top_cells(score: np.ndarray, top: int) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of each row's `top` greatest positive cells, row by row, greatest first. Clears those cells."""
-    rows = np.arange(len(score))
-    picks = np.empty((len(score), min(top, score.shape[1])), dtype=np.int64)
-    for rank in range(picks.shape[1]):
-        best = score.argmax(axis=1)
-        picks[:, rank] = np.where(score[rows, best] > 0, best, -1)
-        score[rows, best] = 0
-    return np.nonzero(picks >= 0)[0], picks[picks >= 0]
-
-
 def _match_by_matrix(customers: DataFrame, matrix: _GroupMatrix, criteria: Criteria) -> DataFrame:
     step = max(16, _CELLS_PER_STEP // max(matrix.lists.shape))
 

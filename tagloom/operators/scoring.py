@@ -1,27 +1,34 @@
 """Turn raw feed fields into tag scores. Every function is a single projection."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tagloom.feed_layout import FEATURES, ID_COLUMN, MAX_SCORE, Feature, Kind
+from tagloom.feed_layout import FEATURES, ID_COLUMN, MAX_SCORE, SCORE_COLUMNS, Feature, Kind
 from tagloom.functions.quoting import sql_name, sql_text
 
 
-def is_true_sql(column: str) -> str:
-    """SQL for whether a flag says 'true', in any letter case.
+def spells_sql(column: str, word: str) -> str:
+    """SQL for whether a column holds exactly this word in any letter case, as one set lookup with no case conversion."""
+    spellings = map("".join, product(*zip(word.lower(), word.upper(), strict=True)))
+    return f"{sql_name(column)} IN ({', '.join(map(sql_text, spellings))})"
 
-    A cast would also accept 'Y', '1' and padded text. The length test spares most values the case conversion.
-    """
-    return f"(octet_length({sql_name(column)}) = 4 AND lower({sql_name(column)}) = 'true')"
+
+def is_true_sql(column: str) -> str:
+    """SQL for whether a flag says 'true'. A cast would also accept 'Y', '1' and padded text."""
+    return spells_sql(column, "true")
 
 
-def in_range_sql(column: str) -> str:
-    """SQL for a score if it lies in the valid range, else null."""
-    return f"IF({sql_name(column)} >= 0 AND {sql_name(column)} <= {MAX_SCORE}, {sql_name(column)}, NULL)"
+def valid_score_means() -> Column:
+    """An aggregate: the list of the means of the 28 numeric scores, over the values in the valid range."""
+    means = (f"avg(IF({column} >= 0 AND {column} <= {MAX_SCORE}, {column}, NULL))" for column in SCORE_COLUMNS)
+    return F.expr(f"array({', '.join(means)})")
 
 
-def _score_sql(feature: Feature) -> str:
+def score_sql(feature: Feature) -> str:
+    """SQL for a feed row's score for one tag."""
     column = sql_name(feature.column)
     match feature.kind:
         case Kind.SCORE:
@@ -44,7 +51,7 @@ def score_features(
 
     Yes-or-no features score 1000 or 0 and are never null. Numeric scores pass through, null or out of range.
     """
-    scores = (f"{_score_sql(feature)} AS {sql_name(feature.tag)}" for feature in features)
+    scores = (f"{score_sql(feature)} AS {sql_name(feature.tag)}" for feature in features)
     return feed.selectExpr(*map(sql_name, keep), f"{sql_name(id_column)} AS cust_uuid", *scores)
 
 
@@ -70,5 +77,5 @@ def encode_presence(feed: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def _encode(feed: DataFrame, features: Iterable[Feature]) -> DataFrame:
     columns = {column: sql_name(column) for column in feed.columns}
-    columns |= {feature.tag: _score_sql(feature) for feature in features}
+    columns |= {feature.tag: score_sql(feature) for feature in features}
     return feed.selectExpr(*(f"{value} AS {sql_name(name)}" for name, value in columns.items()))

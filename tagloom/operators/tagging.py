@@ -5,15 +5,25 @@ by way of one row per hit, which shows why a customer has them.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.feed_layout import TAG_NAMES
+from tagloom.feed_layout import FEATURES, ID_COLUMN, TAG_NAMES, Feature
 from tagloom.functions.quoting import sql_array, sql_name, sql_text, sql_texts
+from tagloom.operators.scoring import score_features, score_sql
+from tagloom.scaling.bounded import collect_if_small
 
-# Few enough for the generated code of one word to stay within what the JVM compiles.
-_TAGS_PER_WORD = 24
+# The JVM never compiles a generated method above 8,000 bytes, and interpreting one is several times slower. Work on all
+# tags is therefore cut into pieces of these sizes.
+_TAGS_PER_WORD = 16
+_TAGS_PER_LOOKUP = 4
+_TAGS_PER_UNPIVOT = 17
+
+# Up to this many different rules are written into the plan; more are joined.
+MAX_INLINE_RULES = 256
 
 
 def usable_rules(rules: DataFrame) -> DataFrame:
@@ -23,61 +33,95 @@ def usable_rules(rules: DataFrame) -> DataFrame:
 
 def lowest_thresholds(rules: DataFrame, tags: Sequence[str] = TAG_NAMES) -> dict[str, int]:
     """The score that earns each of `tags`, for those that have a usable rule. At most one row per tag is fetched."""
-    known = usable_rules(rules).where(f"tag_name IN ({', '.join(map(sql_text, tags))})")
+    known = usable_rules(rules).where(f"array_contains({sql_texts(tags)}, tag_name)")
     return dict(known.groupBy("tag_name").min("threshold").collect())
 
 
-def tags_where(conditions: Mapping[str, str]) -> Column:
-    """The ascending list of those tags whose SQL condition holds."""
-    entries = ", ".join(f"IF({conditions[tag]}, {sql_text(tag)}, '')" for tag in sorted(conditions))
-    return F.expr(f"array_remove(CAST(array({entries}) AS array<string>), '')")
-
-
-class EarnedTags:
-    """Aggregates score rows into a tag list by way of one bit per tag.
+class TagBits:
+    """Tags as bits in a few integer columns, called words, so that a customer's rows can be combined by OR.
 
-    The bits of a customer's rows are OR-ed on the map side, so the shuffle carries three numbers per customer instead
-    of a row per tag, and an id with a third of the feed costs one row per task.
+    That happens on the map side: the shuffle carries four numbers per customer instead of a row per tag, and an id with
+    a third of the feed costs one row per task.
     """
 
-    def __init__(self, thresholds: Mapping[str, int], name: str = "earned"):
-        tags = sorted(thresholds)
-        self._thresholds = thresholds
-        self._words = {
-            f"_{name}_{start}": tags[start : start + _TAGS_PER_WORD] for start in range(0, len(tags), _TAGS_PER_WORD)
-        }
+    def __init__(self, conditions: Mapping[str, str], name: str = "bits"):
+        """`conditions` gives, for each tag, SQL for whether a row has it."""
+        self._conditions = conditions
+        self._words = {f"_{name}_{n}": tags for n, tags in enumerate(batched(sorted(conditions), _TAGS_PER_WORD))}
+        self._words = self._words or {f"_{name}_0": ()}
+
+    def words(self) -> list[Column]:
+        """The words of a single row."""
+        return [F.expr(f"{self._bits(tags)} AS {word}") for word, tags in self._words.items()]
 
     def aggregates(self) -> list[Column]:
-        """What to compute per customer, over the columns of `score_features`."""
-        return [F.expr(f"bit_or({self._bits(tags)}) AS {word}") for word, tags in self._words.items()] or [F.lit(0)]
+        """The words of a group of rows."""
+        return [F.expr(f"bit_or({self._bits(tags)}) AS {word}") for word, tags in self._words.items()]
+
+    def any_set(self) -> Column:
+        """Whether the words hold any tag."""
+        return F.expr(f"({' | '.join(self._words)}) != 0")
 
     def tags(self) -> Column:
-        """The ascending tag list, from the columns that `aggregates` made."""
-        words = self._words.items()
-        return tags_where({tag: f"({word} & {1 << bit}) != 0" for word, tags in words for bit, tag in enumerate(tags)})
+        """The words as an ascending tag list, looked up a few bits at a time."""
+        lookups = [
+            f"{_sublists(few)}[shiftright({word}, {n * _TAGS_PER_LOOKUP}) & {2**_TAGS_PER_LOOKUP - 1}]"
+            for word, tags in self._words.items()
+            for n, few in enumerate(batched(tags, _TAGS_PER_LOOKUP))
+        ]
+        return F.expr(f"concat({', '.join(lookups)})" if lookups else sql_texts([]))
+
+    @staticmethod
+    def bit_sql(words: str, place: str) -> str:
+        """SQL for the bit, 0 or 1, of the tag at a place in ascending order, given an array of the words."""
+        return f"getbit({words}[CAST({place} DIV {_TAGS_PER_WORD} AS int)], {place} % {_TAGS_PER_WORD})"
 
     def _bits(self, tags: Sequence[str]) -> str:
-        return " | ".join(
-            f"IF({sql_name(tag)} >= {self._thresholds[tag]}, {1 << bit}, 0)" for bit, tag in enumerate(tags)
-        )
+        return " | ".join(f"IF({self._conditions[tag]}, {1 << bit}, 0)" for bit, tag in enumerate(tags)) or "0"
+
+
+def _sublists(tags: Sequence[str]) -> str:
+    """SQL for the array whose element n lists the tags at the set bits of n."""
+    lists = ([tag for bit, tag in enumerate(tags) if n >> bit & 1] for n in range(2 ** len(tags)))
+    return f"array({', '.join(map(sql_texts, lists))})"
+
 
+def earning_conditions(thresholds: Mapping[str, int], features: Sequence[Feature] = FEATURES) -> dict[str, str]:
+    """For each tag with a threshold, SQL for whether a feed row reaches it."""
+    return {f.tag: f"{score_sql(f)} >= {thresholds[f.tag]}" for f in features if f.tag in thresholds}
 
-def tag_customers(scores: DataFrame, thresholds: Mapping[str, int], by: Sequence[str] = ()) -> DataFrame:
-    """The `by` columns, `cust_uuid` and ascending `tags` of every customer who earns a tag in any of their rows.
+
+def tag_customers(
+    feed: DataFrame,
+    rules: DataFrame,
+    by: Sequence[str] = (),
+    features: Sequence[Feature] = FEATURES,
+    id_column: str = ID_COLUMN,
+) -> DataFrame:
+    """The `by` columns, `cust_uuid` and ascending `tags` of every customer who earns a tag in any of their feed rows.
 
     Null ids form one customer. Opt-out tags are ordinary tags and exclude nobody.
     """
-    earned = EarnedTags(thresholds)
-    customers = scores.groupBy(*by, "cust_uuid").agg(*earned.aggregates())
-    return customers.select(*by, "cust_uuid", earned.tags().alias("tags")).where("size(tags) > 0")
+    earned = TagBits(earning_conditions(lowest_thresholds(rules, [feature.tag for feature in features]), features))
+    customers = feed.groupBy(*by, F.col(id_column).alias("cust_uuid")).agg(*earned.aggregates())
+    return customers.where(earned.any_set()).select(*by, "cust_uuid", earned.tags().alias("tags"))
+
 
+def unpivot_scores(scores: DataFrame, tags: Sequence[str] = TAG_NAMES, at_least: Mapping[str, int] | None = None) -> DataFrame:
+    """One row per non-null score: the other columns, `tag_name` and `score`.
 
-def unpivot_scores(scores: DataFrame, tags: Sequence[str] = TAG_NAMES) -> DataFrame:
-    """One row per non-null score: the other columns, `tag_name` and `score`."""
+    With `at_least`, only scores that reach the value it gives for their tag become rows.
+    """
     others = [sql_name(column) for column in scores.columns if column not in tags]
-    numbered = scores.selectExpr(*others, f"posexplode({sql_array(tags)}) AS (_place, score)")
-    named = numbered.selectExpr(*others, f"{sql_texts(tags)}[_place] AS tag_name", "score")
-    return named.where("score IS NOT NULL")
+
+    def unpivot(some: Sequence[str]) -> DataFrame:
+        wanted = "score IS NOT NULL"
+        if at_least is not None:
+            wanted = f"score >= array({', '.join(str(at_least.get(tag, 'NULL')) for tag in some)})[_place]"
+        numbered = scores.selectExpr(*others, f"posexplode({sql_array(some)}) AS (_place, score)").where(wanted)
+        return numbered.selectExpr(*others, f"{sql_texts(some)}[_place] AS tag_name", "score")
+
+    return reduce(DataFrame.unionByName, map(unpivot, batched(tags, _TAGS_PER_UNPIVOT)))
 
 
 def apply_thresholds(long_scores: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,3 +138,35 @@ def collect_tags(hits: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     per_tag = hits.groupBy(*by, "cust_uuid", "tag_name").count()
     held = per_tag.groupBy(*by, "cust_uuid").agg(F.expr("sort_array(collect_list(struct(tag_name, count))) AS held"))
     return held.select(*by, "cust_uuid", F.col("held.tag_name").alias("tags"), F.col("held.count").alias("tag_counts"))
+
+
+def threshold_hits(feed: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The hits of every feed row. Scores below their tag's lowest threshold are dropped before the join."""
+    return apply_thresholds(unpivot_scores(score_features(feed, keep), at_least=lowest_thresholds(rules)), rules)
+
+
+def count_tag_hits(
+    feed: DataFrame, rules: DataFrame, by: Sequence[str] = (), max_inline_rules: int = MAX_INLINE_RULES
+) -> DataFrame:
+    """`collect_tags` of the feed's `threshold_hits`; with few rules, by one aggregation and no row per hit."""
+    known = usable_rules(rules).where(f"array_contains({sql_texts(TAG_NAMES)}, tag_name)")
+    levels = collect_if_small(known.groupBy("tag_name", "threshold").count(), max_inline_rules)
+    if not levels:
+        return collect_tags(threshold_hits(feed, rules, by), by)
+
+    scores = {feature.tag: score_sql(feature) for feature in FEATURES}
+    hits: dict[str, list[str]] = {}
+    for tag, threshold, copies in sorted(levels):
+        hits.setdefault(tag, []).append(f"IF({scores[tag]} >= {threshold}, {copies}L, 0L)")
+    totals = F.expr(f"array({', '.join(f'sum({" + ".join(terms)})' for terms in hits.values())}) AS hits")
+    return (
+        feed.groupBy(*by, F.col(ID_COLUMN).alias("cust_uuid"))
+        .agg(totals)
+        .where("array_max(hits) > 0")
+        .selectExpr(
+            *by,
+            "cust_uuid",
+            f"filter({sql_texts(hits)}, (tag, place) -> hits[place] > 0) AS tags",
+            "array_remove(hits, 0L) AS tag_counts",
+        )
+    )

@@ -18,7 +18,7 @@ from tagloom.operators.audit import with_audit_tags
 from tagloom.operators.deliveries import RunTime, in_deliveries, last_of_each_day, list_deliveries
 from tagloom.operators.matching import assign_groups
 from tagloom.operators.scoring import score_features
-from tagloom.operators.tagging import lowest_thresholds, tag_customers
+from tagloom.operators.tagging import tag_customers
 from tagloom.plans.status import awaited_deliveries, close_days, open_days
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.feed_csv import count_malformed_lines, read_feature_feed
@@ -35,12 +35,12 @@ class MalformedFeed(ValueError):
     """A feed file holds a line that is not a valid record."""
 
 
-def segment(scores: DataFrame, rules: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def segment(feed: DataFrame, rules: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `by` columns, `cust_uuid`, `tags`, `group_uuid` and `tag_overlap` of every customer who earns a tag.
 
-    This is the whole computation of the job: one scan of the scores and one narrow shuffle.
+    This is the whole computation of the job: one scan of the feed and one narrow shuffle.
     """
-    return assign_groups(tag_customers(scores, lowest_thresholds(rules), by), groups)
+    return assign_groups(tag_customers(feed, rules, by), groups)
 
 
 @dataclass(frozen=True)
@@ -77,13 +77,10 @@ class DailyRun:
     def _final(self) -> list[RunTime]:
         return [delivery for delivery in last_of_each_day(self._known) if delivery in self.deliveries]
 
-    @cached_property
-    def _scores(self) -> DataFrame:
-        return score_features(in_deliveries(self.feed, self.deliveries), keep=["received_at"])
-
     @cached_property
     def _assigned(self) -> DataFrame:
-        return checkpointed(segment(self._scores, self.rules, self.groups, by=["received_at"]))
+        feed = in_deliveries(self.feed, self.deliveries)
+        return checkpointed(segment(feed, self.rules, self.groups, by=["received_at"]))
 
     @cached_property
     def _days(self) -> DataFrame:
@@ -95,7 +92,7 @@ class DailyRun:
 
     def _store_scores(self) -> None:
         if self._known[-1] in self.deliveries:
-            self.store.feature_scores.replace(in_deliveries(self._scores, self._known[-1:]).drop("received_at"))
+            self.store.feature_scores.replace(score_features(in_deliveries(self.feed, self._known[-1:])))
 
     def _store_tags(self) -> None:
         self.store.customer_tags.replace_partitions(self._days, [delivery.day for delivery in self._final])

@@ -7,9 +7,8 @@ from tagloom.functions.business_time import business_day, day_of_minute
 from tagloom.functions.tags import or_empty
 from tagloom.operators.audit import LOG_COLUMNS
 from tagloom.operators.deliveries import in_deliveries, last_of_each_day, list_deliveries
-from tagloom.operators.scoring import score_features
 from tagloom.operators.snapshots import completed_days, on_days
-from tagloom.operators.tagging import apply_thresholds, collect_tags, unpivot_scores
+from tagloom.operators.tagging import count_tag_hits
 from tagloom.operators.upsert import upsert_snapshot
 from tagloom.sources.store import Store
 
@@ -21,8 +20,7 @@ class RowsLost(RuntimeError):
 def store_tag_hits(store: Store, feed: DataFrame, rules: DataFrame) -> DataFrame:
     """Store each feed day's tags together with how often each was hit, and return the `tag_hits` table."""
     deliveries = last_of_each_day(list_deliveries(feed))
-    scores = score_features(in_deliveries(feed, deliveries), keep=["received_at"])
-    held = collect_tags(apply_thresholds(unpivot_scores(scores), rules), by=["received_at"])
+    held = count_tag_hits(in_deliveries(feed, deliveries), rules, by=["received_at"])
     rows = held.select(business_day("received_at").alias("exec_date"), "cust_uuid", "tags", "tag_counts")
     table = store.table("tag_hits", partition_by="exec_date")
     table.replace_partitions(rows, [delivery.day for delivery in deliveries])

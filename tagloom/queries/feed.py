@@ -62,7 +62,8 @@ def unpivot_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the tags: every score that reaches an enabled rule, with the threshold it reached."""
-    return tagging.apply_thresholds(unpivot_scores(spark, data_dir), Dataset(spark, data_dir).tag_rules)
+    data = Dataset(spark, data_dir)
+    return tagging.threshold_hits(data.feature_feed, data.tag_rules, keep=["received_at"])
 
 
 def collect_tags(spark: SparkSession, data_dir: str) -> DataFrame:

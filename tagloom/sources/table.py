@@ -26,6 +26,7 @@ from tagloom.sources.files import Folder
 class _Version:
     number: int = 0
     schema: dict | None = None
+    partition_by: str | None = None
     parts: dict[str, str | None] = field(default_factory=dict)
     adopted: str | None = None
     notes: dict = field(default_factory=dict)
@@ -102,7 +103,7 @@ class Table:
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table.")
         schema = self._declared or self.spark.read.parquet(parquet_path).schema
-        self._commit(_Version(schema=schema.jsonValue(), adopted=parquet_path), None)
+        self._commit(_Version(schema=schema.jsonValue(), partition_by=self.partition_by, adopted=parquet_path), None)
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes that the table no longer uses. Ask while no job is writing."""
@@ -112,7 +113,7 @@ class Table:
     def _write(self, version: _Version, rows: DataFrame, label: str = "") -> dict[str, str]:
         if self._declared:
             rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._declared))
-        version.schema = rows.schema.jsonValue()
+        version.schema, version.partition_by = rows.schema.jsonValue(), self.partition_by
         folder = f"write=w{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
         if not self.partition_by:
@@ -132,17 +133,17 @@ class Table:
             rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).select(schema.names)
         else:
             rows = local_table(self.spark, [], schema)
-        if self.partition_by and "" in version.parts:
-            rows = rows.withColumn(self.partition_by, or_blank(self.partition_by))
-        if version.adopted and (wanted is None or self.partition_by):
+        if version.partition_by and "" in version.parts:
+            rows = rows.withColumn(version.partition_by, or_blank(version.partition_by))
+        if version.adopted and (wanted is None or version.partition_by):
             rows = rows.unionByName(self._read_adopted(version, schema, wanted))
         return rows
 
     def _read_adopted(self, version: _Version, schema: StructType, wanted: set[str] | None) -> DataFrame:
         rows = self.spark.read.schema(schema).parquet(version.adopted)
-        if not self.partition_by:
+        if not version.partition_by:
             return rows
-        partition = F.col(self.partition_by)
+        partition = F.col(version.partition_by)
         if wanted is None:
             return rows.where(partition.isNull() | ~partition.isin(list(version.parts)))
         return rows.where(partition.isin(sorted(wanted - version.parts.keys())))

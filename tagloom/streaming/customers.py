@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom import schemas
-from tagloom.feed_layout import TAG_NAMES
+from tagloom.feed_layout import ID_COLUMN, TAG_NAMES
 from tagloom.functions.tags import tag_set
 from tagloom.operators.matching import Criteria, GroupMatcher
-from tagloom.operators.scoring import score_features
 from tagloom.operators.snapshots import completed_snapshots
-from tagloom.operators.tagging import lowest_thresholds, tags_where
+from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
@@ -33,18 +32,16 @@ class LiveSegments:
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
         """Follow a stream of feed rows."""
-        thresholds = lowest_thresholds(self.rules)
-        last_earned = (
-            F.expr(f"max(IF({tag} >= {thresholds.get(tag, 'NULL')}, received_at, NULL)) AS earned_{tag}")
-            for tag in TAG_NAMES
-        )
-        tags = tags_where({tag: f"earned_{tag} = received_at" for tag in thresholds})
+        earns = earning_conditions(lowest_thresholds(self.rules))
+        # Tags without a rule have state too, so that the job can restart under other rules.
+        last_earned = (F.expr(f"max(IF({earns.get(tag, 'false')}, received_at, NULL)) AS {tag}") for tag in TAG_NAMES)
+        held = TagBits({tag: f"{tag} = received_at" for tag in earns})
         customers = (
-            score_features(feed, keep=["received_at"])
-            .where("cust_uuid IS NOT NULL")
-            .groupBy("cust_uuid")
+            feed.where(F.col(ID_COLUMN).isNotNull())
+            .groupBy(F.col(ID_COLUMN).alias("cust_uuid"))
             .agg(F.max("received_at").alias("received_at"), *last_earned)
-            .select("cust_uuid", "received_at", tags.alias("tags"))
+            .select("cust_uuid", "received_at", *held.words())
+            .select("cust_uuid", "received_at", held.tags().alias("tags"))
         )
         return batch_writer(customers, self.store, "live_segments", self._upsert)
 
