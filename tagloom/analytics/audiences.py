@@ -1,4 +1,4 @@
-"""Audiences of groups. A group's audience is everyone who holds at least half of its tags, whatever their assignment."""
+"""Audiences of groups: everyone who holds at least half of a group's tags, whatever their assignment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

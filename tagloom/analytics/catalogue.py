@@ -17,7 +17,7 @@ def _tag_sets(customers: DataFrame) -> DataFrame:
 
 
 def top_groups(customers: DataFrame, groups: DataFrame, count: int = 3) -> DataFrame:
-    """Each customer's best groups by `match_rank`, with the lists of `shared_tags` and of the group's `missing_tags`."""
+    """Each customer's best groups by `match_rank`, with the lists of `shared_tags` and the group's `missing_tags`."""
     matched = GroupMatcher(groups).with_matches(_tag_sets(customers), Criteria(top=count))
     ranked = matched.selectExpr("cust_uuid", "tags", "posexplode(matches) AS (place, found)")
     return (
@@ -86,7 +86,7 @@ def full_and_near_matches(customers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def unserved_tags(customers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per held tag: its `holders`, its `listing_groups`, those `served` by a group that lists it, and the `unmatched`."""
+    """Per held tag: `holders`, `listing_groups`, those `served` by a group that lists it, and the `unmatched`."""
     catalogue = group_tag_sets(groups)
     matched = GroupMatcher(groups).with_matches(_tag_sets(customers), Criteria(top=1))
     holders = (

@@ -11,7 +11,7 @@ from tagloom.functions.quoting import sql_array, sql_text, sql_texts
 from tagloom.operators.scoring import score_sql, spells_sql
 from tagloom.operators.tagging import TagBits
 from tagloom.scaling.scratch import checkpointed
-from tagloom.scaling.skew import join_spreading_hot_keys
+from tagloom.scaling.skew import join_spreading_hot_keys, might_be_hot
 
 # Ten ranges of valid scores, then one bin for scores out of range and one for nulls.
 _DRIFT_BINS = 12
@@ -23,7 +23,7 @@ MAX_BROADCAST_IDS = 2_000_000
 def profile_columns(feed: DataFrame) -> DataFrame:
     """Per delivery and feed column: the exact numbers of rows, nulls, distinct values and odd values.
 
-    Odd are flags that say neither true nor false, and scores out of range. Each kind of column is scanned on its own, so
+    Odd are flags that say neither true nor false, and scores out of range. Each kind of column is scanned apart, so
     that the ids do not crowd the few values of the other columns out of the map-side aggregation.
     """
     others = [column for column in FEED_COLUMNS if column not in (ID_COLUMN, *FLAG_COLUMNS, *SCORE_COLUMNS)]
@@ -137,12 +137,10 @@ def score_drift(feed: DataFrame) -> DataFrame:
 def frequent_ids(feed: DataFrame, share: float = 0.0015) -> DataFrame:
     """The ids, null included, that have more than `share` of all feed rows, with their `estimated_rows`.
 
-    A Misra-Gries summary of fixed size names the candidates, and only those are counted, so no id is shuffled.
+    Only the few candidates that a summary names are counted one by one; all other ids are counted together.
     """
-    ids = feed.select(ID_COLUMN, F.xxhash64(ID_COLUMN).alias("digest"))
-    candidates = ids.freqItems(["digest"], share).first()[0]
-    is_candidate = f"digest IN ({', '.join(f'{digest}L' for digest in candidates) or 'NULL'})"
-    counted = ids.selectExpr(f"IF({is_candidate}, struct({ID_COLUMN}), NULL) AS id").groupBy("id").count()
+    candidate = F.when(might_be_hot(feed, [ID_COLUMN], share), F.struct(ID_COLUMN))
+    counted = feed.groupBy(candidate.alias("id")).count()
     everything = counted.selectExpr("sum(count) AS total", "collect_list(struct(id, count)) AS counts")
     return (
         everything.selectExpr("total", "inline(counts)")

@@ -1,7 +1,7 @@
 """Combinations of tags that many customers hold together, and the rules that follow from them.
 
 Combinations are counted size by size where the customers lie, and only counts are shuffled (count distribution, Agrawal
-and Shafer 1996). MLlib's FP-growth would gather all holders of a tag in one task, which with a few dozen tags is a large
+and Shafer 1996). MLlib's FP-growth would gather all holders of a tag in one task, which with so few tags is a large
 share of the customers; it takes over only when there are too many candidates to send to the tasks.
 """
 
@@ -52,7 +52,7 @@ class FrequentTagSets:
 def frequent_tag_sets(
     customers: DataFrame, min_percent: int = 2, min_holders: int = 10, max_candidates: int = MAX_CANDIDATES
 ) -> FrequentTagSets:
-    """Find every combination, of any size, held by at least `min_percent` of the customers and `min_holders` of them."""
+    """Find every combination, of any size, held by at least `min_percent` of the customers and by `min_holders`."""
     baskets = checkpointed(customers.select(tag_set("tags").alias("tags")))
     total = baskets.count()
     support = max(min_holders, -(-total * min_percent // 100))

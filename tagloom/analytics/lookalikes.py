@@ -30,6 +30,7 @@ MAX_BUCKET = 1024
 
 # Any fixed order of the tags gives the same result; only this many of the commonest are ordered by their counts.
 _RANKED_TAGS = 256
+_PAIR_COLUMNS = ["profile", "partner", "similarity"]
 
 
 def similar_customers(
@@ -111,7 +112,7 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
         similarity = shared / (sizes[:, None] + sizes - shared)
         one, other = top_cells(similarity * (similarity >= threshold), kept)
         names = bucket["profile"]
-        return pa.table({"profile": names.take(one), "partner": names.take(other), "similarity": similarity[one, other]})
+        return pa.table([names.take(one), names.take(other), similarity[one, other]], _PAIR_COLUMNS)
 
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -121,7 +122,8 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
 
 def _pair_with_shortest(crowded: DataFrame, threshold: float, kept: int) -> DataFrame:
     enough = crowded.where(F.size("bucket") / F.col("size") >= threshold).select("bucket", "profile", "size")
-    shortest = _first(enough, "bucket", [F.col("size"), F.col("profile")], kept).toDF("bucket", "partner", "partner_size")
+    first = _first(enough, "bucket", [F.col("size"), F.col("profile")], kept)
+    shortest = first.toDF("bucket", "partner", "partner_size")
     return (
         join_spreading_hot_keys(enough, shortest, ["bucket"])
         .selectExpr("profile", "partner", "size(bucket) / (size + partner_size - size(bucket)) AS similarity")

@@ -17,6 +17,11 @@ def with_period_no(rows: DataFrame, period: str, periods: Sequence[str]) -> Data
     return rows.join(_calendar(rows, period, periods), period)
 
 
+def with_period_name(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:
+    """The reverse of `with_period_no`: add the column `period` to rows with a `period_no`."""
+    return rows.join(_calendar(rows, period, periods), "period_no")
+
+
 def trend(counts: DataFrame, key: str, period: str, periods: Sequence[str]) -> DataFrame:
     """Turn a sparse `count` per key and period into a row for every period, zeros included, with the `change`.
 

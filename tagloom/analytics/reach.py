@@ -45,7 +45,7 @@ def tag_sketches(snapshots: DataFrame) -> DataFrame:
 def tag_list_reach(
     sketches: DataFrame, lists: DataFrame, key: str, first_day: str | None = None, last_day: str | None = None
 ) -> DataFrame:
-    """Per `key` of `lists`: its `tag_count`, and its `reach`, the customers who held any of its `tags` on those days."""
+    """Per `key` of `lists`: its `tag_count`, and its `reach`, those who held any of its `tags` on the given days."""
     if first_day is not None:
         sketches = sketches.where(F.col("exec_date") >= first_day)
     if last_day is not None:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagloom.analytics.periods import trend, with_period_no
+from tagloom.analytics.periods import trend, with_period_name, with_period_no
+from tagloom.feed_layout import OPT_OUT_TAGS
 from tagloom.functions.business_time import business_day, day_of_minute
-from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
 from tagloom.scaling.bounded import list_periods
 
@@ -49,22 +49,22 @@ def group_migration(log: DataFrame) -> DataFrame:
         "stays": F.lead(run).over(timeline).eqNullSafe(run + 1),
     }
     # An appearance is a move into its own run and, unless the customer stays, a departure in the next.
-    moves = """inline(array(
-        struct(period_no AS run, came_from AS from_group, group_uuid AS to_group),
-        IF(stays, NULL, struct(period_no + 1 AS run, group_uuid AS from_group, CAST(NULL AS string) AS to_group))))"""
-    return (
+    moves = """stack(2, period_no, came_from, group_uuid, IF(stays, NULL, period_no + 1), group_uuid, NULL)
+               AS (period_no, from_group, to_group)"""
+    counted = (
         with_period_no(appearances(log), "create_datetime", runs)
         .withColumns(neighbours)
         .selectExpr(moves)
-        .where(f"run > 0 AND run < {len(runs)}")
-        .groupBy("run", "from_group", "to_group")
+        .where("period_no > 0")
+        .groupBy("period_no", "from_group", "to_group")
         .count()
-        .selectExpr(f"{sql_texts(runs)}[run] AS create_datetime", "from_group", "to_group", "count AS customers")
     )
+    named = with_period_name(counted, "create_datetime", runs)
+    return named.selectExpr("create_datetime", "from_group", "to_group", "count AS customers")
 
 
 def assignment_history(log: DataFrame) -> DataFrame:
-    """Each customer's periods in one group: `valid_from`, exclusive `valid_to` and `run_count`. Absence ends nothing."""
+    """Each customer's periods in a group: `valid_from`, exclusive `valid_to` and `run_count`. Absence ends nothing."""
     timeline = customer_timeline()
     numbered = appearances(log).withColumns(
         {
@@ -100,8 +100,9 @@ def group_retention(log: DataFrame) -> DataFrame:
         .groupBy("first_run", "first_group")
         .agg(F.sort_array(F.collect_list("count"), asc=False).alias("curve"))
     )
-    return curves.withColumn("later", F.expr(f"explode(sequence(0, {len(runs) - 1} - first_run))")).selectExpr(
-        f"{sql_texts(runs)}[first_run] AS cohort_run",
+    named = with_period_name(curves.withColumnRenamed("first_run", "period_no"), "cohort_run", runs)
+    return named.withColumn("later", F.expr(f"explode(sequence(0, {len(runs) - 1} - period_no))")).selectExpr(
+        "cohort_run",
         "first_group AS group_uuid",
         "CAST(later AS bigint) AS runs_later",
         "curve[0] AS cohort_size",
@@ -137,6 +138,21 @@ def verify_log(log: DataFrame, groups: DataFrame) -> DataFrame:
     )
 
 
+def opt_out_exposure(log: DataFrame) -> DataFrame:
+    """Per run and group: its distinct `customers`, and how many of them were logged as `opted_out` or blacklisted.
+
+    Matching excludes nobody, so this is whom a campaign would wrongly reach if it went by the assignments alone.
+    """
+    opted_out = F.bool_or(F.arrays_overlap(tag_set("cust_tags"), F.lit(list(OPT_OUT_TAGS))))
+    return (
+        log.where("cust_uuid IS NOT NULL AND group_uuid != ''")
+        .groupBy("create_datetime", "group_uuid", "cust_uuid")
+        .agg(opted_out.alias("opted_out"))
+        .groupBy("create_datetime", "group_uuid")
+        .agg(F.count("*").alias("customers"), F.count_if("opted_out").alias("opted_out"))
+    )
+
+
 def run_completeness(run_status: DataFrame, snapshots: DataFrame, log: DataFrame, feed: DataFrame) -> DataFrame:
     """Per day known anywhere: its status, its rows in each table, and a `verdict` on whether it must be run again."""
     sources = {

@@ -58,7 +58,7 @@ def tag_spells(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
         with_period_no(held, "exec_date", days)
         .withColumns({"starting": not_held_on_neighbour(-1), "ending": not_held_on_neighbour(1)})
         .withColumn("tag", F.explode(F.array_union("starting", "ending")))
-        .withColumns({"is_start": F.expr("array_contains(starting, tag)"), "is_end": F.expr("array_contains(ending, tag)")})
+        .selectExpr("*", "array_contains(starting, tag) AS is_start", "array_contains(ending, tag) AS is_end")
         .withColumns({"last_date": at_end("exec_date"), "last_no": at_end("period_no")})
         .where("is_start")
         .selectExpr(

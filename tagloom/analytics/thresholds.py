@@ -36,7 +36,7 @@ def _distribution(values: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def score_quantiles(feed: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per delivery, score and `percentile`, as `estimate`: the least value that this share of all values do not exceed."""
+    """Per delivery, score and `percentile`: as `estimate`, the least value that so many percent do not exceed."""
     values = feed.selectExpr("received_at", f"posexplode({sql_array(SCORE_COLUMNS)}) AS (place, value)")
     name = F.expr(f"{sql_texts(SCORE_COLUMNS)}[place] AS score_name")
     return (
@@ -48,8 +48,8 @@ def score_quantiles(feed: DataFrame, percentiles: Sequence[int] = PERCENTILES) -
 
 
 def threshold_sweep(feed: DataFrame, step: int = 50) -> DataFrame:
-    """Per delivery, score and `threshold` from 0 to 1000: how many customers are `scored`, and how many are `passing`."""
-    reached = F.expr(f"CASE WHEN value < 0 THEN -1 WHEN value >= 0 THEN least(value, {MAX_SCORE}) DIV {step} END AS steps")
+    """Per delivery, score and `threshold` from 0 to 1000: how many customers are `scored`, and how many `passing`."""
+    reached = F.expr(f"IF(value < 0, -1, IF(value > {MAX_SCORE}, {MAX_SCORE}, value) DIV {step}) AS steps")
     return (
         _customer_values(feed)
         .groupBy("received_at", "place", reached)

@@ -18,10 +18,11 @@ from tagloom.operators.attribution import SheetLocation
 from tagloom.operators.prompts import GROUP_TEMPLATE
 from tagloom.operators.upsert import RepeatedKey
 from tagloom.plans import copywriting, daily, group_sync, landing, rematch
-from tagloom.session import build_session
+from tagloom.session import STREAMING_SETTINGS, build_session
 from tagloom.sources.access_log import read_access_log
 from tagloom.sources.dataset import Dataset
 from tagloom.sources.store import Store
+from tagloom.streaming.jobs import JOBS
 
 logger = logging.getLogger("tagloom")
 
@@ -48,8 +49,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
+    settings = STREAMING_SETTINGS if options.command == "follow" else {}
     try:
-        options.run(SparkSession.getActiveSession() or build_session(f"tagloom {options.command}"), options)
+        options.run(SparkSession.getActiveSession() or build_session(f"tagloom {options.command}", settings), options)
     except (daily.MalformedFeed, rematch.NoCompletedDay, RepeatedKey, FileNotFoundError, FileExistsError) as refusal:
         logger.error("%s", refusal)
         return 1
@@ -108,6 +110,13 @@ def _batch_infer(spark: SparkSession, options: argparse.Namespace) -> None:
     copywriting.run_batch_inference(requests, options.output, _service(options, REQUEST_STAND_IN), options.key)
 
 
+def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job over input tables to which files are being added."""
+    writer = JOBS[options.job](Store(spark, options.store), Dataset(spark, options.data))
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _show(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the first rows of a stored table, or copy all of them to plain Parquet."""
     _deliver(Store(spark, options.store).table(options.name).read(), options)
@@ -185,6 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     infer.add_argument("--output", required=True, help="the folder of the response table")
     _add_model_options(infer, now, required=True)
 
+    follow = command("follow", _follow)
+    follow.add_argument("job", choices=JOBS)
+    follow.add_argument("--data", required=True, help="a folder with <table>.parquet")
+    follow.add_argument("--every", help="keep running at this interval, such as '5 minutes'; default: catch up once")
+
     show = command("show", _show)
     show.add_argument("name", help="the table")
     show.add_argument("--output", help="a new folder for the copy")

@@ -8,6 +8,7 @@ BUSINESS_ZONE = "Asia/Taipei"
 MICROS_PER_SECOND = 1_000_000
 MINUTE = 60 * MICROS_PER_SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 
 def business_minute(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
@@ -25,12 +26,6 @@ def business_day(instant: Column | str, zone: str = BUSINESS_ZONE) -> Column:
     return day_of_minute(business_minute(instant, zone))
 
 
-def business_days_between(start: Column | str, end: Column | str) -> Column:
-    """The list of business days that the span from one instant to a later one touches."""
-    half_days = F.array_append(F.sequence(F.unix_micros(start), F.unix_micros(end), F.lit(12 * HOUR)), F.unix_micros(end))
-    return F.array_distinct(F.transform(half_days, lambda micros: business_day(F.timestamp_micros(micros))))
-
-
 def day_of_minute(minute: Column | str) -> Column:
     """The yyyyMMdd part of a yyyyMMddHHmm text."""
     return F.substring(minute, 1, 8)

@@ -13,8 +13,8 @@ def sql_name(name: str) -> str:
 
 
 def sql_text(value: str) -> str:
-    """A string as a literal."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string as a literal. Dollar signs are escaped too, or Spark would expand `${name}` to one of its settings."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
 
 
 def sql_array(columns: Iterable[str]) -> str:

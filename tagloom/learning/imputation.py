@@ -36,7 +36,8 @@ class ImputationModel:
         weights = np.zeros((WIDTH + 1, WIDTH))
         for score, moments in enumerate(sum_over_profiles(training, moments_per_score, (WIDTH, *penalty.shape))):
             others = np.arange(WIDTH + 1) != score
-            weights[others, score] = np.linalg.solve((moments + penalty)[np.ix_(others, others)], moments[others, score])
+            among_others = (moments + penalty)[np.ix_(others, others)]
+            weights[others, score] = np.linalg.solve(among_others, moments[others, score])
         return cls(mean, weights)
 
     def predict(self, profiles: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ class Recommendations:
     def hits(self, later_snapshot: DataFrame) -> dict[str, int]:
         """How many of the tags proposed by the model, and by popularity, are held in a later day's snapshot."""
         outcomes = self.lists.join(later_snapshot.select("cust_uuid", tag_set("tags").alias("held")), "cust_uuid")
-        counts = (f"coalesce(sum(size(array_intersect({name}, held))), 0) AS {name}" for name in ("model", "popularity"))
+        counts = (f"coalesce(sum(size(array_intersect({by}, held))), 0) AS {by}" for by in ("model", "popularity"))
         return outcomes.selectExpr(*counts).first().asDict()
 
 

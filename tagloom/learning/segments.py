@@ -57,7 +57,7 @@ class SegmentModel:
             return np.column_stack([segment, ((points - self.means[segment]) ** 2).sum(axis=1)])
 
         located = profiles.select("cust_uuid", map_profiles(locate).alias("located"))
-        return located.selectExpr("cust_uuid", "CAST(located[0] AS bigint) AS segment", "located[1] AS squared_distance")
+        return located.selectExpr("cust_uuid", "bigint(located[0]) AS segment", "located[1] AS squared_distance")
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

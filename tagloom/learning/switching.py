@@ -27,7 +27,7 @@ _INPUTS = (
 
 
 def switch_history(log: DataFrame) -> DataFrame:
-    """One row per customer and run: what was known by then, whether they `switched` next, and if they are `held_out`."""
+    """One row per customer and run: what was known by then, if they `switched` next, and if they are `held_out`."""
     held = F.array_distinct(or_empty("cust_tags"))
     assignment = F.struct(
         "group_uuid",
@@ -58,14 +58,14 @@ def _training(history: DataFrame) -> DataFrame:
 
 
 def switch_rates(history: DataFrame) -> DataFrame:
-    """Per group and `tag_overlap`, the smoothed `group_rate` and `overlap_rate` of switches among training customers."""
+    """Per group and `tag_overlap`, the smoothed `group_rate` and `overlap_rate` of the training customers' switches."""
     training = _training(history)
     overall = training.selectExpr("(count_if(switched) + 1) / (count(*) + 2)").scalar()
     cells = training.groupBy("group_uuid", "tag_overlap").agg(
         F.count("*").alias("seen"), F.count_if("switched").alias("switches")
     )
     group = Window.partitionBy("group_uuid")
-    totals = cells.withColumns({"group_seen": F.sum("seen").over(group), "group_switches": F.sum("switches").over(group)})
+    totals = cells.withColumns({f"group_{name}": F.sum(name).over(group) for name in ("seen", "switches")})
     group_rate = (F.col("group_switches") + overall * _PRIOR_WEIGHT) / (F.col("group_seen") + _PRIOR_WEIGHT)
     return totals.withColumn("group_rate", group_rate).selectExpr(
         "group_uuid",

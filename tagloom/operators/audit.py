@@ -22,9 +22,9 @@ def with_audit_tags(assigned: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def enrich_assignments(assignments: DataFrame, snapshot: DataFrame, groups: DataFrame, minute: Column) -> DataFrame:
-    """Log rows for one day's assignments that were stored apart from that day's tag snapshot."""
+    """Log rows for bare assignments, with the customers' tags looked up in one day's snapshot."""
     tags = snapshot.select("cust_uuid", "tags")
-    tagged = assignments.select("cust_uuid", "group_uuid").join(tags, "cust_uuid", "left")
+    tagged = assignments.drop("tags", "group_tags").join(tags, "cust_uuid", "left")
     return with_audit_tags(tagged, groups).withColumn("create_datetime", minute).select(*LOG_COLUMNS)
 
 

@@ -92,7 +92,7 @@ def _tests_for(sentence: Column, phrases: Sequence[Phrase]) -> Column:
 def review_copy(copy: DataFrame, groups: DataFrame, phrases: Sequence[Phrase] = PHRASE_BOOK) -> DataFrame:
     """Add a `verdict` and the list of `breaches` to rows with a `group_uuid` and a `copy_text`.
 
-    The verdict is 'rejected' for copy with a breach, 'manual_check' when the group is unknown or its rule has a sentence
+    The verdict is 'rejected' for copy with a breach, 'manual_check' if the group is unknown or its rule has a sentence
     that the phrase book lacks, and otherwise 'approved'. Each rule is read once, not once per text.
     """
     sentences = F.array_remove(F.transform(F.split(F.coalesce("compliance", F.lit("")), _SENTENCE_END), strip), "")

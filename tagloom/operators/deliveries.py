@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.business_time import BUSINESS_ZONE
-from tagloom.scaling.bounded import list_periods
+from tagloom.scaling.bounded import list_periods, local_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -58,6 +58,13 @@ def in_deliveries(rows: DataFrame, deliveries: Iterable[RunTime]) -> DataFrame:
     return rows.where(F.col("received_at").isin([delivery.instant for delivery in deliveries]))
 
 
+def stamp_deliveries(rows: DataFrame, deliveries: Iterable[RunTime]) -> DataFrame:
+    """The rows received with one of the deliveries, with its `exec_date` and `create_datetime` looked up."""
+    stamps = [(delivery.instant, delivery.day, delivery.minute) for delivery in deliveries]
+    schema = "received_at timestamp, exec_date string, create_datetime string"
+    return rows.join(local_table(rows.sparkSession, stamps, schema), "received_at")
+
+
 def final_deliveries(feed: DataFrame) -> DataFrame:
     """The feed rows of each business day's last delivery."""
     return in_deliveries(feed, last_of_each_day(list_deliveries(feed)))

@@ -31,19 +31,19 @@ def parse_tag_lists(sheets: DataFrame) -> DataFrame:
 
 
 def refused_uploads(uploads: DataFrame) -> DataFrame:
-    """The uploads that name a non-null group id more than once."""
+    """The uploads that name a non-null group id more than once.
+
+    They are checkpointed so that they enter a join through a shuffle of their own, which lets adaptive execution split
+    the rows of one very large upload.
+    """
     mentions = uploads.where(F.col(GROUP).isNotNull()).groupBy(*UPLOAD, GROUP).count()
-    return mentions.where("count > 1").select(*UPLOAD).distinct()
+    return checkpointed(mentions.where("count > 1").select(*UPLOAD).distinct())
 
 
-def accepted_edits(uploads: DataFrame, groups: DataFrame) -> DataFrame:
-    """The parsed rows of accepted uploads that name a group of the catalogue.
-
-    The refused uploads are checkpointed so that they enter the join through a shuffle of their own, which lets adaptive
-    execution split the rows of one very large upload.
-    """
-    known = uploads.join(groups.select(GROUP), GROUP, "left_semi")
-    return parse_tag_lists(known.join(checkpointed(refused_uploads(uploads)), UPLOAD, "left_anti"))
+def accepted_edits(uploads: DataFrame, groups: DataFrame, refused: DataFrame | None = None) -> DataFrame:
+    """The parsed rows that name a group of the catalogue, outside the `refused` uploads, if those are known already."""
+    refused = refused_uploads(uploads) if refused is None else refused
+    return parse_tag_lists(uploads.join(groups.select(GROUP), GROUP, "left_semi").join(refused, UPLOAD, "left_anti"))
 
 
 def dated_cells(edits: DataFrame, groups: DataFrame) -> DataFrame:
@@ -91,6 +91,18 @@ def changed_cells(groups: DataFrame, edits: DataFrame) -> DataFrame:
     return _with_state_before(groups, edits, cells).select(*UPLOAD, GROUP, F.inline(changes(cells)))
 
 
+def reverted_changes(change_log: DataFrame) -> DataFrame:
+    """The logged changes that put a cell back to what it held before its previous change, as a stale sheet does.
+
+    Adds when the undone change was made, `undone_from`, and by whom, `undone_executor`.
+    """
+    undone = {"undone": F.struct("previous_value", "received_at", "executor")}
+    ordered = with_previous(change_log, [GROUP, "column_name"], time_slot("received_at", _SLOT), UPLOAD, undone)
+    return ordered.where("new_value = undone.previous_value").selectExpr(
+        *change_log.columns, "undone.received_at AS undone_from", "undone.executor AS undone_executor"
+    )
+
+
 def change_counts(change_log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`changed_cells` and distinct `changed_groups` in a change log, per `by` columns."""
     per_group = change_log.groupBy(*by, GROUP).count()
@@ -114,7 +126,7 @@ def upload_reports(uploads: DataFrame, groups: DataFrame, change_log: DataFrame)
 def definition_history(groups: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of every group, with `version_no` from 1 and the period from `valid_from` to `valid_to`.
 
-    The stored row is version 1, valid from null; each edit that changes a cell opens another; the last is valid to null.
+    The stored row is version 1, valid from null. Each edit that changes a cell opens another; the last ends in null.
     """
     cells = compared_cells(groups, edits, GROUP)
     edited = (

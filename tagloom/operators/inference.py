@@ -58,7 +58,7 @@ def generate_copy(prompts: DataFrame, service: ModelService) -> DataFrame:
 def batch_infer(requests: DataFrame, service: ModelService) -> DataFrame:
     """Answer each JSON `request`, adding `outcome` ('ok', 'failed' or 'invalid'), `response` and `error`.
 
-    The prompt is the text of all turns, joined by line feeds. A request that is not complete JSON of the expected shape,
+    The prompt is the text of all turns, joined by line feeds. A request that is not complete JSON of the right shape,
     or has no text, is invalid and is not sent.
     """
     turns = F.flatten(F.array_compact(F.transform("body.contents", lambda turn: turn.parts.text)))
@@ -69,7 +69,7 @@ def batch_infer(requests: DataFrame, service: ModelService) -> DataFrame:
     )
     return call_model(prompts, service).select(
         *requests.columns,
-        F.expr("CASE WHEN prompt_text IS NULL THEN 'invalid' WHEN error IS NULL THEN 'ok' ELSE 'failed' END AS outcome"),
+        F.expr("IF(prompt_text IS NULL, 'invalid', IF(error IS NULL, 'ok', 'failed')) AS outcome"),
         F.col("answer").alias("response"),
         F.expr("IF(prompt_text IS NULL, 'Not a complete JSON request with a prompt.', error) AS error"),
     )

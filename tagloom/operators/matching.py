@@ -2,7 +2,7 @@
 
 Both sides are compared as tag sets: trimmed, distinct and case-sensitive. There are two plans with the same result.
 
-* A catalogue within the checked limits travels to the tasks as a tag-by-group matrix. Each batch of customers is matched
+* A catalogue within the checked limits goes to the tasks as a tag-by-group matrix. Each batch of customers is matched
   by one matrix product where it lies: no shuffle, and no row per customer and group.
 * Any larger catalogue is joined on the tag. Every tag is a hot key, so the join is salted.
 """

@@ -18,6 +18,11 @@ CUSTOMER_TEMPLATE = "Use these tags: {tags}. Write online banking copy of 16 cha
 SYSTEM_TEXT = "You are a bank marketer"
 
 
+def template_columns(template: str = GROUP_TEMPLATE) -> list[str]:
+    """The columns that a template quotes."""
+    return [column for _, column, _, _ in Formatter().parse(template) if column is not None]
+
+
 def fill_template(template: str) -> Column:
     """The template with each `{column}` replaced by its value, '' for null. Values are never read as template text."""
     pieces = []

@@ -3,6 +3,8 @@
 Responses are reduced per request before any join, so a request that was retried endlessly is one row like any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -63,6 +65,29 @@ def usable_copy(requests: DataFrame, parsed: DataFrame) -> DataFrame:
     return join_spreading_hot_keys(usable, requests.select("request_id", "group_uuid").distinct(), ["request_id"])
 
 
+def stale_copy(requests: DataFrame, parsed: DataFrame, changes: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The groups for which nothing usable was requested since one of the `columns` last changed.
+
+    Gives those `changed_columns`, ascending, when they were `last_changed_at`, and `copy_requested_at`, the time of the
+    newest request that got a usable answer, if any.
+    """
+    answered = parsed.where("outcome = 'ok'").select("request_id").distinct()
+    asked = requests.select("request_id", "group_uuid", "created_at").distinct().join(answered, "request_id")
+    newest = asked.groupBy("group_uuid").agg(F.max("created_at").alias("copy_requested_at"))
+    return (
+        changes.where(F.col("column_name").isin(list(columns)))
+        .groupBy("group_uuid", "column_name")
+        .agg(F.max("received_at").alias("changed_at"))
+        .join(newest, "group_uuid", "left")
+        .where("copy_requested_at IS NULL OR changed_at > copy_requested_at")
+        .groupBy("group_uuid", "copy_requested_at")
+        .agg(
+            F.max("changed_at").alias("last_changed_at"),
+            F.sort_array(F.collect_list("column_name")).alias("changed_columns"),
+        )
+    )
+
+
 def unanswered_requests(requests: DataFrame, parsed: DataFrame) -> DataFrame:
     """The requests without a usable response, once each, with their `attempts` and how and when the last one ended."""
     tried = parsed.groupBy("request_id").agg(
@@ -108,7 +133,7 @@ def daily_usage(requests: DataFrame, parsed: DataFrame) -> DataFrame:
 
 
 def request_deadlines(requests: DataFrame, answers: DataFrame, deadline: int = ANSWER_DEADLINE) -> DataFrame:
-    """Per request, the first of its `answers` from its creation to `deadline` microseconds later, or that it `missed`."""
+    """Per request, the first of its `answers` within `deadline` microseconds of its creation, or that it `missed`."""
     asked = requests.select("request_id", "created_at").distinct()
     timely = (
         join_spreading_hot_keys(answers.select("request_id", "finished_at"), asked, ["request_id"])

@@ -11,7 +11,7 @@ from tagloom.functions.quoting import sql_name, sql_text
 
 
 def spells_sql(column: str, word: str) -> str:
-    """SQL for whether a column holds exactly this word in any letter case, as one set lookup with no case conversion."""
+    """SQL for whether a column holds exactly this word in any letter case: a set lookup, with no case conversion."""
     spellings = map("".join, product(*zip(word.lower(), word.upper(), strict=True)))
     return f"{sql_name(column)} IN ({', '.join(map(sql_text, spellings))})"
 

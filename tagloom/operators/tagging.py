@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.feed_layout import FEATURES, ID_COLUMN, TAG_NAMES, Feature
-from tagloom.functions.quoting import sql_array, sql_name, sql_text, sql_texts
+from tagloom.functions.quoting import sql_array, sql_name, sql_texts
 from tagloom.operators.scoring import score_features, score_sql
 from tagloom.scaling.bounded import collect_if_small
 
@@ -107,7 +107,9 @@ def tag_customers(
     return customers.where(earned.any_set()).select(*by, "cust_uuid", earned.tags().alias("tags"))
 
 
-def unpivot_scores(scores: DataFrame, tags: Sequence[str] = TAG_NAMES, at_least: Mapping[str, int] | None = None) -> DataFrame:
+def unpivot_scores(
+    scores: DataFrame, tags: Sequence[str] = TAG_NAMES, at_least: Mapping[str, int] | None = None
+) -> DataFrame:
     """One row per non-null score: the other columns, `tag_name` and `score`.
 
     With `at_least`, only scores that reach the value it gives for their tag become rows.
@@ -158,7 +160,8 @@ def count_tag_hits(
     hits: dict[str, list[str]] = {}
     for tag, threshold, copies in sorted(levels):
         hits.setdefault(tag, []).append(f"IF({scores[tag]} >= {threshold}, {copies}L, 0L)")
-    totals = F.expr(f"array({', '.join(f'sum({" + ".join(terms)})' for terms in hits.values())}) AS hits")
+    sums = (f"sum({' + '.join(terms)})" for terms in hits.values())
+    totals = F.expr(f"array({', '.join(sums)}) AS hits")
     return (
         feed.groupBy(*by, F.col(ID_COLUMN).alias("cust_uuid"))
         .agg(totals)

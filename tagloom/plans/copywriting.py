@@ -16,7 +16,7 @@ from tagloom.operators.inference import apply_generated_copy, batch_infer, gener
 from tagloom.operators.matching import assign_groups, group_tag_sets
 from tagloom.operators.prompts import GROUP_TEMPLATE, customer_requests, render_prompts, select_groups
 from tagloom.plans.rematch import rematch_latest
-from tagloom.scaling.scratch import checkpointed
+from tagloom.scaling.scratch import checkpointed, scratch_folder
 from tagloom.scaling.skew import join_spreading_hot_keys
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
@@ -78,7 +78,8 @@ def rematch_with_fresh_copy(store: Store, service: ModelService, run_time: datet
     return (
         store.assignments.read([day])
         .join(copy, "group_uuid", "left")
-        .selectExpr("exec_date", "cust_uuid", "group_uuid", "IF(tag_overlap > 0, marketing_copy, NULL) AS marketing_copy")
+        .withColumn("marketing_copy", F.expr("IF(tag_overlap > 0, marketing_copy, NULL)"))
+        .select("exec_date", "cust_uuid", "group_uuid", "marketing_copy")
     )
 
 
@@ -134,8 +135,11 @@ def _store_in_chunks(
 ) -> None:
     pending = checkpointed(pending)
     chunks = math.ceil(pending.count() / service.calls_per_commit)
-    if not table.exists():
-        chunks = max(chunks, 1)
-    for chunk in range(chunks):
-        rows = pending if chunks == 1 else pending.where(F.pmod(F.xxhash64(key), F.lit(chunks)) == chunk)
-        table.append(answer(rows, service))
+    if chunks > 1:
+        queue = Table(table.spark, scratch_folder(table.spark, "queue"), partition_by="chunk")
+        chunk = F.pmod(F.xxhash64(key), F.lit(chunks)).cast("string")
+        queue.replace(pending.withColumn("chunk", chunk).hint("rebalance", "chunk"))
+        for part in queue.parts():
+            table.append(answer(queue.read([part]).drop("chunk"), service))
+    elif chunks or not table.exists():
+        table.append(answer(pending, service))

@@ -5,25 +5,24 @@ earlier attempt wrote, so after a stop the job is simply started again.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.business_time import business_day, business_minute
 from tagloom.operators.audit import with_audit_tags
-from tagloom.operators.deliveries import RunTime, in_deliveries, last_of_each_day, list_deliveries
+from tagloom.operators.deliveries import RunTime, in_deliveries, last_of_each_day, list_deliveries, stamp_deliveries
 from tagloom.operators.matching import assign_groups
 from tagloom.operators.scoring import score_features
 from tagloom.operators.tagging import tag_customers
-from tagloom.plans.status import awaited_deliveries, close_days, open_days
+from tagloom.plans import status
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.feed_csv import count_malformed_lines, read_feature_feed
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
+from tagloom.sources.table import stage_together
 
 logger = logging.getLogger(__name__)
 
@@ -58,60 +57,48 @@ class DailyRun:
     deliveries: Sequence[RunTime]
     refused: Sequence[RunTime] = ()
 
-    def steps(self) -> list[Callable[[], None]]:
-        """The writes in order. The log comes after the day's tables, so a logged delivery is known to be stored."""
-        work = [self._store_scores, self._store_tags, self._store_assignments, self._log] if self.deliveries else []
-        return [self._open_days, *work, self._close_days]
-
     def run(self) -> None:
-        """Take all the steps."""
-        for step in self.steps():
-            step()
-        logger.info("Segmented %d deliveries into %s.", len(self.deliveries), self.store.folder)
-
-    @cached_property
-    def _known(self) -> list[RunTime]:
-        return sorted({*logged_deliveries(self.store), *self.deliveries})
-
-    @cached_property
-    def _final(self) -> list[RunTime]:
-        return [delivery for delivery in last_of_each_day(self._known) if delivery in self.deliveries]
+        """Take the three steps in order."""
+        self.open_days()
+        self.store_results()
+        self.close_days()
+
+    def open_days(self) -> None:
+        """Mark as incomplete each day whose newest delivery is in this run."""
+        own = {*self.deliveries, *self.refused}
+        newest = last_of_each_day(own | logged_deliveries(self.store) | status.awaited_deliveries(self.store))
+        status.open_days(self.store, own.intersection(newest))
+
+    def store_results(self) -> None:
+        """Store scores, tags, assignments and log rows. The log is committed last, so a logged delivery is stored."""
+        if not self.deliveries:
+            return
+        store = self.store
+        newest = last_of_each_day({*logged_deliveries(store), *self.deliveries})
+        final = [delivery for delivery in newest if delivery in self.deliveries]
 
-    @cached_property
-    def _assigned(self) -> DataFrame:
         feed = in_deliveries(self.feed, self.deliveries)
-        return checkpointed(segment(feed, self.rules, self.groups, by=["received_at"]))
-
-    @cached_property
-    def _days(self) -> DataFrame:
-        return in_deliveries(self._assigned, self._final).withColumn("exec_date", business_day("received_at"))
-
-    def _open_days(self) -> None:
-        newest = last_of_each_day([*self._known, *self.refused, *awaited_deliveries(self.store)])
-        open_days(self.store, [delivery for delivery in newest if delivery in (*self.deliveries, *self.refused)])
-
-    def _store_scores(self) -> None:
-        if self._known[-1] in self.deliveries:
-            self.store.feature_scores.replace(score_features(in_deliveries(self.feed, self._known[-1:])))
-
-    def _store_tags(self) -> None:
-        self.store.customer_tags.replace_partitions(self._days, [delivery.day for delivery in self._final])
-
-    def _store_assignments(self) -> None:
-        self.store.assignments.replace_partitions(self._days, [delivery.day for delivery in self._final])
-
-    def _log(self) -> None:
-        stamps = {
-            "create_datetime": business_minute("received_at"),
-            "run_id": F.concat(F.lit(_RUN_PREFIX), F.unix_micros("received_at").cast("string")),
-        }
-        runs = [f"{_RUN_PREFIX}{delivery.micros}" for delivery in self.deliveries]
-        rows = with_audit_tags(self._assigned, self.groups).withColumns(stamps)
-        self.store.assignment_log.replace_partitions(rows, runs)
-
-    def _close_days(self) -> None:
-        # This also closes a day whose run stopped after it was logged.
-        close_days(self.store, awaited_deliveries(self.store) & set(self._known))
+        assigned = checkpointed(segment(feed, self.rules, self.groups, by=["received_at"]))
+        days = stamp_deliveries(assigned, final)
+        run_id = F.concat(F.lit(_RUN_PREFIX), F.unix_micros("received_at").cast("string"))
+        runs = stamp_deliveries(assigned, self.deliveries).withColumn("run_id", run_id)
+        scores, tags, assignments, log = stage_together(
+            (store.feature_scores, score_features(in_deliveries(feed, newest[-1:]))),
+            (store.customer_tags, days),
+            (store.assignments, days),
+            (store.assignment_log, with_audit_tags(runs, self.groups)),
+        )
+
+        if newest[-1] in final:
+            store.feature_scores.replace(scores)
+        store.customer_tags.replace_partitions(tags, [delivery.day for delivery in final])
+        store.assignments.replace_partitions(assignments, [delivery.day for delivery in final])
+        store.assignment_log.replace_partitions(log, [f"{_RUN_PREFIX}{run.micros}" for run in self.deliveries])
+        logger.info("Segmented %d deliveries into %s.", len(self.deliveries), store.folder)
+
+    def close_days(self) -> None:
+        """Mark as complete each day whose delivery is logged, including any that an earlier run left open."""
+        status.close_days(self.store, status.awaited_deliveries(self.store) & logged_deliveries(self.store))
 
 
 def logged_deliveries(store: Store) -> set[RunTime]:

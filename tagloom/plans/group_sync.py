@@ -10,7 +10,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tagloom import schemas
 from tagloom.functions.business_time import business_minute
 from tagloom.operators import group_edits
 from tagloom.operators.attribution import SheetLocation, attribute_uploads, filter_upload_events
@@ -19,6 +21,7 @@ from tagloom.operators.group_edits import UPLOAD
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.sheets import read_group_upload
 from tagloom.sources.store import Store
+from tagloom.sources.table import stage_together
 
 logger = logging.getLogger(__name__)
 
@@ -39,13 +42,11 @@ def load_sheet(spark: SparkSession, path: str, object_name: str, received_at: da
     return read_group_upload(spark, path).withColumns(upload)
 
 
-def audit_trail(
-    groups: DataFrame, edits: DataFrame, events: DataFrame, location: SheetLocation = SheetLocation()
-) -> DataFrame:
-    """Rows for the change log: every cell that the accepted edits change, with the time and author of its upload."""
-    authors = attribute_uploads(edits, filter_upload_events(events, location)).drop("logged_at")
-    stamped = authors.withColumn("create_datetime", business_minute("received_at"))
-    return group_edits.changed_cells(groups, edits).join(stamped, UPLOAD)
+def audit_trail(changes: DataFrame, events: DataFrame, location: SheetLocation = SheetLocation()) -> DataFrame:
+    """Rows for the change log: changed cells with the business minute and the author of their upload."""
+    authors = attribute_uploads(changes, filter_upload_events(events, location)).drop("logged_at")
+    trail = changes.join(authors.withColumn("create_datetime", business_minute("received_at")), UPLOAD)
+    return trail.select(StructType.fromDDL(schemas.GROUP_CHANGE_LOG).names)
 
 
 def sync_groups(
@@ -63,14 +64,19 @@ def sync_groups(
         return SyncReport()
 
     edits = checkpointed(group_edits.accepted_edits(uploads, groups))
-    store.group_change_log.append(audit_trail(groups, edits, events, location), label)
-    changes = store.group_change_log.read([label])
-    store.upload_reports.append(group_edits.upload_reports(uploads, groups, changes), label)
-    catalogue.replace(group_edits.merge_edits(groups, edits), notes={"syncs": number})
+    changes = checkpointed(group_edits.changed_cells(groups, edits))
+    trail, reports, merged = stage_together(
+        (store.group_change_log, audit_trail(changes, events, location)),
+        (store.upload_reports, group_edits.upload_reports(uploads, groups, changes)),
+        (catalogue, group_edits.merge_edits(groups, edits)),
+    )
+    store.group_change_log.append(trail, label)
+    store.upload_reports.append(reports, label)
+    catalogue.replace(merged, notes={"syncs": number})
 
     outcomes = store.upload_reports.read([label]).selectExpr("count_if(accepted)", "count_if(NOT accepted)")
     report = SyncReport(*outcomes.first(), *group_edits.change_counts(changes).first())
     logger.info("Merged uploads into %s: %s", catalogue.path, report)
     if report.refused_uploads:
-        logger.warning("Refused %d uploads for repeated ids; see %s.", report.refused_uploads, store.upload_reports.path)
+        logger.warning("Refused %d uploads for repeated ids: %s", report.refused_uploads, store.upload_reports.path)
     return report

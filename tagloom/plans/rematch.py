@@ -13,6 +13,7 @@ from tagloom.operators.matching import GroupMatcher, assign_groups
 from tagloom.operators.snapshots import completed_days, latest_completed_day
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
+from tagloom.sources.table import stage_together
 
 logger = logging.getLogger(__name__)
 
@@ -38,11 +39,13 @@ def rematch_latest(store: Store, run_time: datetime) -> Rematch:
 
     groups = store.marketing_groups.read()
     assigned = checkpointed(assign_groups(store.customer_tags.read([day]), groups))
-    store.assignments.replace_partitions(assigned, [day])
-
     log, run_id = store.assignment_log, f"rematch-{run.micros}"
     stamps = {"create_datetime": F.lit(run.minute), "run_id": F.lit(run_id)}
-    log.replace_partitions(with_audit_tags(assigned, groups).withColumns(stamps), [run_id])
+    assignments, logged = stage_together(
+        (store.assignments, assigned), (log, with_audit_tags(assigned, groups).withColumns(stamps))
+    )
+    store.assignments.replace_partitions(assignments, [day])
+    log.replace_partitions(logged, [run_id])
     logger.info("Re-matched %s as run %s.", day, run.minute)
     return Rematch(day, log.read([run_id]).select(*LOG_COLUMNS))
 

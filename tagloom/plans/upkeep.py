@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.business_time import business_day, day_of_minute
+from tagloom.functions.business_time import day_of_minute
 from tagloom.functions.tags import or_empty
 from tagloom.operators.audit import LOG_COLUMNS
-from tagloom.operators.deliveries import in_deliveries, last_of_each_day, list_deliveries
+from tagloom.operators.deliveries import in_deliveries, last_of_each_day, list_deliveries, stamp_deliveries
 from tagloom.operators.snapshots import completed_days, on_days
 from tagloom.operators.tagging import count_tag_hits
 from tagloom.operators.upsert import upsert_snapshot
@@ -21,7 +21,7 @@ def store_tag_hits(store: Store, feed: DataFrame, rules: DataFrame) -> DataFrame
     """Store each feed day's tags together with how often each was hit, and return the `tag_hits` table."""
     deliveries = last_of_each_day(list_deliveries(feed))
     held = count_tag_hits(in_deliveries(feed, deliveries), rules, by=["received_at"])
-    rows = held.select(business_day("received_at").alias("exec_date"), "cust_uuid", "tags", "tag_counts")
+    rows = stamp_deliveries(held, deliveries).select("exec_date", "cust_uuid", "tags", "tag_counts")
     table = store.table("tag_hits", partition_by="exec_date")
     table.replace_partitions(rows, [delivery.day for delivery in deliveries])
     return table.read()

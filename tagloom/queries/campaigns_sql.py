@@ -11,12 +11,14 @@ _FREQUENT = f"""{LATEST},
         SELECT [tag] AS tags, ids FROM singles, total WHERE len(ids) >= 10 AND 50 * len(ids) >= customers
         UNION ALL
         SELECT tags || [tag], list_intersect(frequent.ids, singles.ids) AS common
-        FROM frequent JOIN singles ON tag > tags[-1], total WHERE len(common) >= 10 AND 50 * len(common) >= customers)"""
+        FROM frequent JOIN singles ON tag > tags[-1], total
+        WHERE len(common) >= 10 AND 50 * len(common) >= customers)"""
 
 CONTACTABLE_CUSTOMERS = f"""
     WITH {LATEST_MATCHED}
     SELECT cust_uuid, group_uuid, marketing_copy FROM matched JOIN marketing_groups USING (group_uuid)
-    WHERE cust_uuid != '00000000-0000-0000-0000-000000000000' AND NOT list_has_any(held, ['I_DONTMKT', 'I_MKTBLACKLIST'])
+    WHERE cust_uuid != '00000000-0000-0000-0000-000000000000'
+        AND NOT list_has_any(held, ['I_DONTMKT', 'I_MKTBLACKLIST'])
         AND {stripped("marketing_copy")} != ''"""
 
 ASSIGNMENT_CHANGES = f"""
@@ -24,7 +26,8 @@ ASSIGNMENT_CHANGES = f"""
     aged AS (SELECT *, max(day_no) OVER () - day_no AS age FROM completed QUALIFY age < 2 AND cust_uuid IS NOT NULL),
     {assigned("matched", "aged")},
     compared AS (
-        SELECT cust_uuid, min(group_uuid) FILTER (age = 1) AS previous_group, min(group_uuid) FILTER (age = 0) AS new_group
+        SELECT cust_uuid, min(group_uuid) FILTER (age = 1) AS previous_group,
+            min(group_uuid) FILTER (age = 0) AS new_group
         FROM matched GROUP BY ALL)
     SELECT cust_uuid,
         CASE WHEN previous_group IS NULL THEN 'insert' WHEN new_group IS NULL THEN 'delete' ELSE 'update' END
@@ -37,7 +40,8 @@ FREQUENT_TAG_SETS = f"""
 
 ASSOCIATION_RULES = f"""
     WITH RECURSIVE {_FREQUENT}, whole AS (SELECT tags, unnest(tags) AS tag, len(ids) AS holders FROM frequent)
-    SELECT {joined("given.tags")} AS given_tags, whole.tag AS implied_tag, holders, holders / len(given.ids) AS confidence,
+    SELECT {joined("given.tags")} AS given_tags, whole.tag AS implied_tag, holders,
+        holders / len(given.ids) AS confidence,
         confidence / (len(singles.ids) / customers) AS lift
     FROM whole JOIN frequent given ON given.tags = list_filter(whole.tags, lambda other: other != whole.tag)
         JOIN singles ON singles.tag = whole.tag, total

@@ -61,7 +61,7 @@ TAG_SERVICE = f"""
     holdings AS (
         SELECT unnest({tag_set("latest.tags")}) AS tag, listed, coalesce(tag_overlap, 0) AS tag_overlap
         FROM latest LEFT JOIN matched ON latest.cust_uuid IS NOT DISTINCT FROM matched.cust_uuid)
-    SELECT tag, count(*) AS holders, (SELECT count(*) FROM listings WHERE listings.tag = holdings.tag) AS listing_groups,
+    SELECT tag, count(*) AS holders, (SELECT count(*) FROM listings l WHERE l.tag = holdings.tag) AS listing_groups,
         count(*) FILTER (list_contains(listed, tag)) AS served, count(*) FILTER (tag_overlap = 0) AS unmatched
     FROM holdings GROUP BY tag"""
 

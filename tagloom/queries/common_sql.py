@@ -71,7 +71,8 @@ def assigned(name: str, customers: str, groups: str = "marketing_groups") -> str
              (SELECT group_uuid, tags AS stored_tags, {tag_set("tags")} AS listed FROM {groups})),
     {name} AS (
         SELECT * REPLACE (IF(tag_overlap > 0, group_uuid, '') AS group_uuid,
-                          IF(tag_overlap > 0, stored_tags, []) AS stored_tags, IF(tag_overlap > 0, listed, []) AS listed)
+                          IF(tag_overlap > 0, stored_tags, []) AS stored_tags,
+                          IF(tag_overlap > 0, listed, []) AS listed)
         FROM (SELECT * FROM {name}_pairs
               QUALIFY row_number() OVER (PARTITION BY customer_no ORDER BY tag_overlap DESC, group_uuid) = 1))"""
 

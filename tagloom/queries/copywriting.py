@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.models.service import ModelService
 from tagloom.models.stand_ins import COPY_STAND_IN, REQUEST_STAND_IN
-from tagloom.operators import compliance, inference, prompts, responses
+from tagloom.operators import compliance, group_edits, inference, prompts, responses
 from tagloom.plans import copywriting
 from tagloom.queries.common import RUN_TIME, latest_customers, lists_as_text
 from tagloom.scaling.scratch import checkpointed
@@ -89,6 +89,14 @@ def retry_unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return queue.read()
 
 
+def stale_group_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the groups whose prompt the uploads changed after their copy was written: only those need new copy."""
+    data = Dataset(spark, data_dir)
+    groups = data.marketing_groups
+    changes = group_edits.changed_cells(groups, checkpointed(group_edits.accepted_edits(data.group_uploads, groups)))
+    return lists_as_text(responses.stale_copy(*_traffic(data), changes, prompts.template_columns()))
+
+
 def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report calls, usable answers, tokens and waiting time per business day and group, for cost control."""
     return responses.daily_usage(*_traffic(Dataset(spark, data_dir)))

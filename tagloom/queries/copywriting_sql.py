@@ -1,6 +1,7 @@
 """The results of `queries.copywriting`, with the stand-in models, in DuckDB SQL."""
 
 from tagloom.queries.common_sql import LATEST, LATEST_MATCHED, day, joined, stripped, tag_set, utc
+from tagloom.queries.group_edits_sql import replayed
 
 
 def _prompt(tags: str) -> str:
@@ -43,7 +44,8 @@ _ANSWER = stripped(joined("body ->> '$.candidates[0].content.parts[*].text'", "'
 _PARSED = f"""
     documents AS (SELECT DISTINCT *, IF(json_valid(response), response, NULL) AS document FROM model_responses),
     bodies AS (
-        SELECT *, IF(error_text IS NULL AND json_type(document) = 'OBJECT' AND {_has_types("document", _RESPONSE_TYPES)},
+        SELECT *, IF(error_text IS NULL AND json_type(document) = 'OBJECT'
+                     AND {_has_types("document", _RESPONSE_TYPES)},
                      document, NULL) AS body
         FROM documents),
     parsed AS (
@@ -73,12 +75,14 @@ SELECTIVELY_REFRESHED_COPY = f"""
 
 CUSTOMERS_WITH_FRESH_COPY = f"""
     WITH {LATEST_MATCHED}, {_REFRESHED}
-    SELECT exec_date, cust_uuid, group_uuid, new_copy AS marketing_copy FROM matched LEFT JOIN refreshed USING (group_uuid)"""
+    SELECT exec_date, cust_uuid, group_uuid, new_copy AS marketing_copy
+    FROM matched LEFT JOIN refreshed USING (group_uuid)"""
 
 PERSONALIZED_COPY = f"""
     WITH {LATEST_MATCHED},
     briefed AS (
-        SELECT cust_uuid, group_uuid, marketing_copy, {_prompt("list_sort(list_intersect(held, listed))")} AS prompt_text
+        SELECT cust_uuid, group_uuid, marketing_copy,
+            {_prompt("list_sort(list_intersect(held, listed))")} AS prompt_text
         FROM matched JOIN marketing_groups USING (group_uuid) WHERE cust_uuid IS NOT NULL)
     SELECT cust_uuid, group_uuid, IF(length(prompt_text) > 2000, marketing_copy, md5(prompt_text)) AS marketing_copy,
         length(prompt_text) > 2000 AS failed
@@ -93,7 +97,8 @@ CUSTOMER_REQUESTS = f"""
     FROM (SELECT cust_uuid, {tag_set("tags")} AS held FROM latest) WHERE cust_uuid IS NOT NULL AND len(held) > 0"""
 
 BATCH_ANSWERS = f"""
-    WITH documents AS (SELECT DISTINCT request_id, IF(json_valid(request), request, NULL) AS document FROM model_requests),
+    WITH documents AS (
+        SELECT DISTINCT request_id, IF(json_valid(request), request, NULL) AS document FROM model_requests),
     prompts AS (
         SELECT request_id, {joined("document ->> '$.contents[*].parts[*].text'", "chr(10)")} AS prompt,
             {joined("document ->> '$.system_instruction.parts[*].text'", "chr(10)")} AS system_text,
@@ -125,10 +130,22 @@ UNANSWERED_REQUESTS = f"""
     FROM asked LEFT JOIN parsed USING (request_id)
     GROUP BY request_id, group_uuid, request HAVING count(*) FILTER (outcome = 'ok') = 0"""
 
+STALE_COPY = f"""
+    WITH RECURSIVE {replayed()}, {_PARSED},
+    written AS (
+        SELECT group_uuid, max(created_at) AS asked_at FROM asked JOIN parsed USING (request_id)
+        WHERE outcome = 'ok' GROUP BY ALL)
+    SELECT group_uuid, {utc("asked_at")} AS copy_requested_at, {utc("max(received_at)")} AS last_changed_at,
+        string_agg(DISTINCT name, ',' ORDER BY name) AS changed_columns
+    FROM (SELECT *, ['tags', 'compliance', 'prompt'][n] AS name FROM changes) LEFT JOIN written USING (group_uuid)
+    WHERE name IS NOT NULL AND (asked_at IS NULL OR received_at > asked_at) GROUP BY group_uuid, asked_at"""
+
 DAILY_USAGE = f"""
     WITH {_PARSED}
-    SELECT {day("finished_at")} AS exec_date, group_uuid, count(*) AS attempts, count(*) FILTER (outcome = 'ok') AS usable,
-        coalesce(sum(prompt_tokens), 0)::BIGINT AS prompt_tokens, coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens,
+    SELECT {day("finished_at")} AS exec_date, group_uuid, count(*) AS attempts,
+        count(*) FILTER (outcome = 'ok') AS usable,
+        coalesce(sum(prompt_tokens), 0)::BIGINT AS prompt_tokens,
+        coalesce(sum(output_tokens), 0)::BIGINT AS output_tokens,
         (sum(epoch_us(finished_at) - epoch_us(created_at)) FILTER (outcome = 'ok'))::DOUBLE / usable / 1e6
         AS mean_wait_seconds
     FROM parsed JOIN asked USING (request_id) GROUP BY exec_date, group_uuid"""

@@ -23,7 +23,8 @@ CONFLICTING_ROWS = f"""
         SELECT received_at, identifier_id, sum(copies)::BIGINT AS row_count, count(*) AS distinct_rows
         FROM (SELECT *, count(*) AS copies FROM feature_feed GROUP BY ALL) GROUP BY ALL),
     conflicts AS (
-        SELECT received_at, identifier_id, name FROM (SELECT DISTINCT * FROM ({_CELLS})) GROUP BY ALL HAVING count(*) > 1)
+        SELECT received_at, identifier_id, name FROM (SELECT DISTINCT * FROM ({_CELLS}))
+        GROUP BY ALL HAVING count(*) > 1)
     SELECT {_RECEIVED}, identifier_id, row_count, distinct_rows,
         (SELECT coalesce(string_agg(name, ',' ORDER BY name), '') FROM conflicts c
          WHERE c.received_at = s.received_at AND c.identifier_id IS NOT DISTINCT FROM s.identifier_id)
@@ -65,7 +66,8 @@ CALIBRATED_THRESHOLDS = f"""
     SELECT tag_name, coalesce(max(total), 0) AS value_count, max(value) AS proposed_threshold,
         coalesce(arg_max(reaching, value), 0) AS passing,
         (SELECT min(threshold) FROM tag_rules r WHERE enabled AND r.tag_name = tags.tag_name) AS current_threshold
-    FROM (SELECT unnest({list(SCORE_TAGS)}) AS tag_name) tags LEFT JOIN ranked USING (tag_name) GROUP BY tags.tag_name"""
+    FROM (SELECT unnest({list(SCORE_TAGS)}) AS tag_name) tags LEFT JOIN ranked USING (tag_name)
+    GROUP BY tags.tag_name"""
 
 THRESHOLD_CHANGE_IMPACT = f"""
     WITH {segmented("feature_feed")},
@@ -73,6 +75,7 @@ THRESHOLD_CHANGE_IMPACT = f"""
         SELECT received_at AS delivery, cust_uuid, list(tag_name) AS tags FROM hits
         WHERE tag_name NOT IN {SCORE_TAGS} OR score >= threshold::HUGEINT + 50 GROUP BY ALL),
     {assigned("raised", "still_tagged")}
-    SELECT {day("received_at")} AS exec_date, s.group_uuid AS from_group, r.group_uuid AS to_group, count(*) AS customers
+    SELECT {day("received_at")} AS exec_date, s.group_uuid AS from_group, r.group_uuid AS to_group,
+        count(*) AS customers
     FROM segmented s LEFT JOIN raised r ON received_at = delivery AND s.cust_uuid IS NOT DISTINCT FROM r.cust_uuid
     WHERE {IS_FINAL_DELIVERY} GROUP BY ALL"""

@@ -89,3 +89,10 @@ def group_definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history = Store.scratch(data).table("group_history")
     history.replace(group_edits.definition_history(data.marketing_groups, _accepted_edits(data)))
     return lists_as_text(history.read())
+
+
+def reverted_group_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changes that undo a cell's previous change, with both authors: the mark of a stale sheet."""
+    data = Dataset(spark, data_dir)
+    changes = checkpointed(group_edits.changed_cells(data.marketing_groups, _accepted_edits(data)))
+    return group_edits.reverted_changes(checkpointed(group_sync.audit_trail(changes, data.upload_events)))

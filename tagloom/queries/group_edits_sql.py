@@ -31,7 +31,7 @@ def replayed(applied: str = _DIFFERING) -> str:
         FROM stored
         UNION ALL
         SELECT e.group_uuid, e.step, e.object_name, e.received_at, cells,
-            list_transform(range(1, 6), lambda place: IF(list_contains({applied}, place), proposed[place], cells[place]))
+            list_transform(range(1, 6), lambda i: IF(list_contains({applied}, i), proposed[i], cells[i]))
         FROM states s JOIN edits e ON e.group_uuid = s.group_uuid AND e.step = s.step + 1),
     merged AS (
         SELECT group_uuid, {NAMED_CELLS}, received_at FROM states
@@ -78,7 +78,8 @@ PROPOSED_ROWS = f"""
 
 PROPOSED_CELLS = f"""
     WITH {_SHEETS}
-    SELECT {_UPLOAD}, line_no, group_uuid, {CELLS}[n] AS column_name, cells[n] AS previous_value, proposed[n] AS new_value
+    SELECT {_UPLOAD}, line_no, group_uuid,
+        {CELLS}[n] AS column_name, cells[n] AS previous_value, proposed[n] AS new_value
     FROM sheets JOIN stored USING (group_uuid), range(1, 6) places(n) WHERE cells[n] != proposed[n]"""
 
 MERGED_CATALOGUE = f"WITH RECURSIVE {replayed()} SELECT * EXCLUDE (received_at) FROM merged"
@@ -106,3 +107,9 @@ GROUP_VERSIONS = f"""
         lead({utc("received_at")}) OVER versions AS valid_to, {NAMED_CELLS}
     FROM states WHERE step = 0 OR cells IS DISTINCT FROM previous
     WINDOW versions AS (PARTITION BY group_uuid ORDER BY step)"""
+
+REVERTED_CHANGES = f"""
+    SELECT *, lag(received_at) OVER cell AS undone_from, lag(executor) OVER cell AS undone_executor
+    FROM ({GROUP_AUDIT_TRAIL})
+    WINDOW cell AS (PARTITION BY group_uuid, column_name ORDER BY received_at, object_name)
+    QUALIFY new_value = lag(previous_value) OVER cell"""

@@ -70,6 +70,11 @@ def verify_assignment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_history.verify_log(data.assignment_log, data.marketing_groups)
 
 
+def opt_out_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, per run and group, the assigned customers who had opted out or were blacklisted."""
+    return run_history.opt_out_exposure(Dataset(spark, data_dir).assignment_log)
+
+
 def compact_assignment_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the audit log by day with equal rows folded, and count what each day and group now stores."""
     data = Dataset(spark, data_dir)

@@ -92,6 +92,12 @@ LOG_FAULTS = f"""
         count(*) FILTER (matched AND NOT retired AND listed != listed_now) AS outdated_rows
     FROM checked GROUP BY ALL"""
 
+OPTED_OUT_MEMBERS = f"""
+    SELECT create_datetime, group_uuid, count(DISTINCT cust_uuid) AS customers,
+        count(DISTINCT cust_uuid) FILTER (list_has_any(held, ['I_DONTMKT', 'I_MKTBLACKLIST'])) AS opted_out
+    FROM (SELECT *, {tag_set("cust_tags")} AS held FROM assignment_log)
+    WHERE cust_uuid IS NOT NULL AND group_uuid != '' GROUP BY ALL"""
+
 COMPACTED_LOG_SIZES = """
     SELECT left(create_datetime, 8) AS log_date, group_uuid,
         count(DISTINCT (create_datetime, cust_uuid, coalesce(cust_tags, []), coalesce(group_tags, []))) AS stored_rows,
@@ -100,7 +106,8 @@ COMPACTED_LOG_SIZES = """
 
 DAY_VERDICTS = f"""
     WITH counted AS (
-        SELECT exec_date, status, coalesce(s, 0) AS snapshot_rows, coalesce(l, 0) AS log_rows, coalesce(f, 0) AS feed_rows
+        SELECT exec_date, status,
+            coalesce(s, 0) AS snapshot_rows, coalesce(l, 0) AS log_rows, coalesce(f, 0) AS feed_rows
         FROM run_status
             FULL JOIN (SELECT exec_date, count(*) AS s FROM customer_tags GROUP BY ALL) USING (exec_date)
             FULL JOIN (SELECT left(create_datetime, 8) AS exec_date, count(*) AS l FROM assignment_log GROUP BY ALL)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.business_time import business_day, day_of_minute
 from tagloom.operators import audit, matching, snapshots
-from tagloom.operators.deliveries import RunTime, list_deliveries
+from tagloom.operators.deliveries import list_deliveries
 from tagloom.plans import daily, landing, rematch, status, upkeep
 from tagloom.queries.common import RUN_TIME, latest_customers, lists_as_text
 from tagloom.sources.dataset import Dataset
@@ -38,8 +38,9 @@ def resume_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = data.feature_feed, data.tag_rules, data.marketing_groups
     deliveries = list_deliveries(data.feature_feed)
     daily.DailyRun(store, *inputs, deliveries[:-1]).run()
-    for step in daily.DailyRun(store, *inputs, deliveries[-1:]).steps()[:-1]:
-        step()
+    stopped = daily.DailyRun(store, *inputs, deliveries[-1:])
+    stopped.open_days()
+    stopped.store_results()
 
     daily.catch_up(store, *inputs)
     logged = store.assignment_log.read().groupBy("create_datetime", "group_uuid").agg(F.count("*").alias("logged_rows"))
@@ -92,13 +93,11 @@ def best_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.best_group(tag_overlap(spark, data_dir), by=["create_datetime", "cust_uuid"])
 
 
-def enrich_assignments(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
-    """Restate the last logged run's assignments with the tags that customers and groups have now."""
+def enrich_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate every logged assignment with the tags that its customer and its group have now."""
     data = Dataset(spark, data_dir)
-    log = data.assignment_log
-    last_run = log.where(F.col("create_datetime") == log.selectExpr("max(create_datetime)").scalar())
-    minute = F.lit(RunTime.of(run_time).minute)
-    return audit.log_as_text(audit.enrich_assignments(last_run, latest_customers(data), data.marketing_groups, minute))
+    present = latest_customers(data), data.marketing_groups
+    return audit.log_as_text(audit.enrich_assignments(data.assignment_log, *present, F.col("create_datetime")))
 
 
 def upsert_run_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ DAILY_SEGMENTS = f"""
 
 LOG_OF_FEED_FILES = f"""
     WITH {CHECKED_LINES},
-    intact AS (SELECT * FROM records WHERE received_at NOT IN (SELECT received_at FROM checked WHERE reason IS NOT NULL)),
+    intact AS (FROM records WHERE received_at NOT IN (SELECT received_at FROM checked WHERE reason IS NOT NULL)),
     {segmented("intact")}
     SELECT {minute("received_at")} AS create_datetime, {_LOG_COLUMNS} FROM segmented"""
 
@@ -36,16 +36,19 @@ UNINTERRUPTED_LOG_SUMMARY = f"""
 REMATCH_LOG = f"WITH {LATEST_MATCHED} SELECT '202503160030' AS create_datetime, {_LOG_COLUMNS} FROM matched"
 
 BACKFILLED_ASSIGNMENTS = f"""
-    WITH {COMPLETED}, {assigned("matched", "completed")} SELECT exec_date, cust_uuid, group_uuid, tag_overlap FROM matched"""
+    WITH {COMPLETED}, {assigned("matched", "completed")}
+    SELECT exec_date, cust_uuid, group_uuid, tag_overlap FROM matched"""
 
 LATEST_SNAPSHOT = f"""
     WITH {LATEST}
-    SELECT exec_date, cust_uuid, {joined("list_sort(tags)")} AS tags, list_count(latest.tags) AS tag_count FROM latest"""
+    SELECT exec_date, cust_uuid, {joined("list_sort(tags)")} AS tags, list_count(latest.tags) AS tag_count
+    FROM latest"""
 
 ASSIGNMENT_PREVIEW = f"""
     WITH {LATEST_MATCHED} SELECT cust_uuid, group_uuid FROM matched ORDER BY cust_uuid NULLS LAST LIMIT 10"""
 
-GROUP_PAIRS = f"WITH {LATEST_MATCHED} SELECT cust_uuid, group_uuid, tag_overlap FROM matched_pairs WHERE tag_overlap > 0"
+GROUP_PAIRS = f"""
+    WITH {LATEST_MATCHED} SELECT cust_uuid, group_uuid, tag_overlap FROM matched_pairs WHERE tag_overlap > 0"""
 
 LOGGED_OVERLAPS = f"""
     SELECT create_datetime, cust_uuid, group_uuid,
@@ -58,12 +61,11 @@ BEST_LOGGED_GROUPS = f"""
         max(tag_overlap) AS tag_overlap
     FROM ({LOGGED_OVERLAPS}) GROUP BY create_datetime, cust_uuid"""
 
-RESTATED_LAST_RUN = f"""
+RESTATED_LOG = f"""
     WITH {LATEST}
-    SELECT '202503160030' AS create_datetime, {_LOG_COLUMNS}
+    SELECT create_datetime, {_LOG_COLUMNS}
     FROM assignment_log LEFT JOIN latest USING (cust_uuid)
-        LEFT JOIN (SELECT group_uuid, tags AS stored_tags FROM marketing_groups) USING (group_uuid)
-    WHERE assignment_log.create_datetime = (SELECT max(create_datetime) FROM assignment_log)"""
+        LEFT JOIN (SELECT group_uuid, tags AS stored_tags FROM marketing_groups) USING (group_uuid)"""
 
 UPSERTED_STATUS = f"""
     SELECT exec_date, coalesce(delivered, status) AS status,

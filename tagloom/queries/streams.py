@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagloom.feed_layout import ID_COLUMN, SCORE_COLUMNS
+from tagloom.functions.business_time import DAY
 from tagloom.operators.group_edits import UPLOAD
 from tagloom.queries.common import lists_as_text
 from tagloom.sources.dataset import Dataset
@@ -11,19 +13,22 @@ from tagloom.streaming.deadlines import RequestDeadlines
 from tagloom.streaming.groups import EditorSessions, LiveCatalogue, UploadAttribution
 from tagloom.streaming.replay import in_order, replay, scattered
 
+# Every scattered instalment touches the whole history, so storing it by day would only multiply the files.
+_REPLAY_PERIOD = 30 * DAY
+
 
 def stream_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every customer's tags and group current while feed rows arrive in any order."""
     data = Dataset(spark, data_dir)
     job = LiveSegments(Store.scratch(data), data.tag_rules, data.marketing_groups)
-    replay(job.store, job.writer, feed=scattered(data.feature_feed, "identifier_id", "received_at"))
+    replay(job.store, job.writer, feed=scattered(data.feature_feed, ID_COLUMN, *SCORE_COLUMNS))
     return lists_as_text(job.read())
 
 
 def stream_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit an event whenever a customer gains or loses a tag, to trigger campaigns and pass on opt-outs."""
     data = Dataset(spark, data_dir)
-    job = TagChanges(Store.scratch(data), data.run_status)
+    job = TagChanges(Store.scratch(data), lambda: data.run_status)
     replay(job.store, job.writer, snapshots=in_order(data.customer_tags, "exec_date"))
     return job.read()
 
@@ -48,7 +53,7 @@ def stream_group_sync(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_upload_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair arriving uploads with arriving log entries, and flag those that nobody is known to have made just before."""
     data = Dataset(spark, data_dir)
-    job = UploadAttribution(Store.scratch(data))
+    job = UploadAttribution(Store.scratch(data), period=_REPLAY_PERIOD)
     uploads = scattered(data.group_uploads.select(*UPLOAD, "line_no"), *UPLOAD, "line_no")
     replay(job.store, job.writer, uploads=uploads, events=scattered(data.upload_events, "entry_id"))
     return job.read()
@@ -65,7 +70,7 @@ def stream_editor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_request_deadlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch requests and responses as they arrive, and flag requests not answered within fifteen minutes."""
     data = Dataset(spark, data_dir)
-    job = RequestDeadlines(Store.scratch(data))
+    job = RequestDeadlines(Store.scratch(data), period=_REPLAY_PERIOD)
     requests = scattered(data.model_requests.drop("request"), "request_id")
     responses = scattered(data.model_responses.drop("response"), "response_id")
     replay(job.store, job.writer, requests=requests, responses=responses)

@@ -27,7 +27,8 @@ CATALOGUE_WITH_LAST_UPLOAD = f"""
 
 RECENT_UPLOAD_AUTHORS = f"""
     WITH {authors("epoch_us(received_at) - epoch_us(logged_at) <= 3600000000")}
-    SELECT object_name, {utc("received_at")} AS received_at, executor, logged_at IS NOT NULL AS attributed FROM authors"""
+    SELECT object_name, {utc("received_at")} AS received_at, executor, logged_at IS NOT NULL AS attributed
+    FROM authors"""
 
 EDITOR_SESSIONS = f"""
     WITH entries AS (
@@ -35,9 +36,11 @@ EDITOR_SESSIONS = f"""
             proto_payload.authentication_info.principal_email AS executor
         FROM upload_events WHERE resource.labels.bucket_name = 'group-sheets' AND executor != ''),
     paused AS (
-        SELECT *, logged_at > lag(logged_at) OVER (PARTITION BY executor ORDER BY logged_at) + INTERVAL 30 MINUTE AS opens
+        SELECT *,
+            logged_at > lag(logged_at) OVER (PARTITION BY executor ORDER BY logged_at) + INTERVAL 30 MINUTE AS opens
         FROM entries),
-    numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY executor ORDER BY logged_at) AS session FROM paused)
+    numbered AS (
+        SELECT *, count(*) FILTER (opens) OVER (PARTITION BY executor ORDER BY logged_at) AS session FROM paused)
     SELECT executor, min(logged_at) AS started_at, max(logged_at) AS ended_at, count(*) AS entries,
         count(*) FILTER (method_name = 'storage.objects.create') AS creations
     FROM numbered GROUP BY executor, session"""

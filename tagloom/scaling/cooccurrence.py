@@ -24,8 +24,8 @@ def cooccurrence(rows: DataFrame, items: str, by: str | None = None) -> DataFram
     partial = lists.mapInArrow(_count_batches, "key string, item_a string, item_b string, lists bigint")
     counts = partial.groupBy("key", "item_a", "item_b").agg(F.sum("lists").alias("both"))
     alone = F.max(F.expr("IF(item_a = item_b, both, 0)"))
-    sized = counts.withColumns({f"count_{side}": alone.over(Window.partitionBy("key", f"item_{side}")) for side in "ab"})
-    pairs = sized.where("item_a != item_b")
+    sizes = {f"count_{side}": alone.over(Window.partitionBy("key", f"item_{side}")) for side in "ab"}
+    pairs = counts.withColumns(sizes).where("item_a != item_b")
     return pairs.withColumnRenamed("key", by) if by else pairs.drop("key")
 
 

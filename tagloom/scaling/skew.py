@@ -7,13 +7,25 @@ was just aggregated on the join key.
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tagloom.functions.quoting import sql_name
+
 # A key is hot from this share of the rows, so there are at most 500 of them.
 HOT_SHARE = 0.002
 
 
+def might_be_hot(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Column:
+    """A condition that holds for every key with more than `share` of the rows, and for at most 1 / `share` keys.
+
+    It comes from one pass with a Misra-Gries summary of fixed size, so no key is shuffled.
+    """
+    digest = f"xxhash64({', '.join(map(sql_name, keys))})"
+    found = rows.selectExpr(f"{digest} AS digest").freqItems(["digest"], share).first()[0]
+    return F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in found)})") if found else F.lit(False)
+
+
 def join_spreading_hot_keys(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi"] = "inner"
 ) -> DataFrame:
@@ -22,8 +34,7 @@ def join_spreading_hot_keys(
     One pass over the keys finds the hot ones. Their facts are salted by input partition and their lookup rows repeated
     for every salt; all other keys join as usual.
     """
-    digest = F.xxhash64(*keys)
-    hot = digest.isin(facts.select(digest.alias("digest")).freqItems(["digest"], HOT_SHARE).first()[0])
+    hot = might_be_hot(facts, keys)
     salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))

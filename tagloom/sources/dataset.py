@@ -41,6 +41,10 @@ class Dataset:
     model_requests = _InputTable(schemas.MODEL_REQUESTS)
     model_responses = _InputTable(schemas.MODEL_RESPONSES)
 
+    def stream(self, name: str) -> DataFrame:
+        """A table that is a folder, as the stream of the files that appear in it."""
+        return self.spark.readStream.schema(vars(Dataset)[name].schema).parquet(self.path(name))
+
     def path(self, name: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{name}.parquet"

@@ -97,7 +97,7 @@ def count_malformed_lines(
     )
     malformed = F.expr("CAST(line_text != '' AND reason IS NOT NULL AS bigint)")
     blank = F.col("line_text").rlike(r"\A[\x00-\x20]*+\z").cast("bigint")
-    # A file's header is the first line of its first block, and is judged by whether it is blank instead.
+    # A file's header is the first line of its first block, and counts only if it is blank.
     header_correction = F.when(F.col("file_block_start") == 0, F.min_by(blank - malformed, "place")).otherwise(0)
     return (
         check_lines(lines)

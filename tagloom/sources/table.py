@@ -10,9 +10,11 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,6 +34,14 @@ class _Version:
     notes: dict = field(default_factory=dict)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Rows that lie in a table's folder but are not yet part of it."""
+
+    folder: str
+    schema: StructType
+
+
 class Table:
     """A table made of named parts: the values of `partition_by`, or else the labels under which rows were appended.
 
@@ -70,8 +80,16 @@ class Table:
         """The table as it is now, or only the named parts. Later writes do not affect the result."""
         return self._read(self._current(), None if parts is None else set(parts))
 
+    def stage(self, rows: DataFrame) -> Staged:
+        """Write rows without committing them. Any of the following methods takes the result in place of the rows."""
+        if self._declared:
+            rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._declared))
+        folder = f"write=w{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        return Staged(folder, rows.schema)
+
     def replace(
-        self, rows: DataFrame, notes: dict | None = None, check: Callable[[DataFrame], None] | None = None
+        self, rows: DataFrame | Staged, notes: dict | None = None, check: Callable[[DataFrame], None] | None = None
     ) -> None:
         """Replace the whole table. `check` sees the rows as written and may raise to keep the old ones."""
         version = self._current()
@@ -80,7 +98,9 @@ class Table:
             check(self._read(version, None))
         self._commit(version, notes)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[str] = (), notes: dict | None = None) -> None:
+    def replace_partitions(
+        self, rows: DataFrame | Staged, values: Iterable[str] = (), notes: dict | None = None
+    ) -> None:
         """Replace the partitions that occur in `rows`, empty the other ones among `values`, and keep the rest."""
         if not self.partition_by:
             raise ValueError(f"{self.path} is not partitioned.")
@@ -88,7 +108,7 @@ class Table:
         version.parts |= dict.fromkeys(values) | self._write(version, rows)
         self._commit(version, notes)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str:
+    def append(self, rows: DataFrame | Staged, label: str | None = None) -> str:
         """Add rows and return their label. Appending under a used label replaces that part, so retries are safe."""
         if self.partition_by:
             raise ValueError(f"{self.path} is partitioned; use replace_partitions.")
@@ -108,17 +128,15 @@ class Table:
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes that the table no longer uses. Ask while no job is writing."""
         used = {folder.split("/")[0] for folder in self._current().parts.values() if folder}
-        return [f"{self.path}/{name}" for name in self._folder.names() if name.startswith("write=") and name not in used]
+        written = (name for name in self._folder.names() if name.startswith("write="))
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
-    def _write(self, version: _Version, rows: DataFrame, label: str = "") -> dict[str, str]:
-        if self._declared:
-            rows = rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._declared))
-        version.schema, version.partition_by = rows.schema.jsonValue(), self.partition_by
-        folder = f"write=w{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+    def _write(self, version: _Version, rows: DataFrame | Staged, label: str = "") -> dict[str, str]:
+        staged = rows if isinstance(rows, Staged) else self.stage(rows)
+        version.schema, version.partition_by = staged.schema.jsonValue(), self.partition_by
         if not self.partition_by:
-            return {label: folder}
-        return {_partition_value(name): f"{folder}/{name}" for name in self._folder.names(folder)}
+            return {label: staged.folder}
+        return {_partition_value(name): f"{staged.folder}/{name}" for name in self._folder.names(staged.folder)}
 
     def _read(self, version: _Version, wanted: set[str] | None) -> DataFrame:
         if not self._declared and not version.schema:
@@ -165,6 +183,13 @@ class Table:
         self._folder.publish_text(_version_file(version.number), json.dumps(asdict(version)))
 
 
+def stage_together(*writes: tuple[Table, DataFrame]) -> list[Staged]:
+    """Stage rows for several tables at once, so that one write's last tasks do not leave the cluster idle."""
+    with ThreadPoolExecutor(len(writes)) as pool:
+        pending = [pool.submit(inheritable_thread_target(table.spark)(table.stage), rows) for table, rows in writes]
+    return [write.result() for write in pending]
+
+
 def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-Each job has `writer`, which takes its input streams and returns a configured writer for the caller to trigger and start,
+Each job has `writer`, which takes its input streams and returns a writer for the caller to trigger and start,
 and `read`, which returns the table so far. None drops a row for being late, and all can be stopped and restarted.
 """

@@ -1,5 +1,6 @@
 """Streams about customers: their current tags and group, changes to their tags, and the sizes of groups."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
@@ -67,12 +68,12 @@ class LiveSegments:
 class TagChanges:
     """An event for every tag that a customer has 'gained' or 'lost' since their previous completed day.
 
-    Days have to arrive whole and in order. A day lists nearly every customer, so their last known tags are kept as a
-    table that each batch rewrites.
+    Days have to arrive whole, in order, and after their status is final; the status is read anew for each batch. A
+    day lists nearly every customer, so their last known tags are kept as a table that each batch rewrites.
     """
 
     store: Store
-    run_status: DataFrame
+    read_status: Callable[[], DataFrame]
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
         """Follow a stream of daily tag snapshots."""
@@ -87,7 +88,7 @@ class TagChanges:
         known = self.store.table("last_known_tags", schemas.CUSTOMER_TAGS)
         if batch_id <= known.notes().get("batch_id", -1):
             return
-        arrived = completed_snapshots(snapshots, self.run_status).withColumn("tags", tag_set("tags"))
+        arrived = completed_snapshots(snapshots, self.read_status()).withColumn("tags", tag_set("tags"))
         timeline = Window.partitionBy("cust_uuid").orderBy("exec_date")
         neighbours = {"before": F.lag("tags").over(timeline), "next_date": F.lead("exec_date").over(timeline)}
         compared = checkpointed(known.read().unionByName(arrived).withColumns(neighbours))

@@ -3,47 +3,48 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.business_time import business_day, business_days_between, shifted
+from tagloom.functions.business_time import DAY, shifted
 from tagloom.operators.responses import ANSWER_DEADLINE, request_deadlines
 from tagloom.sources.store import Store
-from tagloom.streaming.sinks import RecomputedDays, batch_writer
+from tagloom.streaming.sinks import RecomputedPeriods, batch_writer
 
 
 @dataclass(frozen=True)
 class RequestDeadlines:
     """When each request first got a response without an error, if within `deadline` microseconds.
 
-    A request counts as missed until such a response arrives, however late it is reported.
+    A request counts as missed until such a response arrives, however late it is reported. `period` is the stretch of
+    time that is stored and recomputed as one; it has to stay the same for a store.
     """
 
     store: Store
     deadline: int = ANSWER_DEADLINE
+    period: int = DAY
 
     def writer(self, requests: DataFrame, responses: DataFrame) -> DataStreamWriter:
         """Follow a stream of requests and one of responses; either may be ahead."""
-        asked = requests.select("request_id", "created_at", business_day("created_at").alias("day"))
-        affected_days = business_days_between(shifted("finished_at", -self.deadline), "finished_at")
-        answers = responses.where("error_text IS NULL").select(
-            "request_id", "finished_at", F.explode(affected_days).alias("day")
+        periods = self._periods()
+        answers = responses.where("error_text IS NULL").select("request_id", "finished_at")
+        evidence = periods.file_under(requests.select("request_id", "created_at"), "created_at").unionByName(
+            periods.file_under(answers, shifted("finished_at", -self.deadline), "finished_at"), allowMissingColumns=True
         )
-        evidence = asked.unionByName(answers, allowMissingColumns=True)
-        return batch_writer(evidence, self.store, "request_deadlines", self._days().add)
+        return batch_writer(evidence, self.store, "request_deadlines", periods.add)
 
     def read(self) -> DataFrame:
         """`request_id`, `created_at`, `answered_at` and `missed`."""
-        return self._days().results.read().drop("day")
+        return self._periods().results.read().drop("period")
 
-    def _judge(self, evidence: DataFrame) -> DataFrame:
+    def _check_deadlines(self, evidence: DataFrame) -> DataFrame:
         requests, answers = evidence.where("created_at IS NOT NULL"), evidence.where("finished_at IS NOT NULL")
-        return request_deadlines(requests, answers, self.deadline).withColumn("day", business_day("created_at"))
-
-    def _days(self) -> RecomputedDays:
-        shared = "request_id bigint, created_at timestamp"
-        return RecomputedDays(
-            self.store.table("request_evidence", f"{shared}, finished_at timestamp, day string", "day"),
-            self.store.table("request_deadlines", f"{shared}, answered_at timestamp, missed boolean, day string", "day"),
-            self._judge,
+        return self._periods().file_under(request_deadlines(requests, answers, self.deadline), "created_at")
+
+    def _periods(self) -> RecomputedPeriods:
+        shared = "period string, request_id bigint, created_at timestamp"
+        return RecomputedPeriods(
+            self.store.table("request_evidence", f"{shared}, finished_at timestamp", "period"),
+            self.store.table("request_deadlines", f"{shared}, answered_at timestamp, missed boolean", "period"),
+            self.period,
+            self._check_deadlines,
         )

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.business_time import HOUR, MINUTE, business_day, business_days_between, shifted, time_slot
+from tagloom.functions.business_time import DAY, HOUR, MINUTE, business_day, shifted, time_slot
 from tagloom.operators import attribution, group_edits
 from tagloom.operators.attribution import SheetLocation
 from tagloom.operators.group_edits import GROUP, UPLOAD
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
-from tagloom.streaming.sinks import RecomputedDays, batch_writer, first_sightings
+from tagloom.streaming.sinks import RecomputedPeriods, batch_writer, first_sightings
 
 
 @dataclass(frozen=True)
@@ -41,11 +41,11 @@ class LiveCatalogue:
 
     def add(self, uploads: DataFrame, batch_id: int) -> None:
         """Process one micro-batch."""
-        refused = uploads.join(group_edits.refused_uploads(uploads), UPLOAD, "left_semi")
-        self.quarantine().append(refused, str(batch_id))
+        refused = group_edits.refused_uploads(uploads)
+        self.quarantine().append(uploads.join(refused, UPLOAD, "left_semi"), str(batch_id))
 
         cells = self.store.table("newest_cells")
-        dated = group_edits.dated_cells(group_edits.accepted_edits(uploads, self.groups), self.groups)
+        dated = group_edits.dated_cells(group_edits.accepted_edits(uploads, self.groups, refused), self.groups)
         cells.replace(group_edits.newest_cells(cells.read().unionByName(dated) if cells.exists() else dated))
 
         newest = cells.read()
@@ -55,34 +55,39 @@ class LiveCatalogue:
 
 @dataclass(frozen=True)
 class UploadAttribution:
-    """Each upload's author, if the access log shows one within `max_age` microseconds before it."""
+    """Each upload's author, if the access log shows one within `max_age` microseconds before it.
+
+    `period` is the stretch of time that is stored and recomputed as one; it has to stay the same for a store.
+    """
 
     store: Store
     location: SheetLocation = SheetLocation()
     max_age: int = HOUR
+    period: int = DAY
 
     def writer(self, uploads: DataFrame, events: DataFrame) -> DataStreamWriter:
         """Follow a stream of sheet rows and one of access-log entries; either may be ahead."""
         creations = attribution.filter_upload_events(events, self.location).drop("entry_id")
-        affected_days = business_days_between("logged_at", shifted("logged_at", self.max_age))
-        evidence = uploads.select(*UPLOAD, business_day("received_at").alias("day")).unionByName(
-            creations.withColumn("day", F.explode(affected_days)), allowMissingColumns=True
+        periods = self._periods()
+        evidence = periods.file_under(uploads.select(*UPLOAD), "received_at").unionByName(
+            periods.file_under(creations, "logged_at", shifted("logged_at", self.max_age)), allowMissingColumns=True
         )
-        return batch_writer(evidence, self.store, "upload_authors", self._days().add)
+        return batch_writer(evidence, self.store, "upload_authors", periods.add)
 
     def read(self) -> DataFrame:
         """`object_name`, `received_at`, `executor` and whether the upload is `attributed`."""
-        return self._days().results.read().drop("day")
+        return self._periods().results.read().drop("period")
 
     def _attribute(self, evidence: DataFrame) -> DataFrame:
         authors = attribution.attribute_uploads(evidence.where("received_at IS NOT NULL"), evidence, self.max_age)
-        return authors.withColumns({"attributed": F.col("logged_at").isNotNull(), "day": business_day("received_at")})
+        return self._periods().file_under(authors.selectExpr("*", "logged_at IS NOT NULL AS attributed"), "received_at")
 
-    def _days(self) -> RecomputedDays:
+    def _periods(self) -> RecomputedPeriods:
         shared = "object_name string, received_at timestamp, executor string"
-        return RecomputedDays(
-            self.store.table("upload_evidence", f"{shared}, logged_at timestamp, day string", "day"),
-            self.store.table("upload_authors", f"{shared}, attributed boolean, day string", "day"),
+        return RecomputedPeriods(
+            self.store.table("upload_evidence", f"{shared}, logged_at timestamp, period string", "period"),
+            self.store.table("upload_authors", f"{shared}, attributed boolean, period string", "period"),
+            self.period,
             self._attribute,
         )
 
@@ -150,5 +155,7 @@ class EditorSessions:
         )
 
     def _table(self) -> Table:
-        schema = "executor string, started_at timestamp, ended_at timestamp, entries bigint, creations bigint, day string"
+        schema = (
+            "executor string, started_at timestamp, ended_at timestamp, entries bigint, creations bigint, day string"
+        )
         return self.store.table("editor_sessions", schema, "day")

@@ -1,6 +1,7 @@
 """Feed stored tables to a streaming job in instalments, to backfill it or to rehearse it on known data."""
 
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ def scattered(rows: DataFrame, *together: str, instalments: int = INSTALMENTS) -
 def in_order(rows: DataFrame, period: str, instalments: int = INSTALMENTS) -> list[DataFrame]:
     """Split rows into consecutive stretches of whole periods."""
     periods = list_periods(rows, period)
-    stretches = (periods[n * len(periods) // instalments : (n + 1) * len(periods) // instalments] for n in range(instalments))
+    bounds = (n * len(periods) // instalments for n in range(instalments + 1))
+    stretches = (periods[start:end] for start, end in pairwise(bounds))
     return [rows.where(F.col(period).isin(stretch)) for stretch in stretches]
 
 

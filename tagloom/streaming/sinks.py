@@ -3,16 +3,19 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tagloom.functions.business_time import time_slot
 from tagloom.scaling.bounded import list_periods
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
 
 
-def batch_writer(stream: DataFrame, store: Store, name: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def batch_writer(
+    stream: DataFrame, store: Store, name: str, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """A writer that hands each micro-batch to `write`, and keeps its progress in the store next to its tables."""
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return writer.option("checkpointLocation", store.path(f"_streams/{name}"))
@@ -53,19 +56,25 @@ class FoldedTable:
 
 
 @dataclass(frozen=True)
-class RecomputedDays:
+class RecomputedPeriods:
     """Joins streams with no bound on lateness, which a stream-stream outer join cannot do.
 
-    Arriving rows are filed in `evidence` under each `day` whose results they can affect. A batch recomputes only the
-    days it touches, and doing so twice changes nothing.
+    Arriving rows are filed in `evidence` under each `period`, of `width` microseconds, whose results they can affect. A
+    batch recomputes only the periods it touches, and doing so twice changes nothing.
     """
 
     evidence: Table
     results: Table
+    width: int
     compute: Callable[[DataFrame], DataFrame]
 
+    def file_under(self, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> DataFrame:
+        """Add `period`, repeating each row for every period from instant `start` to `end`, if that is given."""
+        slots = (time_slot(instant, self.width) for instant in (start, start if end is None else end))
+        return rows.withColumn("period", F.explode(F.sequence(*slots, F.lit(self.width)).cast("array<string>")))
+
     def add(self, batch: DataFrame, batch_id: int) -> None:
-        """File the batch and replace the results of its days."""
-        if days := list_periods(batch, "day"):
-            self.evidence.replace_partitions(self.evidence.read(days).unionByName(batch).distinct())
-            self.results.replace_partitions(self.compute(self.evidence.read(days)))
+        """Store the batch and replace the results of its periods."""
+        if periods := list_periods(batch, "period"):
+            self.evidence.replace_partitions(self.evidence.read(periods).unionByName(batch).distinct())
+            self.results.replace_partitions(self.compute(self.evidence.read(periods)))

@@ -27,7 +27,8 @@ DELIVERIES = [MIDNIGHT - timedelta(hours=9), MIDNIGHT - TICK, MIDNIGHT, MIDNIGHT
 
 IDS = [None, "", " c1", "C1", "c1", "c2", "c3", 'c"4,', "客戶", "😀", "～", PLACEHOLDER_ID]
 TAGS = ["MY_FOODIE", "MY_GAMING", "MY_3C", "MY_ELDERLY", "I_VIP", "P_CUBECARD_NA", "P_XYZCouponLTD", "I_FA"]
-ODD_TAGS = [None, "", " ", f"{WIDE_SPACE}MY_3C\t", f"I_VIP{HARD_SPACE}", "my_3c", "it's", "a\\b", "標籤", " I_DONTMKT"]
+ODD_TAGS = [None, "", " ", f"{WIDE_SPACE}MY_3C\t", f"I_VIP{HARD_SPACE}", "my_3c"]
+ODD_TAGS += ["it's", "a\\%${spark.master}", "標籤", " I_DONTMKT"]
 TEXTS = [None, "", " ", "x", "X", "x ", '說 "好", {tags} %s\\n', "one\r\ntwo\nthree\r", "😀" * 1500, "long " * 500]
 GROUPS = ["g1", "g2", "G3", " g1", "g/4=%", "g'5", "組", "😀", "～", "g6", "g7", "g8"]
 
@@ -55,7 +56,8 @@ def _record(random: Random) -> list:
 
 def csv_line(values: list, quote_all: bool = False) -> str:
     texts = ("" if value is None else str(value) for value in values)
-    return ",".join('"' + text.replace('"', '""') + '"' if quote_all or {'"', ","} & set(text) else text for text in texts)
+    fields = ('"' + text.replace('"', '""') + '"' if quote_all or {'"', ","} & set(text) else text for text in texts)
+    return ",".join(fields)
 
 
 def _feature_feed(random: Random) -> Iterator[tuple]:
@@ -104,7 +106,7 @@ def _assignment_log(random: Random) -> Iterator[tuple]:
     for _ in range(90):
         run = random.choice(["202503010600", "202503011800", "202503030600", "202503040600", "202503090600"])
         lists = [None, [], ["I_VIP"], TAGS[:2], _tags(random)]
-        row = run, random.choice(IDS), random.choice(lists), random.choice(["", "組", "g6", "g6", "gone"]), random.choice(lists)
+        row = run, *map(random.choice, [IDS, lists, ["", "組", "g6", "g6", "gone"], lists])
         yield from [row] * random.choice([1, 1, 2])
 
 
@@ -142,15 +144,18 @@ def _model_requests(random: Random) -> Iterator[tuple]:
     whole = json.dumps(sound[0])
     damaged = [None, "", whole[:-1], whole + "x", f"{whole},{whole}", whole + "]}", str(sound[3])]
     for number, request in enumerate([*map(json.dumps, sound + unsound), f" {whole}\n", *damaged]):
-        yield from [(number, _time(random), random.choice([*GROUPS[:4], None, "gone"]), request)] * random.choice([1, 2])
+        row = number, _time(random), random.choice([*GROUPS[:4], None, "gone"]), request
+        yield from [row] * random.choice([1, 2])
 
 
 def _model_responses(random: Random) -> Iterator[tuple]:
     def answer(*texts, **fields) -> dict:
-        return {"candidates": [{"content": {"parts": [{"text": text} for text in texts]}, "finish_reason": "STOP"}], **fields}
+        content = {"parts": [{"text": text} for text in texts]}
+        return {"candidates": [{"content": content, "finish_reason": "STOP"}], **fields}
 
     usage = {"prompt_tokens": 7, "output_tokens": 3}
-    bodies = [answer(f'{WIDE_SPACE}說 "好"\n', None, "二 ", usage=usage), answer("ok", usage={"output_tokens": 1}), answer("ok")]
+    padded = answer(f'{WIDE_SPACE}說 "好"\n', None, "二 ", usage=usage)
+    bodies = [padded, answer("ok", usage={"output_tokens": 1}), answer("ok")]
     bodies += [answer(HARD_SPACE, usage=usage), answer(), {}, {"candidates": []}, {"candidates": [None]}, None, []]
     bodies += [answer(5), answer("ok", usage={"prompt_tokens": "7"}), answer("ok", usage=[]), {"candidates": "none"}]
     whole = json.dumps(bodies[0])

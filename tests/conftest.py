@@ -21,6 +21,11 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
+        # Thousands of tiny jobs finish sooner without the optimizing compiler and the local file system's slow renames.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
         # Neither UTC nor the business zone, and with daylight saving, so that a dependence on it shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }

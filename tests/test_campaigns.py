@@ -22,7 +22,7 @@ def tag_sets(frame):
 def assert_equals_pair_by_pair_assignment(found, customers, groups, percent):
     customers, groups = tag_sets(customers), tag_sets(groups)
     room = dict.fromkeys(groups, math.ceil(len(customers) * percent / 100))
-    pairs = [(-len(held & listed), g, c) for c, held in customers.items() for g, listed in groups.items() if held & listed]
+    pairs = [(-len(customers[c] & groups[g]), g, c) for c in customers for g in groups if customers[c] & groups[g]]
     placed = {}
     for shared, group, customer in sorted(pairs):
         if customer not in placed and room[group]:
@@ -102,7 +102,8 @@ def test_only_matched_customers_with_an_id_are_split(awkward):
 
 def test_an_export_has_a_folder_per_group_reports_whom_it_suppresses_and_is_replaced_by_a_rerun(spark, store, table):
     groups = groups_of(spark, a=["A"], b=["B"], mute=["M"]).replace("old mute", "\t")
-    suppressed = [(None, ["A"]), (PLACEHOLDER_ID, ["I_DONTMKT"]), ("o", [" I_MKTBLACKLIST"]), ("n", ["Z"]), ("m", ["M"])]
+    suppressed = [(None, ["A"]), (PLACEHOLDER_ID, ["I_DONTMKT"]), ("o", [" I_MKTBLACKLIST"])]
+    suppressed += [("n", ["Z"]), ("m", ["M"])]
     customers = table(CUSTOMERS, (" c1 ", ["A"]), ("", ["B"]), *suppressed)
 
     export = exports.export_campaign(store, customers, groups, "20250301")

@@ -5,8 +5,11 @@ import json
 
 import pytest
 
+from tagloom import schemas
 from tagloom.cli import main
+from tagloom.session import STREAMING_SETTINGS
 from tagloom.sources.feed_csv import HEADER
+from tagloom.streaming.customers import LiveGroupSizes
 from tests.awkward_tables import csv_line
 from tests.builders import expect, groups_of, record, rows_of, rules_of
 
@@ -46,6 +49,23 @@ def test_segment_edit_a_group_rematch_and_refresh(spark, store, tmp_path):
     assert store.marketing_groups.read().first().marketing_copy == hashlib.md5(b"MY_3C").hexdigest()
 
 
+@pytest.fixture
+def streaming_settings(spark):
+    for name, value in STREAMING_SETTINGS.items():
+        spark.conf.set(name, value)
+    yield
+    for name in STREAMING_SETTINGS:
+        spark.conf.unset(name)
+
+
+def test_a_stream_catches_up_with_new_files_each_time_it_is_run(store, table, tmp_path, streaming_settings):
+    for customers in ("ab", "bc"):
+        rows = table(schemas.ASSIGNMENT_LOG, *(("202503060600", customer, [], "g", []) for customer in customers))
+        rows.write.mode("append").parquet(str(tmp_path / "assignment_log.parquet"))
+        assert main(["follow", "group-sizes", "--store", store.folder, "--data", str(tmp_path)]) == 0
+    assert rows_of(LiveGroupSizes(store).read()) == expect(("202503060600", "g", 3))
+
+
 def test_queries_are_listed_and_run_by_name(sample, capsys):
     assert main(["list"]) == main(["query", "run_completeness", "--data", sample.folder]) == 0
     printed = capsys.readouterr().out

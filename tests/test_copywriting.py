@@ -132,7 +132,8 @@ def test_copy_is_approved_only_if_its_whole_rule_is_understood_and_met(table):
         ("Do not promise returns. Sound cheerful.", "Guaranteed gains", "rejected", ("promises_returns",)),
     ]
     groups = table("group_uuid string, compliance string", *((str(n), case[0]) for n, case in enumerate(cases)))
-    copy = table("group_uuid string, copy_text string", *((str(n), case[1]) for n, case in enumerate(cases)), (None, "Lost"))
+    texts = ((str(n), case[1]) for n, case in enumerate(cases))
+    copy = table("group_uuid string, copy_text string", *texts, (None, "Lost"))
     screened = compliance.review_copy(copy, groups).drop("group_uuid")
     assert rows_of(screened) == expect(*(case[1:] for case in cases), ("Lost", "manual_check", ()))
 

@@ -64,7 +64,8 @@ def test_a_long_file_is_landed_in_pieces_that_each_have_a_header(spark, table, t
     feed_csv.write_feed_files(archive.selectExpr("*", "1 AS delivery"), str(landing), "delivery", lines_per_file=4)
 
     assert len(list(landing.rglob("part-*"))) == 3
-    assert rows_of(feed_csv.read_feature_feed(spark, str(landing)), "identifier_id") == expect(*((f"c{n}",) for n in range(10)))
+    records = feed_csv.read_feature_feed(spark, str(landing))
+    assert rows_of(records, "identifier_id") == expect(*((f"c{n}",) for n in range(10)))
 
 
 def test_sheet_cells_survive_a_write_and_a_read(spark, table, tmp_path):

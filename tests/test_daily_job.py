@@ -22,7 +22,9 @@ DELIVERIES = {
 
 FINAL_STATE = {
     "run_status": expect(("20250306", True), ("20250307", True)),
-    "customer_tags": expect(("a", ("MY_CVS",), "20250306"), (None, ("MY_3C",), "20250306"), ("b", ("MY_GAMING",), "20250307")),
+    "customer_tags": expect(
+        ("a", ("MY_CVS",), "20250306"), (None, ("MY_3C",), "20250306"), ("b", ("MY_GAMING",), "20250307")
+    ),
     "assignments": expect(
         ("20250306", "a", ("MY_CVS",), "shops", 1),
         ("20250306", None, ("MY_3C",), "tech", 1),
@@ -77,7 +79,7 @@ def test_single_runs_in_any_order_and_repeated_leave_the_same_state(spark, store
 
 
 @pytest.mark.parametrize("stopped_table", ["feature_scores", *FINAL_STATE])
-def test_a_restart_after_a_stop_before_any_commit_completes_the_run_once(spark, store, settings, monkeypatch, stopped_table):
+def test_a_restart_after_any_stop_completes_the_run_once(spark, store, settings, monkeypatch, stopped_table):
     feed = feed_of(spark, DELIVERIES)
     daily.catch_up(store, feed.where(feed.received_at < MORNING + DAY), *settings)
     commit = Table._commit
@@ -119,7 +121,8 @@ def test_a_refused_delivery_holds_its_day_open_until_it_is_repaired(store, setti
         report = landing.segment_landed_files(store, str(folder), *settings)
         assert (len(report.segmented), report.refused) == (newly_segmented, {RunTime.of(MORNING + HOUR): 1})
         assert rows_of(store.run_status.read()) == expect(("20250306", False), ("20250307", True))
-    assert rows_of(store.assignments.read(["20250306"]), "cust_uuid", "group_uuid") == expect(("a", "tech"), ("b", "shops"))
+    stored = rows_of(store.assignments.read(["20250306"]), "cust_uuid", "group_uuid")
+    assert stored == expect(("a", "tech"), ("b", "shops"))
     assert Path(damaged).exists()
 
     land(folder, MORNING + HOUR)
@@ -150,7 +153,8 @@ def test_a_rematch_replaces_only_the_latest_completed_day_and_adds_to_the_log(sp
     for _ in range(2):
         assert rematch.rematch_latest(history, MORNING + HOUR).exec_date == "20250302"
 
-    assert rows_of(history.assignments.read(), "exec_date", "group_uuid") == expect(("20250301", "old"), ("20250302", "new"))
+    stored = rows_of(history.assignments.read(), "exec_date", "group_uuid")
+    assert stored == expect(("20250301", "old"), ("20250302", "new"))
     log = rows_of(history.assignment_log.read(), "create_datetime", "group_uuid")
     assert log == expect(("202503060600", "old"), ("202503060700", "new"))
     assert history.customer_tags.version() == history.run_status.version() == 1

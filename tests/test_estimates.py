@@ -65,7 +65,8 @@ def test_sketches_stay_small_and_answer_for_a_range_of_days(spark, table):
     )
     sketches = reach.tag_sketches(snapshots)
     assert sketches.selectExpr("count(*) = 6 AND max(length(sketch)) < 17000").first()[0]
-    found = reach.tag_list_reach(sketches, table("name string, tags array<string>", ("x", ["A", "B"])), "name", "1", "1")
+    lists = table("name string, tags array<string>", ("x", ["A", "B"]))
+    found = reach.tag_list_reach(sketches, lists, "name", first_day="1", last_day="1")
     assert found.first().reach == about(100_000)
 
 

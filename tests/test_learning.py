@@ -23,7 +23,7 @@ from tests.builders import plain_tag_set, rows_of
 
 
 def plain_profiles(data):
-    feed = pd.read_parquet(data.path("feature_feed"), columns=["identifier_id", *SCORE_COLUMNS]).set_index("identifier_id")
+    feed = pd.read_parquet(data.path("feature_feed")).set_index("identifier_id")[list(SCORE_COLUMNS)]
     return feed.where((feed >= 0) & (feed <= 1000)).groupby(level=0).mean()
 
 
@@ -131,7 +131,8 @@ def test_card_propensity_ranks_as_well_as_plain_logistic_regression(store, mediu
 
 def test_switch_risk_beats_the_switch_rate_of_the_group(store, large):
     key = ["cust_uuid", "create_datetime"]
-    found = training.score_switch_risk(store, large.assignment_log).toArrow().to_pandas().sort_values(key, ignore_index=True)
+    scored = training.score_switch_risk(store, large.assignment_log)
+    found = scored.toArrow().to_pandas().sort_values(key, ignore_index=True)
     log = pd.read_parquet(large.path("assignment_log"), columns=[*key, "group_uuid"]).dropna()
     runs = log.sort_values([*key, "group_uuid"]).drop_duplicates(key, ignore_index=True)
     following = runs.groupby("cust_uuid").group_uuid.shift(-1)
@@ -140,7 +141,8 @@ def test_switch_risk_beats_the_switch_rate_of_the_group(store, large):
 
     assert found[key].equals(runs[key]) and found.risk.between(0, 1).all()
     assert list(found.switched) == [changed if sure else None for changed, sure in zip(switched, known, strict=True)]
-    assert auc(found.risk[known & test], switched[known & test]) > auc(baseline[known & test], switched[known & test]) + 0.02
+    tested = known & test
+    assert auc(found.risk[tested], switched[tested]) > auc(baseline[tested], switched[tested]) + 0.02
 
 
 @pytest.mark.parametrize(("data", "least_gain"), [("large", 1.5), ("awkward", 0)])
@@ -148,7 +150,7 @@ def test_recommended_tags_are_new_to_the_customer_and_beat_popularity(request, s
     data = request.getfixturevalue(data)
     snapshots = data.customer_tags
     today, later = (
-        {row["cust_uuid"]: plain_tag_set(row["tags"]) for row in snapshots.where(f"exec_date = '{day}'").toArrow().to_pylist()}
+        {row.cust_uuid: plain_tag_set(row.tags) for row in snapshots.where(f"exec_date = '{day}'").collect()}
         for day in completed_days(snapshots, data.run_status)[-2:]
     )
     holders = Counter(tag for held in today.values() for tag in held)

@@ -36,7 +36,7 @@ EQUIVALENT_SQL = {
     segmentation.score_group_pairs: segmentation_sql.GROUP_PAIRS,
     segmentation.tag_overlap: segmentation_sql.LOGGED_OVERLAPS,
     segmentation.best_group: segmentation_sql.BEST_LOGGED_GROUPS,
-    segmentation.enrich_assignments: segmentation_sql.RESTATED_LAST_RUN,
+    segmentation.enrich_assignments: segmentation_sql.RESTATED_LOG,
     segmentation.upsert_run_status: segmentation_sql.UPSERTED_STATUS,
     segmentation.upsert_current_tags: segmentation_sql.CURRENT_TAGS,
     feed.read_feature_feed: feed_sql.FEED_RECORDS,
@@ -59,6 +59,7 @@ EQUIVALENT_SQL = {
     group_edits.upload_change_counts: group_edits_sql.UPLOAD_REPORTS,
     group_edits.merge_first_changed_column: group_edits_sql.FIRST_CHANGE_CATALOGUE,
     group_edits.group_definition_history: group_edits_sql.GROUP_VERSIONS,
+    group_edits.reverted_group_edits: group_edits_sql.REVERTED_CHANGES,
     copywriting.render_prompts: copywriting_sql.GROUP_PROMPTS,
     copywriting.refresh_copy: copywriting_sql.REFRESHED_COPY,
     copywriting.refresh_selected_copy: copywriting_sql.SELECTIVELY_REFRESHED_COPY,
@@ -69,6 +70,7 @@ EQUIVALENT_SQL = {
     copywriting.parse_model_responses: copywriting_sql.PARSED_RESPONSES,
     copywriting.apply_generated_copy: copywriting_sql.NEWEST_COPY,
     copywriting.retry_unanswered_requests: copywriting_sql.UNANSWERED_REQUESTS,
+    copywriting.stale_group_copy: copywriting_sql.STALE_COPY,
     copywriting.model_usage_daily: copywriting_sql.DAILY_USAGE,
     feed_reports.profile_feed_columns: feed_reports_sql.COLUMN_PROFILES,
     feed_reports.conflicting_feed_rows: feed_reports_sql.CONFLICTING_ROWS,
@@ -100,6 +102,7 @@ EQUIVALENT_SQL = {
     history.assignment_history: history_sql.ASSIGNMENT_PERIODS,
     history.group_retention: history_sql.GROUP_RETENTION,
     history.verify_assignment_log: history_sql.LOG_FAULTS,
+    history.opt_out_exposure: history_sql.OPTED_OUT_MEMBERS,
     history.compact_assignment_log: history_sql.COMPACTED_LOG_SIZES,
     history.run_completeness: history_sql.DAY_VERDICTS,
     streams.stream_segmentation: streams_sql.CURRENT_SEGMENTS,

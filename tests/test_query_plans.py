@@ -47,7 +47,11 @@ def test_filters_reach_the_scan(sample, query, pushed):
 
 @pytest.mark.parametrize(
     ("query", "unused"),
-    [(history.group_migration, "tags"), (history.run_completeness, "cust_uuid"), (feed_reports.score_drift, "identifier_id")],
+    [
+        (history.group_migration, "tags"),
+        (history.run_completeness, "cust_uuid"),
+        (feed_reports.score_drift, "identifier_id"),
+    ],
     ids=lambda value: getattr(value, "__name__", ""),
 )
 def test_unused_columns_are_not_read(sample, query, unused):

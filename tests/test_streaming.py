@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom import schemas
+from tagloom.functions import business_time
 from tagloom.operators.group_edits import UPLOAD, refused_uploads
 from tagloom.queries import streams_sql
 from tagloom.queries.common import lists_as_text
@@ -60,7 +61,7 @@ def test_a_row_repeated_in_a_later_batch_counts_once(awkward, store, replay_with
 
 def test_tag_events_are_neither_lost_nor_doubled(awkward, store, replay_with_a_crash):
     days = in_order(awkward.customer_tags, "exec_date", 2)
-    events = replay_with_a_crash(TagChanges(store, awkward.run_status), snapshots=days)
+    events = replay_with_a_crash(TagChanges(store, lambda: awkward.run_status), snapshots=days)
     assert_same_table(events, run_sql(awkward.folder, streams_sql.TAG_EVENTS))
 
 
@@ -74,13 +75,15 @@ def test_uploads_may_arrive_out_of_order_and_refused_ones_are_kept_once(awkward,
 
 def test_log_entries_may_come_after_their_uploads(awkward, store, replay_with_a_crash):
     uploads, events = awkward.group_uploads, awkward.upload_events
-    authors = replay_with_a_crash(UploadAttribution(store), uploads=[uploads, uploads.limit(0)], events=[events.limit(0), events])
+    job = UploadAttribution(store, period=business_time.HOUR)
+    authors = replay_with_a_crash(job, uploads=[uploads, uploads.limit(0)], events=[events.limit(0), events])
     assert_same_table(authors, run_sql(awkward.folder, streams_sql.RECENT_UPLOAD_AUTHORS))
 
 
 def test_responses_may_come_before_their_requests(awkward, store, replay_with_a_crash):
     asked, answers = awkward.model_requests, awkward.model_responses
-    found = replay_with_a_crash(RequestDeadlines(store), requests=[asked.limit(0), asked], responses=[answers, answers.limit(0)])
+    job = RequestDeadlines(store, period=business_time.HOUR)
+    found = replay_with_a_crash(job, requests=[asked.limit(0), asked], responses=[answers, answers.limit(0)])
     assert_same_table(found, run_sql(awkward.folder, streams_sql.REQUEST_DEADLINES))
 
 

@@ -29,7 +29,9 @@ def test_a_worked_example_from_feed_to_group(spark, table):
     ]
     rules = rules_of(spark, MY_NEWPARENT=1000, P_CUBECARD_NA=1000, I_VIP=1000, P_XYZCouponLTD=1000, MY_FOODIE=700)
     rules = rules.union(table(schemas.TAG_RULES, ("MY_GAMING", 1, False)))
-    groups = groups_of(spark, g1=["MY_NEWPARENT", " MY_FOODIE"], g2=["MY_FOODIE", " MY_FOODIE", " P_CUBECARD_NA"], g3=[""])
+    groups = groups_of(
+        spark, g1=["MY_NEWPARENT", " MY_FOODIE"], g2=["MY_FOODIE", " MY_FOODIE", " P_CUBECARD_NA"], g3=[""]
+    )
 
     assert rows_of(segment(feed_of(spark, {MORNING: records}), rules, groups)) == expect(
         ("c1", ("I_VIP", "MY_FOODIE", "MY_NEWPARENT"), "g1", 2),
@@ -55,7 +57,8 @@ def test_a_threshold_of_zero_passes_false_flags_but_not_null_scores(spark):
 def test_any_wide_table_can_be_tagged_with_its_own_features(spark, table):
     features = [Feature("O'NEIL", "last name", Kind.CATEGORY, ("O'Neil", "a\\b")), Feature("RICH", "cash", Kind.SCORE)]
     people = table("id string, `last name` string, cash int", ("p", "O'Neil", 1), ("p", None, 9), ("q", "a\\b", 4))
-    tagged = tagging.tag_customers(people, rules_of(spark, **{"O'NEIL": 1, "RICH": 5}), features=features, id_column="id")
+    rules = rules_of(spark, **{"O'NEIL": 1, "RICH": 5})
+    tagged = tagging.tag_customers(people, rules, features=features, id_column="id")
     assert rows_of(tagged) == expect(("p", ("O'NEIL", "RICH")), ("q", ("O'NEIL",)))
 
 
