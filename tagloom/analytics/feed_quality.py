@@ -10,15 +10,13 @@ from tagloom.feed_layout import FEATURES, FEED_COLUMNS, FLAG_COLUMNS, ID_COLUMN,
 from tagloom.functions.quoting import sql_array, sql_text, sql_texts
 from tagloom.operators.scoring import score_sql, spells_sql
 from tagloom.operators.tagging import TagBits
+from tagloom.scaling.bounded import MAX_BROADCAST_KEYS
 from tagloom.scaling.scratch import checkpointed
 from tagloom.scaling.skew import join_spreading_hot_keys, might_be_hot
 
 # Ten ranges of valid scores, then one bin for scores out of range and one for nulls.
 _DRIFT_BINS = 12
 
-# Up to this many repeated ids are broadcast, as 8-byte hashes, to pick out their rows without shuffling the feed.
-MAX_BROADCAST_IDS = 2_000_000
-
 
 def profile_columns(feed: DataFrame) -> DataFrame:
     """Per delivery and feed column: the exact numbers of rows, nulls, distinct values and odd values.
@@ -52,7 +50,7 @@ def _profile(feed: DataFrame, columns: Sequence[str], is_odd: str) -> DataFrame:
     )
 
 
-def conflicting_rows(feed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_IDS) -> DataFrame:
+def conflicting_rows(feed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_KEYS) -> DataFrame:
     """The ids with several rows in one delivery: how many, how many differ, and the `conflicting_columns`, ascending.
 
     Null is a value like any other. Ids are counted on their own first, so that only the rows of repeated ones are

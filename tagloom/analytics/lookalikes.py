@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.matrices import incidence, top_cells
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
+from tagloom.functions.text import fingerprint
+from tagloom.scaling.bounded import broadcast_if_few
 from tagloom.scaling.scratch import checkpointed
 from tagloom.scaling.skew import join_spreading_hot_keys
 
@@ -43,8 +45,8 @@ def similar_customers(
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1.")
-    identified = customers.where("cust_uuid IS NOT NULL")
-    members = checkpointed(identified.select("cust_uuid", tag_set("tags").alias("tags"))).where("size(tags) > 0")
+    tagged = customers.where("cust_uuid IS NOT NULL").select("cust_uuid", tag_set("tags").alias("tags"))
+    members = checkpointed(tagged.withColumn("profile", fingerprint("tags"))).where("size(tags) > 0")
     profiles = checkpointed(_profiles(members, neighbours + 1))
 
     found = _similar_profiles(profiles, threshold, neighbours + 1, max_bucket)
@@ -54,10 +56,9 @@ def similar_customers(
         .join(profiles.selectExpr("profile AS partner", "explode(examples) AS neighbour_uuid"), "partner")
         .groupBy("profile")
         .agg(F.expr("sort_array(collect_list(struct(similarity, neighbour_uuid)), false) AS candidates"))
-        .join(profiles.select("profile", "tags"), "profile")
     )
     others = f"slice(filter(candidates, candidate -> candidate.neighbour_uuid != cust_uuid), 1, {neighbours})"
-    nearest = join_spreading_hot_keys(members, candidates, ["tags"]).selectExpr("cust_uuid", f"inline({others})")
+    nearest = join_spreading_hot_keys(members, candidates, ["profile"]).selectExpr("cust_uuid", f"inline({others})")
     return nearest.select("cust_uuid", "neighbour_uuid", "similarity")
 
 
@@ -68,15 +69,19 @@ def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFr
 
 
 def _profiles(members: DataFrame, examples: int) -> DataFrame:
-    """The distinct tag sets, each named for the first of a few `examples` of holders, with `codes` rarest first."""
+    """The distinct tag sets, each with a few `examples` of its holders, its `size`, and its `codes`, rarest first.
+
+    Codes are negative numbers, so a run of them reads unambiguously as the name of a bucket.
+    """
     counts = members.selectExpr("explode(tags) AS tag").groupBy("tag").count()
-    common = [row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_RANKED_TAGS)]
-    code = f"coalesce(nullif(array_position({sql_texts(reversed(common))}, tag), 0), xxhash64(tag) | shiftleft(1L, 63))"
+    common = sql_texts(row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_RANKED_TAGS))
+    ranks = f"transform(tags, tag -> array_position({common}, tag))"
+    codes = f"zip_with(tags, {ranks}, (tag, rank) -> IF(rank > 0, -rank, xxhash64(tag) | shiftleft(1L, 63)))"
     return (
-        _first(members, "tags", [F.col("cust_uuid")], examples)
-        .groupBy("tags")
-        .agg(F.min("cust_uuid").alias("profile"), F.collect_list("cust_uuid").alias("examples"))
-        .selectExpr("*", "size(tags) AS size", f"sort_array(transform(tags, tag -> {code})) AS codes")
+        _first(members, "profile", [F.col("cust_uuid")], examples)
+        .groupBy("profile", "tags")
+        .agg(F.collect_list("cust_uuid").alias("examples"))
+        .selectExpr("profile", "examples", "size(tags) AS size", f"sort_array({codes}) AS codes")
     )
 
 
@@ -86,22 +91,26 @@ def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_b
     A pair may be found several times; for the nearest ones, the greatest `similarity` found is the exact one.
     """
     spare = f"CAST(size * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator} AS int)"
-    pairs = [profiles.selectExpr("profile", "profile AS partner", "1D AS similarity")]
-    crowded = profiles.selectExpr("profile", "size", "codes", "CAST(array() AS array<bigint>) AS bucket", "-1 AS place")
+    next_shared = F.expr(f"explode(sequence(place + 1, least(shared + {spare}, size - 1)))")
+    deeper = {"bucket": F.expr("concat(codes[place], bucket)"), "shared": F.expr("shared + 1")}
+
+    searched, crowded = [], [profiles.drop("examples").selectExpr("*", "'' AS bucket", "0 AS shared", "-1 AS place")]
     while True:
-        next_shared = F.expr(f"explode(sequence(place + 1, least(size(bucket) + {spare}, size - 1)))")
-        entries = (
-            crowded.where("place + 1 < size")
-            .withColumn("place", next_shared)
-            .withColumn("bucket", F.expr("array_append(bucket, codes[place])"))
-        )
-        counts = checkpointed(entries.groupBy("bucket").count().where("count > 1"))
-        small, large = counts.where(f"count <= {max_bucket}"), counts.where(f"count > {max_bucket}")
-        pairs.append(_search_buckets(entries.join(small, "bucket", "left_semi"), float(threshold), kept))
-        if large.isEmpty():
-            return reduce(DataFrame.unionByName, pairs)
-        crowded = checkpointed(entries.join(large, "bucket", "left_semi"))
-        pairs.append(_pair_with_shortest(crowded, float(threshold), kept))
+        entries = crowded[-1].where("place + 1 < size").withColumn("place", next_shared).withColumns(deeper)
+        counts = entries.groupBy("bucket").count().where("count > 1")
+        buckets = checkpointed(counts.selectExpr("bucket", f"count > {max_bucket} AS is_crowded"))
+        small, large = buckets.selectExpr("count_if(NOT is_crowded)", "count_if(is_crowded)").first()
+        searched.append(entries.join(broadcast_if_few(buckets.where("NOT is_crowded"), small), "bucket", "left_semi"))
+        if not large:
+            break
+        splitting = broadcast_if_few(buckets.where("is_crowded"), large)
+        crowded.append(checkpointed(entries.join(splitting, "bucket", "left_semi")))
+
+    pairs = profiles.selectExpr("profile", "profile AS partner", "1D AS similarity")
+    pairs = pairs.unionByName(_search_buckets(reduce(DataFrame.unionByName, searched), float(threshold), kept))
+    if len(crowded) == 1:
+        return pairs
+    return pairs.unionByName(_pair_with_shortest(reduce(DataFrame.unionByName, crowded[1:]), float(threshold), kept))
 
 
 def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFrame:
@@ -117,15 +126,15 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
     tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = entries.select("bucket", "profile", "codes").repartition(tasks, "bucket").groupBy("bucket")
-    return buckets.applyInArrow(search, "profile string, partner string, similarity double")
+    return buckets.applyInArrow(search, "profile binary, partner binary, similarity double")
 
 
 def _pair_with_shortest(crowded: DataFrame, threshold: float, kept: int) -> DataFrame:
-    enough = crowded.where(F.size("bucket") / F.col("size") >= threshold).select("bucket", "profile", "size")
+    enough = crowded.where(F.expr("shared / size") >= threshold).select("bucket", "profile", "size", "shared")
     first = _first(enough, "bucket", [F.col("size"), F.col("profile")], kept)
-    shortest = first.toDF("bucket", "partner", "partner_size")
+    shortest = first.selectExpr("bucket", "profile AS partner", "size AS partner_size")
     return (
         join_spreading_hot_keys(enough, shortest, ["bucket"])
-        .selectExpr("profile", "partner", "size(bucket) / (size + partner_size - size(bucket)) AS similarity")
+        .selectExpr("profile", "partner", "shared / (size + partner_size - shared) AS similarity")
         .where(F.col("similarity") >= threshold)
     )

@@ -51,5 +51,7 @@ def compact_log(store: Store, log: DataFrame) -> DataFrame:
             raise RowsLost(f"The compacted log stands for {kept} rows, but the log has {original}.")
 
     table = store.table("compacted_log", partition_by="log_date")
-    table.replace(folded.withColumn("log_date", day_of_minute("create_datetime")), check=check_totals)
+    # Without rebalancing, every task would leave a small file in every day.
+    by_day = folded.withColumn("log_date", day_of_minute("create_datetime")).hint("rebalance", "log_date")
+    table.replace(by_day, check=check_totals)
     return table.read()

@@ -4,12 +4,16 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Days, runs and deliveries grow with the calendar, not with the customers. This is a run every hour for eleven years.
 MAX_PERIODS = 100_000
 
+# This many short keys make a broadcast of some tens of megabytes.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 class TooManyRows(ValueError):
     """Something that has to be small is not."""
@@ -21,6 +25,11 @@ def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     return fetched if len(fetched) <= limit else None
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of short keys for broadcast if its known row `count` is small. Spark only guesses at that count."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def list_periods(rows: DataFrame, period: Column | str, limit: int = MAX_PERIODS) -> list:
     """The distinct non-null days, runs or delivery times of a table, ascending."""
     fetched = collect_if_small(rows.select(period).dropna().distinct(), limit)

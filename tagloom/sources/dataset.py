@@ -16,9 +16,9 @@ class _InputTable:
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, dataset: "Dataset | None", owner: type) -> DataFrame:
+    def __get__(self, dataset: "Dataset | None", owner: type) -> "DataFrame | _InputTable":
         if dataset is None:
-            raise AttributeError(self.name)
+            return self
         return dataset.spark.read.schema(self.schema).parquet(dataset.path(self.name))
 
 
@@ -43,7 +43,7 @@ class Dataset:
 
     def stream(self, name: str) -> DataFrame:
         """A table that is a folder, as the stream of the files that appear in it."""
-        return self.spark.readStream.schema(vars(Dataset)[name].schema).parquet(self.path(name))
+        return self.spark.readStream.schema(getattr(Dataset, name).schema).parquet(self.path(name))
 
     def path(self, name: str) -> str:
         """Where a table lies."""

@@ -20,9 +20,9 @@ class _StoredTable:
     def __set_name__(self, owner: type, name: str) -> None:
         self.name = name
 
-    def __get__(self, store: "Store | None", owner: type) -> Table:
+    def __get__(self, store: "Store | None", owner: type) -> "Table | _StoredTable":
         if store is None:
-            raise AttributeError(self.name)
+            return self
         return store.table(self.name, self.schema, self.partition_by)
 
 

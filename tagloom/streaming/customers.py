@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -42,18 +43,17 @@ class LiveSegments:
             .groupBy(F.col(ID_COLUMN).alias("cust_uuid"))
             .agg(F.max("received_at").alias("received_at"), *last_earned)
             .select("cust_uuid", "received_at", *held.words())
-            .select("cust_uuid", "received_at", held.tags().alias("tags"))
         )
-        return batch_writer(customers, self.store, "live_segments", self._upsert)
+        return batch_writer(customers, self.store, "live_segments", partial(self._upsert, held))
 
     def read(self) -> DataFrame:
         """`cust_uuid`, `received_at`, `tags` and `group_uuid`, which is null without tags or without groups."""
         return self._table().read().drop("batch_id")
 
-    def _upsert(self, customers: DataFrame, batch_id: int) -> None:
+    def _upsert(self, held: TagBits, customers: DataFrame, batch_id: int) -> None:
         matcher = GroupMatcher(self.groups)
         group = f"IF(size(tags) > 0 AND {matcher.has_groups}, coalesce(get(matches, 0).group_uuid, ''), NULL)"
-        matched = matcher.with_matches(checkpointed(customers), Criteria(top=1))
+        matched = matcher.with_matches(checkpointed(customers).withColumn("tags", held.tags()), Criteria(top=1))
         self._table().add(matched.selectExpr("*", f"{group} AS group_uuid", f"{batch_id} AS batch_id"), batch_id)
 
     def _table(self) -> FoldedTable:
