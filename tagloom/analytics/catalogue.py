@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tagloom.feed_layout import ID_COLUMN, SCORE_COLUMNS, TAG_NAMES
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
+from tagloom.functions.text import fingerprint
 from tagloom.operators.deliveries import final_deliveries
-from tagloom.operators.matching import Criteria, GroupMatcher, assign_groups, group_tag_sets, score_group_pairs
+from tagloom.operators.matching import Criteria, GroupMatcher, assign_groups, group_tag_sets
 from tagloom.operators.scoring import valid_score_means
 from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds
 
@@ -44,45 +45,45 @@ def jaccard_match(customers: DataFrame, groups: DataFrame) -> DataFrame:
 def contest_report(customers: DataFrame, groups: DataFrame) -> DataFrame:
     """Per group: the `candidates` who share a tag with it, its `sole_wins`, and its `ties_won` and `ties_lost`."""
     matcher = GroupMatcher(groups)
-    decided = matcher.with_matches(customers, Criteria(top=2)).selectExpr(
-        "cust_uuid",
-        "tags",
-        "get(matches, 0).group_uuid AS winner",
-        "get(matches, 0).tag_overlap AS most",
-        "get(matches, 0).tag_overlap <=> get(matches, 1).tag_overlap AS tied",
-    )
-    results = (
-        matcher.with_matches(decided)
-        .selectExpr("winner", "most", "tied", "inline(matches)")
+    wins = (
+        matcher.with_matches(customers, Criteria(leaders_only=True))
+        .selectExpr("size(matches) > 1 AS tied", "posexplode(sort_array(matches.group_uuid)) AS (place, group_uuid)")
         .groupBy("group_uuid")
         .agg(
-            F.expr("count(*) AS candidates"),
-            F.expr("count_if(NOT tied AND tag_overlap = most) AS sole_wins"),
-            F.expr("count_if(tied AND group_uuid = winner) AS ties_won"),
-            F.expr("count_if(tag_overlap = most AND group_uuid != winner) AS ties_lost"),
+            F.expr("count_if(NOT tied) AS sole_wins"),
+            F.expr("count_if(tied AND place = 0) AS ties_won"),
+            F.expr("count_if(place > 0) AS ties_lost"),
         )
     )
-    return groups.select("group_uuid").join(results, "group_uuid", "left").fillna(0)
+    candidates = matcher.count_matches(customers).withColumnRenamed("customers", "candidates")
+    return groups.select("group_uuid").join(candidates, "group_uuid", "left").join(wins, "group_uuid", "left").fillna(0)
 
 
 def full_and_near_matches(customers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Per group and tag: the `full_matches` who hold all the group's tags, and those `missing_only_this` one."""
-    catalogue = group_tag_sets(groups)
-    close = score_group_pairs(_tag_sets(customers), groups, Criteria(max_missing=1)).join(catalogue, "group_uuid")
-    lacking = F.expr("IF(tag_overlap = tag_count, '', array_except(group_tags, tags)[0]) AS lacking")
-    counts = (
-        close.groupBy("group_uuid", lacking)
-        .count()
-        .groupBy("group_uuid")
-        .agg(F.expr("map_from_entries(collect_list(struct(lacking, count))) AS by_lacking"))
+    """Per group and tag: the `full_matches` who hold all the group's tags, and those `missing_only_this` one.
+
+    The latter are the holders of the group's other tags less the full matches, so both come from counting holders.
+    """
+    listed = (
+        group_tag_sets(groups)
+        .withColumn("tag", F.explode("group_tags"))
+        .selectExpr(
+            "group_uuid", "tag", "stack(2, true, group_tags, false, array_remove(group_tags, tag)) AS (is_whole, tags)"
+        )
+        .withColumn("tag_set", F.hex(fingerprint("tags")))
     )
-    full = F.expr("coalesce(try_element_at(by_lacking, ''), 0)")
-    # Those who lack the only tag of a group share nothing with it, and so are in no pair.
-    near = F.when(F.size("group_tags") == 1, customers.selectExpr("count(*)").scalar() - full).otherwise(
-        F.expr("coalesce(try_element_at(by_lacking, tag), 0)")
+    sets = listed.selectExpr("tag_set AS group_uuid", "tags").distinct()
+    counts = GroupMatcher(sets).count_matches(customers, Criteria(max_missing=0)).toDF("tag_set", "holders")
+    holders = F.when(F.size("tags") == 0, customers.selectExpr("count(*)").scalar()).otherwise(F.zeroifnull("holders"))
+    return (
+        listed.join(counts, "tag_set", "left")
+        .withColumn("holders", holders)
+        .groupBy("group_uuid", "tag")
+        .agg(
+            F.expr("sum(IF(is_whole, holders, 0)) AS full_matches"),
+            F.expr("sum(IF(is_whole, -holders, holders)) AS missing_only_this"),
+        )
     )
-    listed = catalogue.join(counts, "group_uuid", "left").withColumn("tag", F.explode("group_tags"))
-    return listed.select("group_uuid", "tag", full.alias("full_matches"), near.alias("missing_only_this"))
 
 
 def unserved_tags(customers: DataFrame, groups: DataFrame) -> DataFrame:

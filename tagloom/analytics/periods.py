@@ -1,4 +1,7 @@
-"""Days and runs as a numbered sequence, in which neighbours differ by one whatever the gap in the calendar."""
+"""Days and runs as a numbered sequence, in which neighbours differ by one whatever the gap in the calendar.
+
+The lists of periods come from `list_periods`, which bounds their length, so they are safe to broadcast.
+"""
 
 from collections.abc import Sequence
 
@@ -9,7 +12,7 @@ from tagloom.scaling.bounded import local_table
 
 
 def _calendar(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:
-    return local_table(rows.sparkSession, enumerate(periods), f"period_no int, {period} string")
+    return F.broadcast(local_table(rows.sparkSession, enumerate(periods), f"period_no int, {period} string"))
 
 
 def with_period_no(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:

@@ -8,6 +8,8 @@ from datetime import UTC, datetime
 from importlib import import_module
 from pkgutil import iter_modules
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import queries, schemas
@@ -27,6 +29,14 @@ from tagloom.streaming.jobs import JOBS
 logger = logging.getLogger("tagloom")
 
 _ADOPTABLE = ("marketing_groups", "run_status", "customer_tags", "assignment_log")
+_REFUSALS = (
+    daily.MalformedFeed,
+    rematch.NoCompletedDay,
+    RepeatedKey,
+    FileNotFoundError,
+    FileExistsError,
+    AnalysisException,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -41,7 +51,7 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status: 1 if its input was refused."""
+    """Run one command and return the exit status: 1 if it failed or its input was refused."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
@@ -52,9 +62,16 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = STREAMING_SETTINGS if options.command == "follow" else {}
     try:
         options.run(SparkSession.getActiveSession() or build_session(f"tagloom {options.command}", settings), options)
-    except (daily.MalformedFeed, rematch.NoCompletedDay, RepeatedKey, FileNotFoundError, FileExistsError) as refusal:
+    except _REFUSALS as refusal:
         logger.error("%s", refusal)
         return 1
+    except Py4JJavaError as failure:
+        # Spark has logged the whole trace; its innermost cause names the record or file at fault.
+        cause = failure.java_exception
+        while cause.getCause():
+            cause = cause.getCause()
+        logger.error("%s", cause)
+        return 1
     return 0
 
 
@@ -166,7 +183,8 @@ def _parser() -> argparse.ArgumentParser:
     init.add_argument("--data", required=True, help="a folder with <table>.parquet")
     init.add_argument("--tables", nargs="+", choices=_ADOPTABLE, default=_ADOPTABLE[:1])
 
-    daily_job = command("daily", _daily, timed=True)
+    daily_job = command("daily", _daily)
+    daily_job.add_argument("--run-time", type=_instant, help="for --csv; default: today's unfinished run, or now")
     daily_job.add_argument("--rules", required=True, help="the tag rules, as Parquet")
     source = daily_job.add_mutually_exclusive_group(required=True)
     source.add_argument("--csv", help="one delivery: a file, or a folder of files")

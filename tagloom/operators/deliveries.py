@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.business_time import BUSINESS_ZONE
-from tagloom.scaling.bounded import list_periods, local_table
+from tagloom.scaling.bounded import broadcast_if_few, list_periods, local_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -62,7 +62,7 @@ def stamp_deliveries(rows: DataFrame, deliveries: Iterable[RunTime]) -> DataFram
     """The rows received with one of the deliveries, with its `exec_date` and `create_datetime` looked up."""
     stamps = [(delivery.instant, delivery.day, delivery.minute) for delivery in deliveries]
     schema = "received_at timestamp, exec_date string, create_datetime string"
-    return rows.join(local_table(rows.sparkSession, stamps, schema), "received_at")
+    return rows.join(broadcast_if_few(local_table(rows.sparkSession, stamps, schema), len(stamps)), "received_at")
 
 
 def final_deliveries(feed: DataFrame) -> DataFrame:

@@ -8,12 +8,12 @@ Both sides are compared as tag sets: trimmed, distinct and case-sensitive. There
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import incidence, list_lengths, to_lists, top_cells
@@ -39,12 +39,14 @@ class Criteria:
 
     top: only so many of the best, best first, the smaller id on ties; None for all, in no order.
     relative: rank by shared tags over tags in either set, instead of by shared tags.
+    leaders_only: only the groups that tie for first place.
     min_share: the customer holds at least this share of the group's tags.
     max_missing: the customer lacks at most so many of the group's tags.
     """
 
     top: int | None = None
     relative: bool = False
+    leaders_only: bool = False
     min_share: float = 0.0
     max_missing: float = math.inf
 
@@ -76,6 +78,14 @@ class GroupMatcher:
             return _match_by_join(customers, self._catalogue, criteria)
         return _match_by_matrix(customers, self._matrix, criteria)
 
+    def count_matches(self, customers: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
+        """Per `group_uuid` that is a match for anyone, for how many `customers`. The matrix plan lists no pairs."""
+        if self._matrix is None:
+            counts = self.with_matches(customers, criteria).selectExpr("inline(matches)", "1L AS customers")
+        else:
+            counts = _count_by_matrix(customers, self._matrix, criteria)
+        return counts.groupBy("group_uuid").agg(F.sum("customers").alias("customers"))
+
     def assign(self, customers: DataFrame, relative: bool = False) -> DataFrame:
         """Add each customer's best `group_uuid`, its `tag_overlap` and `tag_count`; '' and zeros if no tag is shared.
 
@@ -128,28 +138,54 @@ class _GroupMatrix:
         return cls(pa.array(list(ids), pa.string()), pa.array(list(tags), pa.string()), lists)
 
     def matches(self, customers: pa.Array, criteria: Criteria) -> pa.Array:
+        sizes = self.lists.sum(axis=0, dtype=np.int64)
+        pieces = []
+        for overlap, customer, group in self._select(customers, criteria):
+            fields = [self.ids.take(group), overlap[customer, group].astype(np.int64), sizes[group]]
+            found = pa.StructArray.from_arrays(fields, ["group_uuid", "tag_overlap", "tag_count"])
+            pieces.append(to_lists(found, np.bincount(customer, minlength=len(overlap))))
+        return pa.concat_arrays(pieces)
+
+    def counts(self, customers: pa.Array, criteria: Criteria) -> np.ndarray:
+        return sum(np.bincount(group, minlength=len(self.ids)) for _, _, group in self._select(customers, criteria))
+
+    def _select(self, customers: pa.Array, criteria: Criteria) -> Iterator[tuple[np.ndarray, ...]]:
+        """For a few customers at a time: their overlap with every group, and the rows and columns of the matches."""
         sizes = self.lists.sum(axis=0, dtype=np.float64)
-        overlap = incidence(customers, self.tags, WHITE_SPACE) @ self.lists
-        needed = np.ceil(np.maximum(sizes * criteria.min_share, sizes - criteria.max_missing))
-        score = overlap * (overlap >= needed.astype(np.float32))
-        if criteria.relative:
-            score = score / np.maximum(list_lengths(customers)[:, None] + sizes - overlap, 1)
-        customer, group = np.nonzero(score) if criteria.top is None else top_cells(score, criteria.top)
-        fields = [self.ids.take(group), overlap[customer, group].astype(np.int64), sizes[group].astype(np.int64)]
-        found = pa.StructArray.from_arrays(fields, ["group_uuid", "tag_overlap", "tag_count"])
-        return to_lists(found, np.bincount(customer, minlength=len(customers)))
+        needed = np.ceil(np.maximum(sizes * criteria.min_share, sizes - criteria.max_missing)).astype(np.float32)
+        step = max(16, _CELLS_PER_STEP // max(self.lists.shape))
+        for start in range(0, max(len(customers), 1), step):
+            some = customers.slice(start, step)
+            overlap = incidence(some, self.tags, WHITE_SPACE) @ self.lists
+            score = overlap * (overlap >= needed)
+            if criteria.relative:
+                score = score / np.maximum(list_lengths(some)[:, None] + sizes - overlap, 1)
+            if criteria.leaders_only:
+                score *= score == score.max(axis=1, keepdims=True)
+            yield overlap, *(np.nonzero(score > 0) if criteria.top is None else top_cells(score, criteria.top))
 
 
-def _match_by_matrix(customers: DataFrame, matrix: _GroupMatrix, criteria: Criteria) -> DataFrame:
-    step = max(16, _CELLS_PER_STEP // max(matrix.lists.shape))
+def _matrix_input(criteria: Criteria) -> Column:
+    # Tasks clean the entries themselves, but a relative score also needs the size of the cleaned set.
+    return tag_set("tags") if criteria.relative else F.col("tags")
+
 
+def _match_by_matrix(customers: DataFrame, matrix: _GroupMatrix, criteria: Criteria) -> DataFrame:
     def match_groups(tags: pa.Array) -> pa.Array:
-        starts = range(0, max(len(tags), 1), step)
-        return pa.concat_arrays([matrix.matches(tags.slice(start, step), criteria) for start in starts])
+        return matrix.matches(tags, criteria)
 
     # The function is deterministic; saying otherwise stops the optimizer from running it again inside later filters.
     match = F.arrow_udf(match_groups, _MATCHES).asNondeterministic()
-    return customers.withColumn("matches", match(tag_set("tags") if criteria.relative else "tags"))
+    return customers.withColumn("matches", match(_matrix_input(criteria)))
+
+
+def _count_by_matrix(customers: DataFrame, matrix: _GroupMatrix, criteria: Criteria) -> DataFrame:
+    def count_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = sum((matrix.counts(batch[0], criteria) for batch in batches), np.zeros(len(matrix.ids), np.int64))
+        yield pa.record_batch([matrix.ids, counts], names=["group_uuid", "customers"]).filter(counts > 0)
+
+    tags = customers.select(_matrix_input(criteria).alias("tags"))
+    return tags.mapInArrow(count_groups, "group_uuid string, customers bigint")
 
 
 def _match_by_join(customers: DataFrame, catalogue: DataFrame, criteria: Criteria) -> DataFrame:
@@ -174,8 +210,12 @@ def _match_by_join(customers: DataFrame, catalogue: DataFrame, criteria: Criteri
         .groupBy(*profile, "held_count", "group_uuid", "tag_count")
         .agg(F.count("*").alias("tag_overlap"))
         .where((overlap >= size * criteria.min_share) & (size - overlap <= criteria.max_missing))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*profile).orderBy(score.desc(), "group_uuid")))
     )
+    if criteria.leaders_only:
+        place = F.rank().over(Window.partitionBy(*profile).orderBy(score.desc()))
+        pairs = pairs.withColumn("place", place).where("place = 1")
+    best_first = Window.partitionBy(*profile).orderBy(score.desc(), "group_uuid")
+    pairs = pairs.withColumn("rank", F.row_number().over(best_first))
     if criteria.top is not None:
         pairs = pairs.where(F.col("rank") <= criteria.top)
     ranked = F.expr("sort_array(collect_list(struct(rank, struct(group_uuid, tag_overlap, tag_count) AS found))).found")

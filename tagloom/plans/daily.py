@@ -7,7 +7,7 @@ earlier attempt wrote, so after a stop the job is simply started again.
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -107,13 +107,16 @@ def logged_deliveries(store: Store) -> set[RunTime]:
     return {RunTime(int(run.removeprefix(_RUN_PREFIX))) for run in runs}
 
 
-def run_daily(store: Store, feed: DataFrame | str, rules: DataFrame, groups: DataFrame, run_time: datetime) -> bool:
+def run_daily(
+    store: Store, feed: DataFrame | str, rules: DataFrame, groups: DataFrame, run_time: datetime | None = None
+) -> bool:
     """Run the job for one delivery, given as loaded rows or as the path of headed CSV, dated by `run_time`.
 
     Returns False, having written nothing, if the feed is absent. A malformed file raises and leaves the day incomplete.
-    Running again with the same time replaces that run in the log; with another time it adds a run.
+    Running again with the same time replaces that run in the log; with another time it adds a run. Without a time, a
+    run of today that did not finish is taken up again, and otherwise a new one starts now.
     """
-    delivery = RunTime.of(run_time)
+    delivery = RunTime.of(run_time) if run_time else _unfinished_or_now(store)
     absent = not Folder(store.spark, feed).names() if isinstance(feed, str) else feed.isEmpty()
     if absent:
         logger.warning("No feed has arrived for %s; nothing was written.", delivery.day)
@@ -127,6 +130,11 @@ def run_daily(store: Store, feed: DataFrame | str, rules: DataFrame, groups: Dat
     return True
 
 
+def _unfinished_or_now(store: Store) -> RunTime:
+    now = RunTime.of(datetime.now(UTC))
+    return next((run for run in status.awaited_deliveries(store) if run.day == now.day), now)
+
+
 def catch_up(store: Store, feed: DataFrame, rules: DataFrame, groups: DataFrame) -> list[RunTime]:
     """Run every delivery of a loaded feed that the store has not finished, and return those that were segmented."""
     pending = sorted(set(list_deliveries(feed)) - logged_deliveries(store))

@@ -1,6 +1,7 @@
 """The daily job and the re-match: what they store, and what they leave behind when stopped."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -98,6 +99,19 @@ def test_a_restart_after_any_stop_completes_the_run_once(spark, store, settings,
     assert state(store) == FINAL_STATE
 
 
+def test_a_restart_without_a_run_time_takes_up_the_unfinished_run_of_the_day(spark, store, settings, monkeypatch):
+    clock = iter([MORNING, MORNING + HOUR])
+    monkeypatch.setattr(daily, "datetime", SimpleNamespace(now=lambda zone: next(clock)))
+    feed = feed_of(spark, {MORNING: [record("a", my_3c=900)]})
+    with monkeypatch.context() as patch:
+        patch.setattr(daily.DailyRun, "close_days", lambda run: None)
+        daily.run_daily(store, feed, *settings)
+
+    daily.run_daily(store, feed, *settings)
+    assert rows_of(store.assignment_log.read(), "create_datetime") == expect(("202503060600",))
+    assert rows_of(store.run_status.read()) == expect(("20250306", True))
+
+
 def test_an_absent_feed_writes_nothing(spark, store, settings, tmp_path):
     for feed in [str(tmp_path / "missing.csv"), str(tmp_path), feed_of(spark, {})]:
         assert not daily.run_daily(store, feed, *settings, MORNING)

@@ -1,5 +1,6 @@
 """Both matching plans against comparing every customer with every group in plain Python."""
 
+from collections import Counter
 from fractions import Fraction
 
 import pytest
@@ -26,17 +27,29 @@ def brute_force(tags, criteria):
         if shared and shared >= criteria.min_share * len(listed) and len(listed - held) <= criteria.max_missing:
             score = Fraction(shared, len(held | listed) if criteria.relative else 1)
             ranked.append((-score, group, shared, len(listed)))
-    return [match[1:] for match in sorted(ranked)[: criteria.top]]
+    ranked = [match for match in sorted(ranked) if not criteria.leaders_only or match[0] == min(ranked)[0]]
+    return [match[1:] for match in ranked[: criteria.top]]
 
 
 @both_plans
 @pytest.mark.parametrize(
     "criteria",
-    [Criteria(), Criteria(top=3), Criteria(top=99, relative=True), Criteria(min_share=0.5), Criteria(max_missing=1)],
+    [
+        Criteria(),
+        Criteria(top=3),
+        Criteria(top=99, relative=True),
+        Criteria(leaders_only=True),
+        Criteria(min_share=0.5),
+        Criteria(max_missing=1),
+    ],
 )
 def test_matches_equal_brute_force(spark, table, limit, criteria):
     matcher = GroupMatcher(groups_of(spark, **LISTINGS), limit)
-    found = matcher.with_matches(table(CUSTOMERS, *HOLDINGS.items()), criteria).collect()
+    customers = table(CUSTOMERS, *HOLDINGS.items())
+    counts = Counter(match[0] for tags in HOLDINGS.values() for match in brute_force(tags, criteria))
+    assert dict(matcher.count_matches(customers, criteria).collect()) == counts
+
+    found = matcher.with_matches(customers, criteria).collect()
     assert len(found) == len(HOLDINGS)
     in_order = list if criteria.top else sorted
     for customer, tags, matches in found:
