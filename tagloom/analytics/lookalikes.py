@@ -26,7 +26,7 @@ from tagloom.functions.tags import tag_set
 from tagloom.functions.text import fingerprint
 from tagloom.scaling.bounded import broadcast_if_few
 from tagloom.scaling.scratch import checkpointed
-from tagloom.scaling.skew import join_spreading_hot_keys
+from tagloom.scaling.skew import join_spreading_hot_keys, shuffle_tasks
 
 MAX_BUCKET = 1024
 
@@ -124,7 +124,7 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
         return pa.table([names.take(one), names.take(other), similarity[one, other]], _PAIR_COLUMNS)
 
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
-    tasks = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(entries)
     buckets = entries.select("bucket", "profile", "codes").repartition(tasks, "bucket").groupBy("bucket")
     return buckets.applyInArrow(search, "profile binary, partner binary, similarity double")
 

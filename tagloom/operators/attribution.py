@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.business_time import MINUTE, shifted, time_slot
+from tagloom.functions.business_time import MICROS_PER_SECOND, shifted, time_slot
 from tagloom.scaling.ordered import with_previous
 
 UNKNOWN_AUTHOR = "Unknown user"
@@ -19,6 +19,9 @@ AUTHOR_FIELD = "proto_payload.authentication_info.principal_email"
 BUCKET_FIELD = "resource.labels.bucket_name"
 METHOD_FIELD = "proto_payload.method_name"
 
+# An object has at most two rows per instant on its timeline, so a short slot bounds what one task has to sort.
+_SLOT = 10 * MICROS_PER_SECOND
+
 
 @dataclass(frozen=True)
 class SheetLocation:
@@ -65,7 +68,7 @@ def attribute_uploads(uploads: DataFrame, creations: DataFrame, max_age: int | N
     timeline = with_previous(
         signed.unionByName(probes, allowMissingColumns=True),
         keys=["object_name"],
-        bucket=time_slot("at", 10 * MINUTE),
+        bucket=time_slot("at", _SLOT),
         order=["at", "is_upload"],
         values={"latest": F.col("creation")},
     )

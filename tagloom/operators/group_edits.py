@@ -12,18 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.business_time import MINUTE, time_slot
 from tagloom.functions.tags import or_empty, parse_tag_literal
 from tagloom.operators.cells import Cell, as_old, changes, compared_cells, merge_changed_columns
-from tagloom.scaling.ordered import with_previous, with_total_before
+from tagloom.scaling.ordered import SLICE, in_slices, with_previous, with_total_before
 from tagloom.scaling.scratch import checkpointed
 
 GROUP = "group_uuid"
 UPLOAD = ["received_at", "object_name"]
 
-# A group's edits are windowed in slots of this width, so that a much-edited group is shared among tasks.
-_SLOT = 10 * MINUTE
-
 
 def parse_tag_lists(sheets: DataFrame) -> DataFrame:
     """Turn the `tags` literal of sheet rows into a list. A blank cell gives an empty list, which clears the tags."""
@@ -46,6 +42,11 @@ def accepted_edits(uploads: DataFrame, groups: DataFrame, refused: DataFrame | N
     return parse_tag_lists(uploads.join(groups.select(GROUP), GROUP, "left_semi").join(refused, UPLOAD, "left_anti"))
 
 
+def ordered_edits(uploads: DataFrame, groups: DataFrame) -> DataFrame:
+    """The `accepted_edits` in slices, so that the history of a much-edited group is shared among tasks."""
+    return in_slices(accepted_edits(uploads, groups), [GROUP], UPLOAD)
+
+
 def dated_cells(edits: DataFrame, groups: DataFrame) -> DataFrame:
     """Edits with each non-null cell wrapped in a struct that sorts by upload, and the time as `last_upload_at`."""
     dated = (
@@ -73,7 +74,7 @@ def merge_edits(groups: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def merge_first_changed_cells(groups: DataFrame, edits: DataFrame) -> DataFrame:
-    """The catalogue if each of the `accepted_edits` changed only its first differing cell.
+    """The catalogue if each of the `ordered_edits` changed only its first differing cell.
 
     This is settled a column at a time. An edit that changes a column is spent; for the next column, the remaining edits
     behave as in an ordinary merge.
@@ -86,7 +87,7 @@ def merge_first_changed_cells(groups: DataFrame, edits: DataFrame) -> DataFrame:
 
 
 def changed_cells(groups: DataFrame, edits: DataFrame) -> DataFrame:
-    """One row per cell that one of the `accepted_edits` changes, against the state that earlier uploads left."""
+    """One row per cell that one of the `ordered_edits` changes, against the state that earlier uploads left."""
     cells = compared_cells(groups, edits, GROUP)
     return _with_state_before(groups, edits, cells).select(*UPLOAD, GROUP, F.inline(changes(cells)))
 
@@ -97,7 +98,8 @@ def reverted_changes(change_log: DataFrame) -> DataFrame:
     Adds when the undone change was made, `undone_from`, and by whom, `undone_executor`.
     """
     undone = {"undone": F.struct("previous_value", "received_at", "executor")}
-    ordered = with_previous(change_log, [GROUP, "column_name"], time_slot("received_at", _SLOT), UPLOAD, undone)
+    cell = [GROUP, "column_name"]
+    ordered = with_previous(in_slices(change_log, cell, UPLOAD), cell, F.col(SLICE), UPLOAD, undone)
     return ordered.where("new_value = undone.previous_value").selectExpr(
         *change_log.columns, "undone.received_at AS undone_from", "undone.executor AS undone_executor"
     )
@@ -126,18 +128,18 @@ def upload_reports(uploads: DataFrame, groups: DataFrame, change_log: DataFrame)
 def definition_history(groups: DataFrame, edits: DataFrame) -> DataFrame:
     """Every version of every group, with `version_no` from 1 and the period from `valid_from` to `valid_to`.
 
-    The stored row is version 1, valid from null. Each edit that changes a cell opens another; the last ends in null.
+    The stored row is version 1, valid from null. Each of the `ordered_edits` that changes a cell opens another, and
+    the last is valid to null.
     """
     cells = compared_cells(groups, edits, GROUP)
     edited = (
         _with_state_before(groups, edits, cells)
         .where(F.size(changes(cells)) > 0)
-        .select(GROUP, *UPLOAD, *(cell.merged().alias(cell.name) for cell in cells))
+        .select(GROUP, SLICE, *UPLOAD, *(cell.merged().alias(cell.name) for cell in cells))
         .join(groups.drop(*(cell.name for cell in cells)), GROUP)
     )
     versions = checkpointed(groups.unionByName(edited, allowMissingColumns=True))
-    slot = time_slot("received_at", _SLOT)
-    numbered = with_total_before(versions, [GROUP], slot, UPLOAD, "earlier", F.lit(1))
+    numbered = with_total_before(versions, [GROUP], F.col(SLICE), UPLOAD, "earlier", F.lit(1))
     successors = numbered.selectExpr(GROUP, "earlier - 1 AS earlier", "received_at AS valid_to")
     return numbered.join(successors, [GROUP, "earlier"], "left").select(
         GROUP,
@@ -151,7 +153,7 @@ def definition_history(groups: DataFrame, edits: DataFrame) -> DataFrame:
 def _with_state_before(groups: DataFrame, edits: DataFrame, cells: Sequence[Cell]) -> DataFrame:
     """Pair each edit with what the given cells held just before its upload."""
     uploaded = {f"_uploaded_{cell.name}": F.col(cell.name) for cell in cells}
-    ordered = with_previous(edits, [GROUP], time_slot("received_at", _SLOT), UPLOAD, uploaded)
+    ordered = with_previous(edits, [GROUP], F.col(SLICE), UPLOAD, uploaded)
     stored = as_old(groups.select(GROUP, *(cell.name for cell in cells)), cells)
     before = {cell.old_name: _held(cell, F.col(name)) for cell, name in zip(cells, uploaded, strict=True)}
     return ordered.join(stored, GROUP).withColumns(before).drop(*uploaded)

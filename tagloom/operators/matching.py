@@ -20,6 +20,7 @@ from tagloom.functions.matrices import incidence, list_lengths, to_lists, top_ce
 from tagloom.functions.tags import tag_set
 from tagloom.functions.text import WHITE_SPACE, fingerprint, or_blank
 from tagloom.scaling.bounded import collect_if_small
+from tagloom.scaling.skew import join_spreading_hot_keys, shuffle_tasks
 
 # The group of a customer who shares no tag with any group.
 NO_GROUP = ""
@@ -29,7 +30,7 @@ MAX_LISTED_TAGS = 100_000
 MAX_MATRIX_CELLS = 4_000_000
 
 _CELLS_PER_STEP = 250_000
-_SALTS = 64
+_MAX_SALTS = 256
 _MATCHES = "array<struct<group_uuid: string, tag_overlap: bigint, tag_count: bigint>>"
 
 
@@ -62,7 +63,7 @@ def tag_overlap(rows: DataFrame, left: str, right: str) -> DataFrame:
 
 
 class GroupMatcher:
-    """Matches tables with a `cust_uuid` and a `tags` list against one catalogue."""
+    """Matches tables with a `tags` list against one catalogue."""
 
     def __init__(self, groups: DataFrame, max_listed_tags: int = MAX_LISTED_TAGS):
         self._catalogue = group_tag_sets(groups)
@@ -189,37 +190,36 @@ def _count_by_matrix(customers: DataFrame, matrix: _GroupMatrix, criteria: Crite
 
 
 def _match_by_join(customers: DataFrame, catalogue: DataFrame, criteria: Criteria) -> DataFrame:
-    # Customers with equal tags are matched once per salt. The salt splits both a common tag and a common tag set.
-    profile = ["_tag_set", "_salt"]
-    keyed = customers.withColumns(
-        {"_tag_set": fingerprint(tag_set("tags")), "_salt": F.pmod(F.hash("cust_uuid"), F.lit(_SALTS))}
-    )
+    # Each distinct tag set is matched once. It goes to one salt, and every salt has the whole catalogue.
+    salts = min(shuffle_tasks(customers), _MAX_SALTS)
+    keyed = customers.withColumn("_tag_set", fingerprint(tag_set("tags")))
     held = (
-        keyed.select(*profile, tag_set("tags").alias("tags"))
+        keyed.select("_tag_set", tag_set("tags").alias("tags"))
         .distinct()
-        .selectExpr(*profile, "size(tags) AS held_count", "explode(tags) AS tag")
+        .withColumn("salt", F.pmod(F.hash("_tag_set"), F.lit(salts)))
+        .selectExpr("_tag_set", "salt", "size(tags) AS held_count", "explode(tags) AS tag")
     )
     listed = catalogue.selectExpr(
         "group_uuid", "CAST(size(group_tags) AS bigint) AS tag_count", "explode(group_tags) AS tag"
-    ).withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    ).withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1}))"))
 
     overlap, size = F.col("tag_overlap"), F.col("tag_count")
     score = overlap / (F.col("held_count") + size - overlap) if criteria.relative else overlap
     pairs = (
-        held.join(listed, ["tag", "_salt"])
-        .groupBy(*profile, "held_count", "group_uuid", "tag_count")
+        held.join(listed, ["tag", "salt"])
+        .groupBy("_tag_set", "held_count", "group_uuid", "tag_count")
         .agg(F.count("*").alias("tag_overlap"))
         .where((overlap >= size * criteria.min_share) & (size - overlap <= criteria.max_missing))
     )
     if criteria.leaders_only:
-        place = F.rank().over(Window.partitionBy(*profile).orderBy(score.desc()))
+        place = F.rank().over(Window.partitionBy("_tag_set").orderBy(score.desc()))
         pairs = pairs.withColumn("place", place).where("place = 1")
-    best_first = Window.partitionBy(*profile).orderBy(score.desc(), "group_uuid")
+    best_first = Window.partitionBy("_tag_set").orderBy(score.desc(), "group_uuid")
     pairs = pairs.withColumn("rank", F.row_number().over(best_first))
     if criteria.top is not None:
         pairs = pairs.where(F.col("rank") <= criteria.top)
     ranked = F.expr("sort_array(collect_list(struct(rank, struct(group_uuid, tag_overlap, tag_count) AS found))).found")
-    matches = pairs.groupBy(*profile).agg(ranked.alias("matches"))
-    return keyed.join(matches, profile, "left").select(
+    matches = pairs.groupBy("_tag_set").agg(ranked.alias("matches"))
+    return join_spreading_hot_keys(keyed, matches, ["_tag_set"], "left").select(
         *customers.columns, F.coalesce("matches", F.array().cast(_MATCHES)).alias("matches")
     )

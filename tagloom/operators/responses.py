@@ -36,8 +36,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "body.usage.prompt_tokens",
         "body.usage.output_tokens",
     )
-    parsed = with_parsed_json(responses.distinct(), "body", "response", _RESPONSE)
-    return parsed.withColumn("answer", F.when(readable, answer)).selectExpr(
+    parsed = with_parsed_json(responses, "body", "response", _RESPONSE)
+    outcomes = parsed.withColumn("answer", F.when(readable, answer)).selectExpr(
         "response_id",
         "request_id",
         "finished_at",
@@ -48,6 +48,8 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         "answer.prompt_tokens",
         "answer.output_tokens",
     )
+    # Repeats are dropped after parsing, so that only the columns in use are shuffled and the raw JSON never is.
+    return outcomes.dropDuplicates(["response_id"])
 
 
 def newest_copy(requests: DataFrame, parsed: DataFrame) -> DataFrame:

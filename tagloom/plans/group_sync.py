@@ -52,7 +52,10 @@ def audit_trail(changes: DataFrame, events: DataFrame, location: SheetLocation =
 def sync_groups(
     store: Store, uploads: DataFrame, events: DataFrame, location: SheetLocation = SheetLocation()
 ) -> SyncReport:
-    """Apply, in time order, the uploads that no earlier sync has dealt with."""
+    """Apply, in time order, the uploads that no earlier sync has dealt with.
+
+    An upload that turns up after newer ones were merged is applied on top of them; `LiveCatalogue` restores the order.
+    """
     catalogue = store.marketing_groups
     groups = catalogue.read()
     number = catalogue.notes().get("syncs", 0) + 1
@@ -63,7 +66,7 @@ def sync_groups(
     if uploads.isEmpty():
         return SyncReport()
 
-    edits = checkpointed(group_edits.accepted_edits(uploads, groups))
+    edits = group_edits.ordered_edits(uploads, groups)
     changes = checkpointed(group_edits.changed_cells(groups, edits))
     trail, reports, merged = stage_together(
         (store.group_change_log, audit_trail(changes, events, location)),

@@ -93,7 +93,7 @@ def stale_group_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the groups whose prompt the uploads changed after their copy was written: only those need new copy."""
     data = Dataset(spark, data_dir)
     groups = data.marketing_groups
-    changes = group_edits.changed_cells(groups, checkpointed(group_edits.accepted_edits(data.group_uploads, groups)))
+    changes = group_edits.changed_cells(groups, group_edits.ordered_edits(data.group_uploads, groups))
     return lists_as_text(responses.stale_copy(*_traffic(data), changes, prompts.template_columns()))
 
 

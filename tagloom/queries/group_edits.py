@@ -13,8 +13,8 @@ from tagloom.sources.store import Store
 _SHEET_ROW = ["object_name", "received_at", "line_no"]
 
 
-def _accepted_edits(data: Dataset) -> DataFrame:
-    return checkpointed(group_edits.accepted_edits(data.group_uploads, data.marketing_groups))
+def _edits(data: Dataset) -> DataFrame:
+    return group_edits.ordered_edits(data.group_uploads, data.marketing_groups)
 
 
 def _synced(data: Dataset) -> Store:
@@ -71,7 +71,7 @@ def audit_group_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each upload whether it is accepted, and how many cells and groups it changes."""
     data = Dataset(spark, data_dir)
-    changes = group_edits.changed_cells(data.marketing_groups, _accepted_edits(data))
+    changes = group_edits.changed_cells(data.marketing_groups, _edits(data))
     return group_edits.upload_reports(data.group_uploads, data.marketing_groups, changes)
 
 
@@ -79,7 +79,7 @@ def merge_first_changed_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge as a SQL MERGE with a clause per column would, one cell per row, to reconcile with a catalogue kept so."""
     data = Dataset(spark, data_dir)
     catalogue = Store.scratch(data, "marketing_groups").marketing_groups
-    catalogue.replace(group_edits.merge_first_changed_cells(catalogue.read(), _accepted_edits(data)))
+    catalogue.replace(group_edits.merge_first_changed_cells(catalogue.read(), _edits(data)))
     return lists_as_text(catalogue.read())
 
 
@@ -87,12 +87,12 @@ def group_definition_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each group with its period of validity, to tell what a group said at any time."""
     data = Dataset(spark, data_dir)
     history = Store.scratch(data).table("group_history")
-    history.replace(group_edits.definition_history(data.marketing_groups, _accepted_edits(data)))
+    history.replace(group_edits.definition_history(data.marketing_groups, _edits(data)))
     return lists_as_text(history.read())
 
 
 def reverted_group_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the changes that undo a cell's previous change, with both authors: the mark of a stale sheet."""
     data = Dataset(spark, data_dir)
-    changes = checkpointed(group_edits.changed_cells(data.marketing_groups, _accepted_edits(data)))
-    return group_edits.reverted_changes(checkpointed(group_sync.audit_trail(changes, data.upload_events)))
+    changes = checkpointed(group_edits.changed_cells(data.marketing_groups, _edits(data)))
+    return group_edits.reverted_changes(group_sync.audit_trail(changes, data.upload_events))

@@ -12,7 +12,7 @@ MAX_LOCAL_LINKS = 100_000
 def connected_components(nodes: DataFrame, links: DataFrame, max_local_links: int = MAX_LOCAL_LINKS) -> DataFrame:
     """Label each string `node` with a `component` that it shares with all it is joined to by `links` from `a` to `b`.
 
-    Spark contracts the graph, merging every node into the neighbour with the least hash, until few enough links are
+    Spark shrinks the graph, merging every node into the neighbour with the least hash, until few enough links are
     left to be settled in one step. The number of passes grows with the logarithm of the nodes, not with the chains.
     """
     labels = nodes.selectExpr("node", "node AS component")

@@ -1,8 +1,8 @@
 """Running values per key, without a window that would bring all rows of a hot key to one task.
 
-The caller supplies a `bucket` expression that never falls along `order`, such as the minute of a time or the leading
-bits of a hash. Windows run inside one bucket of one key. What earlier buckets contribute is worked out from a single
-summary row per bucket and enters each window as an extra first row.
+The caller supplies a `bucket` expression that never falls along `order`: a narrow range of a value that is unique per
+key, or else the slice from `in_slices`. Windows run inside one bucket of one key. What earlier buckets contribute is
+worked out from a single summary row per bucket and enters each window as an extra first row.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,6 +10,18 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagloom.scaling.scratch import checkpointed
+
+SLICE = "_slice"
+
+
+def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add `SLICE`, a bucket of about equal size however the rows crowd into one key or one instant.
+
+    The slices come from a sample and would differ between evaluations, so the result is checkpointed.
+    """
+    return checkpointed(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
+
 
 def with_previous(
     rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[str], values: Mapping[str, Column]

@@ -16,6 +16,11 @@ from tagloom.functions.quoting import sql_name
 HOT_SHARE = 0.002
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """Into how many partitions the rows' session shuffles."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def might_be_hot(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE) -> Column:
     """A condition that holds for every key with more than `share` of the rows, and for at most 1 / `share` keys.
 
@@ -35,7 +40,7 @@ def join_spreading_hot_keys(
     for every salt; all other keys join as usual.
     """
     hot = might_be_hot(facts, keys)
-    salts = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_tasks(facts)
 
     salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))

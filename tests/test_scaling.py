@@ -10,13 +10,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagloom.analytics.feed_quality import conflicting_rows
+from tagloom.queries import group_edits, group_edits_sql
 from tagloom.scaling import cooccurrence
 from tagloom.scaling.bounded import TooManyRows, collect_if_small, list_periods
 from tagloom.scaling.components import connected_components
-from tagloom.scaling.ordered import with_previous, with_total_before
+from tagloom.scaling.ordered import SLICE, in_slices, with_previous, with_total_before
 from tagloom.scaling.scratch import shared_folder
 from tagloom.scaling.skew import join_spreading_hot_keys
 from tests.builders import rows_of
+from tests.comparison import assert_same_table, run_sql
 
 
 @pytest.fixture
@@ -41,10 +43,33 @@ def test_a_join_that_spreads_hot_keys_equals_a_plain_one(skewed, table, how):
     assert rows_of(join_spreading_hot_keys(skewed, lookup, ["key"], how)) == rows_of(plain)
 
 
-def test_a_hot_key_is_joined_in_many_tasks(spark):
+@pytest.fixture
+def session(spark):
+    """A session that keeps all its shuffle partitions and broadcasts nothing, as happens with large tables."""
     session = spark.newSession()
-    for name, value in {"shuffle.partitions": 16, "autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}.items():
+    for name, value in {"shuffle.partitions": 12, "autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}.items():
         session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
+def test_slices_are_even_when_all_rows_share_a_key_and_an_instant(session):
+    rows = session.range(6000).selectExpr("0 AS key", "0 AS instant", "id AS name")
+    assert max(rows_of(in_slices(rows, ["key"], ["instant", "name"]), SLICE).values()) < 1000
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (group_edits.group_definition_history, group_edits_sql.GROUP_VERSIONS),
+        (group_edits.merge_first_changed_column, group_edits_sql.FIRST_CHANGE_CATALOGUE),
+    ],
+    ids=["history", "first change"],
+)
+def test_edits_give_the_same_result_when_a_group_spans_slices(session, awkward, query, sql):
+    assert_same_table(query(session, awkward.folder), run_sql(awkward.folder, sql))
+
+
+def test_a_hot_key_is_joined_in_many_tasks(session):
     facts = session.range(0, 9000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     joined = join_spreading_hot_keys(facts, facts.distinct(), ["key"])
     tasks = rows_of(joined.select("key", F.spark_partition_id()))
