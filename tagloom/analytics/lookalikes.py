@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.matrices import incidence, top_cells
+from tagloom.functions.matrices import incidence
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
 from tagloom.functions.text import fingerprint
@@ -115,13 +115,9 @@ def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_b
 
 def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFrame:
     def search(bucket: pa.Table) -> pa.Table:
-        codes = bucket["codes"].combine_chunks()
-        held = incidence(codes, pc.unique(codes.flatten()))
-        shared, sizes = held @ held.T, held.sum(axis=1, dtype=np.float64)
-        similarity = shared / (sizes[:, None] + sizes - shared)
-        one, other = top_cells(similarity * (similarity >= threshold), kept)
-        names = bucket["profile"]
-        return pa.table([names.take(one), names.take(other), similarity[one, other]], _PAIR_COLUMNS)
+        bucket = bucket.sort_by("profile")
+        one, other, similarity = _nearest_lists(bucket["codes"].combine_chunks(), threshold, kept)
+        return pa.table([bucket["profile"].take(one), bucket["profile"].take(other), similarity], _PAIR_COLUMNS)
 
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
     tasks = shuffle_tasks(entries)
@@ -129,6 +125,21 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
     return buckets.applyInArrow(search, "profile binary, partner binary, similarity double")
 
 
+def _nearest_lists(lists: pa.Array, threshold: float, kept: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places of each list and of its `kept` most similar ones that reach the threshold, with the similarity."""
+    held = incidence(lists, pc.unique(lists.flatten()))
+    shared, sizes = held @ held.T, held.sum(axis=1)
+    # A slightly lenient test without division leaves few pairs to be measured exactly.
+    needed = sizes * (0.999 * threshold / (1 + threshold))
+    one, other = np.divmod(np.flatnonzero(shared >= needed[:, None] + needed), len(lists))
+    both = shared[one, other].astype(np.float64)
+    similarity = both / (sizes[one] + sizes[other] - both)
+    best_first = np.lexsort((-similarity, one))
+    rank = np.arange(len(one)) - np.searchsorted(one, one)
+    chosen = best_first[(rank < kept) & (similarity[best_first] >= threshold)]
+    return one[chosen], other[chosen], similarity[chosen]
+
+
 def _pair_with_shortest(crowded: DataFrame, threshold: float, kept: int) -> DataFrame:
     enough = crowded.where(F.expr("shared / size") >= threshold).select("bucket", "profile", "size", "shared")
     first = _first(enough, "bucket", [F.col("size"), F.col("profile")], kept)
