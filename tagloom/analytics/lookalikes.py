@@ -9,6 +9,7 @@ buckets here deepen until they are small, which extends prefix filtering:
 * A small bucket is searched in a task. A crowded one is split by the tag that could be shared next, and so on.
 * Two profiles may share only the tags that name a crowded bucket. Then the best partners are simply its shortest
   profiles, so no comparison is needed.
+* Long profiles can be split in too many ways. A bucket of those is cut into tiles, which tasks search two at a time.
 """
 
 from fractions import Fraction
@@ -32,6 +33,12 @@ MAX_BUCKET = 1024
 
 # Any fixed order of the tags gives the same result; only this many of the commonest are ordered by their counts.
 _RANKED_TAGS = 256
+
+# Each tag that a profile may still skip multiplies the most buckets it can end up in by about this. Splitting usually
+# ends long before that worst case, so tiling is chosen only if it is many times cheaper.
+_BRANCHES_PER_SKIP = 6
+_BRANCHES_PER_TILE = 64
+
 _PAIR_COLUMNS = ["profile", "partner", "similarity"]
 
 
@@ -40,7 +47,7 @@ def similar_customers(
 ) -> DataFrame:
     """Up to `neighbours` rows per `cust_uuid`: a `neighbour_uuid` and its `similarity`, at least `min_similarity`.
 
-    `max_bucket` is the most profiles that a task compares with each other. It changes the cost, not the result.
+    `max_bucket` is about the most profiles that are compared with each other. It changes the cost, not the result.
     """
     threshold = Fraction(str(min_similarity))
     if not 0 < threshold <= 1:
@@ -97,13 +104,12 @@ def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_b
     searched, crowded = [], [profiles.drop("examples").selectExpr("*", "'' AS bucket", "0 AS shared", "-1 AS place")]
     while True:
         entries = crowded[-1].where("place + 1 < size").withColumn("place", next_shared).withColumns(deeper)
-        counts = entries.groupBy("bucket").count().where("count > 1")
-        buckets = checkpointed(counts.selectExpr("bucket", f"count > {max_bucket} AS is_crowded"))
-        small, large = buckets.selectExpr("count_if(NOT is_crowded)", "count_if(is_crowded)").first()
-        searched.append(entries.join(broadcast_if_few(buckets.where("NOT is_crowded"), small), "bucket", "left_semi"))
-        if not large:
+        buckets = checkpointed(_plan_buckets(entries, F.expr(f"{spare} - (place + 1 - shared)"), max_bucket))
+        tiled, split = buckets.selectExpr("count(tiles)", "count_if(tiles IS NULL)").first()
+        searched.append(entries.join(broadcast_if_few(buckets.where("tiles IS NOT NULL"), tiled), "bucket"))
+        if not split:
             break
-        splitting = broadcast_if_few(buckets.where("is_crowded"), large)
+        splitting = broadcast_if_few(buckets.where("tiles IS NULL"), split)
         crowded.append(checkpointed(entries.join(splitting, "bucket", "left_semi")))
 
     pairs = profiles.selectExpr("profile", "profile AS partner", "1D AS similarity")
@@ -113,6 +119,15 @@ def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_b
     return pairs.unionByName(_pair_with_shortest(reduce(DataFrame.unionByName, crowded[1:]), float(threshold), kept))
 
 
+def _plan_buckets(entries: DataFrame, skips_left: Column, max_bucket: int) -> DataFrame:
+    """For each bucket with a pair in it: the number of `tiles` to search it in, or null if it is to be split."""
+    sized = entries.groupBy("bucket").agg(F.count("*").alias("count"), F.avg(skips_left).alias("skips_left"))
+    tiles = F.greatest(F.ceil(2 * F.col("count") / max_bucket), F.lit(2))
+    branches = F.pow(F.lit(_BRANCHES_PER_SKIP), "skips_left")
+    searchable = (tiles == 2) | (branches > tiles * _BRANCHES_PER_TILE)
+    return sized.where("count > 1").select("bucket", F.when(searchable, tiles).alias("tiles"))
+
+
 def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFrame:
     def search(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("profile")
@@ -121,7 +136,13 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
 
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
     tasks = shuffle_tasks(entries)
-    buckets = entries.select("bucket", "profile", "codes").repartition(tasks, "bucket").groupBy("bucket")
+    buckets = (
+        entries.selectExpr("*", "pmod(xxhash64(profile), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
+        .where("own != other")
+        .selectExpr("concat_ws('/', bucket, least(own, other), greatest(own, other)) AS bucket", "profile", "codes")
+        .repartition(tasks, "bucket")
+        .groupBy("bucket")
+    )
     return buckets.applyInArrow(search, "profile binary, partner binary, similarity double")
 
 

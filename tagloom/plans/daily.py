@@ -66,7 +66,7 @@ class DailyRun:
     def open_days(self) -> None:
         """Mark as incomplete each day whose newest delivery is in this run."""
         own = {*self.deliveries, *self.refused}
-        newest = last_of_each_day(own | logged_deliveries(self.store) | status.awaited_deliveries(self.store))
+        newest = last_of_each_day(own.union(_logged_deliveries(self.store), status.awaited_deliveries(self.store)))
         status.open_days(self.store, own.intersection(newest))
 
     def store_results(self) -> None:
@@ -74,7 +74,7 @@ class DailyRun:
         if not self.deliveries:
             return
         store = self.store
-        newest = last_of_each_day({*logged_deliveries(store), *self.deliveries})
+        newest = last_of_each_day({*_logged_deliveries(store), *self.deliveries})
         final = [delivery for delivery in newest if delivery in self.deliveries]
 
         feed = in_deliveries(self.feed, self.deliveries)
@@ -93,16 +93,25 @@ class DailyRun:
             store.feature_scores.replace(scores)
         store.customer_tags.replace_partitions(tags, [delivery.day for delivery in final])
         store.assignments.replace_partitions(assignments, [delivery.day for delivery in final])
-        store.assignment_log.replace_partitions(log, [f"{_RUN_PREFIX}{run.micros}" for run in self.deliveries])
+        stored = {*finished_deliveries(store), *self.deliveries}
+        attempts = [attempt for delivery, attempt in status.awaited_deliveries(store).items() if delivery in stored]
+        parts = [f"{_RUN_PREFIX}{delivery.micros}" for delivery in self.deliveries]
+        store.assignment_log.replace_partitions(log, parts, notes={"attempts": attempts})
         logger.info("Segmented %d deliveries into %s.", len(self.deliveries), store.folder)
 
     def close_days(self) -> None:
-        """Mark as complete each day whose delivery is logged, including any that an earlier run left open."""
-        status.close_days(self.store, status.awaited_deliveries(self.store) & logged_deliveries(self.store))
+        """Mark as complete each day whose delivery is finished, including any that an earlier run left open."""
+        status.close_days(self.store, status.awaited_deliveries(self.store).keys() & finished_deliveries(self.store))
 
 
-def logged_deliveries(store: Store) -> set[RunTime]:
-    """The deliveries whose day tables and log rows are stored."""
+def finished_deliveries(store: Store) -> set[RunTime]:
+    """The deliveries whose latest attempt stored its day tables and log rows."""
+    logged_attempts = store.assignment_log.notes().get("attempts", [])
+    awaited = status.awaited_deliveries(store).items()
+    return _logged_deliveries(store) - {delivery for delivery, attempt in awaited if attempt not in logged_attempts}
+
+
+def _logged_deliveries(store: Store) -> set[RunTime]:
     runs = (run for run in store.assignment_log.parts() if run.startswith(_RUN_PREFIX))
     return {RunTime(int(run.removeprefix(_RUN_PREFIX))) for run in runs}
 
@@ -137,6 +146,6 @@ def _unfinished_or_now(store: Store) -> RunTime:
 
 def catch_up(store: Store, feed: DataFrame, rules: DataFrame, groups: DataFrame) -> list[RunTime]:
     """Run every delivery of a loaded feed that the store has not finished, and return those that were segmented."""
-    pending = sorted(set(list_deliveries(feed)) - logged_deliveries(store))
+    pending = sorted(set(list_deliveries(feed)) - finished_deliveries(store))
     DailyRun(store, feed, rules, groups, pending).run()
     return pending

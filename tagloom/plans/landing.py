@@ -1,7 +1,8 @@
 """Take raw CSV deliveries from a landing folder through the daily job.
 
-Each delivery has a subfolder `delivery=<microseconds since the epoch>`, so file names may recur. Files are never moved
-or deleted: the assignment log tells which deliveries are finished, and a refused one is tried again once repaired.
+Each delivery has a subfolder `delivery=<microseconds since the epoch>`, so file names may recur; give it that name only
+once all its files are there. Files are never moved or deleted: the assignment log tells which deliveries are finished,
+and a refused one is tried again once repaired.
 """
 
 import logging
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.operators.deliveries import RunTime, list_deliveries
-from tagloom.plans.daily import DailyRun, logged_deliveries
+from tagloom.plans.daily import DailyRun, finished_deliveries
 from tagloom.sources.feed_csv import count_malformed_lines, malformed_lines, read_feature_feed, write_feed_files
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
@@ -39,7 +40,7 @@ def segment_landed_files(store: Store, landing: str, rules: DataFrame, groups: D
     spark = store.spark
     names = (name for name in Folder(spark, landing).names() if name.startswith(_PREFIX))
     paths = {RunTime(int(name.removeprefix(_PREFIX))): f"{landing}/{name}" for name in names}
-    pending = sorted(paths.keys() - logged_deliveries(store))
+    pending = sorted(paths.keys() - finished_deliveries(store))
 
     malformed = {}
     if pending:

@@ -1,9 +1,10 @@
 """The status table, which tells readers whether a business day was written completely.
 
-With each day that the daily job opens, the table notes which delivery the day is waiting for. Only that delivery closes
-the day, so a refused one keeps it incomplete however often the job is restarted.
+With each day that the daily job opens, the table notes the delivery that the day is waiting for and a name for this
+attempt at it. Only that attempt's results close the day, so a refused or stopped one keeps it incomplete.
 """
 
+import uuid
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
@@ -22,22 +23,24 @@ def upsert_status(store: Store, days: DataFrame) -> DataFrame:
     return merged
 
 
-def awaited_deliveries(store: Store) -> set[RunTime]:
-    """The deliveries that opened a day and have not closed it."""
-    return {RunTime(micros) for micros in store.run_status.notes().get("awaited", [])}
+def awaited_deliveries(store: Store) -> dict[RunTime, str]:
+    """The deliveries that opened a day and have not closed it, each with the name of the attempt."""
+    return {RunTime(micros): attempt for micros, attempt in store.run_status.notes().get("awaited", [])}
 
 
 def open_days(store: Store, deliveries: Collection[RunTime]) -> None:
-    """Mark the deliveries' days as incomplete until these deliveries close them."""
-    _mark(store, deliveries, False, last_of_each_day([*awaited_deliveries(store), *deliveries]))
+    """Mark the deliveries' days as incomplete, and start a new attempt at each."""
+    attempts = awaited_deliveries(store) | {delivery: uuid.uuid4().hex for delivery in deliveries}
+    _mark(store, deliveries, False, {delivery: attempts[delivery] for delivery in last_of_each_day(attempts)})
 
 
 def close_days(store: Store, deliveries: Collection[RunTime]) -> None:
     """Mark the deliveries' days as complete."""
-    _mark(store, deliveries, True, awaited_deliveries(store) - set(deliveries))
+    attempts = awaited_deliveries(store).items()
+    _mark(store, deliveries, True, {delivery: attempt for delivery, attempt in attempts if delivery not in deliveries})
 
 
-def _mark(store: Store, deliveries: Collection[RunTime], complete: bool, awaited: Collection[RunTime]) -> None:
+def _mark(store: Store, deliveries: Collection[RunTime], complete: bool, awaited: dict[RunTime, str]) -> None:
     if not deliveries:
         return
     table = store.run_status
@@ -45,4 +48,5 @@ def _mark(store: Store, deliveries: Collection[RunTime], complete: bool, awaited
     stored = table.read()
     marked = local_table(store.spark, [(day, complete) for day in days], schemas.RUN_STATUS)
     rows = stored.where(~stored.exec_date.isin(days)).unionByName(marked)
-    table.replace(rows.hint("rebalance"), notes={"awaited": sorted(delivery.micros for delivery in awaited)})
+    notes = {"awaited": [(delivery.micros, attempt) for delivery, attempt in awaited.items()]}
+    table.replace(rows.hint("rebalance"), notes)

@@ -72,6 +72,12 @@ def test_lookalikes_stay_exact_when_buckets_are_crowded(table, neighbours, least
     assert_exact_neighbours(found, customers, neighbours, least)
 
 
+def test_many_long_near_copies_are_searched_in_tiles_instead_of_being_split_without_end(table):
+    near_copies = [(f"n{n}", [f"T{tag}" for tag in range(50) if tag not in (n % 50, n // 3)]) for n in range(90)]
+    customers = table(CUSTOMERS, *near_copies)
+    assert_exact_neighbours(lookalikes.similar_customers(customers, max_bucket=30), customers)
+
+
 def test_pattern_growth_finds_the_same_tag_sets_as_counting(table):
     customers = table(CUSTOMERS, *random_tag_lists(6, 300, "c").items())
     counted, grown = (itemsets.frequent_tag_sets(customers, 3, 1, limit).sets for limit in (10_000, 12))

@@ -99,6 +99,17 @@ def test_a_restart_after_any_stop_completes_the_run_once(spark, store, settings,
     assert state(store) == FINAL_STATE
 
 
+def test_a_stopped_rerun_is_not_mistaken_for_the_run_that_it_repeats(spark, store, settings):
+    feed = feed_of(spark, {MORNING: DELIVERIES[MORNING]})
+    daily.catch_up(store, feed, *settings)
+    daily.DailyRun(store, feed, *settings, [RunTime.of(MORNING)]).open_days()
+
+    daily.catch_up(store, feed_of(spark, {}), *settings)
+    assert rows_of(store.run_status.read()) == expect(("20250306", False))
+    assert daily.catch_up(store, feed, *settings) == [RunTime.of(MORNING)]
+    assert rows_of(store.run_status.read()) == expect(("20250306", True))
+
+
 def test_a_restart_without_a_run_time_takes_up_the_unfinished_run_of_the_day(spark, store, settings, monkeypatch):
     clock = iter([MORNING, MORNING + HOUR])
     monkeypatch.setattr(daily, "datetime", SimpleNamespace(now=lambda zone: next(clock)))
