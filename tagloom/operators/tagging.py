@@ -31,10 +31,13 @@ def usable_rules(rules: DataFrame) -> DataFrame:
     return rules.where("enabled AND threshold IS NOT NULL").select("tag_name", "threshold")
 
 
+def _rules_for(rules: DataFrame, tags: Sequence[str]) -> DataFrame:
+    return usable_rules(rules).where(f"array_contains({sql_texts(tags)}, tag_name)")
+
+
 def lowest_thresholds(rules: DataFrame, tags: Sequence[str] = TAG_NAMES) -> dict[str, int]:
     """The score that earns each of `tags`, for those that have a usable rule. At most one row per tag is fetched."""
-    known = usable_rules(rules).where(f"array_contains({sql_texts(tags)}, tag_name)")
-    return dict(known.groupBy("tag_name").min("threshold").collect())
+    return dict(_rules_for(rules, tags).groupBy("tag_name").min("threshold").collect())
 
 
 class TagBits:
@@ -151,8 +154,7 @@ def count_tag_hits(
     feed: DataFrame, rules: DataFrame, by: Sequence[str] = (), max_inline_rules: int = MAX_INLINE_RULES
 ) -> DataFrame:
     """`collect_tags` of the feed's `threshold_hits`; with few rules, by one aggregation and no row per hit."""
-    known = usable_rules(rules).where(f"array_contains({sql_texts(TAG_NAMES)}, tag_name)")
-    levels = collect_if_small(known.groupBy("tag_name", "threshold").count(), max_inline_rules)
+    levels = collect_if_small(_rules_for(rules, TAG_NAMES).groupBy("tag_name", "threshold").count(), max_inline_rules)
     if not levels:
         return collect_tags(threshold_hits(feed, rules, by), by)
 

@@ -69,6 +69,7 @@ def _feed_lines(random: Random) -> Iterator[tuple]:
     def with_score(score: str) -> str:
         return ",".join(["c9", *[""] * 19, score, *[""] * 53])
 
+    # Made up for the test: odd lines, and lines that are damaged on purpose.
     tolerated = [None, "", *map(with_score, ["+750", "-0", '"700"', '""', "0" * 30 + "800"])]
     scores = ["1.0", " 5", "٣", "9223372036854775808", "+", '"5" ', '5"', '"5', '"5"""', '"1,2"', "1,2"]
     malformed = [" ", "a;b", ",".join(FEED_COLUMNS), "," * 72, *map(with_score, scores)]
@@ -132,6 +133,7 @@ def _upload_events(random: Random) -> Iterator[tuple]:
 
 
 def _model_requests(random: Random) -> Iterator[tuple]:
+    # Made up for the test: chat turns, and requests that are damaged on purpose.
     turn = {"parts": [{"text": '說 "hi"\n'}, {"text": None}, {}, None, {"text": ""}], "role": "model"}
     sound = [
         {"contents": [turn, {"role": "user"}, None, turn], "system_instruction": turn, "extra": [1]},
@@ -153,6 +155,7 @@ def _model_responses(random: Random) -> Iterator[tuple]:
         content = {"parts": [{"text": text} for text in texts]}
         return {"candidates": [{"content": content, "finish_reason": "STOP"}], **fields}
 
+    # Made up for the test: model answers, some damaged on purpose.
     usage = {"prompt_tokens": 7, "output_tokens": 3}
     padded = answer(f'{WIDE_SPACE}說 "好"\n', None, "二 ", usage=usage)
     bodies = [padded, answer("ok", usage={"output_tokens": 1}), answer("ok")]

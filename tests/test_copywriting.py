@@ -157,6 +157,7 @@ class FakeEndpoint:
 
 
 def test_the_hosted_client_sends_its_settings_and_keeps_to_its_share_of_the_rate(monkeypatch):
+    # The token is made up for the test.
     monkeypatch.setenv("MODEL_TOKEN", "made-up-token")
     endpoint = FakeEndpoint("one", "two")
     ask = endpoint.client(requests_per_minute=2, tasks=4, token_variable="MODEL_TOKEN")

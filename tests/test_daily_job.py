@@ -139,6 +139,7 @@ def test_a_delivery_that_tags_nobody_empties_its_day(spark, store, settings):
 def test_a_refused_delivery_holds_its_day_open_until_it_is_repaired(store, settings, tmp_path):
     folder = tmp_path / "landing"
     land(folder, MORNING)
+    # The short line is made up for the test.
     damaged = land(folder, MORNING + HOUR, "a,made-up,short,line")
     land(folder, MORNING + DAY)
 
