@@ -1,20 +1,19 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`. Only a local session may go without that setting."""
+    """This application's folder under `spark.checkpoint.dir`, or in the session's warehouse where that is unset."""
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-            folder = tempfile.mkdtemp(prefix="tagloom-")
+            folder = f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -28,3 +27,14 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, so that readers can skip columns and Spark knows the size.
+
+    `path` must not exist yet; by default it is a new folder on shared storage.
+    """
+    spark = rows.sparkSession
+    path = path or scratch_folder(spark, "table")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
