@@ -1,13 +1,19 @@
 """Each corpus operator with its production settings on a folder's `documents` table, reduced to checkable digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.llm.corpus import text_or_empty
 from tagloom.llm.exact_dedup import find_exact_copies
+from tagloom.llm.jaccard_join import link_near_copies
 from tagloom.llm.mixing import mix_sources
 from tagloom.llm.packing import pack_documents
+from tagloom.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from tagloom.llm.quality import judge_quality
+from tagloom.llm.repeated_passages import remove_repeated_passages
+from tagloom.llm.secret_scan import GENERIC_RULES, find_secrets
 from tagloom.llm.sharding import write_shards
 
 SHARDS = 40
@@ -60,3 +66,44 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the certain spans, and the list of all spans."""
+    return _span_digests(find_personal_data(read_documents(spark, data_dir)), CERTAIN_KINDS)
+
+
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's credentials: counts and a digest of what the generic rules find, and the list of all spans."""
+    return _span_digests(find_secrets(read_documents(spark, data_dir)), GENERIC_RULES)
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the first one that a chain of texts with 80% of their five-word shingles in common leads to."""
+    return link_near_copies(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100-byte string that the corpus has had before is removed."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "CAST(size(removed) AS bigint) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def _span_digests(found: DataFrame, kinds: Iterable[str]) -> DataFrame:
+    def of_kind(*wanted: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*wanted))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
