@@ -1,44 +1,63 @@
-"""Days and runs as a numbered sequence, in which neighbours differ by one whatever the gap in the calendar.
-
-The lists of periods come from `list_periods`, which bounds their length, so they are safe to broadcast.
-"""
+"""Days and runs as a numbered sequence, in which neighbours differ by one whatever the gap in the calendar."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tagloom.scaling.bounded import local_table
-
-
-def _calendar(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:
-    return F.broadcast(local_table(rows.sparkSession, enumerate(periods), f"period_no int, {period} string"))
-
-
-def with_period_no(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:
-    """The rows whose `period` column is one of `periods`, adding its place among them, from 0, as `period_no`."""
-    return rows.join(_calendar(rows, period, periods), period)
-
-
-def with_period_name(rows: DataFrame, period: str, periods: Sequence[str]) -> DataFrame:
-    """The reverse of `with_period_no`: add the column `period` to rows with a `period_no`."""
-    return rows.join(_calendar(rows, period, periods), "period_no")
-
-
-def trend(counts: DataFrame, key: str, period: str, periods: Sequence[str]) -> DataFrame:
-    """Turn a sparse `count` per key and period into a row for every period, zeros included, with the `change`.
-
-    The change is null in the first period. Each row is stretched over the gap up to the key's next one.
-    """
-    timeline = Window.partitionBy(key).orderBy("period_no")
-    start = F.when(F.row_number().over(timeline) == 1, 0).otherwise(F.col("period_no"))
-    end = F.lead("period_no", default=len(periods)).over(timeline) - 1
-    return (
-        with_period_no(counts, period, periods)
-        .select(key, "count", F.col("period_no").alias("counted_in"), F.sequence(start, end).alias("covered"))
-        .withColumn("period_no", F.explode("covered"))
-        .selectExpr(key, "period_no", "IF(period_no = counted_in, count, 0) AS count")
-        .withColumn("change", F.col("count") - F.lag("count").over(timeline))
-        .join(_calendar(counts, period, periods), "period_no")
-        .drop("period_no")
-    )
+from tagloom.scaling.bounded import broadcast_if_few, collect_if_small, local_table
+from tagloom.scaling.ordered import SLICE, in_slices, with_total_before
+from tagloom.scaling.scratch import stored
+
+# Up to this many periods are numbered without a shuffle.
+MAX_LISTED_PERIODS = 10_000
+
+
+@dataclass(frozen=True)
+class Calendar:
+    """A table with each of `count` values of the text column `period`, and its place from 0 as `period_no`."""
+
+    period: str
+    table: DataFrame
+    count: int
+
+    @classmethod
+    def listed(cls, spark: SparkSession, period: str, periods: Sequence[str]) -> "Calendar":
+        """The calendar of an ascending list."""
+        return cls(period, local_table(spark, enumerate(periods), f"period_no int, {period} string"), len(periods))
+
+    @classmethod
+    def of(cls, rows: DataFrame, period: str) -> "Calendar":
+        """The calendar of all non-null periods in a table, however many."""
+        periods = rows.select(period).dropna().distinct()
+        if (few := collect_if_small(periods, MAX_LISTED_PERIODS)) is not None:
+            return cls.listed(rows.sparkSession, period, sorted(row[0] for row in few))
+        numbered = with_total_before(in_slices(periods, [], [period]), [], F.col(SLICE), [period], "earlier", F.lit(1))
+        table = stored(numbered.selectExpr("CAST(earlier AS int) AS period_no", period))
+        return cls(period, table, table.count())
+
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """The rows whose period is in the calendar, adding `period_no`."""
+        return rows.join(broadcast_if_few(self.table, self.count), self.period)
+
+    def named(self, rows: DataFrame) -> DataFrame:
+        """The reverse of `numbered`: add the period to rows with a `period_no`."""
+        return rows.join(broadcast_if_few(self.table, self.count), "period_no")
+
+    def trend(self, counts: DataFrame, key: str) -> DataFrame:
+        """Turn a sparse `count` per key and period into a row for every period, zeros included, with the `change`.
+
+        The change is null in the first period. Each row is stretched over the gap up to the key's next one.
+        """
+        timeline = Window.partitionBy(key).orderBy("period_no")
+        start = F.when(F.row_number().over(timeline) == 1, 0).otherwise(F.col("period_no"))
+        end = F.lead("period_no", default=self.count).over(timeline) - 1
+        filled = (
+            self.numbered(counts)
+            .select(key, "count", F.col("period_no").alias("counted_in"), F.sequence(start, end).alias("covered"))
+            .withColumn("period_no", F.explode("covered"))
+            .selectExpr(key, "period_no", "IF(period_no = counted_in, count, 0) AS count")
+            .withColumn("change", F.col("count") - F.lag("count").over(timeline))
+        )
+        return self.named(filled).drop("period_no")

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tagloom.analytics.periods import trend, with_period_name, with_period_no
+from tagloom.analytics.periods import Calendar
 from tagloom.feed_layout import OPT_OUT_TAGS
 from tagloom.functions.business_time import business_day, day_of_minute
 from tagloom.functions.tags import tag_set
-from tagloom.scaling.bounded import list_periods
 
 
 def appearances(log: DataFrame) -> DataFrame:
@@ -24,14 +23,14 @@ def customer_timeline() -> WindowSpec:
     return Window.partitionBy("cust_uuid").orderBy("create_datetime")
 
 
-def _runs(log: DataFrame) -> list[str]:
-    return list_periods(log.where("cust_uuid IS NOT NULL"), "create_datetime")
+def _runs(log: DataFrame) -> Calendar:
+    return Calendar.of(log.where("cust_uuid IS NOT NULL"), "create_datetime")
 
 
 def group_size_trend(log: DataFrame) -> DataFrame:
     """Per run and group, zeros included: its `customers`, their `share` of the run, and the `customers_change`."""
     sizes = appearances(log).groupBy("create_datetime", "group_uuid").count()
-    return trend(sizes, "group_uuid", "create_datetime", _runs(log)).selectExpr(
+    return _runs(log).trend(sizes, "group_uuid").selectExpr(
         "create_datetime",
         "group_uuid",
         "count AS customers",
@@ -52,15 +51,14 @@ def group_migration(log: DataFrame) -> DataFrame:
     moves = """stack(2, period_no, came_from, group_uuid, IF(stays, NULL, period_no + 1), group_uuid, NULL)
                AS (period_no, from_group, to_group)"""
     counted = (
-        with_period_no(appearances(log), "create_datetime", runs)
+        runs.numbered(appearances(log))
         .withColumns(neighbours)
         .selectExpr(moves)
         .where("period_no > 0")
         .groupBy("period_no", "from_group", "to_group")
         .count()
     )
-    named = with_period_name(counted, "create_datetime", runs)
-    return named.selectExpr("create_datetime", "from_group", "to_group", "count AS customers")
+    return runs.named(counted).selectExpr("create_datetime", "from_group", "to_group", "count AS customers")
 
 
 def assignment_history(log: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def group_retention(log: DataFrame) -> DataFrame:
     unbroken = F.count_if(F.col("group_uuid") == F.col("first_group")).over(so_far) == F.col("runs_later") + 1
     # Retention never rises, so a cohort's counts in descending order are its curve.
     curves = (
-        with_period_no(appearances(log), "create_datetime", runs)
+        runs.numbered(appearances(log))
         .withColumns(start)
         .withColumn("runs_later", F.col("period_no") - F.col("first_run"))
         .withColumn("unbroken", unbroken)
@@ -100,9 +98,9 @@ def group_retention(log: DataFrame) -> DataFrame:
         .groupBy("first_run", "first_group")
         .agg(F.sort_array(F.collect_list("count"), asc=False).alias("curve"))
     )
-    named = with_period_name(curves.withColumnRenamed("first_run", "period_no"), "cohort_run", runs)
-    return named.withColumn("later", F.expr(f"explode(sequence(0, {len(runs) - 1} - period_no))")).selectExpr(
-        "cohort_run",
+    named = runs.named(curves.withColumnRenamed("first_run", "period_no"))
+    return named.withColumn("later", F.expr(f"explode(sequence(0, {runs.count - 1} - period_no))")).selectExpr(
+        "create_datetime AS cohort_run",
         "first_group AS group_uuid",
         "CAST(later AS bigint) AS runs_later",
         "curve[0] AS cohort_size",

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.analytics.periods import trend, with_period_no
+from tagloom.analytics.periods import Calendar
 from tagloom.functions.tags import or_empty, tag_set
 from tagloom.operators.snapshots import on_days
 from tagloom.scaling.cooccurrence import cooccurrence
@@ -20,7 +20,8 @@ def daily_reach(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
     snapshots = on_days(snapshots, days)
     holders = snapshots.select("exec_date", F.explode(tag_set("tags")).alias("tag")).groupBy("exec_date", "tag").count()
     return (
-        trend(holders, "tag", "exec_date", days)
+        Calendar.listed(snapshots.sparkSession, "exec_date", days)
+        .trend(holders, "tag")
         .join(_customers_per_day(snapshots), "exec_date")
         .selectExpr("exec_date", "tag", "count AS holders", "count / customers AS share", "change AS holders_change")
     )
@@ -55,7 +56,8 @@ def tag_spells(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
 
     held = on_days(snapshots, days).where("cust_uuid IS NOT NULL").withColumn("tags", tag_set("tags"))
     return (
-        with_period_no(held, "exec_date", days)
+        Calendar.listed(snapshots.sparkSession, "exec_date", days)
+        .numbered(held)
         .withColumns({"starting": not_held_on_neighbour(-1), "ending": not_held_on_neighbour(1)})
         .withColumn("tag", F.explode(F.array_union("starting", "ending")))
         .selectExpr("*", "array_contains(starting, tag) AS is_start", "array_contains(ending, tag) AS is_end")

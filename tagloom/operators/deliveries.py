@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.business_time import BUSINESS_ZONE
-from tagloom.scaling.bounded import broadcast_if_few, list_periods, local_table
+from tagloom.scaling.bounded import among, broadcast_if_few, list_periods, local_table
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -55,7 +55,7 @@ def last_of_each_day(deliveries: Iterable[RunTime]) -> list[RunTime]:
 
 def in_deliveries(rows: DataFrame, deliveries: Iterable[RunTime]) -> DataFrame:
     """The rows received with one of the deliveries. The filter reaches the scan."""
-    return rows.where(F.col("received_at").isin([delivery.instant for delivery in deliveries]))
+    return among(rows, "received_at", (delivery.instant for delivery in deliveries))
 
 
 def stamp_deliveries(rows: DataFrame, deliveries: Iterable[RunTime]) -> DataFrame:

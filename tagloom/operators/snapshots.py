@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.scaling.bounded import list_periods
+from tagloom.scaling.bounded import MAX_LITERALS, among, collect_if_small, list_periods
 
 
 def latest_completed_day(run_status: DataFrame) -> str | None:
@@ -24,7 +24,10 @@ def latest_completed_snapshot(snapshots: DataFrame, run_status: DataFrame) -> Da
 
 def completed_snapshots(snapshots: DataFrame, run_status: DataFrame) -> DataFrame:
     """The rows of all completed days."""
-    return snapshots.where(F.col("exec_date").isin(list_periods(run_status.where("status"), "exec_date")))
+    completed = run_status.where("status").select("exec_date")
+    if (few := collect_if_small(completed, MAX_LITERALS)) is not None:
+        return on_days(snapshots, [row.exec_date for row in few])
+    return snapshots.join(completed, "exec_date", "left_semi").select(*snapshots.columns)
 
 
 def completed_days(snapshots: DataFrame, run_status: DataFrame) -> list[str]:
@@ -35,7 +38,7 @@ def completed_days(snapshots: DataFrame, run_status: DataFrame) -> list[str]:
 
 def on_days(snapshots: DataFrame, days: Sequence[str]) -> DataFrame:
     """The rows of the given days."""
-    return snapshots.where(F.col("exec_date").isin(list(days)))
+    return among(snapshots, "exec_date", days)
 
 
 def preview_assignments(assignments: DataFrame, count: int = 10) -> DataFrame:

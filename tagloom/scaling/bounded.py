@@ -1,4 +1,4 @@
-"""Moving small things, such as a list of days, between Spark and the application, always behind a size check."""
+"""Moving small things, such as a list of days, between Spark and the application."""
 
 from collections.abc import Iterable, Sequence
 
@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Days, runs and deliveries grow with the calendar, not with the customers. This is a run every hour for eleven years.
-MAX_PERIODS = 100_000
+# Up to this many values are written into a filter, which then reaches the scan.
+MAX_LITERALS = 1_000
 
 # This many short keys make a broadcast of some tens of megabytes.
 MAX_BROADCAST_KEYS = 1_000_000
 
 
-class TooManyRows(ValueError):
-    """Something that has to be small is not."""
-
-
 def collect_if_small(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows, or None if there are more than `limit`."""
     fetched = rows.limit(limit + 1).collect()
@@ -30,12 +26,22 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
 
 
-def list_periods(rows: DataFrame, period: Column | str, limit: int = MAX_PERIODS) -> list:
-    """The distinct non-null days, runs or delivery times of a table, ascending."""
-    fetched = collect_if_small(rows.select(period).dropna().distinct(), limit)
-    if fetched is None:
-        raise TooManyRows(f"More than {limit} distinct values of {period}; process the history in shorter ranges.")
-    return sorted(row[0] for row in fetched)
+def list_periods(rows: DataFrame, period: Column | str) -> list:
+    """The distinct non-null days or delivery times of a table, ascending, for jobs that store a part for each.
+
+    Like the list of those parts, it grows with the calendar and not with the customers.
+    """
+    return sorted(rows.select(period).dropna().distinct().toArrow()[0].to_pylist())
+
+
+def among(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """The rows whose `column` is one of the values. The scan sees a few values themselves, and of many their range."""
+    values = list(values)
+    if len(values) <= MAX_LITERALS:
+        return rows.where(F.col(column).isin(values))
+    wanted = local_table(rows.sparkSession, zip(values), rows.select(column).schema)
+    in_range = rows.where(F.col(column).between(min(values), max(values)))
+    return in_range.join(broadcast_if_few(wanted, len(values)), column, "left_semi").select(*rows.columns)
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

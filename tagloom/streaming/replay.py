@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.scaling.bounded import list_periods
+from tagloom.scaling.bounded import among, list_periods
 from tagloom.sources.store import Store
 
 INSTALMENTS = 3
@@ -22,8 +22,7 @@ def in_order(rows: DataFrame, period: str, instalments: int = INSTALMENTS) -> li
     """Split rows into consecutive stretches of whole periods."""
     periods = list_periods(rows, period)
     bounds = (n * len(periods) // instalments for n in range(instalments + 1))
-    stretches = (periods[start:end] for start, end in pairwise(bounds))
-    return [rows.where(F.col(period).isin(stretch)) for stretch in stretches]
+    return [among(rows, period, periods[start:end]) for start, end in pairwise(bounds)]
 
 
 def replay(store: Store, writer: Callable[..., DataStreamWriter], **inputs: Sequence[DataFrame]) -> None:

@@ -10,9 +10,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tagloom.analytics.feed_quality import conflicting_rows
+from tagloom.analytics.run_history import group_migration
+from tagloom.operators.snapshots import completed_days, completed_snapshots, on_days
 from tagloom.queries import group_edits, group_edits_sql
 from tagloom.scaling import cooccurrence
-from tagloom.scaling.bounded import TooManyRows, collect_if_small, list_periods
+from tagloom.scaling.bounded import collect_if_small
 from tagloom.scaling.components import connected_components
 from tagloom.scaling.ordered import SLICE, in_slices, with_previous, with_total_before
 from tagloom.scaling.scratch import shared_folder
@@ -104,8 +106,17 @@ def test_conflicts_are_the_same_when_the_repeated_ids_are_too_many_to_broadcast(
 def test_nothing_beyond_its_limit_is_fetched(spark):
     assert len(collect_if_small(spark.range(3), 3)) == 3
     assert collect_if_small(spark.range(10**12), 3) is None
-    with pytest.raises(TooManyRows):
-        list_periods(spark.range(4), "id", limit=3)
+
+
+def test_more_than_a_hundred_thousand_runs_or_days_give_an_answer(spark):
+    periods = spark.range(100_001).selectExpr("format_string('%012d', id) AS period", "id")
+    log = periods.selectExpr("period AS create_datetime", "'c' AS cust_uuid", "string(id % 2) AS group_uuid")
+    assert rows_of(group_migration(log), "from_group", "to_group") == {("0", "1"): 50_000, ("1", "0"): 50_000}
+
+    snapshots = periods.selectExpr("period AS exec_date")
+    status = periods.selectExpr("period AS exec_date", "id != 7 AS status")
+    assert completed_snapshots(snapshots, status).count() == 100_000
+    assert on_days(snapshots, completed_days(snapshots, status)).count() == 100_000
 
 
 def test_scratch_goes_to_the_configured_folder_and_never_to_a_local_one_on_a_cluster():
