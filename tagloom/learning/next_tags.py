@@ -1,23 +1,23 @@
 """Which tags a customer is most likely to gain next.
 
-From past day-to-day changes the model learns two rates for every tag: how often it is gained by those who held it
-lately and lost it, whose score probably still hovers at the threshold, and how often by everyone else.
+A tag that the customer once held and lost probably still hovers at its threshold, and comes back at the rate that past
+days show for such tags. Any other tag is gained at its past rate times the customer's *affinity*: how much more common
+than usual it is among people who hold the customer's tags. Affinity needs only one day.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.quoting import sql_texts
-from tagloom.functions.tags import tag_set
+from tagloom.functions.tags import or_empty, tag_set
 from tagloom.operators.snapshots import on_days
+from tagloom.scaling.bounded import broadcast_if_few
+from tagloom.scaling.cooccurrence import cooccurrence
 from tagloom.scaling.scratch import checkpointed
 
-# A tag counts as lapsed if it was held on one of this many earlier appearances.
-_MEMORY = 14
-
 # Rates are pulled towards a guess, as if by this many observations. For new holders the guess follows popularity.
 _PRIOR_WEIGHT = 20
 _PRIOR_RETURN_RATE = 0.1
@@ -44,41 +44,59 @@ class Recommendations:
 
 def recommend_tags(snapshots: DataFrame, days: Sequence[str], count: int = 5) -> Recommendations:
     """Learn from `days`, and give each customer of the last of them tags that they lack and someone else holds."""
-    timeline = Window.partitionBy("cust_uuid").orderBy("exec_date")
-    earlier = F.flatten(F.collect_list("tags").over(timeline.rowsBetween(-_MEMORY, -1)))
-    history = checkpointed(
-        on_days(snapshots, days)
-        .withColumn("tags", tag_set("tags"))
-        .withColumns({"lapsed": F.array_except(earlier, "tags"), "next": F.lead("tags").over(timeline)})
-    )
+    history = checkpointed(tag_history(on_days(snapshots, days)))
     today = on_days(history, days[-1:])
     rates = checkpointed(_gain_rates(history.where("cust_uuid IS NOT NULL AND next IS NOT NULL"), today))
+    both_ways = "stack(2, item_a, item_b, both / count_a, item_b, item_a, both / count_b) AS (held, tag, together)"
+    companions = checkpointed(cooccurrence(today, "tags").selectExpr(both_ways))
+
+    # The order by popularity is the same for all, so its head is enough.
+    head = count + (today.selectExpr("max(size(tags))").first()[0] or 0)
+    popular = sql_texts(row.tag for row in rates.orderBy(F.desc("share"), "tag").take(head))
+    customers = today.where("cust_uuid IS NOT NULL").selectExpr(
+        "*", f"slice(array_except({popular}, tags), 1, {count}) AS popularity"
+    )
 
-    # Among tags that a customer neither holds nor held, the order is the same for all, so its head is enough.
-    head = count + (today.selectExpr("max(size(tags) + size(lapsed))").first()[0] or 0)
-
-    def first_outside(known: str, measure: str) -> Column:
-        ranking = [row.tag for row in rates.orderBy(F.desc(measure), "tag").take(head)]
-        return F.expr(f"slice(array_except({sql_texts(ranking)}, {known}), 1, {count})")
-
-    candidates = today.where("cust_uuid IS NOT NULL").select(
-        "cust_uuid",
-        "lapsed",
-        first_outside("tags", "holders").alias("popularity"),
-        F.concat("lapsed", first_outside("concat(tags, lapsed)", "gain_rate")).alias("candidates"),
+    implied = (
+        customers.selectExpr("cust_uuid", "size(tags) AS tag_count", "explode(tags) AS held")
+        .join(broadcast_if_few(companions, companions.count()), "held")
+        .selectExpr("cust_uuid", "tag", "together / tag_count AS expected", "false AS holds", "false AS had_lapsed")
     )
-    scored = candidates.withColumn("tag", F.explode("candidates")).join(rates, "tag")
-    rank = "struct(-IF(array_contains(lapsed, tag), return_rate, gain_rate), tag)"
+    known = customers.withColumn("tag", F.explode(F.concat("tags", "lapsed", "popularity"))).selectExpr(
+        "cust_uuid", "tag", "0D", "array_contains(tags, tag)", "array_contains(lapsed, tag)"
+    )
+    candidates = (
+        implied.union(known)
+        .groupBy("cust_uuid", "tag")
+        .agg(F.sum("expected").alias("expected"), *(F.bool_or(flag).alias(flag) for flag in ("holds", "had_lapsed")))
+        .where("NOT holds")
+    )
+    rank = "struct(-IF(had_lapsed, return_rate, gain_rate * rint(expected * 1e9) / 1e9 / share), -share, tag)"
     best = F.expr(f"slice(sort_array(collect_list({rank})).tag, 1, {count}) AS model")
-    return Recommendations(checkpointed(scored.groupBy("cust_uuid", "popularity").agg(best)))
+    proposed = candidates.join(broadcast_if_few(rates, rates.count()), "tag").groupBy("cust_uuid").agg(best)
+    return Recommendations(checkpointed(proposed.join(customers.select("cust_uuid", "popularity"), "cust_uuid")))
+
+
+def tag_history(snapshots: DataFrame) -> DataFrame:
+    """Each row's set of `tags`, those held on any earlier day but `lapsed` now, and the customer's `next` set."""
+    held = snapshots.withColumn("tags", tag_set("tags"))
+    first_days = (
+        held.withColumn("tag", F.explode("tags"))
+        .groupBy("cust_uuid", "tag")
+        .agg(F.min("exec_date").alias("since"))
+        .groupBy("cust_uuid")
+        .agg(F.collect_list(F.struct("tag", "since")).alias("ever"))
+    )
+    lapsed = F.expr("array_except(filter(ever, once -> once.since < exec_date).tag, tags)")
+    following = F.lead("tags").over(Window.partitionBy("cust_uuid").orderBy("exec_date"))
+    dated = held.join(first_days, "cust_uuid", "left")
+    return dated.withColumns({"lapsed": or_empty(lapsed), "next": following}).drop("ever")
 
 
 def _gain_rates(changes: DataFrame, today: DataFrame) -> DataFrame:
-    """For every tag held `today`: its `holders`, its `return_rate` after a lapse, and its `gain_rate` otherwise."""
+    """For every tag held `today`: its `share` of holders, its `return_rate` after a lapse, and else its `gain_rate`."""
     observed = (
-        changes.selectExpr(
-            "explode(array_union(concat(tags, lapsed), next)) AS tag", "tags", "lapsed", "next"
-        )
+        changes.selectExpr("explode(array_union(concat(tags, lapsed), next)) AS tag", "tags", "lapsed", "next")
         .selectExpr(
             "tag",
             "array_contains(tags, tag) AS held",
@@ -93,10 +111,11 @@ def _gain_rates(changes: DataFrame, today: DataFrame) -> DataFrame:
             F.expr("count_if(had_lapsed AND held_next) AS returns"),
         )
     )
-    holders = today.selectExpr("explode(tags) AS tag").groupBy("tag").agg(F.count("*").alias("holders"))
     customers, chances = (rows.selectExpr("count(*)").scalar() for rows in (today, changes))
-    guess = F.col("holders") / customers * _PRIOR_GAINS_PER_HOLDER
+    holders = today.selectExpr("explode(tags) AS tag").groupBy("tag").count()
+    share = F.col("count") / customers
+    guess = share * _PRIOR_GAINS_PER_HOLDER
     gain_rate = (F.col("gains") + guess * _PRIOR_WEIGHT) / (chances - F.col("familiar") + _PRIOR_WEIGHT)
     return_rate = (F.col("returns") + _PRIOR_RETURN_RATE * _PRIOR_WEIGHT) / (F.col("lapses") + _PRIOR_WEIGHT)
     counted = holders.join(observed, "tag", "left").fillna(0)
-    return counted.select("tag", "holders", gain_rate.alias("gain_rate"), return_rate.alias("return_rate"))
+    return counted.select("tag", share.alias("share"), gain_rate.alias("gain_rate"), return_rate.alias("return_rate"))

@@ -1,8 +1,8 @@
 """Customer segments by k-means over the profiles.
 
-MLlib's k-means picks its start by partition, so a rerun on differently split data would renumber and redraw the
-segments. Here the start is the best of several fits to the customers with the smallest id hashes, which is the same on
-every run and close enough that a few of Lloyd's passes over all customers finish the fit.
+The start is k-means|| (Bahmani et al., 2012): a few passes draw candidates from all customers, each in proportion to its
+squared distance from those drawn so far, so even a tiny, distant segment is found. The draws are hashes of the ids.
+MLlib draws by partition, and would renumber and redraw the segments whenever the data is split differently.
 """
 
 from dataclasses import dataclass
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tagloom.functions.matrices import to_matrix
 from tagloom.learning.profiles import WIDTH, fill_gaps, map_profiles, score_means, sum_over_profiles
 
-_SEED_CUSTOMERS = 4096
-_SEED_ATTEMPTS = 10
-_MAX_PASSES = 100
+_DRAWING_PASSES = 4
+_DRAWS_PER_SEGMENT = 16
+_SEED_ATTEMPTS = 20
 
 # The fit ends when no more than this share of the customers is nearer to another segment's mean.
 _UNSETTLED_SHARE = 0.01
@@ -35,18 +35,20 @@ class SegmentModel:
     def fit(cls, profiles: DataFrame, segments: int = 8, seed: int = 0) -> "SegmentModel":
         """Learn up to so many segments; fewer if there are fewer distinct profiles."""
         fill = score_means(profiles)
-        seeds = profiles.orderBy(F.xxhash64("cust_uuid"), "cust_uuid").limit(_SEED_CUSTOMERS).toArrow()
-        if not len(seeds):
+        candidates = _draw_candidates(profiles, fill, _DRAWS_PER_SEGMENT * segments, seed)
+        cells = sum_over_profiles(profiles, partial(_tally, fill, None, candidates), (len(candidates), WIDTH + 2))
+        cells = cells[cells[:, WIDTH] > 0]
+        if not len(cells):
             return cls(fill, fill[None, :], fill[None, :])
-        points = fill_gaps(to_matrix(seeds["profile"].combine_chunks(), WIDTH), fill)
-        previous, centres = None, _starting_centres(points, segments, np.random.default_rng(seed))
-        for _ in range(_MAX_PASSES):
+        # Every customer is in the cell of their nearest candidate. Rounding hides the order in which sums were taken.
+        points, weights = (cells[:, :WIDTH] / cells[:, [WIDTH]]).round(6), cells[:, WIDTH]
+        previous, centres = None, _starting_centres(points, weights, segments, np.random.default_rng(seed))
+        while True:
             totals = sum_over_profiles(profiles, partial(_tally, fill, previous, centres), (len(centres), WIDTH + 2))
             sums, sizes, moved = totals[:, :WIDTH], totals[:, WIDTH], totals[:, WIDTH + 1]
             if previous is not None and moved.sum() <= _UNSETTLED_SHARE * sizes.sum():
-                break
+                return cls(fill, previous, centres)
             previous, centres = centres, _recentre(centres, sums, sizes)
-        return cls(fill, previous, centres)
 
     def place(self, profiles: DataFrame) -> DataFrame:
         """Each customer's `segment`, and the `squared_distance` of their profile from its mean."""
@@ -72,29 +74,48 @@ def _tally(fill: np.ndarray, previous: np.ndarray | None, centres: np.ndarray, b
     """Per centre: the sum of its nearest profiles, their number, and how many had another under `previous`."""
     points = fill_gaps(batch, fill)
     segment = _nearest(points, centres)
-    moved = segment != _nearest(points, centres if previous is None else previous)
-    return np.eye(len(centres))[segment].T @ np.column_stack([points, np.ones(len(points)), moved])
+    moved = segment != (segment if previous is None else _nearest(points, previous))
+    totals = np.zeros((len(centres), WIDTH + 2))
+    np.add.at(totals, segment, np.column_stack([points, np.ones(len(points)), moved]))
+    return totals
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return ((points - centres[_nearest(points, centres)]) ** 2).sum(axis=1)
+
+
+def _draw_candidates(profiles: DataFrame, fill: np.ndarray, draws: int, seed: int) -> np.ndarray:
+    """Starting from the mean, each pass takes the winners of a race in which a customer's speed is their distance."""
+    candidates = fill[None, :]
+    for turn in range(_DRAWING_PASSES):
+        speed = map_profiles(lambda batch, known=candidates: _squared_distances(fill_gaps(batch, fill), known)[:, None])
+        way = F.expr(f"-ln((shiftrightunsigned(xxhash64(cust_uuid, {seed}, {turn}), 12) + 0.5D) / {2**52})")
+        runners = profiles.select("cust_uuid", "profile", speed[0].alias("speed")).where("speed > 0")
+        drawn = runners.orderBy(way / F.col("speed"), "cust_uuid").limit(draws).toArrow()["profile"]
+        candidates = np.vstack([candidates, fill_gaps(to_matrix(drawn.combine_chunks(), WIDTH), fill)])
+        if len(drawn) < draws:
+            break
+    return np.unique(candidates, axis=0)
 
 
-def _starting_centres(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    fits = [_settle(points, _spread_out(points, count, random)) for _ in range(_SEED_ATTEMPTS)]
-    return min(fits, key=lambda centres: ((points - centres[_nearest(points, centres)]) ** 2).sum())
+def _starting_centres(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+    fits = [_settle(points, weights, _spread_out(points, weights, count, random)) for _ in range(_SEED_ATTEMPTS)]
+    return min(fits, key=lambda centres: weights @ _squared_distances(points, centres))
 
 
-def _spread_out(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
+def _spread_out(points: np.ndarray, weights: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     """The k-means++ choice: each further centre is drawn in proportion to its squared distance from the others."""
-    centres = [random.choice(points)]
-    distance = ((points - centres[0]) ** 2).sum(axis=1)
-    while len(centres) < count and distance.any():
-        centres.append(random.choice(points, p=distance / distance.sum()))
-        distance = np.minimum(distance, ((points - centres[-1]) ** 2).sum(axis=1))
+    centres = [random.choice(points, p=weights / weights.sum())]
+    cost = weights * ((points - centres[0]) ** 2).sum(axis=1)
+    while len(centres) < count and cost.any():
+        centres.append(random.choice(points, p=cost / cost.sum()))
+        cost = np.minimum(cost, weights * ((points - centres[-1]) ** 2).sum(axis=1))
     return np.array(centres)
 
 
-def _settle(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_MAX_PASSES):
-        members = np.eye(len(centres))[_nearest(points, centres)]
-        previous, centres = centres, _recentre(centres, members.T @ points, members.sum(axis=0))
-        if np.array_equal(previous, centres):
-            break
+def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    best = np.inf
+    while (cost := weights @ _squared_distances(points, centres)) < best:
+        members = np.eye(len(centres))[_nearest(points, centres)] * weights[:, None]
+        best, centres = cost, _recentre(centres, members.T @ points, members.sum(axis=0))
     return centres

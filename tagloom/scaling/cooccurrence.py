@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import incidence
 
-# A batch is halved until its matrices fit this many cells. Counts below it are also exact in 32-bit floats.
+# A batch is halved, and the product of a single long list taken in bands, until the matrices fit this many cells. Counts
+# below it are also exact in 32-bit floats.
 _MAX_CELLS = 2**24
 
 
@@ -43,7 +44,9 @@ def _count_lists(key: pa.Scalar, lists: pa.Array) -> Iterator[pa.RecordBatch]:
         yield from _count_lists(key, lists[half:])
         return
     held = incidence(lists, items)
-    together = np.triu(held.T @ held)
-    a, b = np.nonzero(together)
-    columns = [pa.repeat(key, len(a)), items.take(a), items.take(b), together[a, b].astype(np.int64)]
-    yield pa.record_batch(columns, names=["key", "item_a", "item_b", "lists"])
+    step = max(_MAX_CELLS // max(len(items), 1), 1)
+    for first in range(0, len(items), step):
+        together = np.triu(held[:, first : first + step].T @ held, first)
+        a, b = np.nonzero(together)
+        columns = [pa.repeat(key, len(a)), items.take(a + first), items.take(b), together[a, b].astype(np.int64)]
+        yield pa.record_batch(columns, names=["key", "item_a", "item_b", "lists"])

@@ -12,11 +12,12 @@ from tagloom.feed_layout import SCORE_COLUMNS
 from tagloom.learning import propensity
 from tagloom.learning.imputation import ImputationModel
 from tagloom.learning.logistic import LogisticModel
+from tagloom.learning.next_tags import tag_history
 from tagloom.learning.outliers import OutlierModel
 from tagloom.learning.profiles import customer_profiles, is_held_out
 from tagloom.learning.segments import SegmentModel
 from tagloom.learning.storage import load_model
-from tagloom.operators.snapshots import completed_days
+from tagloom.operators.snapshots import completed_days, on_days
 from tagloom.plans import training
 from tagloom.queries import predictions
 from tests.builders import plain_tag_set, rows_of
@@ -75,6 +76,13 @@ def test_segments_are_settled_as_tight_as_plain_k_means_and_repeatable(store, la
         assert by_customer(model.place(reshuffled)).segment.equals(found.segment)
 
 
+def test_tiny_distant_segments_are_found_among_many_customers(spark):
+    scores = ", ".join(f"IF(id < 42 AND id % 7 = {n % 7}, 1000D, pmod(xxhash64(id, {n}), 5))" for n in range(28))
+    profiles = spark.range(60_000).selectExpr("string(id) AS cust_uuid", f"array({scores}) AS profile")
+    sizes = rows_of(SegmentModel.fit(profiles).place(profiles), "segment")
+    assert sorted(sizes.values()) == [6] * 7 + [60_000 - 42]
+
+
 @pytest.mark.parametrize("data", ["medium", "awkward"])
 def test_outlier_distances_equal_numpy_even_with_a_singular_covariance(request, store, data):
     data = request.getfixturevalue(data)
@@ -167,6 +175,18 @@ def test_recommended_tags_are_new_to_the_customer_and_beat_popularity(request, s
     assert hits > least_gain * baseline
 
 
+def test_a_single_day_is_enough_to_beat_popularity(store, large):
+    last_two = on_days(large.customer_tags, completed_days(large.customer_tags, large.run_status)[-2:])
+    training.backtest_next_tags(store, last_two, large.run_status)
+    assert quality(store)["hits by model"] > 1.5 * quality(store)["hits by popularity"]
+
+
+def test_a_tag_counts_as_lapsed_however_long_ago_it_was_held(table):
+    days = [("c", ["old"] if day == 0 else ["new"], f"{day:02d}") for day in range(22)]
+    history = tag_history(table("cust_uuid string, tags array<string>, exec_date string", *days))
+    assert rows_of(history, "lapsed") == {((),): 1, (("old",),): 21}
+
+
 @pytest.mark.parametrize(
     ("query", "prediction"),
     [
