@@ -54,7 +54,7 @@ def conflicting_rows(feed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_KEY
     """The ids with several rows in one delivery: how many, how many differ, and the `conflicting_columns`, ascending.
 
     Null is a value like any other. Ids are counted on their own first, so that only the rows of repeated ones are
-    compared, and cells are compared by their 64-bit hashes, which aggregate in place whatever their length.
+    compared, and equal rows are folded before their cells are.
     """
     key = ["received_at", ID_COLUMN]
     columns = sorted(column for column in FEED_COLUMNS if column != ID_COLUMN)
@@ -65,10 +65,10 @@ def conflicting_rows(feed: DataFrame, max_broadcast_ids: int = MAX_BROADCAST_KEY
     else:
         rows = join_spreading_hot_keys(rows, repeated, ["digest"], "left_semi")
 
-    cells = F.expr(f"array({', '.join(f'xxhash64({column})' for column in columns)}) AS cells")
-    names = (f"IF(min(cells[{n}]) != max(cells[{n}]), {sql_text(name)}, NULL)" for n, name in enumerate(columns))
+    varies = "min({0}) != max({0}) OR count({0}) NOT IN (0, count(*))"
+    names = (f"IF({varies.format(name)}, {sql_text(name)}, NULL)" for name in columns)
     return (
-        rows.groupBy(*key, cells)
+        rows.groupBy(*key, *columns)
         .count()
         .groupBy(*key)
         .agg(

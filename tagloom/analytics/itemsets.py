@@ -2,26 +2,25 @@
 
 Combinations are counted size by size where the customers lie, and only counts are shuffled (count distribution, Agrawal
 and Shafer 1996). MLlib's FP-growth would gather all holders of a tag in one task, which with so few tags is a large
-share of the customers; it takes over only when there are too many candidates to send to the tasks.
+share of the customers. Candidates come from a self-join, and any number of them is counted, a chunk per pass.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations, groupby, islice
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import incidence, to_lists
 from tagloom.functions.tags import tag_set
-from tagloom.scaling.bounded import collect_if_small
-from tagloom.scaling.scratch import checkpointed
+from tagloom.scaling.scratch import checkpointed, stored
 
-MAX_CANDIDATES = 200_000
+# This bounds what is sent to the tasks at once.
+CANDIDATES_PER_PASS = 200_000
 
 _CANDIDATES_PER_STEP = 2048
 
@@ -50,7 +49,7 @@ class FrequentTagSets:
 
 
 def frequent_tag_sets(
-    customers: DataFrame, min_percent: int = 2, min_holders: int = 10, max_candidates: int = MAX_CANDIDATES
+    customers: DataFrame, min_percent: int = 2, min_holders: int = 10, candidates_per_pass: int = CANDIDATES_PER_PASS
 ) -> FrequentTagSets:
     """Find every combination, of any size, held by at least `min_percent` of the customers and by `min_holders`."""
     baskets = checkpointed(customers.select(tag_set("tags").alias("tags")))
@@ -58,30 +57,26 @@ def frequent_tag_sets(
     support = max(min_holders, -(-total * min_percent // 100))
 
     counted = baskets.selectExpr("explode(tags) AS tag").groupBy("tag").count()
-    counted = counted.selectExpr("array(tag) AS tags", "count AS holders")
-    levels = []
+    levels = [stored(counted.where(F.col("count") >= support).selectExpr("array(tag) AS tags", "count AS holders"))]
     while True:
-        levels.append(checkpointed(counted.where(F.col("holders") >= support)))
-        frequent = collect_if_small(levels[-1], max_candidates)
-        candidates = list(islice(_extensions(tuple(row.tags) for row in frequent or []), max_candidates + 1))
-        if frequent is None or len(candidates) > max_candidates:
-            return FrequentTagSets(_grow_patterns(baskets, support, total), total)
-        if not candidates:
+        candidates = (row.tags for row in _extensions(levels[-1]).toLocalIterator())
+        counts = [_count_holders(baskets, chunk, support) for chunk in batched(candidates, candidates_per_pass)]
+        if not counts:
             return FrequentTagSets(reduce(DataFrame.unionByName, levels), total)
-        counted = _count_holders(baskets, candidates)
+        levels.append(reduce(DataFrame.unionByName, counts))
 
 
-def _extensions(frequent: Iterable[tuple[str, ...]]) -> Iterator[tuple[str, ...]]:
+def _extensions(frequent: DataFrame) -> DataFrame:
     """The combinations with one more tag whose every subset is frequent."""
-    known = set(frequent)
-    for stem, siblings in groupby(sorted(known), key=lambda tags: tags[:-1]):
-        for ends in combinations([tags[-1] for tags in siblings], 2):
-            candidate = stem + ends
-            if known.issuperset(combinations(candidate, len(candidate) - 1)):
-                yield candidate
+    split = frequent.selectExpr("slice(tags, 1, size(tags) - 1) AS stem", "element_at(tags, -1) AS last")
+    siblings = split.join(split.withColumnRenamed("last", "added"), "stem").where("last < added")
+    joined = siblings.selectExpr("concat(stem, array(last, added)) AS candidate")
+    subsets = joined.selectExpr("candidate", "explode(transform(candidate, tag -> array_remove(candidate, tag))) AS tags")
+    supported = subsets.join(frequent, "tags", "left_semi").groupBy("candidate").count()
+    return supported.where("count = size(candidate)").selectExpr("candidate AS tags")
 
 
-def _count_holders(baskets: DataFrame, candidates: list[tuple[str, ...]]) -> DataFrame:
+def _count_holders(baskets: DataFrame, candidates: Sequence[list[str]], support: int) -> DataFrame:
     places = {tag: place for place, tag in enumerate(sorted({tag for tags in candidates for tag in tags}))}
     vocabulary = pa.array(list(places))
     members = np.array([[places[tag] for tag in tags] for tags in candidates], dtype=np.int32)
@@ -100,10 +95,4 @@ def _count_holders(baskets: DataFrame, candidates: list[tuple[str, ...]]) -> Dat
         yield pa.record_batch([tags, holders[holders > 0]], names=["tags", "holders"])
 
     partial = baskets.mapInArrow(count, "tags array<string>, holders bigint")
-    return partial.groupBy("tags").agg(F.sum("holders").alias("holders"))
-
-
-def _grow_patterns(baskets: DataFrame, support: int, total: int) -> DataFrame:
-    # Half a customer less keeps the rounding of the share from raising the count that is needed.
-    model = FPGrowth(itemsCol="tags", minSupport=(support - 0.5) / total).fit(baskets)
-    return model.freqItemsets.selectExpr("sort_array(items) AS tags", "freq AS holders")
+    return stored(partial.groupBy("tags").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= support))
