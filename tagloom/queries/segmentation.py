@@ -75,10 +75,11 @@ def preview_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.assign_groups(first, data.marketing_groups).select("cust_uuid", "group_uuid")
 
 
-def score_group_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List, for every customer of the latest completed day, each group they share tags with and how many."""
+def score_group_pairs(spark: SparkSession, data_dir: str, min_share: float = 0.75) -> DataFrame:
+    """List the close fits of the latest completed day: each customer with the groups of whose tags they hold 75%."""
     data = Dataset(spark, data_dir)
-    pairs = matching.score_group_pairs(latest_customers(data), data.marketing_groups)
+    close = matching.Criteria(min_share=min_share)
+    pairs = matching.score_group_pairs(latest_customers(data), data.marketing_groups, close)
     return pairs.select("cust_uuid", "group_uuid", "tag_overlap")
 
 

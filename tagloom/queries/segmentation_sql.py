@@ -48,7 +48,9 @@ ASSIGNMENT_PREVIEW = f"""
     WITH {LATEST_MATCHED} SELECT cust_uuid, group_uuid FROM matched ORDER BY cust_uuid NULLS LAST LIMIT 10"""
 
 GROUP_PAIRS = f"""
-    WITH {LATEST_MATCHED} SELECT cust_uuid, group_uuid, tag_overlap FROM matched_pairs WHERE tag_overlap > 0"""
+    WITH {LATEST_MATCHED}
+    SELECT cust_uuid, group_uuid, tag_overlap FROM matched_pairs
+    WHERE tag_overlap > 0 AND 4 * tag_overlap >= 3 * len(listed)"""
 
 LOGGED_OVERLAPS = f"""
     SELECT create_datetime, cust_uuid, group_uuid,
