@@ -4,6 +4,8 @@ A day's status is false from the first write to the last, so readers never get h
 earlier attempt wrote, so after a stop the job is simply started again.
 """
 
+import hashlib
+import json
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -12,6 +14,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagloom import schemas
 from tagloom.operators.audit import with_audit_tags
 from tagloom.operators.deliveries import RunTime, in_deliveries, last_of_each_day, list_deliveries, stamp_deliveries
 from tagloom.operators.matching import assign_groups
@@ -19,7 +22,7 @@ from tagloom.operators.scoring import score_features
 from tagloom.operators.tagging import tag_customers
 from tagloom.plans import status
 from tagloom.scaling.scratch import checkpointed
-from tagloom.sources.feed_csv import count_malformed_lines, read_feature_feed
+from tagloom.sources.feed_csv import MalformedFeed, read_feature_feed
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
 from tagloom.sources.table import stage_together
@@ -30,10 +33,6 @@ logger = logging.getLogger(__name__)
 _RUN_PREFIX = "daily-"
 
 
-class MalformedFeed(ValueError):
-    """A feed file holds a line that is not a valid record."""
-
-
 def segment(feed: DataFrame, rules: DataFrame, groups: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The `by` columns, `cust_uuid`, `tags`, `group_uuid` and `tag_overlap` of every customer who earns a tag.
 
@@ -47,7 +46,8 @@ class DailyRun:
     """The job for some deliveries of a feed that has a `received_at` column.
 
     Several deliveries share one pass over the feed, and leave the same tables as if each had been run in turn.
-    `refused` deliveries only leave their day incomplete, unless a later one replaces it.
+    `refused` deliveries only leave their day incomplete, unless a later one replaces it. `source` names the files that
+    the feed came from, and is noted with the log rows.
     """
 
     store: Store
@@ -56,6 +56,7 @@ class DailyRun:
     groups: DataFrame
     deliveries: Sequence[RunTime]
     refused: Sequence[RunTime] = ()
+    source: str | None = None
 
     def run(self) -> None:
         """Take the three steps in order."""
@@ -96,7 +97,8 @@ class DailyRun:
         stored = {*finished_deliveries(store), *self.deliveries}
         attempts = [attempt for delivery, attempt in status.awaited_deliveries(store).items() if delivery in stored]
         parts = [f"{_RUN_PREFIX}{delivery.micros}" for delivery in self.deliveries]
-        store.assignment_log.replace_partitions(log, parts, notes={"attempts": attempts})
+        sources = store.assignment_log.notes().get("sources", []) + ([self.source] if self.source else [])
+        store.assignment_log.replace_partitions(log, parts, notes={"attempts": attempts, "sources": sources})
         logger.info("Segmented %d deliveries into %s.", len(self.deliveries), store.folder)
 
     def close_days(self) -> None:
@@ -119,26 +121,39 @@ def _logged_deliveries(store: Store) -> set[RunTime]:
 def run_daily(
     store: Store, feed: DataFrame | str, rules: DataFrame, groups: DataFrame, run_time: datetime | None = None
 ) -> bool:
-    """Run the job for one delivery, given as loaded rows or as the path of headed CSV, dated by `run_time`.
+    """Run the job for one delivery, dated by `run_time`: loaded rows, or the path of headed CSV or of `.parquet` files.
 
-    Returns False, having written nothing, if the feed is absent. A malformed file raises and leaves the day incomplete.
-    Running again with the same time replaces that run in the log; with another time it adds a run. Without a time, a
-    run of today that did not finish is taken up again, and otherwise a new one starts now.
+    Returns False, having stored nothing, if the feed is absent, has no record, or is the very files that an earlier run
+    took, by path, size and modification time. A malformed file raises and leaves the day incomplete. Another feed with
+    the same time replaces that run in the log. Without a time, a run of today that did not finish is taken up again,
+    and otherwise a new one starts now.
     """
-    delivery = RunTime.of(run_time) if run_time else _unfinished_or_now(store)
-    absent = not Folder(store.spark, feed).names() if isinstance(feed, str) else feed.isEmpty()
-    if absent:
-        logger.warning("No feed has arrived for %s; nothing was written.", delivery.day)
-        return False
+    delivery, source = RunTime.of(run_time) if run_time else _unfinished_or_now(store), None
     if isinstance(feed, str):
-        if malformed := count_malformed_lines(store.spark, feed).first().malformed_lines:
+        files = [file for file in Folder(store.spark, feed).files() if file.size]
+        source = hashlib.sha256(json.dumps(files).encode()).hexdigest()
+        if source in store.assignment_log.notes().get("sources", []):
+            DailyRun(store, None, rules, groups, []).close_days()
+            files = []
+        try:
+            feed = _read_delivery(store, feed) if files else None
+        except MalformedFeed:
             DailyRun(store, None, rules, groups, [], refused=[delivery]).run()
-            raise MalformedFeed(f"{feed} holds {malformed} malformed lines.")
-        feed = read_feature_feed(store.spark, feed)
-    DailyRun(store, feed.withColumn("received_at", F.lit(delivery.instant)), rules, groups, [delivery]).run()
+            raise
+    if feed is None or feed.isEmpty():
+        logger.warning("No new feed has arrived for %s; nothing was stored.", delivery.day)
+        return False
+    dated = feed.withColumn("received_at", F.lit(delivery.instant))
+    DailyRun(store, dated, rules, groups, [delivery], source=source).run()
     return True
 
 
+def _read_delivery(store: Store, path: str) -> DataFrame:
+    if path.rstrip("/").endswith(".parquet"):
+        return store.spark.read.schema(schemas.FEED_FILE).parquet(path)
+    return read_feature_feed(store.spark, path)
+
+
 def _unfinished_or_now(store: Store) -> RunTime:
     now = RunTime.of(datetime.now(UTC))
     return next((run for run in status.awaited_deliveries(store) if run.day == now.day), now)

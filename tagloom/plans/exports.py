@@ -1,6 +1,7 @@
 """Files for downstream systems: campaign lists and daily assignment changes."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,7 +32,8 @@ class CampaignExport:
 def export_campaign(store: Store, customers: DataFrame, groups: DataFrame, day: str) -> CampaignExport:
     """Write one day's contactable customers and their copy as CSV, in a folder per group.
 
-    Each run writes `campaigns/<day>/<number>`; the highest number with a `_SUCCESS` file is the day's export.
+    The files are written aside and then moved to `campaigns/<day>`, which therefore never holds more than one export.
+    The one that was there is kept in `superseded_campaigns`.
     """
     listed = checkpointed(campaign_list(customers, groups))
     # Rebalancing splits large groups among tasks. The copy is attached afterwards, so that it is not shuffled.
@@ -39,9 +41,12 @@ def export_campaign(store: Store, customers: DataFrame, groups: DataFrame, day:
     rows = contactable.join(groups, "group_uuid").select(
         "cust_uuid", "group_uuid", "marketing_copy", F.url_encode("group_uuid").alias("group")
     )
-    exports = _exports(store, day)
-    path = f"{exports.path}/{max(map(int, exports.names()), default=0) + 1:06d}"
-    write_sheets(rows, path, partition_by="group")
+    folder, name, attempt = Folder(store.spark, store.folder), f"campaigns/{day}", f"{day}-{uuid.uuid4().hex}"
+    write_sheets(rows, store.path(f"staged_campaigns/{attempt}"), partition_by="group")
+    if folder.exists(name):
+        folder.move(name, f"superseded_campaigns/{attempt}")
+    folder.move(f"staged_campaigns/{attempt}", name)
+    path = store.path(name)
 
     suppressed = dict(listed.where("suppressed IS NOT NULL").groupBy("suppressed").count().collect())
     logger.info("Exported %s to %s, suppressing %s.", day, path, suppressed)
@@ -49,19 +54,11 @@ def export_campaign(store: Store, customers: DataFrame, groups: DataFrame, day:
 
 
 def read_campaign(store: Store, day: str) -> DataFrame:
-    """The day's newest complete export."""
-    exports = _exports(store, day)
-    complete = [name for name in exports.names() if exports.exists(f"{name}/_SUCCESS")]
-    if not complete:
-        raise FileNotFoundError(f"There is no complete export in {exports.path}.")
-    rows = read_sheets(store.spark, f"{exports.path}/{complete[-1]}", EXPORT_SCHEMA)
+    """The day's export."""
+    rows = read_sheets(store.spark, store.path(f"campaigns/{day}"), EXPORT_SCHEMA)
     return rows.select(*(or_blank(column).alias(column) for column in rows.columns))
 
 
-def _exports(store: Store, day: str) -> Folder:
-    return Folder(store.spark, store.path(f"campaigns/{day}"))
-
-
 def export_assignment_delta(store: Store, snapshots: DataFrame, run_status: DataFrame, groups: DataFrame) -> DataFrame:
     """Store and return how the assignments of the last completed day differ from those of the one before."""
     days = completed_days(snapshots, run_status)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tagloom.operators.deliveries import RunTime, list_deliveries
 from tagloom.plans.daily import DailyRun, finished_deliveries
-from tagloom.sources.feed_csv import count_malformed_lines, malformed_lines, read_feature_feed, write_feed_files
+from tagloom.sources.feed_csv import load_feed_files, malformed_lines, write_feed_files
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
 
@@ -36,24 +36,21 @@ def land_feed_lines(feed_lines: DataFrame, landing: str) -> None:
 
 
 def segment_landed_files(store: Store, landing: str, rules: DataFrame, groups: DataFrame) -> LandingReport:
-    """Run the daily job for every unfinished delivery in the landing folder that has no malformed line."""
+    """Run the daily job for every unfinished delivery in the landing folder that has records and no malformed line."""
     spark = store.spark
     names = (name for name in Folder(spark, landing).names() if name.startswith(_PREFIX))
     paths = {RunTime(int(name.removeprefix(_PREFIX))): f"{landing}/{name}" for name in names}
-    pending = sorted(paths.keys() - finished_deliveries(store))
+    unfinished = sorted(paths.keys() - finished_deliveries(store))
+    pending = [delivery for delivery in unfinished if any(file.size for file in Folder(spark, paths[delivery]).files())]
 
-    malformed = {}
+    feed, accepted, refused = None, [], {}
     if pending:
-        counts = count_malformed_lines(spark, [paths[delivery] for delivery in pending], landing, by="delivery")
-        malformed = {RunTime(micros): lines for micros, lines in counts.take(len(pending))}
-    refused = {delivery: lines for delivery, lines in sorted(malformed.items()) if lines}
+        loaded = load_feed_files(spark, [paths[delivery] for delivery in pending], landing, by="delivery")
+        feed = loaded.records.withColumn("received_at", F.timestamp_micros("delivery"))
+        accepted = [RunTime(micros) for micros in sorted(loaded.valid.keys() - loaded.malformed.keys())]
+        refused = {RunTime(micros): lines for micros, lines in sorted(loaded.malformed.items())}
     for delivery, lines in refused.items():
         logger.warning("Refused the delivery in %s: %d malformed lines.", paths[delivery], lines)
-
-    feed, accepted = None, sorted(malformed.keys() - refused.keys())
-    if accepted:
-        records = read_feature_feed(spark, [paths[delivery] for delivery in accepted], landing)
-        feed = records.withColumn("received_at", F.timestamp_micros("delivery"))
     DailyRun(store, feed, rules, groups, accepted, list(refused)).run()
     return LandingReport(accepted, refused)
 

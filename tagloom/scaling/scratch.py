@@ -4,6 +4,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_OWN_FOLDERS: set[str] = set()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under `spark.checkpoint.dir`, or in the session's warehouse where that is unset."""
@@ -20,7 +22,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new, unused folder on shared storage."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    _OWN_FOLDERS.add(folder)
+    return folder
+
+
+def discard_scratch(spark: SparkSession, path: str) -> None:
+    """Delete something inside a `scratch_folder` that this process made. Any other path is refused."""
+    if ".." in path.split("/") or not any(path.startswith(f"{folder}/") for folder in _OWN_FOLDERS):
+        raise PermissionError(f"{path} is not in a scratch folder of this run.")
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

@@ -36,3 +36,6 @@ UPLOAD_EVENTS = (
 MODEL_REQUESTS = "request_id bigint, created_at timestamp, group_uuid string, request string"
 MODEL_RESPONSES = "response_id bigint, request_id bigint, finished_at timestamp, response string, error_text string"
 MODEL_ANSWERS = "prompt_key binary, marketing_copy string, error string"
+CUSTOMER_REQUESTS = "request_id string, cust_uuid string, user_text string, request string, exec_date string"
+COMPLIANCE_CHECKS = "check_id bigint, compliance string, kind string, phrases array<string>, max_chars bigint"
+COPY_DRAFTS = "draft_id bigint, group_uuid string, copy_text string"

@@ -40,6 +40,8 @@ class Dataset:
     upload_events = _InputTable(schemas.UPLOAD_EVENTS)
     model_requests = _InputTable(schemas.MODEL_REQUESTS)
     model_responses = _InputTable(schemas.MODEL_RESPONSES)
+    compliance_checks = _InputTable(schemas.COMPLIANCE_CHECKS)
+    copy_drafts = _InputTable(schemas.COPY_DRAFTS)
 
     def stream(self, name: str) -> DataFrame:
         """A table that is a folder, as the stream of the files that appear in it."""

@@ -4,13 +4,16 @@ Spark's CSV reader repairs stray quotes and drops blank-looking lines in silence
 strict grammar here and only then parsed.
 """
 
+from collections import Counter
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom import schemas
 from tagloom.feed_layout import FEED_COLUMNS, SCORE_COLUMNS
+from tagloom.scaling.scratch import stored
 
 HEADER = ",".join(column.upper() for column in FEED_COLUMNS)
 LINES_PER_FILE = 1_000_000
@@ -66,50 +69,70 @@ def malformed_lines(feed_lines: DataFrame) -> DataFrame:
 def parse_feed_lines(feed_lines: DataFrame) -> DataFrame:
     """The valid records of a `feed_lines` table: where each came from, then its 74 fields. Empty fields are null."""
     valid = check_lines(_record_lines(feed_lines)).where("reason IS NULL")
-    parsed = valid.withColumn("record", F.from_csv("line_text", schemas.FEED_FILE, _DIALECT))
-    return parsed.select("file_name", "received_at", "line_no", "record.*")
+    return valid.withColumn("record", _record()).select("file_name", "received_at", "line_no", "record.*")
 
 
-def read_feature_feed(spark: SparkSession, paths: str | Sequence[str], base_path: str | None = None) -> DataFrame:
-    """Read feed files by position, skipping each header. Empty fields are null.
+def _record() -> Column:
+    return F.from_csv("line_text", schemas.FEED_FILE, _DIALECT)
 
-    With `base_path`, folders named `key=value` below it add a column.
-    """
-    reader = spark.read.schema(schemas.FEED_FILE).options(header=True, **_DIALECT, **_below(base_path))
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
 
+class MalformedFeed(ValueError):
+    """A feed file holds a line that is not a valid record."""
+
+
+@dataclass(frozen=True)
+class LoadedFeed:
+    """The valid `records` of some files, and per folder how many lines were `valid` and how many `malformed`."""
+
+    records: DataFrame
+    valid: Counter
+    malformed: Counter
 
-def count_malformed_lines(
+
+def load_feed_files(
     spark: SparkSession, paths: str | Sequence[str], base_path: str | None = None, by: str | None = None
-) -> DataFrame:
-    """Count the `malformed_lines` of feed files: in all, or per folder `<by>=<value>` below `base_path`.
+) -> LoadedFeed:
+    """Check and parse feed files in one pass over their text, staging the result as Parquet.
 
-    A blank line in place of the header counts too, since the reader would take the first record for the header.
+    Lines end at a line feed, with or without a carriage return before it. A file's first line is its header, and is
+    malformed only if blank. With `by`, records and counts are labelled by their folder `<by>=<value>` below `base_path`.
     """
-    text = spark.read.options(**_below(base_path)).text(paths if isinstance(paths, str) else list(paths))
-    folders = [by] if by else []
-    lines = text.select(
-        *folders,
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.col("value").alias("line_text"),
+    reader = spark.read.options(**({"basePath": base_path} if base_path else {}))
+    lines = reader.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
+        (F.col(by) if by else F.lit(0)).alias("folder"),
+        F.expr("IF(_metadata.file_block_start = 0, _metadata.file_path, NULL) AS starts_file"),
         F.monotonically_increasing_id().alias("place"),
+        F.expr(r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text"),
     )
-    malformed = F.expr("CAST(line_text != '' AND reason IS NOT NULL AS bigint)")
-    blank = F.col("line_text").rlike(r"\A[\x00-\x20]*+\z").cast("bigint")
-    # A file's header is the first line of its first block, and counts only if it is blank.
-    header_correction = F.when(F.col("file_block_start") == 0, F.min_by(blank - malformed, "place")).otherwise(0)
-    return (
-        check_lines(lines)
-        .groupBy(*folders, "file_path", "file_block_start")
-        .agg((F.sum(malformed) + header_correction).alias("malformed"))
-        .groupBy(*folders)
-        .agg(F.coalesce(F.sum("malformed"), F.lit(0)).alias("malformed_lines"))
+    checked = check_lines(lines).withColumn("valid", F.col("reason").isNull())
+    verdicts = {
+        "blank": F.col("line_text").rlike(r"\A[\x00-\x20]*+\z"),
+        "malformed": F.expr("NOT valid AND line_text != ''"),
+        "record": F.when(F.col("valid"), _record()),
+    }
+    staged = stored(checked.withColumns(verdicts).drop("line_text", "reason", "bad_column"))
+
+    blocks = staged.groupBy("folder", "starts_file").agg(
+        F.count_if("valid"), F.count_if("malformed"), F.min(F.struct("place", "valid", "malformed", "blank"))
     )
-
-
-def _below(base_path: str | None) -> dict[str, str]:
-    return {"basePath": base_path} if base_path else {}
+    valid, malformed, headers = Counter(), Counter(), []
+    for folder, starts_file, records, faults, first in blocks.collect():
+        valid[folder] += records
+        malformed[folder] += faults
+        if starts_file:
+            valid[folder] -= first.valid
+            malformed[folder] += first.blank - first.malformed
+            headers += [first.place] * first.valid
+    rows = staged.where(F.col("valid") & ~F.col("place").isin(headers))
+    return LoadedFeed(rows.select("record.*", *([F.col("folder").alias(by)] if by else [])), +valid, +malformed)
+
+
+def read_feature_feed(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read feed files by position, skipping each header. Empty fields are null, and one malformed line raises."""
+    loaded = load_feed_files(spark, paths)
+    if loaded.malformed:
+        raise MalformedFeed(f"{paths} holds {loaded.malformed.total()} malformed lines.")
+    return loaded.records
 
 
 def write_feed_files(feed_lines: DataFrame, path: str, folder: str, lines_per_file: int = LINES_PER_FILE) -> None:

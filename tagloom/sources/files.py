@@ -1,10 +1,20 @@
 """The few file operations that DataFrames do not offer, on any file system that Spark can reach."""
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class File(NamedTuple):
+    """A file's full `path`, its `name` below the listed folder, its size, and when it was `modified` in microseconds."""
+
+    path: str
+    name: str
+    size: int
+    modified: int
+
+
 class Folder:
     """A folder on a Hadoop file system. Names are relative to it."""
 
@@ -24,6 +34,40 @@ class Folder:
         found = (status.getPath().getName() for status in self._files.listStatus(self._resolve(name)))
         return sorted(entry for entry in found if not entry.startswith(("_", ".")))
 
+    def files(self, name: str = "") -> list[File]:
+        """The visible files at any depth of a folder, by path; none if it is absent. A file lists itself."""
+        found, pending = [], [(self._resolve(name), "")] if self.exists(name) else []
+        while pending:
+            folder, prefix = pending.pop()
+            for status in self._files.listStatus(folder):
+                path = status.getPath()
+                if (entry := path.getName()).startswith(("_", ".")):
+                    continue
+                if status.isDirectory():
+                    pending.append((path, f"{prefix}{entry}/"))
+                else:
+                    modified = status.getModificationTime() * 1000
+                    found.append(File(path.toString(), prefix + entry, status.getLen(), modified))
+        return sorted(found)
+
+    def read_start(self, file: File, size: int) -> bytes:
+        """The first bytes of one of the `files`."""
+        stream = self._files.open(self._hadoop_path(file.path))
+        try:
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
+    def set_modified(self, file: File, micros: int) -> None:
+        """Date one of the `files`, to the millisecond."""
+        self._files.setTimes(self._hadoop_path(file.path), micros // 1000, -1)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        self._files.mkdirs(self._resolve(new_name).getParent())
+        if self.exists(new_name) or not self._files.rename(self._resolve(name), self._resolve(new_name)):
+            raise FileExistsError(f"Could not move {self.path}/{name} to {new_name}.")
+
     def read_text(self, name: str = "") -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._resolve(name))

@@ -1,8 +1,16 @@
 """Headed UTF-8 CSV files whose cells may hold any text: group sheets and campaign exports."""
 
+import re
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagloom import schemas
+from tagloom.scaling.bounded import local_table
+from tagloom.sources.files import Folder
+
+_HEADER_BYTES = 1 << 16
 
 # Inner quotes are doubled, as spreadsheets write them, and padding is data.
 _DIALECT = {
@@ -25,8 +33,16 @@ def read_sheets(spark: SparkSession, path: str, schema: str) -> DataFrame:
     A record with the wrong number of fields fails the read, whichever columns are used. Cells may span lines, so a
     file is not split among tasks; large data should come as many files.
     """
-    reader = spark.read.schema(schema).options(**_DIALECT)
-    return reader.options(multiLine=True, mode="FAILFAST", columnPruning=False, recursiveFileLookup=True).csv(path)
+    folder, by_line_end = Folder(spark, path), defaultdict(list)
+    if not folder.exists():
+        raise FileNotFoundError(f"There is no sheet at {path}.")
+    # Left to detect the line end itself, the parser would also rewrite it inside cells. A file's header tells it.
+    for file in folder.files():
+        line_end = re.search(rb"\r\n?|\n", re.sub(rb'"[^"]*"', b"", folder.read_start(file, _HEADER_BYTES)))
+        by_line_end[line_end[0].decode() if line_end else "\n"].append(re.sub(r"[][{}*?\\]", r"\\\g<0>", file.path))
+    reader = spark.read.schema(schema).options(**_DIALECT, multiLine=True, mode="FAILFAST", columnPruning=False)
+    sheets = [reader.csv(paths, lineSep=line_end) for line_end, paths in by_line_end.items()]
+    return reduce(DataFrame.union, sheets) if sheets else local_table(spark, [], schema)
 
 
 def read_group_upload(spark: SparkSession, path: str) -> DataFrame:

@@ -43,6 +43,7 @@ class Store:
     group_change_log = _StoredTable(schemas.GROUP_CHANGE_LOG)
     upload_reports = _StoredTable(schemas.UPLOAD_REPORTS)
     model_answers = _StoredTable(schemas.MODEL_ANSWERS)
+    customer_requests = _StoredTable(schemas.CUSTOMER_REQUESTS, "exec_date")
 
     @classmethod
     def scratch(cls, dataset: Dataset, *adopted: str) -> "Store":

@@ -9,7 +9,7 @@ retention policy what may go. A table has one writer at a time.
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from urllib.parse import unquote
@@ -108,13 +108,17 @@ class Table:
         version.parts |= dict.fromkeys(values) | self._write(version, rows)
         self._commit(version, notes)
 
-    def append(self, rows: DataFrame | Staged, label: str | None = None) -> str:
-        """Add rows and return their label. Appending under a used label replaces that part, so retries are safe."""
+    def append(self, rows: DataFrame | Staged, label: str | None = None, replacing: Collection[str] = ()) -> str:
+        """Add rows and return their label. Appending under a used label replaces that part, so retries are safe.
+
+        The parts named in `replacing` go in the same commit.
+        """
         if self.partition_by:
             raise ValueError(f"{self.path} is partitioned; use replace_partitions.")
         label = label or uuid.uuid4().hex
         version = self._current()
-        version.parts |= self._write(version, rows, label)
+        kept = {name: folder for name, folder in version.parts.items() if name not in replacing}
+        version.parts = kept | self._write(version, rows, label)
         self._commit(version, None)
         return label
 
@@ -127,8 +131,10 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Folders of earlier or abandoned writes that the table no longer uses. Ask while no job is writing."""
-        used = {folder.split("/")[0] for folder in self._current().parts.values() if folder}
-        written = (name for name in self._folder.names() if name.startswith("write="))
+        used = {folder for folder in self._current().parts.values() if folder}
+        partly_used = {folder.split("/")[0] for folder in used} - used
+        written = [name for name in self._folder.names() if name.startswith("write=") and name not in partly_used]
+        written += [f"{write}/{name}" for write in sorted(partly_used) for name in self._folder.names(write)]
         return [f"{self.path}/{name}" for name in written if name not in used]
 
     def _write(self, version: _Version, rows: DataFrame | Staged, label: str = "") -> dict[str, str]:
@@ -136,7 +142,7 @@ class Table:
         version.schema, version.partition_by = staged.schema.jsonValue(), self.partition_by
         if not self.partition_by:
             return {label: staged.folder}
-        return {_partition_value(name): f"{staged.folder}/{name}" for name in self._folder.names(staged.folder)}
+        return {partition_value(name): f"{staged.folder}/{name}" for name in self._folder.names(staged.folder)}
 
     def _read(self, version: _Version, wanted: set[str] | None) -> DataFrame:
         if not self._declared and not version.schema:
@@ -194,6 +200,7 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:010d}.json"
 
 
-def _partition_value(folder_name: str) -> str:
+def partition_value(folder_name: str) -> str:
+    """The value for which Spark named a folder `column=value`."""
     value = unquote(folder_name.partition("=")[2])
     return "" if value == "__HIVE_DEFAULT_PARTITION__" else value

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import combinations
 from pathlib import Path
 
 import pytest
@@ -78,11 +79,13 @@ def test_many_long_near_copies_are_searched_in_tiles_instead_of_being_split_with
     assert_exact_neighbours(lookalikes.similar_customers(customers, max_bucket=30), customers)
 
 
-def test_pattern_growth_finds_the_same_tag_sets_as_counting(table):
-    customers = table(CUSTOMERS, *random_tag_lists(6, 300, "c").items())
-    counted, grown = (itemsets.frequent_tag_sets(customers, 3, 1, limit).sets for limit in (10_000, 12))
-    assert len(rows_of(counted)) > 30
-    assert rows_of(counted) == rows_of(grown)
+def test_tag_sets_are_exact_when_the_candidates_take_many_passes(table):
+    lists = random_tag_lists(6, 300, "c")
+    held = [sorted(plain_tag_set(tags)) for tags in lists.values()]
+    holders = Counter(subset for tags in held for size in range(1, 8) for subset in combinations(tags, size))
+    found = rows_of(itemsets.frequent_tag_sets(table(CUSTOMERS, *lists.items()), 3, 1, candidates_per_pass=12).sets)
+    assert len(found) > 30
+    assert found == expect(*(item for item in holders.items() if item[1] >= 9))
 
 
 def test_a_tenth_of_each_group_is_held_back_whatever_the_order_or_split(spark):
@@ -120,3 +123,5 @@ def test_an_export_has_a_folder_per_group_reports_whom_it_suppresses_and_is_repl
     }
     exports.export_campaign(store, customers.where("cust_uuid = ''"), groups, "20250301")
     assert rows_of(exports.read_campaign(store, "20250301")) == expect(("", "b", "old b"))
+    outside_view = spark.read.csv(store.path("campaigns/20250301"), header=True, recursiveFileLookup=True)
+    assert rows_of(outside_view, "group_uuid") == expect(("b",))

@@ -39,12 +39,13 @@ def test_each_malformed_line_gets_the_first_reason_that_applies(table):
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
 def test_feed_fields_survive_the_file_and_the_line_reader(spark, table, tmp_path, line_end):
-    records = [record(cell, my_3c=-5, p_xyzcouponltd=cell, call_nolevel4record=cell) for cell in [*CELLS, None]]
+    cells = [*CELLS, None, '"\r', "a,\rb"]
+    records = [record(cell, my_3c=-5, p_xyzcouponltd=cell, call_nolevel4record=cell) for cell in cells]
     lines = [BYTE_ORDER_MARK + feed_csv.HEADER, *map(csv_line, records), "", *(csv_line(r, True) for r in records)]
     (tmp_path / "feed.csv").write_bytes(line_end.join(lines).encode())
     archive = table(schemas.FEED_LINES, *(("f", MORNING, number, line) for number, line in enumerate(lines, 1)))
 
-    assert feed_csv.count_malformed_lines(spark, str(tmp_path)).first().malformed_lines == 0
+    assert not feed_csv.load_feed_files(spark, str(tmp_path)).malformed
     assert rows_of(feed_csv.read_feature_feed(spark, str(tmp_path))) == expect(*map(tuple, records * 2))
     assert rows_of(feed_csv.parse_feed_lines(archive), *FEED_COLUMNS) == expect(*map(tuple, records * 2))
 
@@ -52,9 +53,12 @@ def test_feed_fields_survive_the_file_and_the_line_reader(spark, table, tmp_path
 def test_only_the_first_line_of_a_split_file_is_a_header(spark, tmp_path):
     (tmp_path / "headers.csv").write_text(f"{feed_csv.HEADER}\n" * 10)
     (tmp_path / "headless.csv").write_text(f"\n{line_with()}\n")
+    (tmp_path / "plain.csv").write_text(f"{line_with()}\n" * 100)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "3000")
-    assert feed_csv.count_malformed_lines(session, str(tmp_path)).first().malformed_lines == 9 + 1
+    loaded = feed_csv.load_feed_files(session, str(tmp_path))
+    assert (loaded.malformed.total(), loaded.valid.total(), loaded.records.count()) == (9 + 1, 1 + 99, 1 + 99)
+    assert not any(file.endswith(".csv") for file in loaded.records.inputFiles())
 
 
 def test_a_long_file_is_landed_in_pieces_that_each_have_a_header(spark, table, tmp_path):
@@ -81,6 +85,14 @@ def test_a_sheet_saved_by_a_spreadsheet_is_read_by_position(spark, tmp_path):
     assert rows_of(sheets.read_group_upload(spark, str(tmp_path / "groups.csv"))) == expect(row)
 
 
+def test_line_breaks_in_cells_survive_whichever_line_end_each_file_has(spark, tmp_path):
+    rows = [(cell, "t", cell, "p", "d", cell) for cell in [*LINE_BREAKS, "\r\n", "plain"]]
+    for number, line_end in enumerate(["\n", "\r\n", "\r"]):
+        with open(tmp_path / f"{number}.csv", "w", newline="") as file:
+            csv.writer(file, lineterminator=line_end).writerows([["two\nlines", *"tcpdm"], *rows])
+    assert rows_of(sheets.read_group_upload(spark, str(tmp_path))) == expect(*rows * 3)
+
+
 @pytest.mark.parametrize("line", ["g1,t,c,p,d", "g1,t,c,p,d,m,extra"])
 def test_a_sheet_record_of_the_wrong_length_fails_whichever_columns_are_read(spark, tmp_path, line):
     (tmp_path / "groups.csv").write_text(f"a,b,c,d,e,f\n{line}\n")

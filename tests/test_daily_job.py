@@ -129,6 +129,17 @@ def test_an_absent_feed_writes_nothing(spark, store, settings, tmp_path):
     assert not Path(store.folder).exists()
 
 
+def test_a_taken_empty_or_recordless_file_leaves_the_store_as_it_was(store, settings, tmp_path):
+    file = land(tmp_path, MORNING)
+    assert daily.run_daily(store, file, *settings, MORNING)
+    before = versions(store)
+    assert not daily.run_daily(store, file, *settings, MORNING + DAY)
+    for content in ("", HEADER):
+        Path(file).write_text(content)
+        assert not daily.run_daily(store, file, *settings, MORNING + HOUR)
+    assert versions(store) == before
+
+
 def test_a_delivery_that_tags_nobody_empties_its_day(spark, store, settings):
     daily.run_daily(store, feed_of(spark, {MORNING: DELIVERIES[MORNING]}), *settings, MORNING)
     daily.run_daily(store, feed_of(spark, {MORNING: [record("a")]}), *settings, MORNING + HOUR)
