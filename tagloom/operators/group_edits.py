@@ -42,9 +42,9 @@ def accepted_edits(uploads: DataFrame, groups: DataFrame, refused: DataFrame | N
     return parse_tag_lists(uploads.join(groups.select(GROUP), GROUP, "left_semi").join(refused, UPLOAD, "left_anti"))
 
 
-def ordered_edits(uploads: DataFrame, groups: DataFrame) -> DataFrame:
+def ordered_edits(uploads: DataFrame, groups: DataFrame, refused: DataFrame | None = None) -> DataFrame:
     """The `accepted_edits` in slices, so that the history of a much-edited group is shared among tasks."""
-    return in_slices(accepted_edits(uploads, groups), [GROUP], UPLOAD)
+    return in_slices(accepted_edits(uploads, groups, refused), [GROUP], UPLOAD)
 
 
 def dated_cells(edits: DataFrame, groups: DataFrame) -> DataFrame:
@@ -68,6 +68,19 @@ def apply_newest_cells(groups: DataFrame, newest: DataFrame) -> DataFrame:
     return merge_changed_columns(groups, values, GROUP, check=False)
 
 
+def without_overtaken_cells(edits: DataFrame, groups: DataFrame, newest: DataFrame) -> DataFrame:
+    """The edits, with the stored value in each cell for which `newest_cells` knows a later upload."""
+    cells = [cell.name for cell in compared_cells(groups, edits, GROUP) if cell.name in newest.columns]
+    known = newest.select(GROUP, F.struct(*cells).alias("_newest"))
+    known = known.join(groups.select(GROUP, F.struct(*cells).alias("_stored")), GROUP)
+
+    def effective(cell: str) -> Column:
+        overtaken = F.struct(*UPLOAD) < F.col("_newest")[cell].dropFields("value")
+        return F.when(overtaken, F.col("_stored")[cell]).otherwise(F.col(cell))
+
+    return edits.join(known, GROUP, "left").withColumns({cell: effective(cell) for cell in cells}).select(*edits.columns)
+
+
 def merge_edits(groups: DataFrame, edits: DataFrame) -> DataFrame:
     """The catalogue after all `accepted_edits`, from one aggregation that combines on the map side."""
     return apply_newest_cells(groups, newest_cells(dated_cells(edits, groups)))
@@ -113,16 +126,20 @@ def change_counts(change_log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def upload_reports(uploads: DataFrame, groups: DataFrame, change_log: DataFrame) -> DataFrame:
-    """Per upload: whether it was `accepted`, its `row_count` and `ignored_rows`, and its `change_counts`."""
+def screen_uploads(uploads: DataFrame, groups: DataFrame) -> DataFrame:
+    """Per upload: whether it is `accepted`, its `row_count`, and its `ignored_rows`, which name no known group."""
     known = groups.select(GROUP, F.lit(True).alias("known"))
     mentions = uploads.groupBy(*UPLOAD, GROUP).count().join(known, GROUP, "left")
-    sizes = mentions.groupBy(*UPLOAD).agg(
+    return mentions.groupBy(*UPLOAD).agg(
         F.expr(f"bool_and(count = 1 OR {GROUP} IS NULL) AS accepted"),
         F.expr("sum(count) AS row_count"),
         F.expr("sum(IF(known, 0, count)) AS ignored_rows"),
     )
-    return sizes.join(change_counts(change_log, UPLOAD), ["object_name", "received_at"], "left").fillna(0)
+
+
+def upload_reports(screened: DataFrame, change_log: DataFrame) -> DataFrame:
+    """The rows of `screen_uploads` with each upload's `change_counts`."""
+    return screened.join(change_counts(change_log, UPLOAD), ["object_name", "received_at"], "left").fillna(0)
 
 
 def definition_history(groups: DataFrame, edits: DataFrame) -> DataFrame:

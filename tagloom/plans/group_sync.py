@@ -19,6 +19,7 @@ from tagloom.operators.attribution import SheetLocation, attribute_uploads, filt
 from tagloom.operators.deliveries import RunTime
 from tagloom.operators.group_edits import UPLOAD
 from tagloom.scaling.scratch import checkpointed
+from tagloom.sources.files import Folder
 from tagloom.sources.sheets import read_group_upload
 from tagloom.sources.store import Store
 from tagloom.sources.table import stage_together
@@ -36,10 +37,12 @@ class SyncReport:
     changed_groups: int = 0
 
 
-def load_sheet(spark: SparkSession, path: str, object_name: str, received_at: datetime) -> DataFrame:
-    """A headed six-column CSV sheet as one upload."""
-    upload = {"object_name": F.lit(object_name), "received_at": F.lit(RunTime.of(received_at).instant)}
-    return read_group_upload(spark, path).withColumns(upload)
+def load_sheet(spark: SparkSession, path: str, object_name: str, received_at: datetime | None = None) -> DataFrame:
+    """A headed six-column CSV sheet as one upload. By default it is dated by its file, so a retry is the same upload."""
+    rows = read_group_upload(spark, path)
+    if received_at is None:
+        received_at = RunTime(max((file.modified for file in Folder(spark, path).files()), default=0)).instant
+    return rows.withColumns({"object_name": F.lit(object_name), "received_at": F.lit(RunTime.of(received_at).instant)})
 
 
 def audit_trail(changes: DataFrame, events: DataFrame, location: SheetLocation = SheetLocation()) -> DataFrame:
@@ -49,37 +52,52 @@ def audit_trail(changes: DataFrame, events: DataFrame, location: SheetLocation =
     return trail.select(StructType.fromDDL(schemas.GROUP_CHANGE_LOG).names)
 
 
+def taken_uploads(store: Store) -> DataFrame:
+    """The reports of all uploads that a finished sync has dealt with."""
+    syncs = store.marketing_groups.notes().get("syncs", 0)
+    return store.upload_reports.read(str(number) for number in range(1, syncs + 1))
+
+
 def sync_groups(
     store: Store, uploads: DataFrame, events: DataFrame, location: SheetLocation = SheetLocation()
 ) -> SyncReport:
-    """Apply, in time order, the uploads that no earlier sync has dealt with.
+    """Apply, in time order, the uploads that no earlier sync has dealt with. Refusals are reported before any write.
 
-    An upload that turns up after newer ones were merged is applied on top of them; `LiveCatalogue` restores the order.
+    The store remembers the newest upload of each cell. One that turns up late changes only the cells that no newer one
+    has set, so the catalogue does not depend on how the uploads are spread over syncs.
     """
-    catalogue = store.marketing_groups
+    catalogue, cell_history = store.marketing_groups, store.table("newest_uploaded_cells")
     groups = catalogue.read()
     number = catalogue.notes().get("syncs", 0) + 1
-    label = str(number)
+    label, previous = str(number), str(number - 1)
     if number > 1:
-        seen = store.upload_reports.read(str(earlier) for earlier in range(1, number))
-        uploads = uploads.join(seen, UPLOAD, "left_anti")
-    if uploads.isEmpty():
+        uploads = uploads.join(taken_uploads(store), UPLOAD, "left_anti")
+
+    screened = checkpointed(group_edits.screen_uploads(uploads, groups))
+    accepted, refused = screened.selectExpr("count_if(accepted)", "count_if(NOT accepted)").first()
+    if refused:
+        logger.warning("Refusing %d uploads for repeated ids; %s will name them.", refused, store.upload_reports.path)
+    elif not accepted:
         return SyncReport()
 
-    edits = group_edits.ordered_edits(uploads, groups)
+    edits = group_edits.ordered_edits(uploads, groups, screened.where("NOT accepted"))
+    dated = group_edits.dated_cells(edits, groups)
+    if previous in cell_history.parts():
+        known = cell_history.read([previous])
+        dated = dated.unionByName(known, allowMissingColumns=True)
+        edits = checkpointed(group_edits.without_overtaken_cells(edits, groups, known))
     changes = checkpointed(group_edits.changed_cells(groups, edits))
-    trail, reports, merged = stage_together(
+    reports, trail, newest, merged = stage_together(
+        (store.upload_reports, group_edits.upload_reports(screened, changes)),
         (store.group_change_log, audit_trail(changes, events, location)),
-        (store.upload_reports, group_edits.upload_reports(uploads, groups, changes)),
+        (cell_history, group_edits.newest_cells(dated)),
         (catalogue, group_edits.merge_edits(groups, edits)),
     )
-    store.group_change_log.append(trail, label)
     store.upload_reports.append(reports, label)
+    store.group_change_log.append(trail, label)
+    cell_history.append(newest, label, replacing=set(cell_history.parts()) - {previous})
     catalogue.replace(merged, notes={"syncs": number})
 
-    outcomes = store.upload_reports.read([label]).selectExpr("count_if(accepted)", "count_if(NOT accepted)")
-    report = SyncReport(*outcomes.first(), *group_edits.change_counts(changes).first())
+    report = SyncReport(accepted, refused, *group_edits.change_counts(changes).first())
     logger.info("Merged uploads into %s: %s", catalogue.path, report)
-    if report.refused_uploads:
-        logger.warning("Refused %d uploads for repeated ids: %s", report.refused_uploads, store.upload_reports.path)
     return report

@@ -72,7 +72,7 @@ def upload_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report for each upload whether it is accepted, and how many cells and groups it changes."""
     data = Dataset(spark, data_dir)
     changes = group_edits.changed_cells(data.marketing_groups, _edits(data))
-    return group_edits.upload_reports(data.group_uploads, data.marketing_groups, changes)
+    return group_edits.upload_reports(group_edits.screen_uploads(data.group_uploads, data.marketing_groups), changes)
 
 
 def merge_first_changed_column(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,27 @@ def test_a_stopped_or_repeated_sync_applies_and_logs_each_upload_once(store, tab
     assert rows_of(store.group_change_log.read(), "executor") == expect(*[("ann@example.com",)] * 4, ("Unknown user",))
     assert rows_of(store.upload_reports.read().where("NOT accepted"), "object_name") == expect(("twice.csv",))
     assert STORED[3] in rows_of(store.marketing_groups.read())
+
+
+@pytest.mark.parametrize("syncs", [[[2], [1], [0]], [[1], [0, 2]], [[0, 2], [1]]], ids=str)
+def test_any_split_of_the_uploads_gives_one_catalogue_and_an_unbroken_trail(store, table, groups, events, syncs):
+    sheets = [("g1", "X", "c0", "p0", "d0", None), ("g1", None, "c1", "p1", None, None), ("g1", "Z", "c", *[None] * 3)]
+    store.marketing_groups.replace(groups)
+    for hours in syncs:
+        rows = (("a.csv", MORNING + hour * HOUR, 2, *sheets[hour]) for hour in hours)
+        sync_groups(store, table(schemas.GROUP_UPLOADS, *rows), events)
+    assert rows_of(store.marketing_groups.read()) == expect(("g1", ("Z",), "c", "p1", "d0", "m"), *STORED[1:])
+
+    held = {"tags": "A,B", "compliance": "c", "prompt": "p", "description": "d"}
+    for change in store.group_change_log.read().orderBy("received_at").collect():
+        assert change.previous_value == held[change.column_name]
+        held[change.column_name] = change.new_value
+    assert list(held.values()) == ["Z", "c", "p1", "d0"]
+
+
+def test_a_refusal_is_reported_before_anything_is_written(store, table, groups, events, monkeypatch, caplog):
+    store.marketing_groups.replace(groups)
+    monkeypatch.setattr(Table, "stage", lambda table, rows: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        sync_groups(store, upload(table, "twice.csv", MORNING, [SHEET[0], SHEET[0]]), events)
+    assert "Refusing 1 uploads" in caplog.text
