@@ -19,10 +19,12 @@ def with_parsed_json(rows: DataFrame, name: str, text: str, shape: str) -> DataF
 
     Absent and unknown fields are allowed. Declare a field as `variant` to check its type with `is_text`.
     """
-    # Inside an envelope, anything after the document is a syntax error, a second element or hides the closing field.
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"documents array<{shape}>, closed boolean, damaged string", _STANDARD_JSON)
-    intact = F.expr("_parsed.closed AND _parsed.damaged IS NULL AND size(_parsed.documents) = 1")
+    # Inside an envelope, anything after the document is a syntax error, a second element, a further key, or hides the
+    # closing key. That key is the text's own digest, so the text cannot forge it.
+    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"'), F.md5(text), F.lit('":true}'))
+    sealed = F.json_object_keys(envelope) == F.array(F.lit("documents"), F.md5(text))
+    parsed = F.when(sealed, F.from_json(envelope, f"documents array<{shape}>, damaged string", _STANDARD_JSON))
+    intact = F.expr("_parsed.damaged IS NULL AND size(_parsed.documents) = 1")
     # Filters are not pushed through a generator, which would parse the text again for every field they mention.
     once = rows.withColumn("_parsed", F.explode(F.array(parsed)))
     return once.withColumn(name, F.when(intact, F.get("_parsed.documents", 0))).drop("_parsed")

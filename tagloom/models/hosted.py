@@ -36,8 +36,9 @@ class HostedModel:
     sleep: Callable[[float], None] = time.sleep
 
     def service(self, edition: str, settings: GenerationSettings = GenerationSettings()) -> ModelService:
-        """This model for the copy jobs, storing its answers about every ten minutes."""
-        return ModelService(self.connect, settings, edition, self.tasks, max(1, int(10 * self.requests_per_minute)))
+        """This model for the copy jobs, named by its address, and storing its answers about every ten minutes."""
+        name, calls = self.url.partition("?")[0], max(1, int(10 * self.requests_per_minute))
+        return ModelService(name, self.connect, settings, edition, self.tasks, calls)
 
     def connect(self, settings: GenerationSettings) -> Model:
         """One task's client."""

@@ -22,12 +22,14 @@ Model = Callable[[str, str], str]
 class ModelService:
     """A model and how to use it.
 
+    name: tells the stored answers of this model from those of any other.
     connect: opens a client, once in each task, so it has to be picklable.
     edition: stored answers are reused only within one edition; name a new one to have everything written afresh.
     tasks: how many tasks share the calls, and so the most that run at once; by default one per core of the cluster.
     calls_per_commit: about how many answers are stored at a time, which is the most that a stop can waste.
     """
 
+    name: str
     connect: Callable[[GenerationSettings], Model]
     settings: GenerationSettings = GenerationSettings()
     edition: str = "1"

@@ -1,16 +1,17 @@
 """Offline models for dry runs. They answer with a digest of what they were asked, so a wrong prompt shows at once."""
 
 import hashlib
+from functools import partial
 
 from tagloom.models.service import GenerationSettings, Model, ModelService
 
 MAX_PROMPT_LENGTH = 2000
 
 
-def _digest(prompt: str, text: str) -> str:
+def _digest(prompt: str, text: str, algorithm: str = "md5") -> str:
     if len(prompt) > MAX_PROMPT_LENGTH:
         raise ValueError(f"The prompt has {len(prompt)} characters; the limit is {MAX_PROMPT_LENGTH}.")
-    return hashlib.md5(text.encode(), usedforsecurity=False).hexdigest()
+    return hashlib.new(algorithm, text.encode(), usedforsecurity=False).hexdigest()
 
 
 def prompt_digest(settings: GenerationSettings) -> Model:
@@ -18,10 +19,11 @@ def prompt_digest(settings: GenerationSettings) -> Model:
     return lambda prompt, system_text: f" \n{_digest(prompt, prompt)}\N{IDEOGRAPHIC SPACE}\n"
 
 
-def request_digest(settings: GenerationSettings) -> Model:
-    """A model that answers with the MD5 digest of the system text, a line feed and the prompt."""
-    return lambda prompt, system_text: _digest(prompt, f"{system_text}\n{prompt}")
+def request_digest(settings: GenerationSettings, algorithm: str = "md5") -> Model:
+    """A model that answers with the digest of the system text, a line feed and the prompt."""
+    return lambda prompt, system_text: _digest(prompt, f"{system_text}\n{prompt}", algorithm)
 
 
-COPY_STAND_IN = ModelService(prompt_digest, edition="stand-in")
-REQUEST_STAND_IN = ModelService(request_digest, edition="stand-in")
+COPY_STAND_IN = ModelService("prompt digest", prompt_digest)
+REQUEST_STAND_IN = ModelService("first", request_digest)
+SECOND_REQUEST_STAND_IN = ModelService("second", partial(request_digest, algorithm="sha256"))

@@ -1,109 +1,66 @@
-"""Screen generated copy against the free-text compliance rule of its group.
+"""Screen generated copy against the checks that stand for its group's compliance rule.
 
-A rule is read sentence by sentence against a phrase book, which turns the wording it knows into a test of the text. The
-screen errs on the safe side: copy is approved only if every sentence of its rule was understood and is met.
-"""
+The checks are a table that the caller maintains: `check_id`, the exact `compliance` text, and a `kind`.
+
+- 'banned': none of the `phrases` may occur. 'required': at least one of them must.
+- 'max_length': the text has at most `max_chars` characters, outer white space aside.
+- Any other kind, and a check without its phrases or limit, is for a person to judge.
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+Phrases are plain text. They match whatever the letter case, character width and line wrapping, but not inside a longer
+Latin word or number.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagloom.functions.text import strip
+from tagloom.functions.tags import or_empty
+from tagloom.functions.text import or_blank, strip
+from tagloom.scaling.skew import join_spreading_hot_keys
 
+_ASCII = "".join(map(chr, range(0x21, 0x7F)))
+_FULL_WIDTH = "".join(map(chr, range(0xFF01, 0xFF5F)))
 
-@dataclass(frozen=True)
-class Phrase:
-    """A sentence that rules use, and what it asks of the copy. Patterns are Java regular expressions that ignore case.
 
-    `sentence` has to match a whole sentence of the rule. `copy` is searched for in the text, and must be found if
-    `required`, else must not be. In it, `$1` stands for the first group that `sentence` captured.
-    """
+def review_copy(copy: DataFrame, groups: DataFrame, checks: DataFrame) -> DataFrame:
+    """Add a `verdict` and the ascending ids of `failed_checks` to rows with a `group_uuid` and a `copy_text`.
 
-    name: str
-    sentence: str
-    copy: str
-    required: bool = False
-
-
-PHRASE_BOOK = (
-    Phrase("too_long", r"keep it under (\d{1,6}) characters", r"(?s)\A.{$1}"),
-    Phrase("banned_word", r'(?:avoid|do not use) the word "([^"\\]+)"', r"(?<![a-z])\Q$1\E(?![a-z])"),
-    Phrase(
-        "promises_returns",
-        r"(?:do not|don't) promise returns|不可暗示穩賺",
-        r"guarantee|risk[- ]free|no risk|(?:sure|assured|certain) (?:profit|return|gain)|穩賺|保證|必賺|零風險",
-    ),
-    Phrase(
-        "names_competitors",
-        r"no claims about other banks",
-        r"(?:other|rival|any|every) banks?\b|competitor|他行|其他銀行|同業",
-    ),
-    Phrase(
-        "addresses_minors",
-        r"(?:do not|don't) address minors",
-        r"\b(?:kids?|child(?:ren)?|teens?|teenagers?|minors?|pupils?)\b|小朋友|兒童|未成年|青少年",
-    ),
-    Phrase("jargon", r"(?:100% )?plain words", r"\b(?:apr|apy|amorti[sz]\w+|annuali[sz]ed|basis points?|accrual)\b"),
-    Phrase(
-        "exaggerates",
-        r"勿用誇大字眼",
-        r"\b(?:best|greatest|unbeatable|ultimate|number one)\b|最[高佳強好優低]|第一|唯一|絕對|無敵",
-    ),
-    Phrase(
-        "no_early_end_notice",
-        r"say that the offer can end early",
-        r"\b(?:end|close|withdraw)\w* (?:early|at any time)|提[前早](?:結束|終止)",
-        required=True,
-    ),
-    Phrase(
-        "no_rate_or_fee",
-        r"name the yearly rate, and any fee",
-        r"(?s)\A(?=.*\d\s*[%％])(?=.*(?:yearly|annual|a year|per year|年利率))(?=.*(?:\bfees?\b|費))",
-        required=True,
-    ),
-    Phrase(
-        "no_offer_period",
-        r"須寫明活動期限",
-        r"\b(?:until|through|before|ends? on)\b[^.]*\d|\d+\s*[月/]\s*\d+|活動期[間限]|截止",
-        required=True,
-    ),
-    Phrase("no_caution", r"須提醒量力而為", r"量力而為|within your means|responsibly", required=True),
-)
-
-_SENTENCE_END = r"\.(?=\s|\z)|[;\n。；，\x{3000}]"
-
-
-def _tests_for(sentence: Column, phrases: Sequence[Phrase]) -> Column:
-    tests = []
-    for phrase in phrases:
-        whole = rf"(?i)\A(?:{phrase.sentence})\z"
-        pattern = F.lit(f"(?i){phrase.copy}")
-        if "$1" in phrase.copy:
-            pattern = F.replace(pattern, F.lit("$1"), F.regexp_extract(sentence, whole, 1))
-        test = F.struct(
-            F.lit(phrase.name).alias("breach"), pattern.alias("pattern"), F.lit(phrase.required).alias("required")
-        )
-        tests.append(F.when(sentence.rlike(whole), test))
-    return F.coalesce(*tests)
-
-
-def review_copy(copy: DataFrame, groups: DataFrame, phrases: Sequence[Phrase] = PHRASE_BOOK) -> DataFrame:
-    """Add a `verdict` and the list of `breaches` to rows with a `group_uuid` and a `copy_text`.
-
-    The verdict is 'rejected' for copy with a breach, 'manual_check' if the group is unknown or its rule has a sentence
-    that the phrase book lacks, and otherwise 'approved'. Each rule is read once, not once per text.
+    Copy is 'rejected' if it fails a check or is blank. It is 'approved' only if its group has no rule, or the rule has
+    checks and a machine could decide every one. All else, an unknown group included, is for a 'manual_check'.
     """
-    sentences = F.array_remove(F.transform(F.split(F.coalesce("compliance", F.lit("")), _SENTENCE_END), strip), "")
-    rules = groups.select("group_uuid", F.transform(sentences, lambda text: _tests_for(text, phrases)).alias("tests"))
-    failed = F.filter("tests", lambda test: F.regexp_like("copy_text", test.pattern) != test.required)
-    verdict = F.expr(
-        """CASE WHEN size(breaches) > 0 THEN 'rejected'
-                WHEN tests IS NULL OR exists(tests, test -> test IS NULL) THEN 'manual_check' ELSE 'approved' END"""
-    )
+    rules = groups.select("group_uuid", "compliance").join(_tests_per_rule(checks), "compliance", "left")
+    decidable = (or_blank(strip("compliance")) == "") | F.col("all_decidable")
+    rules = rules.select("group_uuid", "tests", decidable.alias("decidable"))
+
+    def fails(test: Column) -> Column:
+        too_long = F.length(strip("copy_text")) > test.max_chars
+        occurs = F.regexp_like("folded", test.pattern)
+        return F.when(test.kind == "max_length", too_long).otherwise(occurs == (test.kind == "banned"))
+
+    verdict = """CASE WHEN size(failed_checks) > 0 OR folded = '' THEN 'rejected'
+                      WHEN decidable THEN 'approved' ELSE 'manual_check' END AS verdict"""
     return (
-        copy.join(rules, "group_uuid", "left")
-        .withColumn("breaches", F.coalesce(F.sort_array(F.array_distinct(failed.breach)), F.array()))
-        .select(*copy.columns, verdict.alias("verdict"), "breaches")
+        join_spreading_hot_keys(copy, rules, ["group_uuid"], "left")
+        .withColumn("folded", _folded(or_blank("copy_text")))
+        .withColumn("failed_checks", F.coalesce(F.sort_array(F.filter("tests", fails).check_id), F.array()))
+        .selectExpr(*copy.columns, verdict, "failed_checks")
+    )
+
+
+def _folded(text: Column) -> Column:
+    return F.regexp_replace(F.lower(F.translate(strip(text), _FULL_WIDTH, _ASCII)), r"(?U)\s+", " ")
+
+
+def _pattern(phrase: Column) -> Column:
+    literal = F.regexp_replace(phrase, r"\p{Punct}", r"\\$0")
+    starts_word, ends_word = phrase.rlike("^[a-z0-9]"), phrase.rlike("[a-z0-9]$")
+    return F.concat_ws("", F.when(starts_word, "(?<![a-z0-9])"), literal, F.when(ends_word, "(?![a-z0-9])"))
+
+
+def _tests_per_rule(checks: DataFrame) -> DataFrame:
+    phrases = F.filter(F.transform(or_empty("phrases"), _folded), lambda phrase: phrase != "")
+    compiled = checks.withColumn("pattern", F.array_join(F.transform(phrases, _pattern), "|"))
+    complete = "kind IN ('banned', 'required') AND pattern != '' OR kind = 'max_length' AND max_chars IS NOT NULL"
+    return compiled.groupBy("compliance").agg(
+        F.expr(f"collect_list(IF({complete}, struct(check_id, kind, pattern, max_chars), NULL)) AS tests"),
+        F.expr(f"count_if({complete}) = count(*) AS all_decidable"),
     )

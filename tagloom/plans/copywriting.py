@@ -15,6 +15,7 @@ from tagloom.models.service import ModelService
 from tagloom.operators.inference import apply_generated_copy, batch_infer, generate_copy
 from tagloom.operators.matching import assign_groups, group_tag_sets
 from tagloom.operators.prompts import GROUP_TEMPLATE, customer_requests, render_prompts, select_groups
+from tagloom.operators.snapshots import completed_days, on_days
 from tagloom.plans.rematch import rematch_latest
 from tagloom.scaling.scratch import checkpointed, scratch_folder
 from tagloom.scaling.skew import join_spreading_hot_keys
@@ -23,22 +24,33 @@ from tagloom.sources.table import Table
 
 logger = logging.getLogger(__name__)
 
+_CUSTOMER_RESPONSES = "customer_responses"
+
 
 @dataclass(frozen=True)
 class InferenceReport:
-    """Where the responses are, and how many requests have each outcome."""
+    """Where the responses are, how many requests this run `answered`, and the model's outcomes so far."""
 
     responses: Table
+    answered: int
     outcomes: dict[str, int]
 
 
+@dataclass(frozen=True)
+class RequestTotals:
+    """How many requests a run added to the queue, and how many it had answered."""
+
+    appended: int
+    answered: int
+
+
 def answer_prompts(store: Store, prompts: DataFrame, service: ModelService) -> DataFrame:
     """Replace `prompt_text` by its `marketing_copy`, or by null where the call `failed`.
 
     The model gets each distinct prompt without a stored answer once. Errors are stored too, and tried again next time.
     """
     table = store.model_answers
-    key = fingerprint(F.lit(f"{service.edition} {service.settings}"), "prompt_text")
+    key = fingerprint(F.lit(service.name), F.lit(f"{service.edition} {service.settings}"), "prompt_text")
     keyed = prompts.withColumn("prompt_key", key)
 
     def answered() -> DataFrame:
@@ -104,24 +116,51 @@ def personalize_copy(
     return join_spreading_hot_keys(members, copy, ["group_uuid", "tags"]).drop("tags")
 
 
-def queue_customer_requests(store: Store, customers: DataFrame) -> DataFrame:
-    """Append one JSON request per customer to the store's `customer_requests` table, and return the appended rows."""
-    table = store.table("customer_requests")
-    appended = table.read([table.append(customer_requests(customers))])
-    logger.info("Appended %d requests to %s.", appended.count(), table.path)
+def queue_customer_requests(store: Store, snapshots: DataFrame, day: str) -> int:
+    """Add a JSON request for each customer of the day to the store's `customer_requests`, and return how many.
+
+    A request's id follows from its day and customer. A day that is queued already adds nothing.
+    """
+    table = store.customer_requests
+    if day in table.parts():
+        return 0
+    ids = {"exec_date": F.lit(day), "request_id": F.lower(F.hex(fingerprint(F.lit(day), "cust_uuid")))}
+    table.replace_partitions(customer_requests(on_days(snapshots, [day])).withColumns(ids), [day])
+    appended = table.read([day]).count()
+    logger.info("Appended %d requests to %s.", appended, table.path)
     return appended
 
 
+def answer_customer_requests(
+    store: Store, snapshots: DataFrame, run_status: DataFrame, service: ModelService
+) -> RequestTotals:
+    """Queue each completed day's requests, oldest day first, and have the model answer those that it has not yet."""
+    requests, output = store.customer_requests, store.path(_CUSTOMER_RESPONSES)
+    answered = run_batch_inference(requests.read(), output, service).answered
+    appended = 0
+    for day in sorted(set(completed_days(snapshots, run_status)) - set(requests.parts())):
+        appended += queue_customer_requests(store, snapshots, day)
+        answered += run_batch_inference(requests.read([day]), output, service).answered
+    logger.info("Appended %d requests; %s answered %d.", appended, service.name, answered)
+    return RequestTotals(appended, answered)
+
+
+def customer_responses(store: Store) -> DataFrame:
+    """Every stored response to a customer request, with the request's `exec_date` and `cust_uuid`."""
+    asked = store.customer_requests.read().select("request_id", "exec_date", "cust_uuid")
+    return store.table(_CUSTOMER_RESPONSES).read().join(asked, "request_id")
+
+
 def run_batch_inference(
     requests: DataFrame, output: str, service: ModelService, key: str = "request_id"
 ) -> InferenceReport:
-    """Answer the JSON `request` of every `key` that has no row yet in the table at `output`."""
-    table = Table(requests.sparkSession, output)
-    pending = requests.select(key, "request").dropDuplicates([key])
+    """Answer the JSON `request` of every `key` that has no row with this `model_name` yet in the table at `output`."""
+    table, own = Table(requests.sparkSession, output), F.col("model_name") == service.name
+    pending = requests.select(key, "request").dropDuplicates([key]).withColumn("model_name", F.lit(service.name))
     if table.exists():
-        pending = pending.join(table.read(), key, "left_anti")
-    _store_in_chunks(table, pending, key, batch_infer, service)
-    report = InferenceReport(table, dict(table.read().groupBy("outcome").count().collect()))
+        pending = pending.join(table.read().where(own), key, "left_anti")
+    answered = _store_in_chunks(table, pending, key, batch_infer, service)
+    report = InferenceReport(table, answered, dict(table.read().where(own).groupBy("outcome").count().collect()))
     logger.info("Batch inference finished with %s; the responses are in %s.", report.outcomes, table.path)
     return report
 
@@ -132,9 +171,10 @@ def _store_in_chunks(
     key: str,
     answer: Callable[[DataFrame, ModelService], DataFrame],
     service: ModelService,
-) -> None:
+) -> int:
     pending = checkpointed(pending)
-    chunks = math.ceil(pending.count() / service.calls_per_commit)
+    count = pending.count()
+    chunks = math.ceil(count / service.calls_per_commit)
     if chunks > 1:
         queue = Table(table.spark, scratch_folder(table.spark, "queue"), partition_by="chunk")
         chunk = F.pmod(F.xxhash64(key), F.lit(chunks)).cast("string")
@@ -143,3 +183,4 @@ def _store_in_chunks(
             table.append(answer(queue.read([part]).drop("chunk"), service))
     elif chunks or not table.exists():
         table.append(answer(pending, service))
+    return count

@@ -1,13 +1,15 @@
 """Marketing copy from a language model. Without a `service` of the caller's own, an offline stand-in answers."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.models.service import ModelService
-from tagloom.models.stand_ins import COPY_STAND_IN, REQUEST_STAND_IN
+from tagloom.models.stand_ins import COPY_STAND_IN, REQUEST_STAND_IN, SECOND_REQUEST_STAND_IN
 from tagloom.operators import compliance, group_edits, inference, prompts, responses
+from tagloom.operators.snapshots import latest_completed_day
 from tagloom.plans import copywriting
 from tagloom.queries.common import RUN_TIME, latest_customers, lists_as_text
 from tagloom.scaling.scratch import checkpointed
@@ -57,7 +59,21 @@ def personalized_copy(spark: SparkSession, data_dir: str, service: ModelService
 def build_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue one JSON request per customer of the latest completed day for batch inference."""
     data = Dataset(spark, data_dir)
-    return copywriting.queue_customer_requests(Store.scratch(data), latest_customers(data))
+    store = Store.scratch(data)
+    if (day := latest_completed_day(data.run_status)) is not None:
+        copywriting.queue_customer_requests(store, data.customer_tags, day)
+    return store.customer_requests.read().select("cust_uuid", "user_text", "request")
+
+
+def answer_customer_requests(
+    spark: SparkSession, data_dir: str, services: Sequence[ModelService] = (REQUEST_STAND_IN, SECOND_REQUEST_STAND_IN)
+) -> DataFrame:
+    """Queue a request per completed day and customer, and return the one stored answer of each model to each."""
+    data = Dataset(spark, data_dir)
+    store = Store.scratch(data)
+    for service in services:
+        copywriting.answer_customer_requests(store, data.customer_tags, data.run_status, service)
+    return copywriting.customer_responses(store).select("model_name", "exec_date", "cust_uuid", "outcome", "response")
 
 
 def batch_infer(spark: SparkSession, data_dir: str, service: ModelService = REQUEST_STAND_IN) -> DataFrame:
@@ -105,7 +121,17 @@ def model_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def copy_compliance_review(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen every generated text against its group's compliance rule, and hold back all that is not approved."""
     data = Dataset(spark, data_dir)
-    screened = compliance.review_copy(responses.usable_copy(*_traffic(data)), data.marketing_groups)
+    return _reviewed(data, checkpointed(responses.usable_copy(*_traffic(data))))
+
+
+def review_copy_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen every waiting draft against the checks for its group's rule, and hold back all that is not approved."""
+    data = Dataset(spark, data_dir)
+    return _reviewed(data, checkpointed(data.copy_drafts.distinct()))
+
+
+def _reviewed(data: Dataset, copy: DataFrame) -> DataFrame:
     table = Store.scratch(data).table("screened_copy", partition_by="verdict")
-    table.replace(screened)
-    return lists_as_text(table.read().withColumn("held_back", F.col("verdict") != "approved"))
+    table.replace(compliance.review_copy(copy, data.marketing_groups, data.compliance_checks))
+    failed = F.col("failed_checks").cast("array<string>")
+    return lists_as_text(table.read().withColumns({"failed_checks": failed, "held_back": F.expr("verdict != 'approved'")}))

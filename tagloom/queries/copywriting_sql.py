@@ -1,6 +1,6 @@
 """The results of `queries.copywriting`, with the stand-in models, in DuckDB SQL."""
 
-from tagloom.queries.common_sql import LATEST, LATEST_MATCHED, day, joined, stripped, tag_set, utc
+from tagloom.queries.common_sql import COMPLETED, LATEST, LATEST_MATCHED, day, joined, stripped, tag_set, utc
 from tagloom.queries.group_edits_sql import replayed
 
 
@@ -96,6 +96,17 @@ CUSTOMER_REQUESTS = f"""
                  system_instruction: {{parts: [{{text: 'You are a bank marketer'}}]}}}})::VARCHAR AS request
     FROM (SELECT cust_uuid, {tag_set("tags")} AS held FROM latest) WHERE cust_uuid IS NOT NULL AND len(held) > 0"""
 
+ANSWERS_OF_TWO_MODELS = f"""
+    WITH {COMPLETED},
+    prompts AS (
+        SELECT exec_date, cust_uuid,
+            'Use these tags: ' || {joined("held[:10]")} || '. Write online banking copy of 16 characters.' AS prompt,
+            'You are a bank marketer' || chr(10) || prompt AS asked
+        FROM (SELECT *, {tag_set("tags")} AS held FROM completed) WHERE cust_uuid IS NOT NULL AND len(held) > 0)
+    SELECT model_name, exec_date, cust_uuid, IF(length(prompt) > 2000, 'failed', 'ok') AS outcome,
+        IF(outcome = 'ok', IF(model_name = 'first', md5(asked), sha256(asked)), NULL) AS response
+    FROM prompts, (VALUES ('first'), ('second')) models(model_name)"""
+
 BATCH_ANSWERS = f"""
     WITH documents AS (
         SELECT DISTINCT request_id, IF(json_valid(request), request, NULL) AS document FROM model_requests),

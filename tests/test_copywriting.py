@@ -6,12 +6,14 @@ import urllib.error
 import uuid
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PySparkException
 
 from tagloom import schemas
+from tagloom.functions.strict_json import with_parsed_json
 from tagloom.models.hosted import HostedModel
 from tagloom.models.service import GenerationSettings, ModelService
 from tagloom.operators import compliance, prompts
@@ -42,7 +44,7 @@ class RecordingModel:
 
     @property
     def service(self):
-        return ModelService(self.connect, tasks=2)
+        return ModelService("recorder", self.connect, tasks=2)
 
 
 @pytest.fixture
@@ -111,30 +113,75 @@ def test_the_rematch_stands_when_the_model_cannot_be_reached(spark, store, table
     store.run_status.replace(table(schemas.RUN_STATUS, ("20250301", True)))
     store.customer_tags.replace_partitions(table(schemas.CUSTOMER_TAGS, ("c", ["x"], "20250301")))
     with pytest.raises(PySparkException):
-        copywriting.rematch_with_fresh_copy(store, ModelService(unreachable, tasks=1), MORNING)
+        copywriting.rematch_with_fresh_copy(store, ModelService("down", unreachable, tasks=1), MORNING)
     assert rows_of(store.assignment_log.read(), "cust_uuid", "group_uuid") == expect(("c", "g"))
     assert rows_of(store.marketing_groups.read(), "marketing_copy") == expect(("old g",))
 
 
-def test_copy_is_approved_only_if_its_whole_rule_is_understood_and_met(table):
-    early_end = "Say that the offer can end early.\nKeep it under 20 characters."
+def test_another_model_never_gets_the_first_one_s_answers(spark, store, model):
+    store.marketing_groups.replace(groups_of(spark, a=["x"]))
+    copywriting.refresh_copy(store, model.service, template="{tags}")
+    other = ModelService("other", lambda settings: lambda prompt, system_text: "its own", tasks=1)
+    assert rows_of(copywriting.refresh_copy(store, other, template="{tags}"), "marketing_copy") == expect(("its own",))
+
+
+def test_each_day_s_request_is_answered_once_by_each_model(store, table, model):
+    snapshots = table(schemas.CUSTOMER_TAGS, *(("c", ["x"], day) for day in ("20250301", "20250302", "20250303")))
+    status = table(schemas.RUN_STATUS, ("20250301", True), ("20250302", True), ("20250303", False))
+    services = [model.service, model.service, replace(model.service, name="second")]
+    totals = [copywriting.answer_customer_requests(store, snapshots, status, service) for service in services]
+
+    assert [(total.appended, total.answered) for total in totals] == [(2, 2), (0, 0), (0, 2)]
+    assert list(model.calls().values()) == [4]
+    assert rows_of(copywriting.customer_responses(store), "model_name", "exec_date") == expect(
+        *((name, day) for name in ("recorder", "second") for day in ("20250301", "20250302"))
+    )
+
+
+def test_json_is_accepted_exactly_when_python_accepts_it(table):
+    def is_json(text):
+        try:
+            return bool(json.loads(text))
+        except ValueError:
+            return False
+
+    pieces = ["", " ", "]", "}", ",", '"x":[1', '"closed":true', '"documents":[{"a":2}', " junk", "{}", '"']
+    texts = {'{"a":1}' + "".join(suffix) for suffix in product(pieces, repeat=4)} | {'{"a":1}],"closed":true} junk'}
+    parsed = with_parsed_json(table("text string", *zip(texts)), "body", "text", "struct<a: int>")
+    assert {row.text for row in parsed.where("body IS NOT NULL").collect()} == set(filter(is_json, texts))
+
+
+def test_copy_is_approved_only_if_every_check_of_its_rule_is_decidable_and_met(table):
+    checks = [
+        (1, "No freebies.", "banned", ["free", None, "", "免費", "(1+", "No.1"], None),
+        (2, "Be brief.", "required", ["May End Early", "提前結束"], None),
+        (3, "Be brief.", "max_length", None, 19),
+        (4, "Do not promise returns.", "banned", ["guaranteed"], None),
+        (5, "Do not promise returns.", "manual", None, None),
+        (6, "Half defined.", "max_length", None, None),
+        (7, "Odd kind.", None, ["x"], 3),
+        (8, None, "banned", ["anything"], None),
+    ]
     cases = [
         (None, "Anything", "approved", ()),
-        ('Avoid the word "free".', "FREE transfers", "rejected", ("banned_word",)),
-        ('Avoid the word "free".', "Carefree freedom", "approved", ()),
-        ('Avoid the word "(1+".', "Get (1+ now", "rejected", ("banned_word",)),
-        (early_end, "May end early. Yes!", "approved", ()),
-        (early_end, "Twenty characters!!!", "rejected", ("no_early_end_notice", "too_long")),
-        ("Name the yearly rate, and any fee.", "2% a year, no fee", "approved", ()),
-        ("Name the yearly rate, and any fee.", "A great rate", "rejected", ("no_rate_or_fee",)),
-        ("須提醒量力而為\N{IDEOGRAPHIC SPACE}不可暗示穩賺", "穩賺！請量力而為", "rejected", ("promises_returns",)),
-        ("Do not promise returns. Sound cheerful.", "Save today", "manual_check", ()),
-        ("Do not promise returns. Sound cheerful.", "Guaranteed gains", "rejected", ("promises_returns",)),
+        (None, " ", "rejected", ()),
+        ("No freebies.", None, "rejected", ()),
+        ("No freebies.", "ＦＲＥＥ transfers", "rejected", (1,)),
+        ("No freebies.", "轉帳免費用", "rejected", (1,)),
+        ("No freebies.", "Get (1+ now", "rejected", (1,)),
+        ("No freebies.", "Carefree freedom, no 1 and No.12", "approved", ()),
+        ("Be brief.", " may end\nearly. 😀😀😀! ", "approved", ()),
+        ("Be brief.", "Twenty characters!!!", "rejected", (2, 3)),
+        ("Do not promise returns.", "We promise 20% returns every year", "manual_check", ()),
+        ("Do not promise returns.", "Guaranteed gains", "rejected", (4,)),
+        ("Half defined.", "Save today", "manual_check", ()),
+        ("Odd kind.", "Save now", "manual_check", ()),
+        ("no freebies.", "Save soon", "manual_check", ()),
     ]
     groups = table("group_uuid string, compliance string", *((str(n), case[0]) for n, case in enumerate(cases)))
     texts = ((str(n), case[1]) for n, case in enumerate(cases))
     copy = table("group_uuid string, copy_text string", *texts, (None, "Lost"))
-    screened = compliance.review_copy(copy, groups).drop("group_uuid")
+    screened = compliance.review_copy(copy, groups, table(schemas.COMPLIANCE_CHECKS, *checks)).drop("group_uuid")
     assert rows_of(screened) == expect(*(case[1:] for case in cases), ("Lost", "manual_check", ()))
 
 
