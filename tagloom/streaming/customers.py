@@ -12,12 +12,13 @@ from tagloom import schemas
 from tagloom.feed_layout import ID_COLUMN, TAG_NAMES
 from tagloom.functions.tags import tag_set
 from tagloom.operators.matching import Criteria, GroupMatcher
-from tagloom.operators.snapshots import completed_snapshots
+from tagloom.operators.snapshots import on_days
 from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds
+from tagloom.scaling.bounded import list_periods
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
-from tagloom.streaming.sinks import FoldedTable, batch_writer, first_sightings
+from tagloom.streaming.sinks import Archive, FoldedTable, batch_writer, keep_state_on_disk
 
 
 @dataclass(frozen=True)
@@ -33,7 +34,8 @@ class LiveSegments:
     groups: DataFrame
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """Follow a stream of feed rows."""
+        """Follow a stream of feed rows. The state grows with the customers, so it is kept on disk."""
+        keep_state_on_disk(feed.sparkSession)
         earns = earning_conditions(lowest_thresholds(self.rules))
         # Tags without a rule have state too, so that the job can restart under other rules.
         last_earned = (F.expr(f"max(IF({earns.get(tag, 'false')}, received_at, NULL)) AS {tag}") for tag in TAG_NAMES)
@@ -68,8 +70,9 @@ class LiveSegments:
 class TagChanges:
     """An event for every tag that a customer has 'gained' or 'lost' since their previous completed day.
 
-    Days have to arrive whole, in order, and after their status is final; the status is read anew for each batch. A
-    day lists nearly every customer, so their last known tags are kept as a table that each batch rewrites.
+    Days have to arrive whole, and are held until their status is true; one that arrives again replaces itself. A day
+    lists nearly every customer, so their last known tags are kept as a table that each new day rewrites. A day that is
+    completed after later ones also corrects the events of those.
     """
 
     store: Store
@@ -77,28 +80,49 @@ class TagChanges:
 
     def writer(self, snapshots: DataFrame) -> DataStreamWriter:
         """Follow a stream of daily tag snapshots."""
-        return batch_writer(snapshots.where("cust_uuid IS NOT NULL"), self.store, "tag_changes", self.add)
+        # A clock that contributes no rows still starts micro-batches, so a change of the status alone is noticed.
+        clock = snapshots.sparkSession.readStream.format("rate").option("numPartitions", 1).load().where("value < 0")
+        rows = snapshots.unionByName(clock.selectExpr("CAST(value AS string) AS exec_date"), allowMissingColumns=True)
+        return batch_writer(rows, self.store, "tag_changes", self.add)
 
     def read(self) -> DataFrame:
         """The events so far."""
         return self._events().read()
 
     def add(self, snapshots: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch. The last known tags are committed last, and mark the batch as done."""
-        known = self.store.table("last_known_tags", schemas.CUSTOMER_TAGS)
-        if batch_id <= known.notes().get("batch_id", -1):
+        """Hold the days of one micro-batch, and emit all that is due."""
+        if days := list_periods(snapshots, "exec_date"):
+            held = self._held()
+            arrivals = held.notes().get("arrivals", {}) | dict.fromkeys(days, batch_id)
+            held.replace_partitions(snapshots.where("cust_uuid IS NOT NULL"), days, {"arrivals": arrivals})
+        self.release()
+
+    def release(self) -> None:
+        """Emit the events of the held days that are now complete. The last known tags are committed last."""
+        held, known = self._held(), self.store.table("last_known_tags", schemas.CUSTOMER_TAGS)
+        arrivals, emitted = held.notes().get("arrivals", {}), known.notes().get("emitted", {})
+        completed = list_periods(on_days(self.read_status().where("status"), list(arrivals)), "exec_date")
+        due = {day: arrivals[day] for day in completed if arrivals[day] != emitted.get(day)}
+        if not due:
             return
-        arrived = completed_snapshots(snapshots, self.read_status()).withColumn("tags", tag_set("tags"))
+        in_order = all(day < min(due) for day in emitted)
+        rows = known.read().unionByName(held.read(due)) if in_order else held.read(emitted | due)
+
         timeline = Window.partitionBy("cust_uuid").orderBy("exec_date")
         neighbours = {"before": F.lag("tags").over(timeline), "next_date": F.lead("exec_date").over(timeline)}
-        compared = checkpointed(known.read().unionByName(arrived).withColumns(neighbours))
+        compared = checkpointed(rows.withColumn("tags", tag_set("tags")).withColumns(neighbours))
+        days = [day for day in emitted | due if day >= min(due)]
         differences = "stack(2, 'gained', array_except(tags, before), 'lost', array_except(before, tags))"
-        events = compared.selectExpr("exec_date", "cust_uuid", f"{differences} AS (change_kind, changed)")
-        self._events().append(events.withColumn("tag", F.explode("changed")), str(batch_id))
-        known.replace(compared.where("next_date IS NULL"), notes={"batch_id": batch_id})
+        events = on_days(compared, days).selectExpr("exec_date", "cust_uuid", f"{differences} AS (change_kind, changed)")
+        self._events().replace_partitions(events.withColumn("tag", F.explode("changed")), days)
+        known.replace(compared.where("next_date IS NULL"), notes={"emitted": emitted | due})
+
+    def _held(self) -> Table:
+        return self.store.table("arrived_tags", schemas.CUSTOMER_TAGS, "exec_date")
 
     def _events(self) -> Table:
-        return self.store.table("tag_changes", "exec_date string, cust_uuid string, tag string, change_kind string")
+        schema = "exec_date string, cust_uuid string, tag string, change_kind string"
+        return self.store.table("tag_changes", schema, "exec_date")
 
 
 @dataclass(frozen=True)
@@ -109,16 +133,17 @@ class LiveGroupSizes:
 
     def writer(self, log: DataFrame) -> DataStreamWriter:
         """Follow a stream of log rows."""
-        members = first_sightings(log.where("cust_uuid IS NOT NULL"), ["create_datetime", "group_uuid", "cust_uuid"])
+        members = log.where("cust_uuid IS NOT NULL").selectExpr("create_datetime AS period", "group_uuid", "cust_uuid")
         return batch_writer(members, self.store, "live_group_sizes", self._add)
 
     def read(self) -> DataFrame:
         """`create_datetime`, `group_uuid` and `customers`."""
         return self._table().read()
 
-    def _add(self, new_members: DataFrame, batch_id: int) -> None:
+    def _add(self, members: DataFrame, batch_id: int) -> None:
+        new, _ = Archive(self.store, "seen_members").add(members, batch_id)
         table = self._table()
-        table.add(table.fold(new_members.withColumn("customers", F.lit(1))), batch_id)
+        table.add(table.fold(new.selectExpr("period AS create_datetime", "group_uuid", "1 AS customers")), batch_id)
 
     def _table(self) -> FoldedTable:
         def add_up(rows: DataFrame) -> DataFrame:

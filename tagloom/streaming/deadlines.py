@@ -3,48 +3,46 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.business_time import DAY, shifted
+from tagloom.functions.business_time import shifted
 from tagloom.operators.responses import ANSWER_DEADLINE, request_deadlines
 from tagloom.sources.store import Store
-from tagloom.streaming.sinks import RecomputedPeriods, batch_writer
+from tagloom.streaming.sinks import Archive, FoldedTable, batch_writer, in_slots
 
 
 @dataclass(frozen=True)
 class RequestDeadlines:
     """When each request first got a response without an error, if within `deadline` microseconds.
 
-    A request counts as missed until such a response arrives, however late it is reported. `period` is the stretch of
-    time that is stored and recomputed as one; it has to stay the same for a store.
+    A request counts as missed until such a response arrives, however late it is reported. The deadline has to stay the
+    same for a store.
     """
 
     store: Store
     deadline: int = ANSWER_DEADLINE
-    period: int = DAY
 
     def writer(self, requests: DataFrame, responses: DataFrame) -> DataStreamWriter:
         """Follow a stream of requests and one of responses; either may be ahead."""
-        periods = self._periods()
+        asked = in_slots(requests.select("request_id", "created_at"), self.deadline, "created_at")
         answers = responses.where("error_text IS NULL").select("request_id", "finished_at")
-        evidence = periods.file_under(requests.select("request_id", "created_at"), "created_at").unionByName(
-            periods.file_under(answers, shifted("finished_at", -self.deadline), "finished_at"), allowMissingColumns=True
-        )
-        return batch_writer(evidence, self.store, "request_deadlines", periods.add)
+        answered = in_slots(answers, self.deadline, shifted("finished_at", -self.deadline), "finished_at")
+        evidence = asked.unionByName(answered, allowMissingColumns=True)
+        return batch_writer(evidence, self.store, "request_deadlines", self._add)
 
     def read(self) -> DataFrame:
         """`request_id`, `created_at`, `answered_at` and `missed`."""
-        return self._periods().results.read().drop("period")
+        return self._table().read().withColumn("missed", F.col("answered_at").isNull())
 
-    def _check_deadlines(self, evidence: DataFrame) -> DataFrame:
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        evidence = Archive(self.store, "request_evidence").add_and_gather(batch, batch_id, ["request_id", "slot"])
         requests, answers = evidence.where("created_at IS NOT NULL"), evidence.where("finished_at IS NOT NULL")
-        return self._periods().file_under(request_deadlines(requests, answers, self.deadline), "created_at")
-
-    def _periods(self) -> RecomputedPeriods:
-        shared = "period string, request_id bigint, created_at timestamp"
-        return RecomputedPeriods(
-            self.store.table("request_evidence", f"{shared}, finished_at timestamp", "period"),
-            self.store.table("request_deadlines", f"{shared}, answered_at timestamp, missed boolean", "period"),
-            self.period,
-            self._check_deadlines,
-        )
+        self._table().add(request_deadlines(requests, answers, self.deadline), batch_id)
+
+    def _table(self) -> FoldedTable:
+        def earliest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("request_id", "created_at").agg(F.min("answered_at").alias("answered_at"))
+
+        schema = "request_id bigint, created_at timestamp, answered_at timestamp"
+        return FoldedTable(self.store.table("request_deadlines", schema), earliest)

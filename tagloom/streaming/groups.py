@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.business_time import DAY, HOUR, MINUTE, business_day, shifted, time_slot
+from tagloom.functions.business_time import HOUR, MINUTE, business_day, shifted, time_slot
 from tagloom.operators import attribution, group_edits
 from tagloom.operators.attribution import SheetLocation
 from tagloom.operators.group_edits import GROUP, UPLOAD
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
-from tagloom.streaming.sinks import RecomputedPeriods, batch_writer, first_sightings
+from tagloom.streaming.sinks import Archive, FoldedTable, batch_writer, in_slots
 
 
 @dataclass(frozen=True)
@@ -57,39 +57,38 @@ class LiveCatalogue:
 class UploadAttribution:
     """Each upload's author, if the access log shows one within `max_age` microseconds before it.
 
-    `period` is the stretch of time that is stored and recomputed as one; it has to stay the same for a store.
+    A micro-batch recomputes only the objects and slots of that length for which it has news. The age has to stay the
+    same for a store.
     """
 
     store: Store
     location: SheetLocation = SheetLocation()
     max_age: int = HOUR
-    period: int = DAY
 
     def writer(self, uploads: DataFrame, events: DataFrame) -> DataStreamWriter:
         """Follow a stream of sheet rows and one of access-log entries; either may be ahead."""
         creations = attribution.filter_upload_events(events, self.location).drop("entry_id")
-        periods = self._periods()
-        evidence = periods.file_under(uploads.select(*UPLOAD), "received_at").unionByName(
-            periods.file_under(creations, "logged_at", shifted("logged_at", self.max_age)), allowMissingColumns=True
-        )
-        return batch_writer(evidence, self.store, "upload_authors", periods.add)
+        logged = in_slots(creations, self.max_age, "logged_at", shifted("logged_at", self.max_age))
+        uploaded = in_slots(uploads.select(*UPLOAD), self.max_age, "received_at")
+        evidence = uploaded.unionByName(logged, allowMissingColumns=True)
+        return batch_writer(evidence, self.store, "upload_authors", self._add)
 
     def read(self) -> DataFrame:
         """`object_name`, `received_at`, `executor` and whether the upload is `attributed`."""
-        return self._periods().results.read().drop("period")
-
-    def _attribute(self, evidence: DataFrame) -> DataFrame:
-        authors = attribution.attribute_uploads(evidence.where("received_at IS NOT NULL"), evidence, self.max_age)
-        return self._periods().file_under(authors.selectExpr("*", "logged_at IS NOT NULL AS attributed"), "received_at")
-
-    def _periods(self) -> RecomputedPeriods:
-        shared = "object_name string, received_at timestamp, executor string"
-        return RecomputedPeriods(
-            self.store.table("upload_evidence", f"{shared}, logged_at timestamp, period string", "period"),
-            self.store.table("upload_authors", f"{shared}, attributed boolean, period string", "period"),
-            self.period,
-            self._attribute,
-        )
+        return self._table().read().withColumn("attributed", F.col("logged_at").isNotNull()).drop("logged_at")
+
+    def _add(self, batch: DataFrame, batch_id: int) -> None:
+        evidence = Archive(self.store, "upload_evidence").add_and_gather(batch, batch_id, ["object_name", "slot"])
+        uploads = evidence.where("received_at IS NOT NULL")
+        self._table().add(attribution.attribute_uploads(uploads, evidence, self.max_age), batch_id)
+
+    def _table(self) -> FoldedTable:
+        def best_known(rows: DataFrame) -> DataFrame:
+            latest_first = Window.partitionBy(*UPLOAD).orderBy(F.desc("logged_at"), "executor")
+            return rows.withColumn("place", F.row_number().over(latest_first)).where("place = 1").drop("place")
+
+        schema = "object_name string, received_at timestamp, executor string, logged_at timestamp"
+        return FoldedTable(self.store.table("upload_authors", schema), best_known)
 
 
 @dataclass(frozen=True)
@@ -111,16 +110,17 @@ class EditorSessions:
             "logged_at",
             F.col(attribution.AUTHOR_FIELD).alias("executor"),
             (F.col(attribution.METHOD_FIELD) == attribution.CREATE_METHOD).alias("is_creation"),
+            business_day("logged_at").alias("period"),
         )
-        new_entries = first_sightings(entries.where("executor != ''"), entries.columns)
-        return batch_writer(new_entries, self.store, "editor_sessions", self.add)
+        return batch_writer(entries.where("executor != ''"), self.store, "editor_sessions", self.add)
 
     def read(self) -> DataFrame:
         """`executor`, `started_at`, `ended_at`, and the numbers of `entries` and `creations`."""
         return self._table().read().drop("day")
 
-    def add(self, new_entries: DataFrame, batch_id: int) -> None:
-        """Process one micro-batch of entries not seen before."""
+    def add(self, entries: DataFrame, batch_id: int) -> None:
+        """Process one micro-batch."""
+        new_entries, _ = Archive(self.store, "seen_entries").add(entries, batch_id)
         stretches = checkpointed(
             new_entries.groupBy("executor", time_slot("logged_at", self.gap).alias("slot"))
             .agg(

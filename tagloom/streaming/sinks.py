@@ -2,15 +2,20 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tagloom.functions.business_time import time_slot
-from tagloom.scaling.bounded import list_periods
+from tagloom.functions.business_time import business_day, time_slot
+from tagloom.scaling.bounded import broadcast_if_few, list_periods
+from tagloom.scaling.scratch import checkpointed
+from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
-from tagloom.sources.table import Table
+from tagloom.sources.table import Table, partition_value
+
+_STATE_STORE = "spark.sql.streaming.stateStore"
 
 
 def batch_writer(
@@ -21,22 +26,64 @@ def batch_writer(
     return writer.option("checkpointLocation", store.path(f"_streams/{name}"))
 
 
-def first_sightings(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each distinct combination of `columns`, once, in the micro-batch that first holds it.
+def keep_state_on_disk(spark: SparkSession) -> None:
+    """Have the session's new streams keep their state in RocksDB instead of Spark's default, the executors' heap."""
+    if spark.conf.get(f"{_STATE_STORE}.providerClass").endswith(".HDFSBackedStateStoreProvider"):
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        spark.conf.set(f"{_STATE_STORE}.providerClass", provider)
+        spark.conf.set(f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true")
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Every distinct row that a stream has had, in a Parquet folder per `period`, since a row may matter at any time.
 
-    Unlike `dropDuplicates`, an aggregation folds copies before the shuffle, so a flood of one row is no burden on a
-    single task. The state keeps every combination, because a copy may come at any later time.
+    A micro-batch reads only its own periods and adds only its new rows. Rows carry the id of their batch, so a replay
+    disregards whatever its first attempt had added; the doubles that remain do no harm.
     """
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    seen = stamped.groupBy(*columns).agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    return seen.where("is_new").drop("is_new")
+
+    store: Store
+    name: str
+
+    def add(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Store and return the batch's rows that no earlier batch had, and return the earlier rows of its periods."""
+        distinct = checkpointed(batch.distinct())
+        stamped = distinct.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        folder, periods = Folder(batch.sparkSession, self.store.path(self.name)), set(list_periods(distinct, "period"))
+        paths = [f"{folder.path}/{name}" for name in folder.names() if partition_value(name) in periods]
+        new, earlier = distinct, distinct.limit(0)
+        if paths:
+            filed = batch.sparkSession.read.schema(stamped.schema).option("basePath", folder.path).parquet(*paths)
+            earlier = filed.where(F.col("batch_id") < batch_id).fillna("", ["period"]).select(*batch.columns)
+            same = [distinct[column].eqNullSafe(earlier[column]) for column in batch.columns]
+            new = checkpointed(distinct.join(earlier, same, "left_anti"))
+        added = new.withColumn("batch_id", F.lit(batch_id).cast("bigint")).hint("rebalance", "period")
+        added.write.mode("append").partitionBy("period").parquet(folder.path)
+        return new, earlier
+
+    def add_and_gather(self, batch: DataFrame, batch_id: int, keys: Sequence[str]) -> DataFrame:
+        """Store the batch, and return all rows so far of those `keys` for which it has something new.
+
+        Recomputing a result from these joins streams with no bound on lateness, which Spark's outer joins cannot do.
+        """
+        new, earlier = self.add(batch, batch_id)
+        touched = broadcast_if_few(new.select(*keys).distinct(), new.count())
+        return new.unionByName(earlier.join(touched, list(keys), "left_semi"))
+
+
+def in_slots(rows: DataFrame, width: int, start: Column | str, end: Column | str | None = None) -> DataFrame:
+    """Repeat each row for every `slot` of `width` microseconds from instant `start` to `end`; its day is the `period`."""
+    slots = (time_slot(instant, width) for instant in (start, start if end is None else end))
+    slotted = rows.withColumn("slot", F.explode(F.sequence(*slots, F.lit(width))))
+    return slotted.withColumn("period", business_day(F.timestamp_micros("slot")))
 
 
 @dataclass(frozen=True)
 class FoldedTable:
-    """A table to which each micro-batch appends only its changes; `fold` reduces those to the current rows.
+    """A table to which each micro-batch appends only its changes; `fold` reduces any of those to the current rows.
 
-    A batch thus costs what it changes, not the size of the table. Every `max_parts` batches the folded rows are stored.
+    Whenever `max_parts` parts of one tier have gathered they are folded into one of the next tier. A row is thus
+    rewritten only a logarithmic number of times, and a batch costs what it changes, not the size of the table.
     """
 
     table: Table
@@ -45,36 +92,14 @@ class FoldedTable:
 
     def add(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes, in place of those of an earlier attempt at the same batch."""
-        earlier = [part for part in self.table.parts() if part != str(batch_id)]
-        if len(earlier) >= self.max_parts:
-            self.table.replace(self.fold(self.table.read(earlier)))
-        self.table.append(changes, str(batch_id))
+        label = f"0-{batch_id}"
+        for tier in count():
+            gathered = [part for part in self.table.parts() if part.startswith(f"{tier}-") and part != label]
+            if len(gathered) < self.max_parts:
+                break
+            self.table.append(self.fold(self.table.read(gathered)), f"{tier + 1}-{batch_id}", replacing=gathered)
+        self.table.append(changes, label)
 
     def read(self) -> DataFrame:
         """The current rows."""
         return self.fold(self.table.read())
-
-
-@dataclass(frozen=True)
-class RecomputedPeriods:
-    """Joins streams with no bound on lateness, which a stream-stream outer join cannot do.
-
-    Arriving rows are filed in `evidence` under each `period`, of `width` microseconds, whose results they can affect. A
-    batch recomputes only the periods it touches, and doing so twice changes nothing.
-    """
-
-    evidence: Table
-    results: Table
-    width: int
-    compute: Callable[[DataFrame], DataFrame]
-
-    def file_under(self, rows: DataFrame, start: Column | str, end: Column | str | None = None) -> DataFrame:
-        """Add `period`, repeating each row for every period from instant `start` to `end`, if that is given."""
-        slots = (time_slot(instant, self.width) for instant in (start, start if end is None else end))
-        return rows.withColumn("period", F.explode(F.sequence(*slots, F.lit(self.width)).cast("array<string>")))
-
-    def add(self, batch: DataFrame, batch_id: int) -> None:
-        """Store the batch and replace the results of its periods."""
-        if periods := list_periods(batch, "period"):
-            self.evidence.replace_partitions(self.evidence.read(periods).unionByName(batch).distinct())
-            self.results.replace_partitions(self.compute(self.evidence.read(periods)))

@@ -1,6 +1,8 @@
 """Streams under late rows, repeated rows and batches that are run twice. The addresses are made up for the tests."""
 
 from datetime import timedelta
+from pathlib import Path
+from time import sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom import schemas
-from tagloom.functions import business_time
 from tagloom.operators.group_edits import UPLOAD, refused_uploads
 from tagloom.queries import streams_sql
 from tagloom.queries.common import lists_as_text
@@ -17,7 +18,7 @@ from tagloom.streaming.deadlines import RequestDeadlines
 from tagloom.streaming.groups import EditorSessions, LiveCatalogue, UploadAttribution
 from tagloom.streaming.replay import in_order, replay, scattered
 from tagloom.streaming.sinks import FoldedTable
-from tests.builders import HOUR, MORNING, expect, feed_of, groups_of, record, rows_of, rules_of
+from tests.builders import DAY, HOUR, MORNING, expect, feed_of, groups_of, record, rows_of, rules_of
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -51,6 +52,8 @@ def test_a_delivery_may_span_batches_and_an_older_one_never_wins(spark, store, r
     assert rows_of(replay_with_a_crash(job, feed=[feed_of(spark, first), feed_of(spark, second)])) == expect(
         ("a", MORNING + HOUR, ("MY_3C", "MY_CVS"), "g"), ("b", MORNING + HOUR, (), None)
     )
+    state_files = {file.suffix for file in Path(store.path("_streams/live_segments/state")).rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
 
 
 def test_a_row_repeated_in_a_later_batch_counts_once(awkward, store, replay_with_a_crash):
@@ -75,14 +78,14 @@ def test_uploads_may_arrive_out_of_order_and_refused_ones_are_kept_once(awkward,
 
 def test_log_entries_may_come_after_their_uploads(awkward, store, replay_with_a_crash):
     uploads, events = awkward.group_uploads, awkward.upload_events
-    job = UploadAttribution(store, period=business_time.HOUR)
+    job = UploadAttribution(store)
     authors = replay_with_a_crash(job, uploads=[uploads, uploads.limit(0)], events=[events.limit(0), events])
     assert_same_table(authors, run_sql(awkward.folder, streams_sql.RECENT_UPLOAD_AUTHORS))
 
 
 def test_responses_may_come_before_their_requests(awkward, store, replay_with_a_crash):
     asked, answers = awkward.model_requests, awkward.model_responses
-    job = RequestDeadlines(store, period=business_time.HOUR)
+    job = RequestDeadlines(store)
     found = replay_with_a_crash(job, requests=[asked.limit(0), asked], responses=[answers, answers.limit(0)])
     assert_same_table(found, run_sql(awkward.folder, streams_sql.REQUEST_DEADLINES))
 
@@ -102,7 +105,40 @@ def test_a_late_entry_joins_two_sessions_across_midnight(store, table, replay_wi
 
 def test_a_folded_table_compacts_itself_without_counting_a_replayed_batch_twice(store, table):
     total = FoldedTable(store.table("total", "n bigint"), lambda rows: rows.agg(F.sum("n").alias("n")), max_parts=2)
-    for batch_id in [0, 1, 1, 2, 2, 3]:
+    for batch_id in [0, 1, 1, 2, 2, 3, 4, 4]:
         total.add(table("n bigint", (10**batch_id,)), batch_id)
-    assert rows_of(total.read()) == expect((1111,))
+    assert rows_of(total.read()) == expect((11111,))
     assert len(total.table.parts()) == 2
+
+
+def test_a_day_that_is_completed_after_it_arrived_emits_its_events_once(store, table):
+    status = {"1": True, "2": False, "3": False}
+    job = TagChanges(store, lambda: table(schemas.RUN_STATUS, *status.items()))
+    days = table(schemas.CUSTOMER_TAGS, ("c", ["A"], "1"), ("c", ["A", "I_DONTMKT"], "2"), ("c", ["I_DONTMKT"], "3"))
+    replay(store, job.writer, snapshots=[days])
+    assert job.read().isEmpty()
+
+    status["3"] = True
+    sleep(1)
+    unchanged_inbox = store.spark.readStream.schema(days.schema).parquet(store.path("inbox/snapshots"))
+    job.writer(unchanged_inbox).trigger(availableNow=True).start().awaitTermination()
+    assert rows_of(job.read()) == expect(("3", "c", "I_DONTMKT", "gained"), ("3", "c", "A", "lost"))
+
+    status["2"] = True
+    for _ in range(2):
+        job.release()
+    assert rows_of(job.read()) == expect(("2", "c", "I_DONTMKT", "gained"), ("3", "c", "A", "lost"))
+
+
+def test_a_batch_of_one_row_adds_only_its_own_evidence_and_result_and_no_state(spark, store, table):
+    def rows_on_disk(name):
+        return spark.read.option("recursiveFileLookup", True).parquet(store.path(name)).count()
+
+    asked = table(schemas.MODEL_REQUESTS, *((n, MORNING + n % 2 * DAY, "g", "{}") for n in range(50)))
+    answers = table(schemas.MODEL_RESPONSES, (1, 8, MORNING + timedelta(minutes=15), "{}", None))
+    job = RequestDeadlines(store)
+    replay(store, job.writer, requests=[asked, asked.limit(0)], responses=[answers.limit(0), answers])
+
+    assert rows_of(job.read().where("NOT missed"), "request_id") == expect((8,))
+    assert (rows_on_disk("request_evidence"), rows_on_disk("request_deadlines")) == (50 + 2, 50 + 1)
+    assert not Path(store.path("_streams/request_deadlines/state")).exists()
