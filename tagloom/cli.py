@@ -19,18 +19,20 @@ from tagloom.models.stand_ins import COPY_STAND_IN, REQUEST_STAND_IN
 from tagloom.operators.attribution import SheetLocation
 from tagloom.operators.prompts import GROUP_TEMPLATE
 from tagloom.operators.upsert import RepeatedKey
-from tagloom.plans import copywriting, daily, group_sync, landing, rematch
-from tagloom.session import STREAMING_SETTINGS, build_session
+from tagloom.plans import copywriting, daily, erasure, group_sync, landing, rematch, scheduled
+from tagloom.session import build_session
 from tagloom.sources.access_log import read_access_log
 from tagloom.sources.dataset import Dataset
+from tagloom.sources.feed_csv import MalformedFeed
 from tagloom.sources.store import Store
+from tagloom.sources.table import Table
 from tagloom.streaming.jobs import JOBS
 
 logger = logging.getLogger("tagloom")
 
 _ADOPTABLE = ("marketing_groups", "run_status", "customer_tags", "assignment_log")
 _REFUSALS = (
-    daily.MalformedFeed,
+    MalformedFeed,
     rematch.NoCompletedDay,
     RepeatedKey,
     FileNotFoundError,
@@ -59,9 +61,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         for name, query in named_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
-    settings = STREAMING_SETTINGS if options.command == "follow" else {}
     try:
-        options.run(SparkSession.getActiveSession() or build_session(f"tagloom {options.command}", settings), options)
+        options.run(SparkSession.getActiveSession() or build_session(f"tagloom {options.command}"), options)
     except _REFUSALS as refusal:
         logger.error("%s", refusal)
         return 1
@@ -89,7 +90,21 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     elif options.table:
         daily.catch_up(store, spark.read.schema(schemas.FEATURE_FEED).parquet(options.table), *settings)
     elif refused := landing.segment_landed_files(store, options.landing, *settings).refused:
-        raise daily.MalformedFeed(f"{len(refused)} deliveries were refused.")
+        raise MalformedFeed(f"{len(refused)} deliveries were refused.")
+
+
+def _process(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge the new sheets in a landing folder and segment its feed if that is new. No file is taken twice."""
+    rules = spark.read.schema(schemas.TAG_RULES).parquet(options.rules)
+    events = read_access_log(spark, options.access_log)
+    store, location = Store(spark, options.store), SheetLocation(options.bucket, options.log_name)
+    logger.info("%s", scheduled.process_new_files(store, options.landing, rules, events, options.run_time, location))
+
+
+def _erase(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Erase customers from the stored tables, and print the folders of older versions that are left to delete."""
+    for folder in erasure.erase_customers(Store(spark, options.store), spark.read.parquet(options.ids)).stale:
+        print(folder)
 
 
 def _rematch(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -122,11 +137,18 @@ def _refresh_copy(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _batch_infer(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a model over a Parquet table of JSON requests."""
-    requests = spark.read.parquet(options.requests)
+    """Run a model over JSON requests in a stored table or in plain Parquet."""
+    table = Table(spark, options.requests)
+    requests = table.read() if table.exists() else spark.read.parquet(options.requests)
     copywriting.run_batch_inference(requests, options.output, _service(options, REQUEST_STAND_IN), options.key)
 
 
+def _answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Queue a request for each customer of each completed day, and have a model answer those that it has not yet."""
+    store, service = Store(spark, options.store), _service(options, REQUEST_STAND_IN)
+    copywriting.answer_customer_requests(store, store.customer_tags.read(), store.run_status.read(), service)
+
+
 def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over input tables to which files are being added."""
     writer = JOBS[options.job](Store(spark, options.store), Dataset(spark, options.data))
@@ -194,12 +216,20 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(command("rematch", _rematch, timed=True), now, required=False)
     command("backfill", _backfill)
 
-    sync = command("sync-groups", _sync_groups, timed=True)
+    sync = command("sync-groups", _sync_groups)
+    sync.add_argument("--run-time", type=_instant, help="when the sheet was received; default: when its file changed")
     sync.add_argument("--sheet", required=True, help="the CSV file")
     sync.add_argument("--object-name", required=True, help="its name in the bucket")
-    sync.add_argument("--access-log", required=True, help="the exported access log, as JSON lines")
-    sync.add_argument("--bucket", default=SheetLocation.bucket)
-    sync.add_argument("--log-name", default=SheetLocation.log_name)
+
+    process = command("process", _process, timed=True)
+    process.add_argument("--landing", required=True, help="a folder with features.csv and uploads/received=<time>")
+    process.add_argument("--rules", required=True, help="the tag rules, as Parquet")
+    for merging in (sync, process):
+        merging.add_argument("--access-log", required=True, help="the exported access log, as JSON lines")
+        merging.add_argument("--bucket", default=SheetLocation.bucket)
+        merging.add_argument("--log-name", default=SheetLocation.log_name)
+
+    command("erase", _erase).add_argument("--ids", required=True, help="Parquet with a cust_uuid column")
 
     refresh = command("refresh-copy", _refresh_copy)
     refresh.add_argument("--groups", nargs="*", default=[], help="group ids; default all")
@@ -207,10 +237,11 @@ def _parser() -> argparse.ArgumentParser:
     _add_model_options(refresh, now, required=True)
 
     infer = command("batch-infer", _batch_infer, store=False)
-    infer.add_argument("--requests", required=True, help="Parquet with a key and a request column")
+    infer.add_argument("--requests", required=True, help="a table with a key and a request column")
     infer.add_argument("--key", default="request_id")
     infer.add_argument("--output", required=True, help="the folder of the response table")
     _add_model_options(infer, now, required=True)
+    _add_model_options(command("answer-requests", _answer_requests), now, required=True)
 
     follow = command("follow", _follow)
     follow.add_argument("job", choices=JOBS)

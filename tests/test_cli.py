@@ -7,7 +7,6 @@ import pytest
 
 from tagloom import schemas
 from tagloom.cli import main
-from tagloom.session import STREAMING_SETTINGS
 from tagloom.sources.feed_csv import HEADER
 from tagloom.streaming.customers import LiveGroupSizes
 from tests.awkward_tables import csv_line
@@ -48,17 +47,20 @@ def test_segment_edit_a_group_rematch_and_refresh(spark, store, tmp_path):
     assert rows_of(store.group_change_log.read(), "executor", "new_value") == expect(("ann@example.com", "MY_3C"))
     assert store.marketing_groups.read().first().marketing_copy == hashlib.md5(b"MY_3C").hexdigest()
 
+    for _ in range(2):
+        assert run(f"sync-groups {sheet}") == run("daily --csv {tmp}/feed.csv --rules {tmp}/rules") == 0
+    assert store.upload_reports.read().count() == store.assignment_log.read().count() == 2
 
-@pytest.fixture
-def streaming_settings(spark):
-    for name, value in STREAMING_SETTINGS.items():
-        spark.conf.set(name, value)
-    yield
-    for name in STREAMING_SETTINGS:
-        spark.conf.unset(name)
+    assert run("process --landing {tmp}/landing --rules {tmp}/rules --access-log {tmp}/log.json") == 0
+    assert run("answer-requests --stand-in") == 0
+    infer = f"batch-infer --stand-in --requests {store.customer_requests.path} --output {store.path('again')}"
+    assert main(infer.split()) == 0
+    assert rows_of(store.table("again").read()) == rows_of(store.table("customer_responses").read()) != {}
+    assert run("erase --ids {tmp}/copy") == 0
+    assert store.assignment_log.read().isEmpty() and store.customer_requests.read().isEmpty()
 
 
-def test_a_stream_catches_up_with_new_files_each_time_it_is_run(store, table, tmp_path, streaming_settings):
+def test_a_stream_catches_up_with_new_files_each_time_it_is_run(store, table, tmp_path):
     for customers in ("ab", "bc"):
         rows = table(schemas.ASSIGNMENT_LOG, *(("202503060600", customer, [], "g", []) for customer in customers))
         rows.write.mode("append").parquet(str(tmp_path / "assignment_log.parquet"))

@@ -18,6 +18,8 @@ from tagloom.queries import (
     group_edits_sql,
     history,
     history_sql,
+    lifecycle,
+    lifecycle_sql,
     segmentation,
     segmentation_sql,
     streams,
@@ -39,6 +41,8 @@ EQUIVALENT_SQL = {
     segmentation.enrich_assignments: segmentation_sql.RESTATED_LOG,
     segmentation.upsert_run_status: segmentation_sql.UPSERTED_STATUS,
     segmentation.upsert_current_tags: segmentation_sql.CURRENT_TAGS,
+    lifecycle.process_new_files: lifecycle_sql.NOON_RUNS,
+    lifecycle.erase_departed_customers: lifecycle_sql.ERASURE_COUNTS,
     feed.read_feature_feed: feed_sql.FEED_RECORDS,
     feed.quarantine_feed_lines: feed_sql.MALFORMED_LINES,
     feed.encode_flags: feed_sql.FLAG_SCORES,
@@ -66,6 +70,7 @@ EQUIVALENT_SQL = {
     copywriting.rematch_with_fresh_copy: copywriting_sql.CUSTOMERS_WITH_FRESH_COPY,
     copywriting.personalized_copy: copywriting_sql.PERSONALIZED_COPY,
     copywriting.build_requests: copywriting_sql.CUSTOMER_REQUESTS,
+    copywriting.answer_customer_requests: copywriting_sql.ANSWERS_OF_TWO_MODELS,
     copywriting.batch_infer: copywriting_sql.BATCH_ANSWERS,
     copywriting.parse_model_responses: copywriting_sql.PARSED_RESPONSES,
     copywriting.apply_generated_copy: copywriting_sql.NEWEST_COPY,
