@@ -9,10 +9,3 @@ operator says otherwise:
 - Texts are processed whole, however long, and a rerun gives the same rows.
 - Intermediate tables lie under `spark.checkpoint.dir`, so a job survives the loss of any executor.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Tasks carry the code that they run, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
