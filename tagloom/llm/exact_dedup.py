@@ -27,7 +27,7 @@ _LOOK_AHEAD = 10
 
 @dataclass(frozen=True)
 class Directory:
-    """The bucket of each of the 2 ** `depth` hash prefixes. Buckets are numbered from 0 in the order of their ranges."""
+    """The bucket of each of the 2 ** `depth` hash prefixes. Buckets are numbered in the order of their ranges."""
 
     slots: tuple[int, ...] = (0,)
 

@@ -36,7 +36,7 @@ _SLICE_BYTES = 2 << 20
 _OCCURRENCE = np.dtype([("shingle", "<u8"), ("doc_id", "<i8")])
 _SHARED = np.dtype([("doc_id", "<i8"), ("rank", "<i8"), ("cell", "<i8")])
 _SETS = pa.schema(
-    {"doc_id": pa.int64(), "size": pa.int64(), "copies": pa.int64(), "ranks": pa.binary(), "cells": pa.list_(pa.int64())}
+    dict.fromkeys(["doc_id", "size", "copies"], pa.int64()) | {"ranks": pa.binary(), "cells": pa.list_(pa.int64())}
 )
 
 # A rank is the shingle's count, up to this ceiling, followed by 48 bits that number it.
@@ -58,7 +58,11 @@ class JoinLimits:
 
 
 def link_near_copies(
-    docs: DataFrame, threshold: float = 0.8, width: int = 5, count_links: bool = False, limits: JoinLimits = JoinLimits()
+    docs: DataFrame,
+    threshold: float = 0.8,
+    width: int = 5,
+    count_links: bool = False,
+    limits: JoinLimits = JoinLimits(),
 ) -> DataFrame:
     """One row per document: `doc_id`, `n_shingles`, and the smallest id reachable by links as `component_id`.
 
@@ -115,8 +119,8 @@ class _Join:
                 }
                 yield pa.record_batch(columns)
 
-        schema = f"doc_id bigint, size bigint, fingerprint binary, spread bigint, repeats array<struct<{LOCAL_REPEATS}>>"
-        return texts.mapInArrow(describe, schema)
+        per_document = "doc_id bigint, size bigint, fingerprint binary, spread bigint"
+        return texts.mapInArrow(describe, f"{per_document}, repeats array<struct<{LOCAL_REPEATS}>>")
 
     def ordered_sets(self, texts: DataFrame, survey: DataFrame, classes: DataFrame) -> DataFrame:
         """The ranks of each representative's shared shingles, and its cells. Sets with too few to link are left out."""
@@ -217,7 +221,7 @@ class _Join:
         )
 
     def _link_tile(self, tile: pa.Table) -> pa.Table:
-        """Link each set `a` to the smallest id `b` that it is connected to here. Sets with one id count as connected."""
+        """Link each set `a` to the smallest id `b` that it is connected to here. Equal ids count as connected."""
         doc_ids, sizes, copies, block = (tile[name].to_numpy() for name in ("doc_id", "size", "copies", "block"))
         cell, lower, upper = (tile[name][0].as_py() for name in ("cell", "lower", "upper"))
         members, probes = np.flatnonzero(block == lower), np.flatnonzero(block == upper)

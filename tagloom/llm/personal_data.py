@@ -1,4 +1,4 @@
-"""Finding personal data by weak supervision: patterns propose spans, labelers vote, and a trained classifier decides."""
+"""Finding personal data by weak supervision: patterns propose spans, labelers vote, and a classifier decides."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +19,9 @@ def find_personal_data(docs: DataFrame, classifier: WeakClassifier | None = None
 
     A span has a `kind`, `start` and exclusive `end` in code points, the classifier's `probability`, and whether it is
     `certain`: a well-formed email address, IP address, card or international phone number, which is always reported.
-    Other candidates are reported from a probability of `cutoff`. Those that only resemble a certain kind, such as a card
-    number with a typing error, get that kind's name with `_like`. Without a `classifier`, one is trained on `docs`.
+    Other candidates are reported from a probability of `cutoff`. Those that only resemble a certain kind, such as a
+    card number with a typing error, get that kind's name with `_like`. Without a `classifier`, one is trained on
+    `docs`.
 
     A null or empty text has no spans. Spans of different kinds may overlap. Rows without an id are left out, rows that
     share one are one document, other columns are ignored and an empty corpus gives no rows.
@@ -28,8 +29,8 @@ def find_personal_data(docs: DataFrame, classifier: WeakClassifier | None = None
     candidates = stored(vote_on_candidates(docs))
     classifier = classifier or train_span_classifier(candidates)
     of_certain_kind = F.col("kind").isin(*CERTAIN_KINDS)
-    judged = candidates.withColumns({"certain": of_certain_kind & F.col("valid"), "probability": classifier.probability()})
-    resembles = of_certain_kind & ~F.col("valid")
+    certain, resembles = of_certain_kind & F.col("valid"), of_certain_kind & ~F.col("valid")
+    judged = candidates.withColumns({"certain": certain, "probability": classifier.probability()})
     kind = F.when(resembles, F.concat("kind", F.lit("_like"))).otherwise(F.col("kind"))
     span = F.struct(kind.alias("kind"), "start", "end", "certain", F.round("probability", 6).alias("probability"))
     ranked = F.struct(resembles, F.array_position(F.lit(list(KINDS)), F.col("kind")), "start", span.alias("span"))

@@ -12,9 +12,10 @@ from tagloom.functions.quoting import sql_text
 # Gazetteers, for English, German, French and Spanish.
 GIVEN_NAMES = """
     Alice Andreas Anna Antonio Barbara Carlos Carmen Charles Christine Claire Daniel David Elena Elizabeth Emily Emma
-    Francisco François Hans Isabel Jacques James Jane Javier Jean Jennifer John José Joseph Juan Julia Jürgen Karen Klaus
-    Laura Linda Louis Lucía Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nathalie Nicolas Olivia Patricia
-    Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William Wolfgang
+    Francisco François Hans Isabel Jacques James Jane Javier Jean Jennifer John José Joseph Juan Julia Jürgen Karen
+    Klaus Laura Linda Louis Lucía Manuel Maria María Marie Mary Michael Michel Mohammed Monika Nathalie Nicolas Olivia
+    Patricia Paul Pedro Peter Philippe Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
+    Wolfgang
 """
 IMPERSONAL_WORDS = """
     Avenue Bank City Company County Foundation General Group Inc Institute International License Ltd National New North
@@ -140,7 +141,8 @@ KINDS = {
 
 def by_kind(conditions: Mapping[str, str]) -> str:
     """A condition that is each kind's own, and false for kinds without one."""
-    return f"CASE kind {' '.join(f'WHEN {sql_text(kind)} THEN {own}' for kind, own in conditions.items())} ELSE false END"
+    branches = " ".join(f"WHEN {sql_text(kind)} THEN {own}" for kind, own in conditions.items())
+    return f"CASE kind {branches} ELSE false END"
 
 
 def _vote(yes: str = "false", no: str = "false") -> str:

@@ -49,12 +49,12 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """One row per document: `doc_id`, its `text_statistics`, `base_failed`, `distance` and `kept`.
 
-    `base_failed` tells whether it broke a fixed limit. All other documents are fitted, per `lang` and `source`, with the
-    minimum-covariance-determinant estimator, which up to half of them can be junk without spoiling. `distance` is the
-    squared Mahalanobis distance from that fit, or null where nothing was measured.
+    `base_failed` tells whether it broke a fixed limit. All other documents are fitted, per `lang` and `source`, with
+    the minimum-covariance-determinant estimator, which up to half of them can be junk without spoiling. `distance` is
+    the squared Mahalanobis distance from that fit, or null where nothing was measured.
 
-    A null or empty text has no words and fails. A null language or source is one of its own. Rows without an id are left
-    out, rows that share one are one document, other columns are ignored and an empty corpus gives no rows.
+    A null or empty text has no words and fails. A null language or source is one of its own. Rows without an id are
+    left out, rows that share one are one document, other columns are ignored and an empty corpus gives no rows.
     """
     counted = text_statistics(documents(docs, "lang", "source"))
     counts = [name for name in counted.columns if name not in ("lang", "source")]
@@ -69,7 +69,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     )
     cohorts = stored(_cohorts(statistics.where("NOT base_failed"), rules.min_cohort))
     traits = [
-        f"IF(base_failed, NULL, ({trait.expression}) / {trait.tolerance}D) AS x{i}" for i, trait in enumerate(rules.traits)
+        f"IF(base_failed, NULL, ({trait.expression}) / {trait.tolerance}D) AS x{i}"
+        for i, trait in enumerate(rules.traits)
     ]
     located = statistics.join(broadcast_if_few(cohorts, cohorts.count()), "own", "left").selectExpr("*", *traits)
     axes = [f"x{i}" for i in range(len(traits))]

@@ -79,7 +79,7 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the first one that a chain of texts with 80% of their five-word shingles in common leads to."""
+    """For each document, the first one of its group, in which linked texts share 80% of their five-word shingles."""
     return link_near_copies(read_documents(spark, data_dir))
 
 

@@ -1,8 +1,8 @@
 """Rebuilding conversations from mail or forum messages that are connected only by what they quote.
 
-A line's quote level is its number of leading `>` marks. A *passage* is a run of non-blank lines at one level, known by the
-hash of its lower-cased words, so that re-wrapping does not hide it. A message *offers* its own passages and *asks* for
-those that it quotes.
+A line's quote level is its number of leading `>` marks. A *passage* is a run of non-blank lines at one level, known by
+the hash of its lower-cased words, so that re-wrapping does not hide it. A message *offers* its own passages and *asks*
+for those that it quotes.
 """
 
 from pyspark.sql import DataFrame
@@ -49,17 +49,18 @@ def link_conversations(messages: DataFrame) -> DataFrame:
     """Thread messages with `message_id`, an orderable `sent_at`, `author` and `text`, and take their quotations out.
 
     Returns one row per message: the id of its thread's first message as `conversation_id`, its `turn` there from 0,
-    `message_id`, `parent_id`, `depth`, `author`, and the `text` without quoted lines and their "... wrote:" lines. Turns
-    are ordered by depth, time and id, so a reply always follows what it answers.
+    `message_id`, `parent_id`, `depth`, `author`, and the `text` without quoted lines and their "... wrote:" lines.
+    Turns are ordered by depth, time and id, so a reply always follows what it answers.
 
     The parent is the earlier message that wrote the least deeply quoted passages, so a missing parent is bridged by the
     grandparent. Among several, one wins that also quoted what the reply shows one level deeper, then the one with most
     quoted words, then the latest. A message that quotes nothing known starts a conversation.
 
-    A null text is empty, a null time is the earliest, and equal times are ordered by id. Rows without an id are left out,
-    rows that share one are one message, other columns are ignored and no messages give no rows.
+    A null text is empty, a null time is the earliest, and equal times are ordered by id. Rows without an id are left
+    out, rows that share one are one message, other columns are ignored and no messages give no rows.
     """
-    parsed = stored(parse_quotations(identified(messages.select("message_id", "sent_at", "author", "text"), "message_id")))
+    messages = identified(messages.select("message_id", "sent_at", "author", "text"), "message_id")
+    parsed = stored(parse_quotations(messages))
     replies = parsed.select("message_id", "sent_at").join(_parents(parsed), "message_id", "left")
     order = ["depth", "sent_at", "message_id"]
     threads = in_slices(_with_roots(replies), ["conversation_id"], order)

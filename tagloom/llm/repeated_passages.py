@@ -61,8 +61,8 @@ _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.
 class SortLimits:
     """How the work is divided among tasks. No setting changes the result.
 
-    A task looks for repeats among about `seeds_per_task`, and merges about `suffixes_per_task`. A seed is crowded when it
-    would make up a quarter of either task, but never with fewer than `least_crowd` occurrences.
+    A task looks for repeats among about `seeds_per_task`, and merges about `suffixes_per_task`. A seed is crowded when
+    it would make up a quarter of either task, but never with fewer than `least_crowd` occurrences.
     """
 
     seeds_per_task: int = 1_000_000
@@ -87,7 +87,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLim
     candidates = stored(_repeated_anchors(texts, length, limits))
     holders, load = candidates.agg(F.count("*"), F.coalesce(F.sum("suffixes"), F.lit(0))).first()
     ranges = max(math.ceil(load / limits.suffixes_per_task), shuffle_tasks(texts))
-    splitters = docs.sparkSession.sparkContext.broadcast(sort.choose_splitters(texts, candidates, holders, load, ranges))
+    splitters = docs.sparkSession.sparkContext.broadcast(sort.splitters(texts, candidates, holders, load, ranges))
 
     # Both joins are outer joins on the same rows, so the texts are shuffled only once.
     anchored = texts.join(candidates.select("doc_id", "anchors"), "doc_id", "left")
@@ -190,7 +190,8 @@ class _Slice:
 class _SuffixSort:
     length: int
 
-    def choose_splitters(self, texts: DataFrame, candidates: DataFrame, holders: int, load: int, ranges: int) -> np.ndarray:
+    def splitters(self, texts: DataFrame, candidates: DataFrame, holders: int, load: int, ranges: int) -> np.ndarray:
+        """Keys that cut the `load` of suffixes, which so many documents are `holders` of, into even `ranges`."""
         wanted = min(_SAMPLE_PER_RANGE * ranges, _MAX_SAMPLE)
         every_document = max(holders // wanted, 1)
         every_suffix = max(load // (wanted * every_document), 1)
@@ -209,6 +210,7 @@ class _SuffixSort:
         return np.unique(keys[np.arange(1, ranges) * len(keys) // ranges]) if len(keys) else keys
 
     def send_runs(self, batches: Iterable[pa.RecordBatch], splitters: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Sort the suffixes of a task's texts in runs of bounded length, and address each part to its range."""
         for some in text_slices(batches, _SLICE_BYTES):
             piece = _Slice(some, self.length)
             for start in range(0, len(piece.anchors), _RUN_SUFFIXES):
@@ -247,7 +249,7 @@ class _SuffixSort:
             received.append(batch.filter(batch["tails"].is_valid()))
         doc_ids, position, ahead, behind, _ = unpack(_SUFFIX, received)
         rows = [row for batch in received for row in batch.select(["shared", "ahead", "tails", "contexts"]).to_pylist()]
-        runs = [read_run(memoryview(row["shared"]).cast("h"), memoryview(row["ahead"]).cast("h"), row["tails"]) for row in rows]
+        runs = [read_run(_shorts(row["shared"]), _shorts(row["ahead"]), row["tails"]) for row in rows]
         source, common = np.fromiter(merge_runs(runs), np.dtype((np.int64, 2)), len(doc_ids)).T
         suffix_rank = np.argsort(source, kind="stable")
 
@@ -271,6 +273,10 @@ class _SuffixSort:
         yield _spans(doc_ids[repeats], (position - farthest)[repeats], (position - nearest + self.length)[repeats])
 
 
+def _shorts(packed: bytes) -> list[int]:
+    return np.frombuffer(packed, "<i2").tolist()
+
+
 def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"doc_id": doc_ids, "start": starts.astype(np.int64), "end": ends.astype(np.int64)})
 

@@ -91,7 +91,8 @@ class _Fitter:
         self.dimensions = dimensions
         self.axes = range(dimensions)
         self.pairs = [(i, j) for j, i in combinations_with_replacement(self.axes, 2)]
-        terms = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self.axes} | {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self.pairs}
+        terms = {"n": "1D"} | {f"s{i}": f"x{i}" for i in self.axes}
+        terms |= {f"s{i}_{j}": f"x{i} * x{j}" for i, j in self.pairs}
         self.moments = list(terms)
         self.sums = [F.expr(f"sum({term}) AS {name}") for name, term in terms.items()]
         self.shape = [*(f"m{i}" for i in self.axes), *(f"l{i}_{j}" for i, j in self.pairs)]

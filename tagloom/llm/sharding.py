@@ -31,8 +31,8 @@ def write_shards(
     """Write the corpus in random order to `<folder>/shard=<n>`, a new folder, and return what was written.
 
     Every column is kept, and `shard` and `slot`, gapless from 0 in each shard, are added; they replace columns of those
-    names. Row counts of shards differ by at most one. The order depends on the ids, `seed` and `bucket_rows` alone, so a
-    repeated task writes the same rows. A task writes consecutive buckets of about `task_bytes` of text together.
+    names. Row counts of shards differ by at most one. The order depends on the ids, `seed` and `bucket_rows` alone, so
+    a repeated task writes the same rows. A task writes consecutive buckets of about `task_bytes` of text together.
 
     Null, empty and long texts are written as they are. Rows without an id are left out, rows that share one are one
     document, and an empty corpus writes no shard.

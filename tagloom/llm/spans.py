@@ -11,12 +11,14 @@ from tagloom.llm.corpus import identified
 _MATCH = "struct<kind: string, place: int, value: string, gap: int, before: string, after: string>"
 
 
-def find_matches(texts: DataFrame, patterns: Mapping[str, str], gates: Mapping[str, str], context: int = 0) -> DataFrame:
+def find_matches(
+    texts: DataFrame, patterns: Mapping[str, str], gates: Mapping[str, str], context: int = 0
+) -> DataFrame:
     """The leftmost non-overlapping matches of each kind's pattern in every `text`. No pattern may match an empty text.
 
-    Columns: `doc_id`, `kind`, `value`, `start` and exclusive `end` in code points, and up to `context` characters `before`
-    and `after`, as far as the neighbouring match. A document without matches has one row with a null kind. A kind is
-    only looked for where its SQL condition in `gates`, if it has one, holds.
+    Columns: `doc_id`, `kind`, `value`, `start` and exclusive `end` in code points, and up to `context` characters
+    `before` and `after`, as far as the neighbouring match. A document without matches has one row with a null kind. A
+    kind is only looked for where its SQL condition in `gates`, if it has one, holds.
 
     Spark tells what matched but not where. The offsets are running sums over the matches and the gaps between them.
     """
@@ -31,7 +33,8 @@ def _matches(kind: str, pattern: str, gate: str, context: int) -> str:
     """Each `transform` of a one-element array only names a value, which is thereby worked out once for all matches."""
     regex = sql_text(pattern)
     match = f"({sql_text(kind)}, i, value, length(gaps[i]), right(gaps[i], {context}), left(gaps[i + 1], {context}))"
-    with_gaps = f"transform(array(split(text, {regex})), gaps -> transform(found, (value, i) -> CAST({match} AS {_MATCH})))"
+    described = f"transform(found, (value, i) -> CAST({match} AS {_MATCH}))"
+    with_gaps = f"transform(array(split(text, {regex})), gaps -> {described})"
     found = f"IF({gate}, regexp_extract_all(text, {regex}, 0), array())"
     return f"transform(array({found}), found -> IF(size(found) = 0, array(), {with_gaps}[0]))[0]"
 

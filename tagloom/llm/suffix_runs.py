@@ -47,8 +47,8 @@ def merge_runs(runs: Sequence[Iterator[tuple[bytes, int]]]) -> Iterator[tuple[in
     """Merge runs through a loser tree: for each string in order, its run and its common prefix with the one before.
 
     Each node holds the loser of its last match and the prefix that it shares with the winner. When that winner leaves,
-    its successor meets only strings whose prefixes were measured against the same string. The one with the longer prefix
-    wins unseen; at equal lengths the comparison starts behind the prefix.
+    its successor meets only strings whose prefixes were measured against the same string. The one with the longer
+    prefix wins unseen; at equal lengths the comparison starts behind the prefix.
     """
     size = len(runs)
     heads = [b""] * size

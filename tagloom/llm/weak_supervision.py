@@ -1,9 +1,9 @@
 """From the votes of unreliable labelers to a classifier, without any labelled example (Ratner et al., 2016).
 
 Expectation-maximisation learns from the labelers' agreement how far to trust each (Dawid and Skene, 1979). That gives
-every candidate a probable label, on which a logistic regression is trained. Both need only how often each combination of
-votes and features occurs, so Spark counts all candidates and the fits run on that table, whose size is bounded by the
-labelers and features and not by the data.
+every candidate a probable label, on which a logistic regression is trained. Both need only how often each combination
+of votes and features occurs, so Spark counts all candidates and the fits run on that table, whose size is bounded by
+the labelers and features and not by the data.
 """
 
 from collections.abc import Mapping, Sequence
@@ -34,7 +34,7 @@ class WeakClassifier:
 
 
 def train_from_votes(candidates: DataFrame, labelers: Sequence[str], features: Sequence[str]) -> WeakClassifier:
-    """Fit on all candidates with a vote. `labelers` name columns of 1, -1 or 0 to abstain; `features` are conditions."""
+    """Fit on all candidates with a vote. `labelers` are columns of 1, -1, or 0 to abstain; `features` are SQL."""
     terms = [*labelers, *features]
     columns = [F.expr(f"CAST({term} AS int) AS term_{place}") for place, term in enumerate(terms)]
     voted = candidates.where(" OR ".join(f"{labeler} != 0" for labeler in labelers))
@@ -48,7 +48,7 @@ def train_from_votes(candidates: DataFrame, labelers: Sequence[str], features: S
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each labeler's chance of being right, and each row's chance of being true, from rows of votes and their counts."""
+    """Each labeler's chance of being right, and each row's chance of being true, from counted rows of votes."""
     reliabilities = np.full(votes.shape[1], _PRIOR_RIGHT / _PRIOR_VOTES)
     while True:
         labels = _sigmoid(votes @ np.log(reliabilities / (1 - reliabilities)))
@@ -60,7 +60,7 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.nd
 
 
 def fit_logistic(inputs: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Ridge-penalized weights for counted rows with labels between 0 and 1, by Newton steps that are halved if too long."""
+    """Ridge-penalized weights for counted rows with labels between 0 and 1, by damped Newton steps."""
 
     def loss(weights: np.ndarray) -> float:
         scores = inputs @ weights

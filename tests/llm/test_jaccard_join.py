@@ -68,7 +68,7 @@ def test_a_similarity_of_exactly_the_threshold_links(corpus):
 
 def test_a_long_chain_and_a_star_each_get_their_smallest_id(table):
     links = [(node, node + 1) for node in range(-5, 60)] + [(500, node) for node in range(100, 140)]
-    labels = dict(smallest_reachable(table("a bigint, b bigint", *links, (7, 7))).select("node", "component_id").collect())
+    labels = dict(smallest_reachable(table("a bigint, b bigint", *links, (7, 7))).collect())
     assert labels == dict.fromkeys(range(-5, 61), -5) | dict.fromkeys([500, *range(100, 140)], 100)
 
 

@@ -27,7 +27,11 @@ WITHOUT_PYTHON = {
     "secrets": find_secrets,
     "shards": lambda docs: write_shards(docs, 3).select("doc_id", "text", "shard", "slot"),
 }
-PER_DOCUMENT = WITHOUT_PYTHON | {"mix": mix_sources, "near copies": link_near_copies, "passages": remove_repeated_passages}
+PER_DOCUMENT = WITHOUT_PYTHON | {
+    "mix": mix_sources,
+    "near copies": link_near_copies,
+    "passages": remove_repeated_passages,
+}
 CLASHING = "count key size kept copies bucket block shard slot spans start kind words chosen document component_id a.b"
 
 _dice = random.Random(13)

@@ -12,7 +12,8 @@ def threaded(table, *texts):
 
 
 def test_levels_and_passages_are_parsed_from_any_style_of_marks(table):
-    text = "On Monday, Kim wrote:\r\n\r\n> Lee wrote:\n>> one\n> > two\n>\n> three\nMine > yours\n\nShe wrote:\nthis\n >>> four"
+    text = "On Monday, Kim wrote:\r\n\r\n> Lee wrote:\n>> one\n> > two\n>\n> three\n"
+    text += "Mine > yours\n\nShe wrote:\nthis\n >>> four"
     (row,) = parse_quotations(table("text string", (text,))).collect()
     assert row.text == "Mine > yours\n\nShe wrote:\nthis"
     assert [passage[:2] for passage in row.passages] == [(2, 2), (1, 1), (0, 3), (0, 3), (3, 1)]

@@ -41,7 +41,7 @@ def test_the_loser_tree_yields_the_sorted_order_with_common_prefixes(runs):
     assert merged == sorted(string for run in runs for string in run)
 
 
-@pytest.mark.parametrize("limits", [SortLimits(), SortLimits(seeds_per_task=400, suffixes_per_task=9_000, least_crowd=3)])
+@pytest.mark.parametrize("limits", [SortLimits(), SortLimits(400, 9_000, least_crowd=3)])
 def test_copies_passages_and_odd_texts_match_brute_force(corpus, odd_texts, limits):
     dice = random.Random(7)
     original, passage, line = prose(dice, 300), prose(dice, 30), prose(dice, 13)

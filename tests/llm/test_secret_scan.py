@@ -14,6 +14,7 @@ from tagloom.llm.trigram_index import TrigramIndex
 from tagloom.llm.trigram_query import EVERYTHING, Query, trigram_query
 from tests.llm.brute_force import by_id, generic_secrets
 
+TEXTS = st.lists(st.sampled_from(["a", "b", "B", "c", "abc", "cab", "é", " "]), max_size=7).map("".join)
 PATTERNS = st.recursive(
     st.sampled_from(["a", "B", "abc", "cab", "[ab]", "[^a]", ".", "é", r"\b", "(?i:bc)"]),
     lambda inner: st.one_of(
@@ -32,7 +33,7 @@ def admits(query: Query | str, text: str) -> bool:
 
 
 @settings(max_examples=500, deadline=None)
-@given(PATTERNS, st.lists(st.lists(st.sampled_from(["a", "b", "B", "c", "abc", "cab", "é", " "]), max_size=7).map("".join)))
+@given(PATTERNS, st.lists(TEXTS))
 def test_a_query_admits_every_text_that_its_pattern_matches(pattern, texts):
     query = trigram_query(pattern)
     assert all(admits(query, text) for text in texts if re.search(pattern, text))
@@ -52,7 +53,8 @@ def test_patterns_without_sure_trigrams_scan_everything(pattern):
 
 def test_generic_spans_equal_those_of_a_full_scan(corpus, odd_texts):
     dice = random.Random(12)
-    fragments = ["token", "PassWord", "api_key", "apikey", "=", ": ", '"', " ", "😀", "AKIA", "QX7Z" * 2, "0af3" * 4, "x"]
+    fragments = ["token", "PassWord", "api_key", "apikey", "=", ": ", '"', " ", "😀", "x"]
+    fragments += ["AKIA", "QX7Z" * 2, "0af3" * 4]
     texts = [*odd_texts, "secret: token: abcdefghij", "toKen=abcdefghij", "İİİ passwd=12345678"]
     texts += ["." * edge + "AKIAQX7ZQX7ZQX7Z" for edge in range(4_092, 4_098)]
     texts += ["".join(dice.choices(fragments, k=dice.randint(1, 30))) for _ in range(800)]
