@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet to shared storage and read back."""
+    """Apply the stages to the folder's `documents`. Each result is stored as Parquet and read back."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
