@@ -71,7 +71,7 @@ def _extensions(frequent: DataFrame) -> DataFrame:
     split = frequent.selectExpr("slice(tags, 1, size(tags) - 1) AS stem", "element_at(tags, -1) AS last")
     siblings = split.join(split.withColumnRenamed("last", "added"), "stem").where("last < added")
     joined = siblings.selectExpr("concat(stem, array(last, added)) AS candidate")
-    subsets = joined.selectExpr("candidate", "explode(transform(candidate, tag -> array_remove(candidate, tag))) AS tags")
+    subsets = joined.selectExpr("*", "explode(transform(candidate, tag -> array_remove(candidate, tag))) AS tags")
     supported = subsets.join(frequent, "tags", "left_semi").groupBy("candidate").count()
     return supported.where("count = size(candidate)").selectExpr("candidate AS tags")
 

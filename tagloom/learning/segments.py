@@ -1,7 +1,7 @@
 """Customer segments by k-means over the profiles.
 
-The start is k-means|| (Bahmani et al., 2012): a few passes draw candidates from all customers, each in proportion to its
-squared distance from those drawn so far, so even a tiny, distant segment is found. The draws are hashes of the ids.
+The start is k-means|| (Bahmani et al., 2012): a few passes draw candidates from all customers, each in proportion to
+its squared distance from those drawn so far, so even a tiny, distant segment is found. The draws are hashes of the ids.
 MLlib draws by partition, and would renumber and redraw the segments whenever the data is split differently.
 """
 

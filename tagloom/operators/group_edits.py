@@ -78,7 +78,8 @@ def without_overtaken_cells(edits: DataFrame, groups: DataFrame, newest: DataFra
         overtaken = F.struct(*UPLOAD) < F.col("_newest")[cell].dropFields("value")
         return F.when(overtaken, F.col("_stored")[cell]).otherwise(F.col(cell))
 
-    return edits.join(known, GROUP, "left").withColumns({cell: effective(cell) for cell in cells}).select(*edits.columns)
+    paired = edits.join(known, GROUP, "left")
+    return paired.withColumns({cell: effective(cell) for cell in cells}).select(*edits.columns)
 
 
 def merge_edits(groups: DataFrame, edits: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ _ADOPTED = "adopted"
 
 @dataclass(frozen=True)
 class Erasure:
-    """The parts of each table that were `rewritten`, and the `stale` folders of older versions that are left to purge."""
+    """The parts of each table that were `rewritten`, and the `stale` folders that are left to purge."""
 
     rewritten: dict[str, list[str]]
     stale: list[str]

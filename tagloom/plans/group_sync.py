@@ -38,7 +38,7 @@ class SyncReport:
 
 
 def load_sheet(spark: SparkSession, path: str, object_name: str, received_at: datetime | None = None) -> DataFrame:
-    """A headed six-column CSV sheet as one upload. By default it is dated by its file, so a retry is the same upload."""
+    """A headed six-column CSV sheet as one upload. By default its file dates it, so a retry is the same upload."""
     rows = read_group_upload(spark, path)
     if received_at is None:
         received_at = RunTime(max((file.modified for file in Folder(spark, path).files()), default=0)).instant

@@ -133,5 +133,5 @@ def review_copy_drafts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reviewed(data: Dataset, copy: DataFrame) -> DataFrame:
     table = Store.scratch(data).table("screened_copy", partition_by="verdict")
     table.replace(compliance.review_copy(copy, data.marketing_groups, data.compliance_checks))
-    failed = F.col("failed_checks").cast("array<string>")
-    return lists_as_text(table.read().withColumns({"failed_checks": failed, "held_back": F.expr("verdict != 'approved'")}))
+    screened = table.read().withColumn("failed_checks", F.col("failed_checks").cast("array<string>"))
+    return lists_as_text(screened.withColumn("held_back", F.col("verdict") != "approved"))

@@ -42,9 +42,8 @@ def process_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
         local_table(spark, runs, "exec_date string, feed_received_at timestamp, uploads_taken bigint")
         .join(logged, "exec_date", "left")
         .join(store.run_status.read(), "exec_date", "left")
-        .selectExpr(
-            "exec_date", "group_uuid", "coalesce(count, 0) AS logged_rows", "feed_received_at", "uploads_taken", "status"
-        )
+        .withColumn("logged_rows", F.expr("coalesce(count, 0)"))
+        .select("exec_date", "group_uuid", "logged_rows", "feed_received_at", "uploads_taken", "status")
     )
 
 

@@ -45,6 +45,6 @@ ERASURE_COUNTS = """
     marked AS (
         SELECT *, cust_uuid IS NOT NULL AND cust_uuid NOT IN (FROM present) AND EXISTS (FROM present) AS departed
         FROM dated)
-    SELECT table_name, exec_date, count(*) FILTER (NOT departed) AS kept_rows, count(*) FILTER (departed) AS erased_rows,
-        count(DISTINCT cust_uuid) FILTER (departed) AS erased_customers
+    SELECT table_name, exec_date, count(*) FILTER (NOT departed) AS kept_rows,
+        count(*) FILTER (departed) AS erased_rows, count(DISTINCT cust_uuid) FILTER (departed) AS erased_customers
     FROM marked GROUP BY ALL"""

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import incidence
 
-# A batch is halved, and the product of a single long list taken in bands, until the matrices fit this many cells. Counts
-# below it are also exact in 32-bit floats.
+# A batch is halved, and the product of a single long list taken in bands, until the matrices fit this many cells.
+# Counts below it are also exact in 32-bit floats.
 _MAX_CELLS = 2**24
 
 

@@ -95,7 +95,8 @@ def load_feed_files(
     """Check and parse feed files in one pass over their text, staging the result as Parquet.
 
     Lines end at a line feed, with or without a carriage return before it. A file's first line is its header, and is
-    malformed only if blank. With `by`, records and counts are labelled by their folder `<by>=<value>` below `base_path`.
+    malformed only if blank. With `by`, records and counts are labelled by their folder `<by>=<value>` below
+    `base_path`.
     """
     reader = spark.read.options(**({"basePath": base_path} if base_path else {}))
     lines = reader.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 
 
 class File(NamedTuple):
-    """A file's full `path`, its `name` below the listed folder, its size, and when it was `modified` in microseconds."""
+    """A file's full `path`, its `name` below the listed folder, its size, and when it was `modified` in micros."""
 
     path: str
     name: str

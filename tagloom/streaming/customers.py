@@ -113,7 +113,7 @@ class TagChanges:
         compared = checkpointed(rows.withColumn("tags", tag_set("tags")).withColumns(neighbours))
         days = [day for day in emitted | due if day >= min(due)]
         differences = "stack(2, 'gained', array_except(tags, before), 'lost', array_except(before, tags))"
-        events = on_days(compared, days).selectExpr("exec_date", "cust_uuid", f"{differences} AS (change_kind, changed)")
+        events = on_days(compared, days).selectExpr("*", f"{differences} AS (change_kind, changed)")
         self._events().replace_partitions(events.withColumn("tag", F.explode("changed")), days)
         known.replace(compared.where("next_date IS NULL"), notes={"emitted": emitted | due})
 

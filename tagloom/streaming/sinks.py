@@ -72,7 +72,7 @@ class Archive:
 
 
 def in_slots(rows: DataFrame, width: int, start: Column | str, end: Column | str | None = None) -> DataFrame:
-    """Repeat each row for every `slot` of `width` microseconds from instant `start` to `end`; its day is the `period`."""
+    """Repeat each row for every `slot` of `width` microseconds from `start` to `end`; its day is the `period`."""
     slots = (time_slot(instant, width) for instant in (start, start if end is None else end))
     slotted = rows.withColumn("slot", F.explode(F.sequence(*slots, F.lit(width))))
     return slotted.withColumn("period", business_day(F.timestamp_micros("slot")))

@@ -63,7 +63,8 @@ def test_files_under_recurring_names_are_each_taken_once_and_not_before_they_lan
     land_feed(landing, MORNING, "a")
     land_sheet(landing, MORNING, "MY_3C")
     land_sheet(landing, MORNING + 2 * DAY, "I_FA")
-    assert [run(MORNING + shift) for shift in (-HOUR, HOUR, HOUR, DAY)] == [(0, False), (1, True), (0, False), (0, False)]
+    taken = [run(MORNING + shift) for shift in (-HOUR, HOUR, HOUR, DAY)]
+    assert taken == [(0, False), (1, True), (0, False), (0, False)]
     land_feed(landing, MORNING + 2 * DAY, "b")
     assert run(MORNING + 2 * DAY) == (1, True)
     land_feed(landing, MORNING + 2 * DAY + HOUR, None)
@@ -75,12 +76,12 @@ def test_files_under_recurring_names_are_each_taken_once_and_not_before_they_lan
     assert rows_of(store.group_change_log.read(), "object_name") == {("groups/master [1].csv",): 2}
 
 
-@pytest.mark.parametrize(("stopped_table", "allowed"), [("marketing_groups", 0), ("assignment_log", 0), ("run_status", 1)])
-def test_a_retry_after_a_stop_loses_no_file_and_applies_none_twice(store, landing, run, stopped_table, allowed):
+@pytest.mark.parametrize(("stopped", "allowed"), [("marketing_groups", 0), ("assignment_log", 0), ("run_status", 1)])
+def test_a_retry_after_a_stop_loses_no_file_and_applies_none_twice(store, landing, run, stopped, allowed):
     land_feed(landing, MORNING, "a")
     land_sheet(landing, MORNING, "MY_3C")
     with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        stop_before_commits_to(patch, stopped_table, allowed)
+        stop_before_commits_to(patch, stopped, allowed)
         run(MORNING + HOUR)
     run(MORNING + 2 * HOUR)
     assert rows_of(store.assignment_log.read(), "cust_uuid", "group_uuid") == expect(("a", "g"))
@@ -103,7 +104,8 @@ def test_a_stopped_erasure_is_finished_and_leaves_other_days_untouched(spark, ta
         discard_scratch(spark, folder)
     for erased in (store.customer_tags, store.assignments, store.assignment_log):
         every_file = spark.read.option("recursiveFileLookup", True).parquet(erased.path)
-        assert rows_of(erased.read(), "cust_uuid") == rows_of(every_file, "cust_uuid") == expect(*zip(["X", None, "kept"]))
+        assert rows_of(erased.read(), "cust_uuid") == expect(("X",), (None,), ("kept",))
+        assert rows_of(every_file, "cust_uuid") == expect(("X",), (None,), ("kept",))
     assert store.feature_scores.read().isEmpty()
     assert store.customer_tags.read(["20250307"]).inputFiles() == untouched
     again = erase_customers(store, ids)
@@ -115,8 +117,8 @@ def test_adopted_rows_are_erased_without_touching_their_files(awkward, store, ta
     erase_customers(store, table("cust_uuid string", ("c1",)))
     for name in ("customer_tags", "assignment_log"):
         original = getattr(awkward, name)
-        assert not original.where("cust_uuid = 'c1'").isEmpty()
-        assert rows_of(getattr(store, name).read(), *original.columns) == rows_of(original.where("NOT cust_uuid <=> 'c1'"))
+        others = rows_of(original.where("NOT cust_uuid <=> 'c1'"))
+        assert rows_of(getattr(store, name).read(), *original.columns) == others != rows_of(original)
 
 
 def test_only_scratch_of_this_run_can_be_discarded(spark, tmp_path):

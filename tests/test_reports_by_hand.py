@@ -30,7 +30,7 @@ def folder(spark, table, tmp_path_factory):
     tables = {
         "run_status": table(schemas.RUN_STATUS, (D1, True), (D2, False), (D3, True), (D4, True), (D5, False)),
         "customer_tags": table(
-            schemas.CUSTOMER_TAGS, *((name, tags, day) for day, rows in snapshots.items() for name, tags in rows.items())
+            schemas.CUSTOMER_TAGS, *((*row, day) for day, rows in snapshots.items() for row in rows.items())
         ),
         "marketing_groups": groups_of(spark, g1=[A, B], g2=[A], g3=[B, C, FOOD], g4=[], g5=["typo", "I_FA"]),
         "tag_rules": table(schemas.TAG_RULES, (A, 500, True), (B, 500, True), (C, 500, False), (FOOD, 500, True)),
