@@ -48,7 +48,7 @@ class TrigramIndex:
     def candidates(self, queries: Mapping[str, Query]) -> DataFrame:
         """Per `block` with any candidate, a column for each query with the bitmap of the documents that meet it.
 
-        Only the postings of the mentioned trigrams are read. Every query must mention one.
+        The postings are filtered to the mentioned trigrams as they are read. Every query must mention one.
         """
         trigrams = sorted(set().union(*(query.trigrams() for query in queries.values())))
         postings = self.spark.read.schema("trigram binary, block bigint, holders bigint").parquet(self.folder)
