@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions.tags import joined, or_empty
 from tagloom.operators.matching import NO_GROUP
+from tagloom.scaling.skew import join_spreading_hot_keys
 
 LOG_COLUMNS = ("create_datetime", "cust_uuid", "cust_tags", "group_uuid", "group_tags")
 
@@ -23,8 +24,8 @@ def with_audit_tags(assigned: DataFrame, groups: DataFrame) -> DataFrame:
 
 def enrich_assignments(assignments: DataFrame, snapshot: DataFrame, groups: DataFrame, minute: Column) -> DataFrame:
     """Log rows for bare assignments, with the customers' tags looked up in one day's snapshot."""
-    tags = snapshot.select("cust_uuid", "tags")
-    tagged = assignments.drop("tags", "group_tags").join(tags, "cust_uuid", "left")
+    tags = snapshot.where("cust_uuid IS NOT NULL").select("cust_uuid", "tags")
+    tagged = join_spreading_hot_keys(assignments.drop("tags", "group_tags"), tags, ["cust_uuid"], "left")
     return with_audit_tags(tagged, groups).withColumn("create_datetime", minute).select(*LOG_COLUMNS)
 
 

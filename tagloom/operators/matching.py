@@ -2,32 +2,34 @@
 
 Both sides are compared as tag sets: trimmed, distinct and case-sensitive. There are two plans with the same result.
 
-* A catalogue within the checked limits goes to the tasks as a tag-by-group matrix. Each batch of customers is matched
-  by one matrix product where it lies: no shuffle, and no row per customer and group.
+* A catalogue within the checked limit goes to the tasks as a sparse tag-by-group matrix. Each batch of customers is
+  matched by a matrix product where it lies: no shuffle, and no row per customer and group.
 * Any larger catalogue is joined on the tag. Every tag is a hot key, so the join is salted.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagloom.functions.matrices import incidence, list_lengths, to_lists, top_cells
 from tagloom.functions.tags import tag_set
 from tagloom.functions.text import WHITE_SPACE, fingerprint, or_blank
-from tagloom.scaling.bounded import collect_if_small
 from tagloom.scaling.skew import join_spreading_hot_keys, shuffle_tasks
 
 # The group of a customer who shares no tag with any group.
 NO_GROUP = ""
 
-# The matrix plan is used up to this many listed tags and matrix cells (16 MB).
-MAX_LISTED_TAGS = 100_000
-MAX_MATRIX_CELLS = 4_000_000
+# The matrix plan is used up to this many listed tags. A task holds this many cells of the matrix (64 MB) at a time.
+MAX_LISTED_TAGS = 1_000_000
+MAX_MATRIX_CELLS = 16_000_000
 
 _CELLS_PER_STEP = 250_000
 _MAX_SALTS = 256
@@ -67,9 +69,10 @@ class GroupMatcher:
 
     def __init__(self, groups: DataFrame, max_listed_tags: int = MAX_LISTED_TAGS):
         self._catalogue = group_tag_sets(groups)
-        listed = collect_if_small(self._catalogue.select("group_uuid", F.explode_outer("group_tags")), max_listed_tags)
-        self.has_groups = listed != []
-        self._matrix = _GroupMatrix.if_small(listed) if listed else None
+        entries = self._catalogue.select("group_uuid", F.explode_outer("group_tags").alias("tag"))
+        listed = entries.limit(max_listed_tags + 1).toArrow()
+        self.has_groups = len(listed) > 0
+        self._matrix = _GroupMatrix.of(listed) if 0 < len(listed) <= max_listed_tags else None
 
     def with_matches(self, customers: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
         """Add `matches`: a list, possibly empty, of `group_uuid`, `tag_overlap` and the group's `tag_count`."""
@@ -120,29 +123,29 @@ def best_group(pairs: DataFrame, by: Sequence[str] = ("cust_uuid",)) -> DataFram
 
 @dataclass(frozen=True)
 class _GroupMatrix:
-    """Which group lists which tag. Groups are in id order, so the first of equal scores wins the tie."""
+    """Which group lists which tag: the `listers` of tag `n` lie between `bounds[n]` and `bounds[n + 1]`.
+
+    Groups are in id order, so the first of equal scores wins the tie.
+    """
 
     ids: pa.Array
+    sizes: np.ndarray
     tags: pa.Array
-    lists: np.ndarray
+    bounds: np.ndarray
+    listers: np.ndarray
 
     @classmethod
-    def if_small(cls, listed: list[Row]) -> "_GroupMatrix | None":
-        ids = {group: n for n, group in enumerate(sorted({group for group, _ in listed}))}
-        tags = {tag: n for n, tag in enumerate(sorted({tag for _, tag in listed if tag is not None}))}
-        if len(ids) * len(tags) > MAX_MATRIX_CELLS:
-            return None
-        lists = np.zeros((len(tags), len(ids)), dtype=np.float32)
-        for group, tag in listed:
-            if tag is not None:
-                lists[tags[tag], ids[group]] = 1
-        return cls(pa.array(list(ids), pa.string()), pa.array(list(tags), pa.string()), lists)
+    def of(cls, listed: pa.Table) -> "_GroupMatrix":
+        ids = pc.unique(listed["group_uuid"]).sort()
+        listed = listed.drop_null().sort_by("tag")
+        tags, counts = pc.value_counts(listed["tag"]).flatten()
+        listers = pc.index_in(listed["group_uuid"], ids).to_numpy()
+        return cls(ids, np.bincount(listers, minlength=len(ids)), tags, np.append(0, np.cumsum(counts)), listers)
 
     def matches(self, customers: pa.Array, criteria: Criteria) -> pa.Array:
-        sizes = self.lists.sum(axis=0, dtype=np.int64)
         pieces = []
         for overlap, customer, group in self._select(customers, criteria):
-            fields = [self.ids.take(group), overlap[customer, group].astype(np.int64), sizes[group]]
+            fields = [self.ids.take(group), overlap[customer, group].astype(np.int64), self.sizes[group]]
             found = pa.StructArray.from_arrays(fields, ["group_uuid", "tag_overlap", "tag_count"])
             pieces.append(to_lists(found, np.bincount(customer, minlength=len(overlap))))
         return pa.concat_arrays(pieces)
@@ -152,12 +155,9 @@ class _GroupMatrix:
 
     def _select(self, customers: pa.Array, criteria: Criteria) -> Iterator[tuple[np.ndarray, ...]]:
         """For a few customers at a time: their overlap with every group, and the rows and columns of the matches."""
-        sizes = self.lists.sum(axis=0, dtype=np.float64)
+        sizes = self.sizes.astype(np.float64)
         needed = np.ceil(np.maximum(sizes * criteria.min_share, sizes - criteria.max_missing)).astype(np.float32)
-        step = max(16, _CELLS_PER_STEP // max(self.lists.shape))
-        for start in range(0, max(len(customers), 1), step):
-            some = customers.slice(start, step)
-            overlap = incidence(some, self.tags, WHITE_SPACE) @ self.lists
+        for some, overlap in self._overlaps(customers):
             score = overlap * (overlap >= needed)
             if criteria.relative:
                 score = score / np.maximum(list_lengths(some)[:, None] + sizes - overlap, 1)
@@ -165,6 +165,24 @@ class _GroupMatrix:
                 score *= score == score.max(axis=1, keepdims=True)
             yield overlap, *(np.nonzero(score > 0) if criteria.top is None else top_cells(score, criteria.top))
 
+    def _overlaps(self, customers: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+        """Only the rows of the tags that these customers hold are made dense, and in bands if they are too many."""
+        entries = pc.utf8_trim(pc.unique(customers.flatten()), WHITE_SPACE)
+        held = np.flatnonzero(pc.is_in(self.tags, entries))
+        bands = list(batched(held.tolist(), max(MAX_MATRIX_CELLS // len(self.ids), 1))) or [()]
+
+        @lru_cache(maxsize=1)
+        def dense(band: tuple[int, ...]) -> tuple[pa.Array, np.ndarray]:
+            lists = np.zeros((len(band), len(self.ids)), dtype=np.float32)
+            for row, tag in enumerate(band):
+                lists[row, self.listers[self.bounds[tag] : self.bounds[tag + 1]]] = 1
+            return self.tags.take(np.array(band, int)), lists
+
+        step = max(16, _CELLS_PER_STEP // max(len(bands[0]), len(self.ids)))
+        for start in range(0, max(len(customers), 1), step):
+            some = customers.slice(start, step)
+            yield some, reduce(np.add, (incidence(some, tags, WHITE_SPACE) @ rows for tags, rows in map(dense, bands)))
+
 
 def _matrix_input(criteria: Criteria) -> Column:
     # Tasks clean the entries themselves, but a relative score also needs the size of the cleaned set.

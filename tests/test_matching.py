@@ -65,11 +65,14 @@ def test_no_groups_give_no_rows_but_groups_without_tags_leave_everyone_unmatched
     assert rows_of(assigned, "group_uuid", "tag_overlap") == expect(("", 0))
 
 
-def test_a_catalogue_too_large_for_the_matrix_is_joined(spark, table):
-    groups = spark.range(2100).selectExpr("concat('g', id) AS group_uuid", "array(concat('T', id), 'common') AS tags")
-    assigned = matching.assign_groups(table(CUSTOMERS, ("a", ["T77", "common"]), ("b", ["common"]), ("c", [])), groups)
-    assert "ArrowEvalPython" not in assigned._jdf.queryExecution().toString()
-    assert rows_of(assigned.drop("tags")) == expect(("a", "g77", 2), ("b", "g0", 1), ("c", "", 0))
+@both_plans
+def test_a_catalogue_of_more_cells_than_a_task_holds_is_matched_in_bands_or_joined(spark, table, limit):
+    groups = spark.range(4100).selectExpr("concat('g', id) AS group_uuid", "array(concat('T', id), 'common') AS tags")
+    nearly_all = ["common", *(f"T{n}" for n in range(1, 4100))]
+    customers = table(CUSTOMERS, ("a", ["T77", "common"]), ("b", ["common"]), ("c", []), ("d", nearly_all))
+    assigned = GroupMatcher(groups, limit).assign(customers).select("cust_uuid", "group_uuid", "tag_overlap")
+    assert ("ArrowEvalPython" in assigned._jdf.queryExecution().toString()) == (limit > 0)
+    assert rows_of(assigned) == expect(("a", "g77", 2), ("b", "g0", 1), ("c", "", 0), ("d", "g1", 2))
 
 
 def test_the_best_of_the_scored_pairs_is_the_assignment(spark, table):
