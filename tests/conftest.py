@@ -14,11 +14,12 @@ from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[4]",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
         # Thousands of tiny jobs finish sooner without the optimizing compiler and the local file system's slow renames.
