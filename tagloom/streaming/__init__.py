@@ -2,4 +2,5 @@
 
 Each job has `writer`, which takes its input streams and returns a writer for the caller to trigger and start,
 and `read`, which returns the table so far. None drops a row for being late, and all can be stopped and restarted.
+What they remember lies in tables of the store, never in the executors' memory.
 """

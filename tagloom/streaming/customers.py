@@ -2,31 +2,30 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tagloom import schemas
-from tagloom.feed_layout import ID_COLUMN, TAG_NAMES
+from tagloom.feed_layout import ID_COLUMN
 from tagloom.functions.tags import tag_set
 from tagloom.operators.matching import Criteria, GroupMatcher
 from tagloom.operators.snapshots import on_days
 from tagloom.operators.tagging import TagBits, earning_conditions, lowest_thresholds
-from tagloom.scaling.bounded import list_periods
+from tagloom.scaling.bounded import broadcast_if_few, list_periods
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.store import Store
 from tagloom.sources.table import Table
-from tagloom.streaming.sinks import Archive, FoldedTable, batch_writer, keep_state_on_disk
+from tagloom.streaming.sinks import Archive, FoldedTable, batch_writer
 
 
 @dataclass(frozen=True)
 class LiveSegments:
     """Every customer's tags and group, from their rows in the newest delivery that has any.
 
-    The state holds when each tag was last earned and when the customer was last seen; they hold the tags for which the
-    two agree. Both are maxima, so rows may come in any order and any number of times.
+    The stored table is the only state. A micro-batch is merged with what it holds for the same customers from the same
+    or later deliveries, so rows may come in any order and any number of times.
     """
 
     store: Store
@@ -34,29 +33,33 @@ class LiveSegments:
     groups: DataFrame
 
     def writer(self, feed: DataFrame) -> DataStreamWriter:
-        """Follow a stream of feed rows. The state grows with the customers, so it is kept on disk."""
-        keep_state_on_disk(feed.sparkSession)
-        earns = earning_conditions(lowest_thresholds(self.rules))
-        # Tags without a rule have state too, so that the job can restart under other rules.
-        last_earned = (F.expr(f"max(IF({earns.get(tag, 'false')}, received_at, NULL)) AS {tag}") for tag in TAG_NAMES)
-        held = TagBits({tag: f"{tag} = received_at" for tag in earns})
-        customers = (
-            feed.where(F.col(ID_COLUMN).isNotNull())
-            .groupBy(F.col(ID_COLUMN).alias("cust_uuid"))
-            .agg(F.max("received_at").alias("received_at"), *last_earned)
-            .select("cust_uuid", "received_at", *held.words())
-        )
-        return batch_writer(customers, self.store, "live_segments", partial(self._upsert, held))
+        """Follow a stream of feed rows."""
+        return batch_writer(feed.where(F.col(ID_COLUMN).isNotNull()), self.store, "live_segments", self._upsert)
 
     def read(self) -> DataFrame:
         """`cust_uuid`, `received_at`, `tags` and `group_uuid`, which is null without tags or without groups."""
         return self._table().read().drop("batch_id")
 
-    def _upsert(self, held: TagBits, customers: DataFrame, batch_id: int) -> None:
+    def _upsert(self, feed: DataFrame, batch_id: int) -> None:
+        folded, earned = self._table(), TagBits(earning_conditions(lowest_thresholds(self.rules)))
+        tagged = feed.groupBy(F.col(ID_COLUMN).alias("cust_uuid"), "received_at").agg(*earned.aggregates())
+        arrived = checkpointed(tagged.select("cust_uuid", "received_at", earned.tags().alias("tags")))
+        count, oldest = arrived.selectExpr("count(*)", "unix_micros(min(received_at))").first()
+        if not count:
+            return
+        recent = folded.table.read().where(F.col("received_at") >= F.timestamp_micros(F.lit(oldest)))
+        known = recent.join(broadcast_if_few(arrived.select("cust_uuid"), count), "cust_uuid", "left_semi")
+        customers = (
+            arrived.unionByName(known.select(*arrived.columns))
+            .selectExpr("*", "received_at = max(received_at) OVER (PARTITION BY cust_uuid) AS is_newest")
+            .where("is_newest")
+            .groupBy("cust_uuid", "received_at")
+            .agg(F.expr("sort_array(array_distinct(flatten(collect_list(tags)))) AS tags"))
+        )
         matcher = GroupMatcher(self.groups)
         group = f"IF(size(tags) > 0 AND {matcher.has_groups}, coalesce(get(matches, 0).group_uuid, ''), NULL)"
-        matched = matcher.with_matches(checkpointed(customers).withColumn("tags", held.tags()), Criteria(top=1))
-        self._table().add(matched.selectExpr("*", f"{group} AS group_uuid", f"{batch_id} AS batch_id"), batch_id)
+        matched = matcher.with_matches(customers, Criteria(top=1))
+        folded.add(matched.selectExpr("*", f"{group} AS group_uuid", f"{batch_id} AS batch_id"), batch_id)
 
     def _table(self) -> FoldedTable:
         def newest(rows: DataFrame) -> DataFrame:

@@ -40,6 +40,7 @@ def replay_with_a_crash(monkeypatch):
             patch.setattr(DataStreamWriter, "foreachBatch", crashing_foreach_batch)
             replay(job.store, job.writer, **inputs)
         replay(job.store, job.writer, **{name: [instalments[0].limit(0)] for name, instalments in inputs.items()})
+        assert not list(Path(job.store.path("_streams")).glob("*/state"))
         return job.read()
 
     return run
@@ -52,8 +53,6 @@ def test_a_delivery_may_span_batches_and_an_older_one_never_wins(spark, store, r
     assert rows_of(replay_with_a_crash(job, feed=[feed_of(spark, first), feed_of(spark, second)])) == expect(
         ("a", MORNING + HOUR, ("MY_3C", "MY_CVS"), "g"), ("b", MORNING + HOUR, (), None)
     )
-    state_files = {file.suffix for file in Path(store.path("_streams/live_segments/state")).rglob("*")}
-    assert ".changelog" in state_files and ".delta" not in state_files
 
 
 def test_a_row_repeated_in_a_later_batch_counts_once(awkward, store, replay_with_a_crash):
@@ -130,7 +129,7 @@ def test_a_day_that_is_completed_after_it_arrived_emits_its_events_once(store, t
     assert rows_of(job.read()) == expect(("2", "c", "I_DONTMKT", "gained"), ("3", "c", "A", "lost"))
 
 
-def test_a_batch_of_one_row_adds_only_its_own_evidence_and_result_and_no_state(spark, store, table):
+def test_a_batch_of_one_row_adds_only_its_own_evidence_and_result(spark, store, table):
     def rows_on_disk(name):
         return spark.read.option("recursiveFileLookup", True).parquet(store.path(name)).count()
 
@@ -141,4 +140,3 @@ def test_a_batch_of_one_row_adds_only_its_own_evidence_and_result_and_no_state(s
 
     assert rows_of(job.read().where("NOT missed"), "request_id") == expect((8,))
     assert (rows_on_disk("request_evidence"), rows_on_disk("request_deadlines")) == (50 + 2, 50 + 1)
-    assert not Path(store.path("_streams/request_deadlines/state")).exists()
