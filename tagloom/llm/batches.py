@@ -1,11 +1,14 @@
 """Texts as byte arrays inside a task, and a shuffle for records too small to be worth a row each."""
 
+import pickle
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 class Texts(NamedTuple):
@@ -21,6 +24,19 @@ class Texts(NamedTuple):
         return self.rows["doc_id"].to_numpy()
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value of bounded size together with its class, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Texts]:
     """Cut batches with a non-null `text` into slices of about `size` bytes, which bounds a task's working memory."""
     for batch in batches:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from tagloom.llm.batches import parcel_schema, parcels, run_bounds, scrambled, text_slices, unpack
+from tagloom.llm.batches import broadcast, parcel_schema, parcels, run_bounds, scrambled, text_slices, unpack
 from tagloom.llm.components import smallest_reachable
 from tagloom.llm.corpus import documents
 from tagloom.llm.crowding import LOCAL_REPEATS, crowded_keys, destinations, local_repeats, tally
@@ -126,8 +126,7 @@ class _Join:
         """The ranks of each representative's shared shingles, and its cells. Sets with too few to link are left out."""
         total = survey.agg(F.sum("size")).first()[0] or 0
         buckets = max(math.ceil(total / self.limits.shingles_per_task), shuffle_tasks(texts))
-        found = crowded_keys(survey.select(F.inline("repeats")), self.limits.crowded)
-        crowded = texts.sparkSession.sparkContext.broadcast(found)
+        crowded = broadcast(texts.sparkSession, crowded_keys(survey.select(F.inline("repeats")), self.limits.crowded))
 
         def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for some in text_slices(batches, _SLICE_BYTES):
