@@ -1,8 +1,8 @@
 """Harmonic packing of tokenized documents into training sequences (Lee and Lee, 1985).
 
-A piece longer than capacity / (k + 1) and at most capacity / k is of class k, and a sequence of that class takes exactly
-k pieces. No piece is ever compared with another, so every task packs its own rows in one pass, with one open sequence
-per class and no shuffle.
+A piece longer than capacity / (k + 1) and at most capacity / k is of class k, and a sequence of that class takes
+exactly k pieces. No piece is ever compared with another, so every task packs its own rows in one pass, with one open
+sequence per class and no shuffle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tagloom.llm.batches import text_slices
+from tagloom.llm.batches import broadcast, text_slices
 from tagloom.llm.corpus import text_or_empty
 from tagloom.llm.tokenizing import WordwiseEncoder, read_vocabulary
 
@@ -122,18 +122,17 @@ def pack_documents(
     32-bit numbers; `sequence_id`, the `offset` there and the sequence's `size_class`. Sequence ids are unique but not
     consecutive, and follow the partitioning of `docs`.
 
-    Every row is packed: repeated rows as often as they occur, since a mix repeats documents on purpose, and rows without
-    an id under a null id. A null or empty text is just `end_id`, a long one fills as many sequences as it needs. Other
-    columns are ignored, and no rows give no pieces.
+    Every row is packed: repeated rows as often as they occur, since a mix repeats documents on purpose, and rows
+    without an id under a null id. A null or empty text is just `end_id`, a long one fills as many sequences as it
+    needs. Other columns are ignored, and no rows give no pieces.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
+    # A Python worker keeps a broadcast value between tasks, and with it the words that the encoder has learnt.
+    encoder = broadcast(docs.sparkSession, WordwiseEncoder(read_vocabulary(tokenizer_file)))
 
     def tokenized(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = None
         ending = np.array([end_id], "<u4").tobytes()
         for texts in text_slices(batches, _SLICE_BYTES):
-            encoder = encoder or WordwiseEncoder(vocabulary.value)
-            ids, bounds = encoder.encode(texts)
+            ids, bounds = encoder.value.encode(texts)
             for doc_id, own in zip(texts.rows["doc_id"].to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
                 yield Piece(doc_id, 0, len(own) + 1, len(own) + 1, own.tobytes() + ending)
 

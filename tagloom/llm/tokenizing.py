@@ -2,6 +2,7 @@
 
 import json
 import os
+from functools import cached_property
 from itertools import batched, chain
 from pathlib import Path
 
@@ -14,8 +15,8 @@ from tagloom.llm.batches import Texts, binary_array, expand_ranges, offsets_of
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
-# Words whose ids a task remembers, at some 50 bytes each. Beyond that it starts afresh.
-_REMEMBERED_WORDS = 1_000_000
+# Words whose ids an encoder remembers, at some 40 bytes each. Beyond that it starts afresh.
+_REMEMBERED_WORDS = 1_500_000
 _WORDS_PER_CALL = 2_000
 
 
@@ -27,22 +28,32 @@ def read_vocabulary(path: str | None = None) -> str:
 class WordwiseEncoder:
     """Gives exactly the tokenizer's ids, but asks it only once for each distinct word.
 
-    A byte-level tokenizer never lets a token run from a visible character into a following space, so texts can be cut
-    there. Any other tokenizer is given whole texts.
+    A byte-level tokenizer never lets a token run over the edge of a word, so texts can be cut there. Any other
+    tokenizer is given whole texts.
     """
 
     def __init__(self, vocabulary: str):
+        settings = json.loads(vocabulary)
+        self._vocabulary = vocabulary
+        self._cuts_words = _cuts_words(settings)
+        added = [np.frombuffer(token["content"].encode(), np.uint8) for token in settings["added_tokens"]]
+        self._inseparable = {(data[cut - 1], data[cut]) for data in added for cut in np.flatnonzero(_word_edges(data))}
+        self._forget()
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
         # Spark already runs a task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._cuts_at_spaces = _cuts_at_spaces(json.loads(vocabulary))
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._forget()
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds of each text among them."""
-        is_cut = _spaces_after_words(texts.data) if self._cuts_at_spaces else np.zeros(len(texts.data) + 1, bool)
+        is_cut = _word_edges(texts.data) if self._cuts_words else np.zeros(len(texts.data) + 1, bool)
+        for before, after in self._inseparable:
+            is_cut[1:-1] &= (texts.data[:-1] != before) | (texts.data[1:] != after)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         coded = binary_array(texts.data, cuts).dictionary_encode()
@@ -78,21 +89,29 @@ class WordwiseEncoder:
         self._bounds = np.zeros(1, np.int64)
 
 
-def _cuts_at_spaces(settings: dict) -> bool:
+def _cuts_words(settings: dict) -> bool:
     splitter = settings.get("pre_tokenizer") or {}
     return (
         settings.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(added["rstrip"] or " " in added["content"] for added in settings.get("added_tokens", []))
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in settings["added_tokens"])
     )
 
 
-def _spaces_after_words(data: np.ndarray) -> np.ndarray:
-    """Marks each space after a visible ASCII character or one from U+00C0 to U+07FF, none of which is white space."""
-    visible = (data > 0x20) & (data < 0x80)
-    visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """Marks places where the byte-level pre-tokenizer cuts, and would treat both sides alike if they stood alone.
+
+    These are: after a visible character, a space or line feed; after a letter, ASCII punctuation; and a visible
+    character after a lone line feed. Only ASCII and the accented Latin letters are told apart, by their bytes.
+    """
+    accented = np.zeros(len(data), bool)
+    accented[1:] = (data[:-1] == 0xC3) & (data[1:] | 0x20 != 0xB7)
+    letter = accented | ((data | 0x20) - np.uint8(ord("a")) < 26)
+    ascii_sign = (data > 0x20) & (data < 0x7F)
+    visible, line_feed = ascii_sign | accented, data == 0x0A
     marks = np.zeros(len(data) + 1, bool)
-    marks[1:-1] = visible[:-1] & (data[1:] == 0x20)
+    marks[1:-1] = visible[:-1] & ((data == 0x20) | line_feed)[1:] | letter[:-1] & (ascii_sign & ~letter)[1:]
+    marks[2:-1] |= visible[:-2] & line_feed[1:-1] & (ascii_sign | (data == 0xC3))[2:]
     return marks

@@ -39,9 +39,10 @@ def grouped(rows, key: str, order: str) -> dict:
 
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "a", "é", "漢", "😀", "'s", "'", "7", ".", " ", "　", "\x85", "<|endoftext|>"]
+FRAGMENTS += ["×", "÷", "Z", "[", "@", "`", "{", "ll", ".\n", "\r", "\x1c"]
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=1_000, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=4))
 def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(tokenizer, encoder, texts):
     (some,) = text_slices([pa.record_batch({"text": texts})], 1 << 20)
@@ -70,7 +71,8 @@ def test_the_largest_slack_cuts_only_what_fits_no_sequence():
 def test_odd_texts_come_back_from_their_sequences(corpus, odd_texts, file):
     path = os.path.join(os.environ["TOKENIZER_DIR"], file)
     pieces = pack_documents(corpus(*odd_texts), HarmonicPacker(128, 6, 2), path).checkpoint()
-    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assemble_sequences(pieces, 128).collect()}
+    assembled = assemble_sequences(pieces, 128).collect()
+    sequences = {row.sequence_id: np.frombuffer(row.token_ids, "<u4") for row in assembled}
     assert {len(ids) for ids in sequences.values()} == {128}
     by_document, tokenizer = grouped(pieces.collect(), "doc_id", "start"), Tokenizer.from_file(path)
     for doc_id, text in enumerate(odd_texts):
