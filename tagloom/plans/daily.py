@@ -21,7 +21,7 @@ from tagloom.operators.matching import assign_groups
 from tagloom.operators.scoring import score_features
 from tagloom.operators.tagging import tag_customers
 from tagloom.plans import status
-from tagloom.scaling.scratch import checkpointed
+from tagloom.scaling.scratch import stored
 from tagloom.sources.feed_csv import MalformedFeed, read_feature_feed
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
@@ -79,7 +79,7 @@ class DailyRun:
         final = [delivery for delivery in newest if delivery in self.deliveries]
 
         feed = in_deliveries(self.feed, self.deliveries)
-        assigned = checkpointed(segment(feed, self.rules, self.groups, by=["received_at"]))
+        assigned = stored(segment(feed, self.rules, self.groups, by=["received_at"]))
         days = stamp_deliveries(assigned, final)
         run_id = F.concat(F.lit(_RUN_PREFIX), F.unix_micros("received_at").cast("string"))
         runs = stamp_deliveries(assigned, self.deliveries).withColumn("run_id", run_id)
@@ -94,8 +94,8 @@ class DailyRun:
             store.feature_scores.replace(scores)
         store.customer_tags.replace_partitions(tags, [delivery.day for delivery in final])
         store.assignments.replace_partitions(assignments, [delivery.day for delivery in final])
-        stored = {*finished_deliveries(store), *self.deliveries}
-        attempts = [attempt for delivery, attempt in status.awaited_deliveries(store).items() if delivery in stored]
+        done = {*finished_deliveries(store), *self.deliveries}
+        attempts = [attempt for delivery, attempt in status.awaited_deliveries(store).items() if delivery in done]
         parts = [f"{_RUN_PREFIX}{delivery.micros}" for delivery in self.deliveries]
         sources = store.assignment_log.notes().get("sources", []) + ([self.source] if self.source else [])
         store.assignment_log.replace_partitions(log, parts, notes={"attempts": attempts, "sources": sources})

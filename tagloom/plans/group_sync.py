@@ -17,7 +17,8 @@ from tagloom.functions.business_time import business_minute
 from tagloom.operators import group_edits
 from tagloom.operators.attribution import SheetLocation, attribute_uploads, filter_upload_events
 from tagloom.operators.deliveries import RunTime
-from tagloom.operators.group_edits import UPLOAD
+from tagloom.operators.group_edits import GROUP, UPLOAD
+from tagloom.scaling.ordered import in_slices
 from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.files import Folder
 from tagloom.sources.sheets import read_group_upload
@@ -80,12 +81,14 @@ def sync_groups(
     elif not accepted:
         return SyncReport()
 
-    edits = group_edits.ordered_edits(uploads, groups, screened.where("NOT accepted"))
+    edits = group_edits.accepted_edits(uploads, groups, screened.where("NOT accepted"))
+    known = cell_history.read([previous]) if previous in cell_history.parts() else None
+    if known is not None:
+        edits = group_edits.without_overtaken_cells(edits, groups, known)
+    edits = in_slices(edits, [GROUP], UPLOAD)
     dated = group_edits.dated_cells(edits, groups)
-    if previous in cell_history.parts():
-        known = cell_history.read([previous])
+    if known is not None:
         dated = dated.unionByName(known, allowMissingColumns=True)
-        edits = checkpointed(group_edits.without_overtaken_cells(edits, groups, known))
     changes = checkpointed(group_edits.changed_cells(groups, edits))
     reports, trail, newest, merged = stage_together(
         (store.upload_reports, group_edits.upload_reports(screened, changes)),

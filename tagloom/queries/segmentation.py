@@ -19,7 +19,9 @@ def daily_segmentation(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store = Store.scratch(data, "run_status")
     daily.catch_up(store, data.feature_feed, data.tag_rules, data.marketing_groups)
-    return lists_as_text(store.assignments.read().select("exec_date", "cust_uuid", "tags", "group_uuid"))
+    tags = store.customer_tags.read().selectExpr("exec_date AS day", "cust_uuid AS customer", "tags")
+    days = store.assignments.read().join(tags, F.expr("exec_date = day AND cust_uuid <=> customer"))
+    return lists_as_text(days.select("exec_date", "cust_uuid", "tags", "group_uuid"))
 
 
 def segment_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def rematch_latest(spark: SparkSession, data_dir: str, run_time: datetime = RUN_
 def backfill_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign every completed day to the current groups, so that the days can be compared."""
     store = Store.scratch(Dataset(spark, data_dir), "customer_tags", "run_status", "marketing_groups")
-    return rematch.backfill_assignments(store).drop("tags")
+    return rematch.backfill_assignments(store)
 
 
 def latest_completed_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

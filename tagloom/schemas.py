@@ -8,7 +8,7 @@ FEED_LINES = "file_name string, received_at timestamp, line_no bigint, line_text
 TAG_RULES = "tag_name string, threshold bigint, enabled boolean"
 RUN_STATUS = "exec_date string, status boolean"
 CUSTOMER_TAGS = "cust_uuid string, tags array<string>, exec_date string"
-ASSIGNMENTS = "exec_date string, cust_uuid string, tags array<string>, group_uuid string, tag_overlap bigint"
+ASSIGNMENTS = "exec_date string, cust_uuid string, group_uuid string, tag_overlap bigint"
 CURRENT_TAGS = "cust_uuid string, first_date string, last_date string, tags array<string>"
 ASSIGNMENT_LOG = (
     "create_datetime string, cust_uuid string, cust_tags array<string>, group_uuid string, group_tags array<string>"

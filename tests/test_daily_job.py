@@ -27,9 +27,7 @@ FINAL_STATE = {
         ("a", ("MY_CVS",), "20250306"), (None, ("MY_3C",), "20250306"), ("b", ("MY_GAMING",), "20250307")
     ),
     "assignments": expect(
-        ("20250306", "a", ("MY_CVS",), "shops", 1),
-        ("20250306", None, ("MY_3C",), "tech", 1),
-        ("20250307", "b", ("MY_GAMING",), "", 0),
+        ("20250306", "a", "shops", 1), ("20250306", None, "tech", 1), ("20250307", "b", "", 0)
     ),
     "assignment_log": expect(
         ("202503060600", "a", ("MY_3C",), "tech", ("MY_3C",)),
