@@ -26,6 +26,7 @@ from tagloom.llm.anchors import find_anchors, seed_length
 from tagloom.llm.batches import (
     Texts,
     binary_array,
+    broadcast,
     expand_ranges,
     offsets_of,
     parcel_schema,
@@ -53,6 +54,11 @@ _CANDIDATE = np.dtype([*_EXTENT, ("crowded", "?")])
 _SEED = np.dtype([*_CANDIDATE.descr, ("seed", "<u4")])
 _LOCATED = np.dtype([*_CANDIDATE.descr, ("at", "<i8")])
 _SUFFIX = np.dtype([*_EXTENT, ("shared", "<i2")])
+
+# Spark gives every field of a row eight bytes, so these travel as one number each. A negative `ahead` marks a crowd.
+_PACKED_ANCHOR = np.dtype(_EXTENT[1:])
+_PACKED_SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
+
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.schema({"doc_id": pa.int64(), "n_bytes": pa.int64(), "removed": pa.list_(_SPAN), "kept": pa.binary()})
 
@@ -87,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLim
     candidates = stored(_repeated_anchors(texts, length, limits))
     holders, load = candidates.agg(F.count("*"), F.coalesce(F.sum("suffixes"), F.lit(0))).first()
     ranges = max(math.ceil(load / limits.suffixes_per_task), shuffle_tasks(texts))
-    splitters = docs.sparkSession.sparkContext.broadcast(sort.splitters(texts, candidates, holders, load, ranges))
+    splitters = broadcast(docs.sparkSession, sort.splitters(texts, candidates, holders, load, ranges))
 
     # Both joins are outer joins on the same rows, so the texts are shuffled only once.
     anchored = texts.join(candidates.select("doc_id", "anchors"), "doc_id", "left")
@@ -96,9 +102,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLim
         f"{parcel_schema(_SUFFIX)}, tails binary, contexts binary",
     )
     spans = runs.repartitionById(ranges, "bucket").mapInArrow(
-        lambda batches: sort.find_repeats(batches), "doc_id bigint, start bigint, end bigint"
+        lambda batches: sort.find_repeats(batches), "doc_id bigint, span bigint"
     )
-    per_document = spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_document = spans.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     return texts.join(per_document, "doc_id", "left").mapInArrow(_cut_spans, from_arrow_schema(_RESULT))
 
 
@@ -114,7 +120,7 @@ def _repeated_anchors(texts: DataFrame, length: int, limits: SortLimits) -> Data
             anchors = find_anchors(some, length)
             yield pa.record_batch(local_repeats(anchors["seed"], some.doc_ids[anchors["row"]]))
 
-    crowded = texts.sparkSession.sparkContext.broadcast(crowded_keys(texts.mapInArrow(count, LOCAL_REPEATS), crowd))
+    crowded = broadcast(texts.sparkSession, crowded_keys(texts.mapInArrow(count, LOCAL_REPEATS), crowd))
 
     def scatter(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in text_slices(batches, _SLICE_BYTES):
@@ -128,14 +134,16 @@ def _repeated_anchors(texts: DataFrame, length: int, limits: SortLimits) -> Data
         fields = dict(zip(_SEED.names, unpack(_SEED, batches), strict=True))
         _, places, counts = np.unique(fields.pop("seed"), return_inverse=True, return_counts=True)
         repeated = (counts[places] > 1) | fields["crowded"]
-        yield pa.record_batch({name: values[repeated] for name, values in fields.items()})
+        doc_ids, position, ahead, behind, is_crowded = (values[repeated] for values in fields.values())
+        anchors = np.rec.fromarrays([position, np.where(is_crowded, -ahead, ahead), behind], _PACKED_ANCHOR)
+        suffixes = np.where(is_crowded, ahead + behind - length + 1, 1)
+        yield pa.record_batch({"doc_id": doc_ids, "anchor": anchors.view(np.int64), "suffixes": suffixes})
 
     seeds = texts.mapInArrow(scatter, parcel_schema(_SEED)).repartitionById(buckets, "bucket")
-    kept = seeds.mapInArrow(keep_repeated, "doc_id bigint, position int, ahead short, behind short, crowded boolean")
-    return kept.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", "ahead", "behind", "crowded"))).alias("anchors"),
-        F.expr(f"sum(IF(crowded, ahead + behind - {length - 1}, 1)) AS suffixes"),
-    )
+    kept = seeds.mapInArrow(keep_repeated, "doc_id bigint, anchor bigint, suffixes short")
+    # A document's anchors lie in different tasks, so there is nothing to combine before the shuffle.
+    by_document = kept.repartition("doc_id").groupBy("doc_id")
+    return by_document.agg(F.collect_list("anchor").alias("anchors"), F.sum("suffixes").alias("suffixes"))
 
 
 class _Slice:
@@ -146,8 +154,9 @@ class _Slice:
         lists = texts.rows["anchors"]
         rows = np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy())
         self.anchors = np.empty(len(rows), _LOCATED)
-        for name in _CANDIDATE.names[1:]:
-            self.anchors[name] = lists.flatten().field(name).to_numpy(zero_copy_only=False)
+        packed = lists.flatten().to_numpy().view(_PACKED_ANCHOR)
+        self.anchors[list(_PACKED_ANCHOR.names)] = packed
+        self.anchors["ahead"], self.anchors["crowded"] = np.abs(packed["ahead"]), packed["ahead"] < 0
         self.anchors["doc_id"] = texts.doc_ids[rows]
         self.anchors["at"] = texts.bounds[rows] + self.anchors["position"]
         self._windows = sliding_window_view(np.pad(texts.data, length), length)
@@ -278,14 +287,14 @@ def _shorts(packed: bytes) -> list[int]:
 
 
 def _spans(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"doc_id": doc_ids, "start": starts.astype(np.int64), "end": ends.astype(np.int64)})
+    return pa.record_batch({"doc_id": doc_ids, "span": np.rec.fromarrays([starts, ends], _PACKED_SPAN).view(np.int64)})
 
 
 def _cut_spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for some in text_slices(batches, _SLICE_BYTES):
         lists = some.rows["spans"]
         bounds = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
-        spans = list(zip(*(column.to_numpy().tolist() for column in lists.flatten().flatten()), strict=True))
+        spans = lists.flatten().to_numpy().view(_PACKED_SPAN).tolist()
         rows = []
         for row, doc_id in enumerate(some.doc_ids.tolist()):
             text = some.data[some.bounds[row] : some.bounds[row + 1]]
