@@ -5,7 +5,6 @@ by way of one row per hit, which shows why a customer has them.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 from itertools import batched
 
 from pyspark.sql import Column, DataFrame
@@ -118,15 +117,16 @@ def unpivot_scores(
     With `at_least`, only scores that reach the value it gives for their tag become rows.
     """
     others = [sql_name(column) for column in scores.columns if column not in tags]
-
-    def unpivot(some: Sequence[str]) -> DataFrame:
-        wanted = "score IS NOT NULL"
-        if at_least is not None:
-            wanted = f"score >= array({', '.join(str(at_least.get(tag, 'NULL')) for tag in some)})[_place]"
-        numbered = scores.selectExpr(*others, f"posexplode({sql_array(some)}) AS (_place, score)").where(wanted)
-        return numbered.selectExpr(*others, f"{sql_texts(some)}[_place] AS tag_name", "score")
-
-    return reduce(DataFrame.unionByName, map(unpivot, batched(tags, _TAGS_PER_UNPIVOT)))
+    pieces = f"array({', '.join(map(sql_array, batched(tags, _TAGS_PER_UNPIVOT)))})"
+    place, wanted = f"_piece * {_TAGS_PER_UNPIVOT} + _place", "score IS NOT NULL"
+    if at_least is not None:
+        wanted = f"score >= array({', '.join(str(at_least.get(tag, 'NULL')) for tag in tags)})[{place}]"
+    return (
+        scores.selectExpr(*others, f"posexplode({pieces}) AS (_piece, _scores)")
+        .selectExpr(*others, "_piece", "posexplode(_scores) AS (_place, score)")
+        .where(wanted)
+        .selectExpr(*others, f"{sql_texts(tags)}[{place}] AS tag_name", "score")
+    )
 
 
 def apply_thresholds(long_scores: DataFrame, rules: DataFrame) -> DataFrame:

@@ -32,6 +32,10 @@ def test_row_by_row_work_does_not_shuffle(sample, query):
     assert "Exchange" not in nodes(query(sample.spark, sample.folder))
 
 
+def test_threshold_hits_take_one_scan_of_the_feed(sample):
+    assert plan_of(feed.apply_thresholds(sample.spark, sample.folder)).count("feature_feed.parquet") == 1
+
+
 @pytest.mark.parametrize(
     ("query", "pushed"),
     [
