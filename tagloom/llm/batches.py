@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 class Texts(NamedTuple):
     """Some rows with their texts end to end: that of row `i` is `data[bounds[i]:bounds[i + 1]]`."""
@@ -37,6 +39,12 @@ def broadcast(spark: SparkSession, value: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(value))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has its own limit, send Python 4 MB at a time: both sides hold copies of a batch."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Texts]:
     """Cut batches with a non-null `text` into slices of about `size` bytes, which bounds a task's working memory."""
     for batch in batches:
@@ -49,6 +57,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[Texts]
         for first, end in weighted_ranges(np.diff(bounds), size):
             own = bounds[first : end + 1]
             yield Texts(batch.slice(first, end - first), data[own[0] : own[-1]], own - own[0])
+        pa.default_memory_pool().release_unused()
 
 
 def weighted_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

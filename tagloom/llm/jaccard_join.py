@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_128_digest
 
-from tagloom.llm.batches import broadcast, parcel_schema, parcels, run_bounds, scrambled, text_slices, unpack
+from tagloom.llm.batches import (
+    broadcast,
+    parcel_schema,
+    parcels,
+    run_bounds,
+    scrambled,
+    text_slices,
+    unpack,
+    use_small_batches,
+)
 from tagloom.llm.components import smallest_reachable
 from tagloom.llm.corpus import documents
 from tagloom.llm.crowding import LOCAL_REPEATS, crowded_keys, destinations, local_repeats, tally
@@ -77,6 +86,7 @@ def link_near_copies(
     if not 0 < threshold <= 1 or width < 1:
         raise ValueError("Need 0 < threshold <= 1 and width >= 1.")
     join = _Join(Fraction(threshold).limit_denominator(1_000_000), width, count_links, limits)
+    use_small_batches(docs.sparkSession)
     texts = documents(docs)
     survey = stored(join.survey(texts))
     classes = survey.groupBy("fingerprint", "size").agg(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tagloom.llm.batches import broadcast, text_slices
+from tagloom.llm.batches import broadcast, text_slices, use_small_batches
 from tagloom.llm.corpus import text_or_empty
 from tagloom.llm.tokenizing import WordwiseEncoder, read_vocabulary
 
@@ -126,6 +126,7 @@ def pack_documents(
     without an id under a null id. A null or empty text is just `end_id`, a long one fills as many sequences as it
     needs. Other columns are ignored, and no rows give no pieces.
     """
+    use_small_batches(docs.sparkSession)
     # A Python worker keeps a broadcast value between tasks, and with it the words that the encoder has learnt.
     encoder = broadcast(docs.sparkSession, WordwiseEncoder(read_vocabulary(tokenizer_file)))
 

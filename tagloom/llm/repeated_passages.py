@@ -35,6 +35,7 @@ from tagloom.llm.batches import (
     scrambled,
     text_slices,
     unpack,
+    use_small_batches,
     weighted_ranges,
 )
 from tagloom.llm.corpus import documents
@@ -88,6 +89,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, limits: SortLim
     """
     if not 1 <= length <= 10_000:
         raise ValueError("The length must be between 1 and 10,000 bytes.")
+    use_small_batches(docs.sparkSession)
     texts = documents(docs)
     sort = _SuffixSort(length)
     candidates = stored(_repeated_anchors(texts, length, limits))
