@@ -29,11 +29,11 @@ def documents(docs: DataFrame, *columns: str) -> DataFrame:
     return narrow.withColumn("text", text_or_empty())
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose `doc_id` is among `ids`, with all their columns."""
-    wanted = stored(ids.select("doc_id"))
-    chosen = identified(docs).join(broadcast_if_few(wanted, wanted.count()), "doc_id", "left_semi")
-    return chosen.select(*map(sql_name, docs.columns))
+def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose `doc_id` is not among `ids`, with all their columns. The ids are broadcast only if few."""
+    dropped = stored(ids.select("doc_id"))
+    kept = identified(docs).join(broadcast_if_few(dropped, dropped.count()), "doc_id", "left_anti")
+    return kept.select(*map(sql_name, docs.columns))
 
 
 def text_or_empty() -> Column:
