@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagloom.llm.corpus import only
+from tagloom.llm.corpus import without
 from tagloom.llm.exact_dedup import find_exact_copies
 from tagloom.llm.jaccard_join import link_near_copies
 from tagloom.llm.mixing import apply_mix, mix_sources
@@ -24,17 +24,17 @@ from tagloom.session import build_session
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that meet the quality rules. Null and empty texts do not."""
-    return only(docs, judge_quality(docs).where("kept"))
+    return without(docs, judge_quality(docs).where("NOT kept"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first of all documents whose texts differ only in white space. Null and empty texts are equal."""
-    return only(docs, find_exact_copies(docs).where("kept"))
+    return without(docs, find_exact_copies(docs).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies. Texts without words are in no group, and stay."""
-    return only(docs, link_near_copies(docs).where("doc_id = component_id"))
+    return without(docs, link_near_copies(docs).where("doc_id != component_id"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
