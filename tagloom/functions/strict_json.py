@@ -19,15 +19,17 @@ def with_parsed_json(rows: DataFrame, name: str, text: str, shape: str) -> DataF
 
     Absent and unknown fields are allowed. Declare a field as `variant` to check its type with `is_text`.
     """
-    # Inside an envelope, anything after the document is a syntax error, a second element, a further key, or hides the
-    # closing key. That key is the text's own digest, so the text cannot forge it.
-    envelope = F.concat(F.lit('{"documents":['), text, F.lit('],"'), F.md5(text), F.lit('":true}'))
-    sealed = F.json_object_keys(envelope) == F.array(F.lit("documents"), F.md5(text))
-    parsed = F.when(sealed, F.from_json(envelope, f"documents array<{shape}>, damaged string", _STANDARD_JSON))
-    intact = F.expr("_parsed.damaged IS NULL AND size(_parsed.documents) = 1")
+    # The document stands between two seals, so whatever follows it is a syntax error, a further element, or parts the
+    # seals. They hold the text's own digest, which the text cannot forge.
+    seal = F.concat(F.lit('{"_seal":"'), F.md5(text), F.lit('"}'))
+    envelope = F.concat(F.lit('{"documents":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    element = shape.replace("struct<", "struct<_seal: string, ", 1)
+    parsed = F.from_json(envelope, f"documents array<{element}>, damaged string", _STANDARD_JSON)
+    seals = [F.get("_parsed.documents", place)["_seal"] == F.md5(text) for place in (0, 2)]
+    intact = F.expr("_parsed.damaged IS NULL AND size(_parsed.documents) = 3") & seals[0] & seals[1]
     # Filters are not pushed through a generator, which would parse the text again for every field they mention.
     once = rows.withColumn("_parsed", F.explode(F.array(parsed)))
-    return once.withColumn(name, F.when(intact, F.get("_parsed.documents", 0))).drop("_parsed")
+    return once.withColumn(name, F.explode(F.array(F.when(intact, F.get("_parsed.documents", 1))))).drop("_parsed")
 
 
 def is_text(value: Column) -> Column:
