@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.quoting import sql_name
+from tagloom.scaling import bounded
 
 # A key is hot from this share of the rows, so there are at most 500 of them.
 HOT_SHARE = 0.002
 
+JoinType = Literal["inner", "left", "left_semi"]
+
 
 def shuffle_tasks(rows: DataFrame) -> int:
     """Into how many partitions the rows' session shuffles."""
@@ -32,7 +35,7 @@ def might_be_hot(rows: DataFrame, keys: Sequence[str], share: float = HOT_SHARE)
 
 
 def join_spreading_hot_keys(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: Literal["inner", "left", "left_semi"] = "inner"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType = "inner"
 ) -> DataFrame:
     """Join `facts` to `lookup`, with null keys equal to each other.
 
@@ -44,6 +47,22 @@ def join_spreading_hot_keys(
 
     salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    renamed = {key: f"_lookup_{key}" for key in (*keys, "_salt")}
+    return _join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_lookup(
+    facts: DataFrame, lookup: DataFrame, size: int, keys: Sequence[str], how: JoinType = "inner"
+) -> DataFrame:
+    """Broadcast `lookup` if its `size`, counted in short rows, allows it; otherwise spread the hot keys of `facts`.
+
+    Either way null keys are equal to each other, and no task receives all facts of a hot key.
+    """
+    if size <= bounded.MAX_BROADCAST_KEYS:
+        return _join_null_safe(facts, F.broadcast(lookup), keys, how)
+    return join_spreading_hot_keys(facts, lookup, keys, how)
+
+
+def _join_null_safe(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
+    renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return salted.join(repeated.withColumnsRenamed(renamed), condition, how).drop("_salt", *renamed.values())
+    return facts.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

@@ -37,6 +37,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def session(spark: SparkSession) -> SparkSession:
+    """A session that keeps all its shuffle partitions and broadcasts nothing, as happens with large tables."""
+    session = spark.newSession()
+    for name, value in {"shuffle.partitions": 12, "autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    return session
+
+
 @pytest.fixture(scope="session")
 def table(spark: SparkSession) -> Callable[..., DataFrame]:
     """Builds a DataFrame from a schema and rows."""

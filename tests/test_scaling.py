@@ -14,11 +14,11 @@ from tagloom.analytics.run_history import group_migration
 from tagloom.operators.snapshots import completed_days, completed_snapshots, on_days
 from tagloom.queries import group_edits, group_edits_sql
 from tagloom.scaling import cooccurrence
-from tagloom.scaling.bounded import collect_if_small
+from tagloom.scaling.bounded import MAX_BROADCAST_KEYS, collect_if_small
 from tagloom.scaling.components import connected_components
 from tagloom.scaling.ordered import SLICE, in_slices, with_previous, with_total_before
 from tagloom.scaling.scratch import shared_folder
-from tagloom.scaling.skew import join_spreading_hot_keys
+from tagloom.scaling.skew import join_lookup, join_spreading_hot_keys
 from tests.builders import rows_of
 from tests.comparison import assert_same_table, run_sql
 
@@ -43,15 +43,7 @@ def test_a_join_that_spreads_hot_keys_equals_a_plain_one(skewed, table, how):
     lookup = table("key bigint, name string", (0, "hot"), (0, "hot again"), (None, "null"), (4, "cold"), (-1, "unused"))
     plain = skewed.join(lookup.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
     assert rows_of(join_spreading_hot_keys(skewed, lookup, ["key"], how)) == rows_of(plain)
-
-
-@pytest.fixture
-def session(spark):
-    """A session that keeps all its shuffle partitions and broadcasts nothing, as happens with large tables."""
-    session = spark.newSession()
-    for name, value in {"shuffle.partitions": 12, "autoBroadcastJoinThreshold": -1, "adaptive.enabled": False}.items():
-        session.conf.set(f"spark.sql.{name}", value)
-    return session
+    assert rows_of(join_lookup(skewed, lookup, 5, ["key"], how)) == rows_of(plain)
 
 
 def test_slices_are_even_when_all_rows_share_a_key_and_an_instant(session):
@@ -78,6 +70,15 @@ def test_a_hot_key_is_joined_in_many_tasks(session):
     assert max(rows for (key, _), rows in tasks.items() if key == 0) < 1000
 
 
+@pytest.mark.parametrize("size", [MAX_BROADCAST_KEYS, MAX_BROADCAST_KEYS + 1])
+def test_a_lookup_is_broadcast_up_to_its_bound_and_never_gathers_a_hot_key(session, size):
+    facts = session.range(0, 9000, 1, 16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = join_lookup(facts, facts.distinct(), size, ["key"])
+    assert ("Broadcast" in joined._jdf.queryExecution().executedPlan().toString()) == (size == MAX_BROADCAST_KEYS)
+    tasks = rows_of(joined.select("key", F.spark_partition_id()))
+    assert tasks.total() == 9000 and max(rows for (key, _), rows in tasks.items() if key == 0) < 1000
+
+
 @pytest.mark.parametrize("max_local_links", [1000, 3])
 def test_components_follow_long_chains(table, max_local_links):
     families = [[f"a{n}" for n in range(40)], ["b2", "b1", "b3"], ["alone"]]
