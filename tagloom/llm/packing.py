@@ -1,12 +1,13 @@
 """Harmonic packing of tokenized documents into training sequences (Lee and Lee, 1985).
 
 A piece longer than capacity / (k + 1) and at most capacity / k is of class k, and a sequence of that class takes
-exactly k pieces. No piece is ever compared with another, so every task packs its own rows in one pass, with one open
-sequence per class and no shuffle.
+exactly k pieces. Lengths are never compared with each other, so every task packs its own rows in one pass, without a
+shuffle. A class has one open sequence, and a few more only to keep the repeats of a document apart.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from itertools import batched
 from typing import NamedTuple
 
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tagloom.llm.batches import broadcast, text_slices, use_small_batches
 from tagloom.llm.corpus import text_or_empty
 from tagloom.llm.tokenizing import WordwiseEncoder, read_vocabulary
+from tagloom.scaling.scratch import stored
 
 _ID_BYTES = 4
 _SLICE_BYTES = 2 << 20
@@ -53,21 +55,42 @@ class Piece(NamedTuple):
         return Piece(self.doc_id, self.start + skipped, length, self.doc_tokens, ids)
 
 
+@dataclass(slots=True, eq=False)
+class _Bin:
+    """A sequence that is being filled, with the document and start of each of its pieces as `origins`."""
+
+    pieces: list[Piece] = field(default_factory=list)
+    origins: set[tuple] = field(default_factory=set)
+    tokens: int = 0
+
+    def add(self, piece: Piece) -> None:
+        self.pieces.append(piece)
+        self.origins.add((piece.doc_id, piece.start))
+        self.tokens += piece.length
+
+    def holds(self, piece: Piece) -> bool:
+        return piece.doc_id is not None and (piece.doc_id, piece.start) in self.origins
+
+
 @dataclass(frozen=True)
 class HarmonicPacker:
     """Packs sequences of `capacity` tokens. The last of the `classes` takes all short pieces, as many as fit.
 
     A piece that would leave more than `max_slack` tokens of its slot empty is cut to fill a slot of the next class
     exactly. A `max_slack` of `capacity` cuts only the documents that fit no sequence, at the price of more padding.
+
+    A model would learn to copy from a sequence that holds a text twice, so up to `max_open` repeats of a document go to
+    different sequences. Further repeats share those, which bounds a task's memory and the padding.
     """
 
     capacity: int = 2048
     classes: int = 16
     max_slack: int = 16
+    max_open: int = 8
 
     def __post_init__(self):
-        if not 1 <= self.classes <= self.capacity or self.max_slack < 0:
-            raise ValueError("Need 1 <= classes <= capacity and max_slack >= 0.")
+        if not 1 <= self.classes <= self.capacity or self.max_slack < 0 or self.max_open < 1:
+            raise ValueError("Need 1 <= classes <= capacity, max_slack >= 0 and max_open >= 1.")
 
     def size_class(self, length: int) -> int:
         """How many pieces of this length share a sequence, or `classes` for the short ones."""
@@ -85,32 +108,35 @@ class HarmonicPacker:
 
     def pack(self, documents: Iterable[Piece]) -> Iterator[tuple[int, list[Piece]]]:
         """Each finished sequence with its class. Those left open at the end are poured together, as class 0."""
-        open_bins: dict[int, list[Piece]] = {}
-        short_tokens = 0
+        open_bins: dict[int, list[_Bin]] = defaultdict(list)
         for document in documents:
             for piece in self.cut(document):
                 size_class = self.size_class(piece.length)
-                if size_class == self.classes:
-                    if short_tokens + piece.length > self.capacity:
-                        yield size_class, open_bins.pop(size_class)
-                        short_tokens = 0
-                    short_tokens += piece.length
-                open_bins.setdefault(size_class, []).append(piece)
-                if len(open_bins[size_class]) == size_class < self.classes:
-                    yield size_class, open_bins.pop(size_class)
-        for pieces in self._first_fit([piece for pieces in open_bins.values() for piece in pieces]):
-            yield 0, pieces
-
-    def _first_fit(self, leftovers: list[Piece]) -> list[list[Piece]]:
-        bins: list[list[Piece]] = []
+                bins = open_bins[size_class]
+                finished = [held for held in bins if held.tokens + piece.length > self.capacity]
+                chosen = self._place(piece, bins)
+                if len(chosen.pieces) == size_class < self.classes:
+                    finished.append(chosen)
+                for full in finished:
+                    bins.remove(full)
+                    yield size_class, full.pieces
+        leftovers = [piece for bins in open_bins.values() for held in bins for piece in held.pieces]
+        poured: list[_Bin] = []
         for piece in sorted(leftovers, key=lambda piece: -piece.length):
-            for pieces in bins:
-                if sum(held.length for held in pieces) + piece.length <= self.capacity:
-                    pieces.append(piece)
-                    break
-            else:
-                bins.append([piece])
-        return bins
+            self._place(piece, poured)
+        yield from ((0, held.pieces) for held in poured)
+
+    def _place(self, piece: Piece, bins: list[_Bin]) -> _Bin:
+        """Add the piece to the first of the bins that has room and lacks it, or else to a new one."""
+        roomy = [held for held in bins if held.tokens + piece.length <= self.capacity]
+        chosen = next((held for held in roomy if not held.holds(piece)), None)
+        if chosen is None and len(roomy) >= self.max_open:
+            chosen = roomy[0]
+        elif chosen is None:
+            chosen = _Bin()
+            bins.append(chosen)
+        chosen.add(piece)
+        return chosen
 
 
 def pack_documents(
@@ -154,9 +180,13 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 2048, pad_id: int = 0) -> DataFrame:
-    """One row per `sequence_id`: its `token_ids` padded to `capacity`, and the `piece_lengths` for attention masks."""
+    """One row per `sequence_id`: its `token_ids` padded to `capacity`, and the `piece_lengths` for attention masks.
+
+    The pieces are stored first. A packing task that is repeated after the loss of an executor may meet its rows in
+    another order, and the sequences of two such attempts must not be mixed.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "length", "token_ids")))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.rpad(joined, capacity * _ID_BYTES, F.lit(pad_id.to_bytes(_ID_BYTES, "little")))
-    sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"))
+    sequences = stored(pieces).groupBy("sequence_id").agg(ordered.alias("pieces"))
     return sequences.select("sequence_id", padded.alias("token_ids"), F.col("pieces.length").alias("piece_lengths"))

@@ -2,7 +2,7 @@
 
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +61,27 @@ def test_a_class_takes_its_fixed_count_of_pieces_of_its_lengths(lengths, classes
             assert [64 // piece.length for piece in pieces] == [size_class] * size_class
 
 
+@given(st.lists(st.tuples(st.integers(1, 150), st.integers(1, 3)), max_size=40), st.randoms(), st.booleans())
+def test_the_repeats_of_a_document_go_to_different_sequences(lengths_and_copies, dice, scattered):
+    packer = HarmonicPacker(64, 6, 2, max_open=3)
+    rows = [Piece(n, 0, length, length, b"") for n, (length, _) in enumerate(lengths_and_copies)]
+    rows = [row for row, (_, copies) in zip(rows, lengths_and_copies) for _ in range(copies)]
+    if scattered:
+        dice.shuffle(rows)
+    bins = list(packer.pack(rows))
+    packed = Counter(piece for _, pieces in bins for piece in pieces)
+    assert packed == Counter(piece for row in rows for piece in packer.cut(row))
+    for size_class, pieces in bins:
+        assert len(set(pieces)) == len(pieces) and sum(piece.length for piece in pieces) <= 64
+        assert size_class in (0, 6, len(pieces))
+
+
+@pytest.mark.parametrize("length", [1, 16, 32])
+def test_endless_repeats_still_fill_their_sequences(length):
+    bins = list(HarmonicPacker(64, 6, 2, max_open=3).pack([Piece(7, 0, length, length, b"")] * 6_400))
+    assert sum(len(pieces) for _, pieces in bins) == 6_400 and len(bins) <= 100 * length + 3
+
+
 def test_the_largest_slack_cuts_only_what_fits_no_sequence():
     packer = HarmonicPacker(100, 4, max_slack=100)
     assert [piece.length for piece in packer.cut(Piece(0, 0, 260, 260, b""))] == [100, 100, 60]

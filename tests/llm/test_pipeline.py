@@ -17,7 +17,9 @@ def test_junk_and_copies_go_and_the_rest_is_mixed_and_packed(spark, table, tmp_p
     docs = table(SCHEMA, *((doc_id, text, "en", source) for doc_id, (text, source) in enumerate(rows)))
     docs.write.parquet(str(tmp_path / "documents.parquet"))
 
-    copies = Counter(row.doc_id for row in corpus_pipeline.run(spark, str(tmp_path)).where("start = 0").collect())
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len({(row.sequence_id, row.doc_id, row.start) for row in pieces}) == len(pieces)
+    copies = Counter(row.doc_id for row in pieces if row.start == 0)
     # Of 3,000 words, source a supplies a third and b two thirds: half of a's documents, and all of b's twice.
     assert {doc_id: count for doc_id, count in copies.items() if doc_id >= 20} == dict.fromkeys(range(20, 30), 2)
     assert [count for doc_id, count in copies.items() if doc_id < 20] == [1] * 10
