@@ -2,13 +2,15 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.functions.quoting import sql_name, sql_text
 from tagloom.llm.corpus import identified
 
 _MATCH = "struct<kind: string, place: int, value: string, gap: int, before: string, after: string>"
+# The byte order mark of UTF-32. With one in front, the decoder leaves alone a mark that belongs to the text.
+_BIG_ENDIAN = bytes.fromhex("0000feff")
 
 
 def find_matches(
@@ -44,18 +46,31 @@ def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
 
     Overlapping spans are hidden together under the first one's kind. Other columns and null texts stay as they are.
     """
-    hide = """
-        aggregate(
-            array_sort(transform(spans, span -> struct(span.start, span.end, span.kind))),
-            struct('' AS shown, 0L AS reached),
-            (done, span) -> struct(
-                IF(span.start < done.reached, done.shown, concat(
-                    done.shown, substr(document.text, done.reached + 1, span.start - done.reached), '[', span.kind, ']'
-                )) AS shown,
-                greatest(done.reached, span.end) AS reached),
-            done -> concat(done.shown, substr(document.text, done.reached + 1)))
-    """
     rows = identified(docs).select("doc_id", F.struct(*map(sql_name, docs.columns)).alias("document"))
     marked = rows.join(findings.where("size(spans) > 0").select("doc_id", "spans"), "doc_id", "left")
-    hidden = F.col("document").withField("text", F.coalesce(F.expr(hide), "document.text"))
-    return marked.select(F.inline(F.array(hidden)))
+    ordered = F.expr("sort_array(transform(spans, span -> struct(span.start, span.end, span.kind)))")
+    text = F.col("document.text")
+    prepared = F.struct(
+        F.encode(text, "UTF-32").alias("wide"), ordered.alias("spans"), F.sort_array("spans.end").alias("ends")
+    )
+    shown = F.when(F.col("spans").isNotNull() & text.isNotNull(), F.transform(F.array(prepared), _with_spans_hidden)[0])
+    return marked.select(F.inline(F.array(F.col("document").withField("text", shown.otherwise(text)))))
+
+
+def _with_spans_hidden(prepared: Column) -> Column:
+    """Takes linear time, as the `wide` text has four bytes per code point and no gap has to be searched for.
+
+    Span i overlaps an earlier one exactly if it starts before i spans have ended.
+    """
+    wide, ends = prepared["wide"], prepared["ends"]
+
+    def gap(start: Column, end: Column) -> Column:
+        return F.decode(F.concat(F.lit(_BIG_ENDIAN), F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+    def up_to(span: Column, i: Column) -> Column:
+        reached = F.coalesce(F.get(ends, i - 1), F.lit(0))
+        hidden = F.concat(gap(reached, span["start"]), F.lit("["), span["kind"], F.lit("]"))
+        return F.when(span["start"] >= reached, hidden)
+
+    rest = gap(F.element_at(ends, -1), F.shiftright(F.length(wide), 2))
+    return F.concat(F.array_join(F.transform(prepared["spans"], up_to), ""), rest)
