@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagloom.scaling.scratch import stored
+from tagloom.scaling.skew import join_spreading_hot_keys
 
 # Merging towards small ids settles stars at once, but a chain only by one link a round. Random ranks halve any graph.
 _ROUNDS_BY_ID = 3
@@ -12,8 +13,8 @@ _ROUNDS_BY_ID = 3
 def smallest_reachable(links: DataFrame) -> DataFrame:
     """For each `node` in `links` from `a` to `b`, the smallest id that it is connected to, as `component_id`.
 
-    Each round merges every node into its lowest-ranked neighbour and drops the links inside what was merged. All joins
-    are between stored tables, so that Spark can split the links of a node that has very many.
+    Each round merges every node into its lowest-ranked neighbour and drops the links inside what was merged. The links
+    of a node that has very many, and the nodes of a very large component, are joined in many tasks.
     """
     links = stored(links.select("a", "b").where("a != b").distinct())
     rounds = []
@@ -23,21 +24,20 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         neighbours = ends.selectExpr("node", "explode(array(a, b)) AS other")
         merges = stored(neighbours.groupBy("node").agg(F.expr(f"min_by(other, {rank}) AS component_id")))
         rounds.append(merges)
-        shrunk = _follow(_follow(links, "a", merges), "b", merges).where("a != b")
+        shrunk = _follow(stored(_follow(links, "a", merges)), "b", merges).where("a != b")
         links = stored(shrunk.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if not rounds:
         return links.toDF("node", "component_id")
 
     labels = rounds[0]
     for merges in rounds[1:]:
-        labels = _follow(labels, "component_id", merges)
+        labels = stored(_follow(labels, "component_id", merges))
     if len(rounds) > _ROUNDS_BY_ID:
-        labels = stored(labels)
         smallest = labels.groupBy("component_id").agg(F.min("node")).toDF("node", "component_id")
-        labels = _follow(labels, "component_id", stored(smallest))
-    return stored(labels) if len(rounds) > 1 else labels
+        labels = stored(_follow(labels, "component_id", smallest))
+    return labels
 
 
 def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    paired = rows.join(merges.toDF(column, "merged_into"), column, "left")
+    paired = join_spreading_hot_keys(rows, merges.toDF(column, "merged_into"), [column], "left")
     return paired.withColumn(column, F.coalesce("merged_into", column)).select(*rows.columns)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tagloom.llm.corpus import documents
 from tagloom.scaling.bounded import local_table
 from tagloom.scaling.scratch import scratch_folder, stored
+from tagloom.scaling.skew import join_spreading_hot_keys
 
 # The directory stops doubling here, so it takes 8 MB at most. Buckets that are still overfull grow and spill instead.
 MAX_DEPTH = 20
@@ -95,11 +96,11 @@ def find_exact_copies(
     entries = index.read("buckets")
     answer = ["doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id AS kept"), "text_sha256"]
     # The owner has compared all texts of a key, so a chain of one entry needs no second look at the bytes.
-    found = index.read("keys").join(entries.where("text IS NULL"), "key").select(*answer)
+    found = join_spreading_hot_keys(index.read("keys"), entries.where("text IS NULL"), ["key"]).select(*answer)
     chained = entries.where("text IS NOT NULL")
     if chained.isEmpty():
         return found
-    return found.unionByName(keyed.join(chained, ["key", "text"]).select(*answer))
+    return found.unionByName(join_spreading_hot_keys(keyed, chained, ["key", "text"]).select(*answer))
 
 
 def _build(index: HashIndex, keyed: DataFrame, bucket_bytes: int) -> None:

@@ -37,9 +37,8 @@ from tagloom.llm.corpus import documents
 from tagloom.llm.crowding import LOCAL_REPEATS, crowded_keys, destinations, local_repeats, tally
 from tagloom.llm.prefix_tree import PrefixTree
 from tagloom.llm.shingles import shingle_sets
-from tagloom.scaling.bounded import broadcast_if_few
 from tagloom.scaling.scratch import stored
-from tagloom.scaling.skew import shuffle_tasks
+from tagloom.scaling.skew import join_lookup, join_spreading_hot_keys, shuffle_tasks
 
 _SLICE_BYTES = 2 << 20
 _OCCURRENCE = np.dtype([("shingle", "<u8"), ("doc_id", "<i8")])
@@ -102,7 +101,8 @@ def link_near_copies(
         labelled = labelled.join(totals, "doc_id", "left")
         answers.append(F.expr("coalesce(links, 0) + copies - 1 AS n_links"))
     members = survey.select("fingerprint", "doc_id", F.col("size").alias("n_shingles"))
-    return members.join(stored(labelled.select("fingerprint", *answers)), "fingerprint").drop("fingerprint")
+    per_class = stored(labelled.select("fingerprint", *answers))
+    return join_spreading_hot_keys(members, per_class, ["fingerprint"]).drop("fingerprint")
 
 
 @dataclass(frozen=True)
@@ -187,7 +187,7 @@ class _Join:
         blocks = members.groupBy("cell").agg(F.ceil(F.sum("fill")).cast("bigint").alias("blocks"))
         divided = stored(blocks.where("blocks > 1"))
         count, most = divided.agg(F.count("*"), F.max("blocks")).first()
-        members = members.join(broadcast_if_few(divided, count), "cell", "left").fillna(1, ["blocks"])
+        members = join_lookup(members, divided, count, ["cell"], "left").fillna(1, ["blocks"])
 
         # Unless links are counted, a block first meets only its neighbours, which connects a group of near copies.
         reach = "blocks" if self.count_links else "1"
@@ -217,7 +217,7 @@ class _Join:
             return components.toDF("a", "b").limit(0)
         spread = "xxhash64(doc_id, cell)"
         block = f"IF(known = largest, outer_blocks + pmod({spread}, blocks), pmod({spread}, outer_blocks))"
-        dealt = members.join(broadcast_if_few(cells, count), "cell").withColumn("block", F.expr(block))
+        dealt = join_lookup(members, cells, count, ["cell"]).withColumn("block", F.expr(block))
         partners = "sequence(0L, outer_blocks + IF(known = largest, 0, blocks) - 1)"
         return stored(self._link_tiles(dealt.withColumn("doc_id", F.col("known")), partners))
 

@@ -25,6 +25,7 @@ from tagloom.llm.corpus import documents, identified, words
 from tagloom.scaling.bounded import broadcast_if_few, local_table
 from tagloom.scaling.ordered import SLICE, in_slices, with_total_before
 from tagloom.scaling.scratch import stored
+from tagloom.scaling.skew import join_lookup
 
 _ROUNDING = 1e-9
 _UNDECIDED = "chance > 0 AND chance < 1"
@@ -66,10 +67,10 @@ def mix_sources(
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     sources = stored(_weighted(sources, weights))
     count, total, most_rows = sources.agg(F.count("*"), F.sum("source_size"), F.max("source_rows")).first()
-    targets = _with_targets(sources, share * (total or 0), max_repeats).withColumnRenamed("source", "named")
+    targets = _with_targets(sources, share * (total or 0), max_repeats)
 
     rate = "coalesce(try_divide(target, source_size), 0)"
-    units = sizes.join(broadcast_if_few(targets, count), F.expr("source <=> named")).selectExpr(
+    units = join_lookup(sizes, targets, count, ["source"]).selectExpr(
         f"{rate} - floor({rate}) AS chance",
         "size",
         "source",

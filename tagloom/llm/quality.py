@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tagloom.llm.corpus import documents
 from tagloom.llm.robust_covariance import chi_squared_quantile, fit_robust_estimates
 from tagloom.llm.text_statistics import text_statistics
-from tagloom.scaling.bounded import broadcast_if_few
 from tagloom.scaling.scratch import stored
+from tagloom.scaling.skew import join_lookup, join_spreading_hot_keys
 
 
 @dataclass(frozen=True)
@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
         f"IF(base_failed, NULL, ({trait.expression}) / {trait.tolerance}D) AS x{i}"
         for i, trait in enumerate(rules.traits)
     ]
-    located = statistics.join(broadcast_if_few(cohorts, cohorts.count()), "own", "left").selectExpr("*", *traits)
+    located = join_lookup(statistics, cohorts, cohorts.count(), ["own"], "left").selectExpr("*", *traits)
     axes = [f"x{i}" for i in range(len(traits))]
     points = stored(located.where("NOT base_failed").select(F.explode("fitted_in").alias("cohort"), *axes))
 
@@ -84,12 +84,11 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
 
 def _cohorts(statistics: DataFrame, min_cohort: int) -> DataFrame:
     """For each language and source, the `cohort` that it is measured against and those that it is `fitted_in`."""
-    language = "OVER (PARTITION BY language)"
-    sizes = statistics.groupBy("own", "language").count()
-    choices = sizes.selectExpr(
-        "own",
-        f"IF(count >= {min_cohort}, own, NULL) AS narrow",
-        f"IF(min(count) {language} < {min_cohort} AND sum(count) {language} >= {min_cohort}, language, NULL) AS wide",
+    sizes = stored(statistics.groupBy("own", "language").count())
+    is_needed = f"min(count) < {min_cohort} AND sum(count) >= {min_cohort}"
+    languages = sizes.groupBy("language").agg(F.expr(f"IF({is_needed}, language, NULL) AS wide"))
+    choices = join_spreading_hot_keys(sizes, languages, ["language"]).selectExpr(
+        "own", f"IF(count >= {min_cohort}, own, NULL) AS narrow", "wide"
     )
     return choices.selectExpr(
         "own", "coalesce(narrow, wide) AS cohort", "array_compact(array(narrow, wide)) AS fitted_in"

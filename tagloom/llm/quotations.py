@@ -12,6 +12,7 @@ from tagloom.functions.quoting import sql_text
 from tagloom.llm.corpus import WORD, identified, text_or_empty
 from tagloom.scaling.ordered import SLICE, in_slices, with_previous, with_total_before
 from tagloom.scaling.scratch import stored
+from tagloom.scaling.skew import join_spreading_hot_keys
 
 _MARKS = sql_text(r"^(?:[ \t]*+>)++ ?")
 # How mail programs introduce a quotation in English, German, French and Spanish.
@@ -114,7 +115,8 @@ def _with_roots(replies: DataFrame) -> DataFrame:
     while not (climbing := latest.where("NOT at_root")).isEmpty():
         above = known.select(F.col("message_id").alias("conversation_id"), F.struct(*start).alias("above"))
         further = {name: F.col("above")[name] for name in start} | {"depth": F.expr("depth + above.depth")}
-        latest = stored(climbing.join(above, "conversation_id").withColumns(further).drop("above"))
+        climbed = join_spreading_hot_keys(climbing, above, ["conversation_id"])
+        latest = stored(climbed.withColumns(further).drop("above"))
         known = finished.unionByName(latest)
         finished = finished.unionByName(latest.where("at_root"))
     return finished.drop("at_root")

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tagloom.scaling.scratch import stored
+from tagloom.scaling.skew import join_lookup
 
 # Shells are 2% wide in squared distance. The one in which a half ends counts with the share that completes the half.
 _SHELLS_PER_E = 50
@@ -24,8 +25,6 @@ _SHELLS_PER_E = 50
 _SETTLED = 0.01
 # The final estimate uses all points that the best half finds this plausible.
 _REWEIGHTING = 0.975
-# This many estimates make a broadcast of some tens of megabytes.
-_MAX_BROADCAST_ESTIMATES = 100_000
 
 
 def chi_squared_cdf(value: float, degrees: int) -> float:
@@ -56,8 +55,7 @@ class Estimates:
 
     def with_distance(self, points: DataFrame, how: str = "inner") -> DataFrame:
         """Join each point to its cohort's estimates and add its squared Mahalanobis `distance`."""
-        table = F.broadcast(self.table) if self.count <= _MAX_BROADCAST_ESTIMATES else self.table
-        rows = points.join(table, "cohort", how)
+        rows = join_lookup(points, self.table, self.count * len(self.table.columns), ["cohort"], how)
         for i in range(self.dimensions):
             explained = "".join(f" - l{i}_{j} * z{j}" for j in range(i))
             rows = rows.selectExpr("*", f"(x{i} - m{i}{explained}) / l{i}_{i} AS z{i}")
