@@ -67,10 +67,12 @@ def mix_sources(
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     sources = stored(_weighted(sources, weights))
     count, total, most_rows = sources.agg(F.count("*"), F.sum("source_size"), F.max("source_rows")).first()
-    targets = _with_targets(sources, share * (total or 0), max_repeats)
+    # Wrapped in a struct, the null source is a key like any other.
+    named = {"named": F.struct("source")}
+    targets = _with_targets(sources, share * (total or 0), max_repeats).withColumns(named).drop("source")
 
     rate = "coalesce(try_divide(target, source_size), 0)"
-    units = join_lookup(sizes, targets, count, ["source"]).selectExpr(
+    units = join_lookup(sizes.withColumns(named), targets, count, ["named"]).selectExpr(
         f"{rate} - floor({rate}) AS chance",
         "size",
         "source",
