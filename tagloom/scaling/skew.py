@@ -47,7 +47,9 @@ def join_spreading_hot_keys(
 
     salted = facts.withColumn("_salt", F.when(hot, F.spark_partition_id() % salts).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return _join_null_safe(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    renamed = {key: f"_lookup_{key}" for key in (*keys, "_salt")}
+    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return salted.join(repeated.withColumnsRenamed(renamed), condition, how).drop("_salt", *renamed.values())
 
 
 def join_lookup(
@@ -55,14 +57,10 @@ def join_lookup(
 ) -> DataFrame:
     """Broadcast `lookup` if its `size`, counted in short rows, allows it; otherwise spread the hot keys of `facts`.
 
-    Either way null keys are equal to each other, and no task receives all facts of a hot key.
+    Either way the keys come first, a null key matches nothing, and no task receives all facts of a hot key.
     """
     if size <= bounded.MAX_BROADCAST_KEYS:
-        return _join_null_safe(facts, F.broadcast(lookup), keys, how)
-    return join_spreading_hot_keys(facts, lookup, keys, how)
-
-
-def _join_null_safe(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: JoinType) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return facts.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    known = lookup.where(" AND ".join(f"{sql_name(key)} IS NOT NULL" for key in keys))
+    joined = join_spreading_hot_keys(facts, known, keys, how)
+    return joined.select(*map(sql_name, dict.fromkeys([*keys, *joined.columns])))

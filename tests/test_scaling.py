@@ -43,7 +43,8 @@ def test_a_join_that_spreads_hot_keys_equals_a_plain_one(skewed, table, how):
     lookup = table("key bigint, name string", (0, "hot"), (0, "hot again"), (None, "null"), (4, "cold"), (-1, "unused"))
     plain = skewed.join(lookup.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
     assert rows_of(join_spreading_hot_keys(skewed, lookup, ["key"], how)) == rows_of(plain)
-    assert rows_of(join_lookup(skewed, lookup, 5, ["key"], how)) == rows_of(plain)
+    for size in (5, MAX_BROADCAST_KEYS + 1):
+        assert rows_of(join_lookup(skewed, lookup, size, ["key"], how)) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_slices_are_even_when_all_rows_share_a_key_and_an_instant(session):
