@@ -1,17 +1,30 @@
 """Counts that describe the make-up of a text, worked out row by row without a shuffle."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tagloom.functions.quoting import sql_text
 from tagloom.llm.corpus import WORD, words
 
 SYMBOLS = "#*$%&|<>"
 
-# Sorting brings equal windows together, so a text of n words costs n log n however repetitive it is.
-_SORTED_WINDOWS = """
+# Sorting brings equal windows together, so a text of n words costs n log n however repetitive it is. Numbers sort far
+# faster than phrases, so a window is at first one number: its hash in the upper half and its place in the lower.
+_SORTED_KEYS = """
     IF(size(words) < 4, NULL, sort_array(transform(
         sequence(0, size(words) - 3),
-        place -> struct(concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS phrase, place))))
+        place -> shiftleft(CAST(hash(words[place], words[place + 1], words[place + 2]) AS bigint), 32) | place)))
+"""
+_PLACES_SHARING_A_HASH = """
+    transform(
+        filter(keys, (this, i) -> (this ^ get(keys, i - 1)) >> 32 = 0 OR (this ^ get(keys, i + 1)) >> 32 = 0),
+        this -> CAST(this & 4294967295 AS int))
+"""
+# Only those windows can be repeated, and their words decide whether they are.
+_SORTED_WINDOWS = f"""
+    sort_array(transform(
+        {_PLACES_SHARING_A_HASH},
+        place -> struct(concat_ws(' ', words[place], words[place + 1], words[place + 2]) AS phrase, place)))
 """
 _REPEATED_WINDOWS = """
     filter(windows, (this, i) -> this.phrase = get(windows, i - 1).phrase OR this.phrase = get(windows, i + 1).phrase)
@@ -28,7 +41,8 @@ def text_statistics(texts: DataFrame) -> DataFrame:
     - `n_repeat_words`, the words inside any three-word window that the text has more than once.
     """
     others = [name for name in texts.columns if name != "text"]
-    split = texts.withColumn("words", words("text")).selectExpr(
+    hashed = texts.withColumn("words", words("text")).withColumn("keys", F.expr(_SORTED_KEYS))
+    split = hashed.selectExpr(
         "*",
         f"filter(split(text, '\\n'), line -> line RLIKE {sql_text(WORD)}) AS lines",
         f"{_SORTED_WINDOWS} AS windows",

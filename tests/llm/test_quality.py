@@ -4,10 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tagloom.llm import queries
 from tagloom.llm.quality import judge_quality
 from tagloom.llm.robust_covariance import chi_squared_quantile, fit_robust_estimates
+from tagloom.llm.text_statistics import text_statistics
 from tests.llm.brute_force import by_id, prose, statistics
 from tests.llm.conftest import SCHEMA
 
@@ -33,6 +35,14 @@ def test_odd_texts_are_counted_exactly_and_a_tiny_corpus_is_not_measured(corpus,
     assert all(row.distance is None and row.kept != row.base_failed for row in rows.values())
 
 
+def test_different_windows_with_one_hash_are_no_repeats(spark, corpus):
+    endings = spark.range(400_000).selectExpr("md5(string(id)) AS word").selectExpr("*", "hash('a', 'b', word) AS key")
+    alike = endings.groupBy("key").agg(F.min("word").alias("one"), F.max("word").alias("other"))
+    _, one, other = alike.where("one != other").first()
+    counted = by_id(text_statistics(corpus(f"a b {one} a b {other}", f"a b {one} x a b {other} y a b {one}")))
+    assert [counted[doc_id].n_repeat_words for doc_id in (0, 1)] == [0, 6]
+
+
 def test_the_fit_recovers_each_cohort_despite_forty_percent_of_outliers(table):
     dice = np.random.default_rng(4)
     truths = {1: ([0, 50], [[400, 360], [360, 400]]), 2: ([-80, 0], [[100, -50], [-50, 900]])}
