@@ -44,6 +44,14 @@ _PASSAGES = f"""
         zip_with({_edges(-1)}, {_edges(1)}, (head, tail) -> struct(said[head].level AS level, {_WORDS} AS words)),
         run -> struct(run.level, size(run.words) AS words, unhex(md5(lower(array_join(run.words, ' ')))) AS digest))
 """
+_TAILS = "array_compact(transform(own, (passage, i) -> IF(passage.searched, slice(own.key, i + 1, size(own)), NULL)))"
+# Sorting puts each quoted passage right behind its weightless twin from the tail, if it has one.
+_SHARED_WORDS = """
+    transform(
+        array(sort_array(concat(quoted, transform(tail, written -> struct(written AS key, 0L AS words))))),
+        merged -> aggregate(
+            filter(merged, (this, i) -> this.key = get(merged, i - 1).key), 0L, (total, this) -> total + this.words))[0]
+"""
 
 
 def link_conversations(messages: DataFrame) -> DataFrame:
@@ -80,7 +88,37 @@ def parse_quotations(messages: DataFrame) -> DataFrame:
 
 
 def _parents(parsed: DataFrame) -> DataFrame:
-    """Join each quotation to the latest earlier offer alone, so that a passage in a million messages makes no pairs."""
+    """The best of all earlier writers for each reply, without pairing it with every writer of a frequent passage.
+
+    The latest earlier writer of each passage shows which level and context decide. If that is one message for all the
+    deciding passages, no other can beat it. Otherwise they are `disputed`, and the `best` so far is only a lower bound.
+    """
+    mentions = _mentions(parsed)
+    tier = "struct(-level AS height, in_context)"
+    deciding = (
+        _with_latest_offer(mentions)
+        .selectExpr("*", f"{tier} = max({tier}) OVER (PARTITION BY message_id) AS decides")
+        .where("decides")
+        .groupBy("message_id", "sent_at", "key", "original")
+        .agg(F.sum("words").alias("words"))
+        .selectExpr("*", "sum(words) OVER (PARTITION BY message_id, original) AS credit")
+    )
+    is_settled = "min(original.message_id) = max(original.message_id)"
+    replies = stored(
+        deciding.groupBy("message_id", "sent_at").agg(
+            F.expr("max(struct(credit AS words, original)) AS best"),
+            F.expr(f"IF({is_settled}, NULL, collect_list(struct(key, words, original))) AS disputed"),
+        )
+    )
+    scores = replies.select("message_id", "best.*")
+    disputed = replies.selectExpr("message_id", "sent_at", "best", "inline(disputed)")
+    if not disputed.isEmpty():
+        scores = scores.unionByName(_rivals(disputed, mentions.where("is_offer")))
+    return scores.groupBy("message_id").agg(F.expr("max_by(original.message_id, struct(words, original)) AS parent_id"))
+
+
+def _mentions(parsed: DataFrame) -> DataFrame:
+    """Each passage under its digest as `key`, and again `in_context` of the first passage one level deeper."""
     first_per_level = """
         map_from_entries(transform(array_distinct(passages.level), level ->
             (level, element_at(passages, CAST(array_position(passages.level, level) AS int)).digest)))
@@ -88,19 +126,50 @@ def _parents(parsed: DataFrame) -> DataFrame:
     with_firsts = parsed.selectExpr("message_id", "sent_at", "passages", f"{first_per_level} AS firsts")
     passages = with_firsts.selectExpr("message_id", "sent_at", "firsts", "inline(passages)")
     keys = "array_compact(array(digest, concat(digest, try_element_at(firsts, level + 1))))"
-    mentions = passages.selectExpr(
+    return passages.selectExpr(
         "message_id", "sent_at", "level", "words", "level = 0 AS is_offer", f"posexplode({keys}) AS (in_context, key)"
     )
+
+
+def _with_latest_offer(mentions: DataFrame) -> DataFrame:
+    """The mentions that ask for a `key` which was offered before, each with the latest such offer as `original`."""
     order = ["sent_at", "message_id", "is_offer"]
     offer = {"original": F.when(F.col("is_offer"), F.struct("sent_at", "message_id"))}
     matched = with_previous(in_slices(mentions, ["key"], order), ["key"], F.col(SLICE), order, offer)
-    evidence = (
-        matched.where("NOT is_offer AND original IS NOT NULL")
-        .groupBy("message_id", "original", "level")
-        .agg(F.max("in_context").alias("in_context"), F.sum("words").alias("words"))
+    return matched.where("NOT is_offer AND original IS NOT NULL")
+
+
+def _rivals(disputed: DataFrame, offers: DataFrame) -> DataFrame:
+    """Every `original` that may beat a reply's `best`, with the quoted `words` that it wrote.
+
+    Passages are ordered from rare to frequent, and a writer is scored in full at the rarest one that it shares with the
+    reply. So a passage is searched only if it and the more frequent ones together could win, and all that matters of a
+    writer is its `tail`, its passages from there on. Writers with equal tails tie, and the latest stands for them all.
+    """
+    counted = offers.groupBy("key").agg(F.count("*").alias("writers"))
+    frequencies = stored(counted.join(disputed.select("key").distinct(), "key", "left_semi"))
+    reach = "sum(words) OVER (PARTITION BY message_id ORDER BY writers DESC, key DESC) AS reach"
+    bounded = join_spreading_hot_keys(disputed, frequencies, ["key"]).selectExpr("*", reach)
+    searches = stored(
+        bounded.groupBy("message_id", "sent_at", "best").agg(
+            F.expr("collect_list(struct(key, words)) AS quoted"),
+            F.expr("collect_list(IF(struct(reach AS words, original) > best, key, NULL)) AS keys"),
+        )
+    ).selectExpr("message_id", "sent_at", "best.words AS needed", "quoted", "explode(keys) AS key")
+
+    searched = searches.selectExpr("key", "true AS searched").distinct()
+    written = (
+        join_spreading_hot_keys(offers, frequencies.join(searched, "key", "left"), ["key"])
+        .groupBy("message_id", "sent_at", "in_context")
+        .agg(F.expr("sort_array(collect_set(struct(writers, key, searched))) AS own"))
     )
-    best = "max_by(original.message_id, struct(-level, in_context, words, original)) AS parent_id"
-    return evidence.groupBy("message_id").agg(F.expr(best))
+    tails = stored(written.selectExpr("message_id", "sent_at", f"explode({_TAILS}) AS tail"))
+    pairs = join_spreading_hot_keys(searches, tails.selectExpr("tail[0] AS key", "tail").distinct(), ["key"])
+    mention = ["message_id", "sent_at", "unhex(md5(to_json(tail))) AS key"]
+    asked = pairs.selectExpr(*mention, "false AS is_offer", "needed", f"{_SHARED_WORDS} AS words")
+    offered = tails.selectExpr(*mention, "true AS is_offer")
+    mentions = asked.where("words >= needed").drop("needed").unionByName(offered, allowMissingColumns=True)
+    return _with_latest_offer(mentions).select("message_id", "words", "original")
 
 
 def _with_roots(replies: DataFrame) -> DataFrame:

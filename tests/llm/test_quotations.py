@@ -1,5 +1,7 @@
 """Messages are threaded by what they quote. All messages are made up."""
 
+import random
+
 from tagloom.llm.quotations import link_conversations, parse_quotations
 from tests.llm.brute_force import by_id
 
@@ -56,6 +58,42 @@ def test_a_common_passage_goes_to_the_matching_context_or_else_to_the_latest_ear
     assert [row.parent_id for row in rows] == [None, None, None, 1, 2, 3, 4]
 
 
+def test_a_footer_that_someone_wrote_again_still_counts_for_the_quoted_message(table):
+    question, footer = "Who has the spare key?", "footer " * 40
+    rows = threaded(
+        table, f"{question}\n\n{footer}", f"Unrelated.\n\n{footer}", f"> {question}\n>\n> {footer}\nI do.", "> I do."
+    )
+    assert [(row.conversation_id, row.turn, row.parent_id, row.depth) for row in rows] == [
+        (0, 0, None, 0),
+        (1, 0, None, 0),
+        (0, 1, 0, 1),
+        (0, 2, 2, 2),
+    ]
+
+
+def test_a_partly_quoted_parent_need_not_be_the_latest_writer_of_any_passage(table):
+    rows = threaded(table, "one\n\ntwo\n\nthree", "one", "two", "> one\n>\n> two", "one\n\ntwo")
+    assert [row.parent_id for row in rows] == [None, None, None, 0, None]
+
+
+def test_parents_equal_those_from_comparing_all_pairs(table):
+    dice = random.Random(3)
+    pool = [f"word{n} " * dice.randint(1, 4) for n in range(40)]
+    weights = [1 / (n + 1) for n in range(40)]
+    messages = [[dice.choices(pool, weights, k=dice.randint(0, most)) for most in (5, 5, 2)] + [[]] for _ in range(400)]
+
+    def parent(place: int) -> int | None:
+        reply, ranks = messages[place], []
+        for earlier, (own, quoted, *_) in enumerate(messages[:place]):
+            for level in (1, 2):
+                if words := sum(len(passage.split()) for passage in reply[level] if passage in own):
+                    ranks.append((-level, bool(quoted) and quoted[:1] == reply[level + 1][:1], words, earlier))
+        return max(ranks)[-1] if ranks else None
+
+    texts = ["\n\n".join(">" * level + text for level, run in enumerate(levels) for text in run) for levels in messages]
+    assert [row.parent_id for row in threaded(table, *texts)] == [parent(place) for place in range(len(messages))]
+
+
 def test_a_deep_thread_and_a_wide_one_are_in_reply_order(table):
     deep = [f"> step {step - 1}\nstep {step}" for step in range(70)]
     wide = ["poll " * 50_000, *(f"> {'poll ' * 50_000}\nvote" for _ in range(2)), *["> vote\n+1"] * 300]
