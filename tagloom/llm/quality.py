@@ -21,12 +21,14 @@ class Trait:
 
 
 # Length itself is no trait: a long document is not a bad one.
+# Repetition is the logarithm of how far repeats inflate a text. That is about their share while they are few, but the
+# share itself could not get far enough from a cohort to reject a text before more than half of it is repeated.
 TRAITS = (
     Trait("ln(word_chars / n_words)", 0.08),
     Trait("sqrt(n_symbols / n_words)", 0.06),
     Trait("sqrt(n_capitals / word_chars)", 0.07),
-    Trait("n_dup_lines / n_lines", 0.12),
-    Trait("n_repeat_words / n_words", 0.12),
+    Trait("ln(n_lines / (n_lines - n_dup_lines))", 0.12),
+    Trait("ln(n_words / greatest(n_words - n_repeat_words, 1))", 0.12),
 )
 
 

@@ -72,6 +72,24 @@ def test_a_document_is_measured_against_its_own_language_and_source(table):
     assert [rows[doc_id].kept for doc_id in sorted(rows)] == [True] * len(usual) + [False] * len(junk)
 
 
+def test_repetition_alone_rejects_a_document_below_the_fixed_limit(corpus):
+    # Made up for the test: 100 words of one length, so that the texts differ in repetition only.
+    words = [f"w{n:03}" for n in range(100)]
+
+    def with_repeated_words(percent: int) -> str:
+        return " ".join(words[: 100 - percent // 2] + words[: percent // 2])
+
+    def with_repeated_lines(percent: int) -> str:
+        return "\n".join("same" if n % 2 == 0 and n <= 2 * percent else word for n, word in enumerate(words))
+
+    usual = [make(percent) for make in (with_repeated_words, with_repeated_lines) for percent in [0] * 50 + [4, 10, 20]]
+    two_fifths_of_both = "\n".join(words[:60] + ["same"] * 40)
+    repetitive = [with_repeated_words(48), with_repeated_lines(48), two_fifths_of_both]
+    rows = by_id(judge_quality(corpus(*usual, *repetitive)))
+    assert not any(row.base_failed for row in rows.values())
+    assert [rows[doc_id].kept for doc_id in sorted(rows)] == [True] * len(usual) + [False] * len(repetitive)
+
+
 def test_verdicts_on_the_stored_corpus_agree_with_labels_that_the_fit_never_saw(spark, data_dir, stored_texts):
     rows = by_id(queries.quality_outliers(spark, data_dir))
     assert_counts(rows, stored_texts)
