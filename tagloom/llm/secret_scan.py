@@ -29,9 +29,17 @@ GENERIC_RULES = {
     "hex": Rule("[0-9a-f]{32,}"),
 }
 
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
+_BODY_AND_END = f"(?:[^-]++|-(?!----))*+-----END {_KEY_LABEL}"
+# Without its END line, a key reaches as far as encryption headers, long runs of base64 and lines of nothing else do.
+# It may be quoted, commented out or held in a string. All loops are possessive, so Java does not recurse on long keys.
+_BASE64 = r"(?:[A-Za-z0-9+/=]|\\/)"
+_LONG_RUN = rf"""(?:[\s>#*"',]|\\[rn]|\+\s|//\s)*+(?:(?:Proc-Type|DEK-Info): *+[\w,-]++|{_BASE64}{{16,}}+)"""
+_SHORT_LINE = rf"""[ \t]*+(?:[\r\n]|\\[rn])++[ \t>#]*+{_BASE64}++(?=[ \t]*+(?:[\r\n"'\\]|\.\.\.|$))"""
+
 # Published formats of keys and tokens.
 FORMAT_RULES = {
-    "private_key": Rule("-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    "private_key": Rule(f"-----BEGIN {_KEY_LABEL}(?:{_BODY_AND_END}|(?:{_LONG_RUN}|{_SHORT_LINE})*+)"),
     "github_token": Rule("gh[oprsu]_[A-Za-z0-9]{36,}"),
     "slack_token": Rule("xox[abprs]-[A-Za-z0-9-]{10,}"),
     "google_key": Rule("AIza[A-Za-z0-9_-]{35}"),

@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from tagloom.llm import queries
 from tagloom.llm.secret_scan import FORMAT_RULES, GENERIC_RULES, RULES, Rule, find_secrets
+from tagloom.llm.spans import redact
 from tagloom.llm.trigram_index import TrigramIndex
 from tagloom.llm.trigram_query import EVERYTHING, Query, trigram_query
 from tests.llm.brute_force import by_id, generic_secrets
@@ -80,6 +81,23 @@ def test_each_published_format_is_found(corpus):
         assert list(map(tuple, rows[doc_id].spans)) == [(kind, 4, 4 + len(sample))]
 
 
+def test_redaction_leaves_nothing_of_a_private_key(corpus):
+    # Made up for the test: the body is no key.
+    begin, end, line = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----", "Made+Up/" * 8
+    encryption = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    keys = [
+        line_end.join([begin, *headers, line, line, "ZZ==", *ending])
+        for line_end in ("\n", "\r\n", "\\n", "\n    ", "\n> ")
+        for headers in ([], encryption)
+        for ending in ([end], [])
+    ]
+    keys += [begin, f"{begin} {line} ZZ== {end}", f"{begin}{line}{end}"]
+    keys += ["\n".join([begin, *[line] * 20_000, *ending]) for ending in ([end], [])]
+    docs = corpus(*(f"First {key}\nand then {key}\nand no more." for key in keys))
+    shown = [row.text for row in redact(docs, find_secrets(docs)).collect()]
+    assert shown.count("First [private_key]\nand then [private_key]\nand no more.") == len(keys)
+
+
 def test_one_index_proposes_few_documents_and_serves_later_rules(table):
     docs = table("doc_id bigint, text string", (-1, "pin 1234"), (63, "PIN"), (64, "pi in"), (2**62, "a pin 77"))
     index = TrigramIndex.build(docs)
