@@ -3,12 +3,13 @@
 Combinations are counted size by size where the customers lie, and only counts are shuffled (count distribution, Agrawal
 and Shafer 1996). MLlib's FP-growth would gather all holders of a tag in one task, which with so few tags is a large
 share of the customers. Candidates come from a self-join, and any number of them is counted, a chunk per pass.
+The counting tasks read each chunk from shared storage.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from tagloom.functions.matrices import incidence, to_lists
 from tagloom.functions.tags import tag_set
 from tagloom.scaling.scratch import checkpointed, stored
 
-# This bounds what is sent to the tasks at once.
+# A task holds about this many candidates at once.
 CANDIDATES_PER_PASS = 200_000
 
 _CANDIDATES_PER_STEP = 2048
@@ -58,12 +59,21 @@ def frequent_tag_sets(
 
     counted = baskets.selectExpr("explode(tags) AS tag").groupBy("tag").count()
     levels = [stored(counted.where(F.col("count") >= support).selectExpr("array(tag) AS tags", "count AS holders"))]
+    blocks = checkpointed(baskets.mapInArrow(_as_blocks, "baskets array<array<string>>"))
     while True:
-        candidates = (row.tags for row in _extensions(levels[-1]).toLocalIterator())
-        counts = [_count_holders(baskets, chunk, support) for chunk in batched(candidates, candidates_per_pass)]
-        if not counts:
+        candidates = stored(_extensions(levels[-1]))
+        passes = -(-candidates.count() // candidates_per_pass)
+        if not passes:
             return FrequentTagSets(reduce(DataFrame.unionByName, levels), total)
-        levels.append(reduce(DataFrame.unionByName, counts))
+        dealt = candidates.withColumn("chunk", F.pmod(F.xxhash64("tags"), F.lit(passes))).repartition(passes, "chunk")
+        # Parquet drops empty partitions, each of which would cost a task per partition of the blocks.
+        chunks = stored(dealt.groupBy("chunk").agg(F.collect_list("tags").alias("candidates")))
+        levels.append(_count_holders(blocks, chunks, support))
+
+
+def _as_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.record_batch([to_lists(batch["tags"], np.array([len(batch)]))], names=["baskets"])
 
 
 def _extensions(frequent: DataFrame) -> DataFrame:
@@ -76,23 +86,31 @@ def _extensions(frequent: DataFrame) -> DataFrame:
     return supported.where("count = size(candidate)").selectExpr("candidate AS tags")
 
 
-def _count_holders(baskets: DataFrame, candidates: Sequence[list[str]], support: int) -> DataFrame:
-    places = {tag: place for place, tag in enumerate(sorted({tag for tags in candidates for tag in tags}))}
-    vocabulary = pa.array(list(places))
-    members = np.array([[places[tag] for tag in tags] for tags in candidates], dtype=np.int32)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(len(members), dtype=np.int64)
-        for batch in batches:
-            # One bitmap of customers per tag: a combination's holders are the bits that all its tags have set.
-            bitmaps = np.ascontiguousarray(np.packbits(incidence(batch["tags"], vocabulary).T > 0, axis=1))
-            for start in range(0, len(members), _CANDIDATES_PER_STEP):
-                step = slice(start, start + _CANDIDATES_PER_STEP)
-                shared = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
-                holders[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
-        seen = members[holders > 0]
-        tags = to_lists(vocabulary.take(seen.ravel()), np.full(len(seen), seen.shape[1]))
-        yield pa.record_batch([tags, holders[holders > 0]], names=["tags", "holders"])
-
-    partial = baskets.mapInArrow(count, "tags array<string>, holders bigint")
+def _count_holders(blocks: DataFrame, chunks: DataFrame, support: int) -> DataFrame:
+    # The hint rules out a broadcast, which would first gather one side in the application.
+    pairs = chunks.hint("shuffle_replicate_nl").crossJoin(blocks)
+    partial = pairs.mapInArrow(_count_pairs, "tags array<string>, holders bigint")
     return stored(partial.groupBy("tags").agg(F.sum("holders").alias("holders")).where(F.col("holders") >= support))
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pairs = (batch.slice(row, 1) for batch in batches for row in range(len(batch)))
+    for _, run in groupby(pairs, lambda pair: pair["chunk"][0].as_py()):
+        first = next(run)
+        yield _count_chunk(first["candidates"].flatten(), (pair["baskets"].flatten() for pair in chain([first], run)))
+
+
+def _count_chunk(candidates: pa.Array, blocks: Iterator[pa.Array]) -> pa.RecordBatch:
+    encoded = candidates.flatten().dictionary_encode()
+    vocabulary, members = encoded.dictionary, encoded.indices.to_numpy().reshape(len(candidates), -1)
+    holders = np.zeros(len(members), dtype=np.int64)
+    for baskets in blocks:
+        # One bitmap of customers per tag: a combination's holders are the bits that all its tags have set.
+        bitmaps = np.ascontiguousarray(np.packbits(incidence(baskets, vocabulary).T > 0, axis=1))
+        for start in range(0, len(members), _CANDIDATES_PER_STEP):
+            step = slice(start, start + _CANDIDATES_PER_STEP)
+            shared = np.bitwise_and.reduce(bitmaps[members[step]], axis=1)
+            holders[step] += np.bitwise_count(shared).sum(axis=1, dtype=np.int64)
+    seen = members[holders > 0]
+    tags = to_lists(vocabulary.take(seen.ravel()), np.full(len(seen), seen.shape[1]))
+    return pa.record_batch([tags, holders[holders > 0]], names=["tags", "holders"])

@@ -88,6 +88,16 @@ def test_tag_sets_are_exact_when_the_candidates_take_many_passes(table):
     assert found == expect(*(item for item in holders.items() if item[1] >= 9))
 
 
+def test_tag_set_candidates_are_counted_without_being_fetched(spark, monkeypatch):
+    customers = spark.range(0, 50_000, 1, 2).selectExpr("slice(array('A', 'B', 'C'), 1, 2 + int(id % 2)) AS tags")
+    with monkeypatch.context() as patch:
+        for fetch in ("toLocalIterator", "collect", "toArrow", "toPandas"):
+            patch.setattr(type(customers), fetch, lambda *_: pytest.fail("Rows were fetched from Spark."))
+        found = itemsets.frequent_tag_sets(customers, candidates_per_pass=2).sets
+    holders = {"".join(row.tags): row.holders for row in found.collect()}
+    assert holders == dict.fromkeys(["A", "B", "AB"], 50_000) | dict.fromkeys(["C", "AC", "BC", "ABC"], 25_000)
+
+
 def test_a_tenth_of_each_group_is_held_back_whatever_the_order_or_split(spark):
     sizes = {"large": 5003, "ten": 10, "nine": 9}
     members = spark.range(sum(sizes.values())).selectExpr(
