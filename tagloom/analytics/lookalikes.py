@@ -1,12 +1,14 @@
 """Each customer's nearest neighbours by the Jaccard similarity of their tags: exact, without comparing all pairs.
 
 With a few dozen tags, any bucket keyed by one tag or one MinHash band holds a fixed share of all customers. So the
-buckets here deepen until they are small, which extends prefix filtering:
+buckets here deepen until that share is small, which extends prefix filtering:
 
 * Customers are reduced to their distinct tag sets, called profiles, with the tags ordered rarest first.
 * A profile enters a bucket for each tag that could be the first it shares with a neighbour. There are few of those, as
   a neighbour lacks only a few of its tags.
-* A small bucket is searched in a task. A crowded one is split by the tag that could be shared next, and so on.
+* A crowded bucket is split by the tag that could be shared next, and so on. Every split copies its profiles, so
+  crowding is judged by the share of all profiles: more customers make larger buckets, not more copies of each.
+* Any other bucket goes to a task, which splits on without a shuffle while that pays and then compares block by block.
 * Two profiles may share only the tags that name a crowded bucket. Then the best partners are simply its shortest
   profiles, so no comparison is needed.
 * Long profiles can be split in too many ways. A bucket of those is cut into tiles, which tasks search two at a time.
@@ -21,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagloom.functions.matrices import incidence
+from tagloom.functions.matrices import incidence, list_lengths, to_lists
 from tagloom.functions.quoting import sql_texts
 from tagloom.functions.tags import tag_set
 from tagloom.functions.text import fingerprint
@@ -29,7 +31,20 @@ from tagloom.scaling.bounded import broadcast_if_few
 from tagloom.scaling.scratch import checkpointed
 from tagloom.scaling.skew import join_spreading_hot_keys, shuffle_tasks
 
-MAX_BUCKET = 1024
+# This many profiles take some tens of megabytes in a task.
+MAX_BUCKET = 500_000
+
+# A bucket is crowded beyond this share of all profiles, unless it is small anyway.
+_CROWDED_SHARE = 1 / 32
+_SMALL_BUCKET = 1024
+
+# A task splits a bucket of more profiles than this if at most this share of its pairs remains.
+_UNSPLIT_IN_TASK = 8192
+_PAIRS_AFTER_SPLIT = 0.9
+
+# A task compares this many profiles with this many partners at a time.
+_BLOCK_PROFILES = 512
+_BLOCK_PARTNERS = 1024
 
 # Any fixed order of the tags gives the same result; only this many of the commonest are ordered by their counts.
 _RANKED_TAGS = 256
@@ -41,6 +56,8 @@ _BRANCHES_PER_TILE = 64
 
 _PAIR_COLUMNS = ["profile", "partner", "similarity"]
 
+_Pairs = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def similar_customers(
     customers: DataFrame, neighbours: int = 5, min_similarity: float = 0.7, max_bucket: int = MAX_BUCKET
@@ -53,19 +70,20 @@ def similar_customers(
     if not 0 < threshold <= 1:
         raise ValueError("The least similarity must be above 0 and at most 1.")
     tagged = customers.where("cust_uuid IS NOT NULL").select("cust_uuid", tag_set("tags").alias("tags"))
-    members = checkpointed(tagged.withColumn("profile", fingerprint("tags"))).where("size(tags) > 0")
+    members = checkpointed(tagged.withColumn("digest", fingerprint("tags"))).where("size(tags) > 0")
     profiles = checkpointed(_profiles(members, neighbours + 1))
 
     found = _similar_profiles(profiles, threshold, neighbours + 1, max_bucket)
-    pairs = found.groupBy("profile", "partner").agg(F.max("similarity").alias("similarity"))
+    pairs = found.repartition("profile").groupBy("profile", "partner").agg(F.max("similarity").alias("similarity"))
     candidates = (
         _first(pairs, "profile", [F.desc("similarity"), F.col("partner")], neighbours + 1)
         .join(profiles.selectExpr("profile AS partner", "explode(examples) AS neighbour_uuid"), "partner")
         .groupBy("profile")
         .agg(F.expr("sort_array(collect_list(struct(similarity, neighbour_uuid)), false) AS candidates"))
+        .join(profiles.select("profile", "digest"), "profile")
     )
     others = f"slice(filter(candidates, candidate -> candidate.neighbour_uuid != cust_uuid), 1, {neighbours})"
-    nearest = join_spreading_hot_keys(members, candidates, ["profile"]).selectExpr("cust_uuid", f"inline({others})")
+    nearest = join_spreading_hot_keys(members, candidates, ["digest"]).selectExpr("cust_uuid", f"inline({others})")
     return nearest.select("cust_uuid", "neighbour_uuid", "similarity")
 
 
@@ -78,17 +96,20 @@ def _first(rows: DataFrame, key: str, order: list[Column], count: int) -> DataFr
 def _profiles(members: DataFrame, examples: int) -> DataFrame:
     """The distinct tag sets, each with a few `examples` of its holders, its `size`, and its `codes`, rarest first.
 
-    Codes are negative numbers, so a run of them reads unambiguously as the name of a bucket.
+    Codes are negative numbers, so a run of them reads unambiguously as the name of a bucket. `profile` is a number that
+    stands in for the longer `digest` and sorts like it, so that ties do not depend on the partitioning.
     """
     counts = members.selectExpr("explode(tags) AS tag").groupBy("tag").count()
     common = sql_texts(row.tag for row in counts.orderBy(F.desc("count"), "tag").take(_RANKED_TAGS))
     ranks = f"transform(tags, tag -> array_position({common}, tag))"
     codes = f"zip_with(tags, {ranks}, (tag, rank) -> IF(rank > 0, -rank, xxhash64(tag) | shiftleft(1L, 63)))"
     return (
-        _first(members, "profile", [F.col("cust_uuid")], examples)
-        .groupBy("profile", "tags")
+        _first(members, "digest", [F.col("cust_uuid")], examples)
+        .groupBy("digest", "tags")
         .agg(F.collect_list("cust_uuid").alias("examples"))
-        .selectExpr("profile", "examples", "size(tags) AS size", f"sort_array({codes}) AS codes")
+        .selectExpr("digest", "examples", "size(tags) AS size", f"sort_array({codes}) AS codes")
+        .orderBy("digest")
+        .withColumn("profile", F.monotonically_increasing_id())
     )
 
 
@@ -100,11 +121,13 @@ def _similar_profiles(profiles: DataFrame, threshold: Fraction, kept: int, max_b
     spare = f"CAST(size * {threshold.denominator - threshold.numerator}L DIV {threshold.denominator} AS int)"
     next_shared = F.expr(f"explode(sequence(place + 1, least(shared + {spare}, size - 1)))")
     deeper = {"bucket": F.expr("concat(codes[place], bucket)"), "shared": F.expr("shared + 1")}
+    limit = min(max_bucket, max(_SMALL_BUCKET, int(profiles.count() * _CROWDED_SHARE)))
 
-    searched, crowded = [], [profiles.drop("examples").selectExpr("*", "'' AS bucket", "0 AS shared", "-1 AS place")]
+    everyone = profiles.selectExpr("profile", "size", "codes", "'' AS bucket", "0 AS shared", "-1 AS place")
+    searched, crowded = [], [everyone]
     while True:
         entries = crowded[-1].where("place + 1 < size").withColumn("place", next_shared).withColumns(deeper)
-        buckets = checkpointed(_plan_buckets(entries, F.expr(f"{spare} - (place + 1 - shared)"), max_bucket))
+        buckets = checkpointed(_plan_buckets(entries, F.expr(f"{spare} - (place + 1 - shared)"), limit))
         tiled, split = buckets.selectExpr("count(tiles)", "count_if(tiles IS NULL)").first()
         searched.append(entries.join(broadcast_if_few(buckets.where("tiles IS NOT NULL"), tiled), "bucket"))
         if not split:
@@ -129,9 +152,12 @@ def _plan_buckets(entries: DataFrame, skips_left: Column, max_bucket: int) -> Da
 
 
 def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFrame:
+    """Pairs by the tags that name a bucket and those after them: exact in the bucket of a pair's first shared tags."""
+
     def search(bucket: pa.Table) -> pa.Table:
         bucket = bucket.sort_by("profile")
-        one, other, similarity = _nearest_lists(bucket["codes"].combine_chunks(), threshold, kept)
+        rests, sizes = bucket["rest"].combine_chunks(), bucket["size"].to_numpy()
+        one, other, similarity = _nearest_profiles(rests, sizes, bucket["shared"][0].as_py(), threshold, kept)
         return pa.table([bucket["profile"].take(one), bucket["profile"].take(other), similarity], _PAIR_COLUMNS)
 
     # Searching costs more than the size of the rows suggests, so the partitions are not left to be coalesced.
@@ -139,26 +165,96 @@ def _search_buckets(entries: DataFrame, threshold: float, kept: int) -> DataFram
     buckets = (
         entries.selectExpr("*", "pmod(xxhash64(profile), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
         .where("own != other")
-        .selectExpr("concat_ws('/', bucket, least(own, other), greatest(own, other)) AS bucket", "profile", "codes")
+        .withColumn("bucket", F.expr("concat_ws('/', bucket, least(own, other), greatest(own, other))"))
+        .selectExpr("bucket", "profile", "size", "shared", "slice(codes, place + 2, size) AS rest")
         .repartition(tasks, "bucket")
         .groupBy("bucket")
     )
-    return buckets.applyInArrow(search, "profile binary, partner binary, similarity double")
-
-
-def _nearest_lists(lists: pa.Array, threshold: float, kept: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The places of each list and of its `kept` most similar ones that reach the threshold, with the similarity."""
-    held = incidence(lists, pc.unique(lists.flatten()))
-    shared, sizes = held @ held.T, held.sum(axis=1)
-    # A slightly lenient test without division leaves few pairs to be measured exactly.
-    needed = sizes * (0.999 * threshold / (1 + threshold))
-    one, other = np.divmod(np.flatnonzero(shared >= needed[:, None] + needed), len(lists))
-    both = shared[one, other].astype(np.float64)
-    similarity = both / (sizes[one] + sizes[other] - both)
-    best_first = np.lexsort((-similarity, one))
-    rank = np.arange(len(one)) - np.searchsorted(one, one)
-    chosen = best_first[(rank < kept) & (similarity[best_first] >= threshold)]
-    return one[chosen], other[chosen], similarity[chosen]
+    return buckets.applyInArrow(search, "profile bigint, partner bigint, similarity double")
+
+
+def _nearest_profiles(rests: pa.Array, sizes: np.ndarray, shared: int, threshold: float, kept: int) -> _Pairs:
+    """The places of each profile and of its `kept` most similar ones that reach the threshold, with the similarity.
+
+    All profiles have `shared` tags in common, and may share more of their `rests`. The earlier place wins a tie.
+    """
+    if len(sizes) <= _UNSPLIT_IN_TASK:
+        return _compare_in_blocks(rests, sizes, shared, threshold, kept)
+    tags, lengths = rests.flatten().to_numpy(), list_lengths(rests)
+    ends = np.cumsum(lengths)
+    skips_left = (shared + lengths - 0.999 * threshold * sizes).astype(np.int64)
+    choices = np.minimum(skips_left + 1, lengths)
+    owners, places = np.repeat(np.arange(len(sizes)), choices), _ranges(ends - lengths, choices)
+    counts = np.unique(tags[places], return_counts=True)[1]
+    if (counts**2).sum() > _PAIRS_AFTER_SPLIT * len(sizes) ** 2:
+        return _compare_in_blocks(rests, sizes, shared, threshold, kept)
+
+    found = [_sharing_no_more(sizes, shared, threshold, kept)]
+    for branch in np.split(np.argsort(tags[places], kind="stable"), np.cumsum(counts)):
+        if len(branch) > 1:
+            rows, starts = owners[branch], places[branch] + 1
+            later = to_lists(tags[_ranges(starts, ends[rows] - starts)], ends[rows] - starts)
+            one, other, similarity = _nearest_profiles(later, sizes[rows], shared + 1, threshold, kept)
+            found.append((rows[one], rows[other], similarity))
+    return _best_pairs(found, kept)[0]
+
+
+def _sharing_no_more(sizes: np.ndarray, shared: int, threshold: float, kept: int) -> _Pairs:
+    """The best pairs that the `shared` tags alone make similar enough, which are those with the shortest partners."""
+    enough = np.flatnonzero(shared / sizes >= threshold)
+    shortest = enough[np.argsort(sizes[enough], kind="stable")[:kept]]
+    similarity = shared / (sizes[enough, None] + sizes[shortest] - shared)
+    one, other = np.nonzero(similarity >= threshold)
+    return enough[one], shortest[other], similarity[one, other]
+
+
+def _compare_in_blocks(rests: pa.Array, sizes: np.ndarray, shared: int, threshold: float, kept: int) -> _Pairs:
+    """The nearest profiles by matrix products of bounded size, without partners whose lengths rule out a match."""
+    # Slightly lenient tests without division leave few pairs to be measured exactly.
+    ratio = 0.999 * threshold / (1 + threshold)
+    needed = (sizes * ratio).astype(np.float32)
+    longest_partner = np.floor((shared + list_lengths(rests)) / ratio - sizes)
+
+    def nearest(rows: np.ndarray) -> _Pairs:
+        own = rests.take(rows)
+        tags = pc.unique(own.flatten())
+        held, lacking = incidence(own, tags), needed[rows, None] - shared
+        partners = np.flatnonzero((sizes <= longest_partner[rows].max()) & (longest_partner >= sizes[rows].min()))
+        best, to_beat = (rows[:0], rows[:0], np.empty(0)), np.full(len(rows), np.nextafter(threshold, 0))
+        for block in _blocks(partners, _BLOCK_PARTNERS):
+            common = held @ incidence(rests.take(block), tags).T
+            one, other = np.divmod(np.flatnonzero(common >= lacking + needed[block]), len(block))
+            both = common[one, other].astype(np.float64) + shared
+            similarity = both / (sizes[rows[one]] + sizes[block[other]] - both)
+            if (better := similarity > to_beat[one]).any():
+                best, rank = _best_pairs([best, (one[better], block[other[better]], similarity[better])], kept)
+                full, _, worst = (column[rank == kept - 1] for column in best)
+                to_beat[full] = worst
+        return rows[best[0]], *best[1:]
+
+    return _joined([nearest(rows) for rows in _blocks(np.lexsort((longest_partner, sizes)), _BLOCK_PROFILES)])
+
+
+def _blocks(places: np.ndarray, size: int) -> list[np.ndarray]:
+    return [places[start : start + size] for start in range(0, len(places), size)]
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _joined(parts: list[_Pairs]) -> _Pairs:
+    return tuple(np.concatenate(column) for column in zip(*parts, strict=True))
+
+
+def _best_pairs(parts: list[_Pairs], kept: int) -> tuple[_Pairs, np.ndarray]:
+    """Each profile's `kept` best pairs, each once with its greatest similarity, and their ranks from 0."""
+    one, other, similarity = _joined(parts)
+    order = np.lexsort((other, -similarity, one))
+    best_first = order[np.sort(np.unique((one << 32 | other)[order], return_index=True)[1])]
+    rank = np.arange(len(best_first)) - np.searchsorted(one[best_first], one[best_first])
+    chosen = best_first[rank < kept]
+    return (one[chosen], other[chosen], similarity[chosen]), rank[rank < kept]
 
 
 def _pair_with_shortest(crowded: DataFrame, threshold: float, kept: int) -> DataFrame:

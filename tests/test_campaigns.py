@@ -4,11 +4,14 @@ import math
 from collections import Counter, defaultdict
 from itertools import combinations
 from pathlib import Path
+from random import Random
 
+import pyarrow as pa
 import pytest
 
 from tagloom.analytics import capacity, itemsets, lookalikes
 from tagloom.feed_layout import PLACEHOLDER_ID
+from tagloom.functions.matrices import list_lengths
 from tagloom.operators.campaigns import control_group_split
 from tagloom.plans import exports
 from tagloom.queries import campaigns
@@ -79,6 +82,43 @@ def test_many_long_near_copies_are_searched_in_tiles_instead_of_being_split_with
     assert_exact_neighbours(lookalikes.similar_customers(customers, max_bucket=30), customers)
 
 
+def test_more_customers_do_not_put_each_into_more_buckets(spark, monkeypatch):
+    search, searched = lookalikes._search_buckets, []
+
+    def count_and_search(entries, *settings):
+        searched.append(entries.selectExpr("sum(tiles - 1)").first()[0])
+        return search(entries, *settings)
+
+    monkeypatch.setattr(lookalikes, "_search_buckets", count_and_search)
+    tags = "transform(sequence(1, 9), n -> concat('T', pmod(xxhash64(id, n), 24))) AS tags"
+    for count in (30_000, 120_000):
+        lookalikes.similar_customers(spark.range(count).selectExpr("string(id) AS cust_uuid", tags))
+    assert searched[1] <= 4.1 * searched[0]
+
+
+def test_tied_lookalikes_do_not_depend_on_buckets_or_partitions(table, session):
+    lists = list(random_tag_lists(7, 400, "c", longest=14).items())
+    scattered = session.createDataFrame(lists, CUSTOMERS).repartition(5)
+    whole = lookalikes.similar_customers(table(CUSTOMERS, *lists))
+    assert rows_of(lookalikes.similar_customers(scattered, max_bucket=100)) == rows_of(whole)
+
+
+@pytest.mark.parametrize(("shared", "least"), [(1, 0.7), (3, 0.7), (2, 0.5)])
+def test_a_large_bucket_is_searched_exactly_in_its_task(monkeypatch, shared, least):
+    for name, size in {"_UNSPLIT_IN_TASK": 8, "_BLOCK_PROFILES": 7, "_BLOCK_PARTNERS": 11}.items():
+        monkeypatch.setattr(lookalikes, name, size)
+    random = Random(8)
+    held = list({frozenset(random.sample(range(random.choice([9, 40])), random.randint(0, 6))) for _ in range(900)})
+    rests = pa.array([sorted(tags) for tags in held])
+    found = defaultdict(list)
+    for one, other, value in zip(*lookalikes._nearest_profiles(rests, list_lengths(rests) + shared, shared, least, 6)):
+        if one != other:
+            found[one].append((-value, other))
+    for one, own in enumerate(held):
+        exact = [(-(shared + len(own & tags)) / (shared + len(own | tags)), other) for other, tags in enumerate(held)]
+        assert sorted(found[one])[:5] == sorted(pair for pair in exact if -pair[0] >= least)[1:6]
+
+
 def test_tag_sets_are_exact_when_the_candidates_take_many_passes(table):
     lists = random_tag_lists(6, 300, "c")
     held = [sorted(plain_tag_set(tags)) for tags in lists.values()]
