@@ -3,6 +3,10 @@
     features.csv or features.parquet    the newest delivery, a file or a folder of files, replaced by the next one
     uploads/received=<microseconds>/    the uploads of that instant, which stay: CSV sheets under their object names,
                                         or Parquet files of loaded rows; give it its name once it is complete
+    uploads/batches/                    loaded rows of any number of whole uploads, which stay: Parquet files or folders
+                                        of them, named likewise; each upload counts as landed at its `received_at`
+
+Every file costs a listing and a read, so a source of thousands of uploads should send them in batches.
 
 The job changes nothing in the landing folder. The store knows which uploads it has merged and which state of the feed
 it has segmented, each noted with the last write of that step, so a run can be stopped and repeated at any point.
@@ -18,13 +22,17 @@ from pyspark.sql import functions as F
 from tagloom import schemas
 from tagloom.operators.attribution import SheetLocation
 from tagloom.operators.deliveries import RunTime, list_deliveries
+from tagloom.operators.group_edits import UPLOAD
 from tagloom.plans import daily, group_sync
+from tagloom.scaling.bounded import broadcast_if_few
+from tagloom.scaling.scratch import checkpointed
 from tagloom.sources.files import Folder
 from tagloom.sources.store import Store
 
 FEED_NAMES = ("features.csv", "features.parquet")
 
 _UPLOADS = "uploads"
+_BATCHES = f"{_UPLOADS}/batches"
 _PREFIX = "received="
 
 
@@ -64,14 +72,32 @@ def process_new_files(
 
 
 def land_uploads(uploads: DataFrame, landing: str) -> None:
-    """Lay loaded upload rows out in a landing folder that has none yet."""
-    dated = uploads.withColumn("received", F.unix_micros("received_at")).hint("rebalance", "received")
-    dated.write.partitionBy("received").parquet(f"{landing}/{_UPLOADS}")
+    """Add the loaded rows of whole uploads to a landing folder as one batch, while the job is not running."""
+    uploads.write.mode("append").parquet(f"{landing}/{_BATCHES}")
 
 
 def _new_uploads(store: Store, landing: Folder, now: RunTime) -> list[DataFrame]:
+    return _new_in_batches(store, landing, now) + _new_in_own_folders(store, landing, now)
+
+
+def _new_in_batches(store: Store, landing: Folder, now: RunTime) -> list[DataFrame]:
+    if not landing.exists(_BATCHES):
+        return []
+    reader = store.spark.read.schema(schemas.GROUP_UPLOADS).option("recursiveFileLookup", True)
+    due = reader.parquet(f"{landing.path}/{_BATCHES}").where(F.col("received_at") <= now.instant).drop("line_no")
+    # Of the uploads taken earlier, only the keys are shuffled.
+    key = F.struct(*UPLOAD)
+    taken = group_sync.taken_uploads(store).select(key.alias("upload"))
+    new = checkpointed(due.select(key.alias("upload")).distinct().join(taken, "upload", "left_anti"))
+    count = new.count()
+    return [due.join(broadcast_if_few(new, count), key == F.col("upload"), "left_semi")] if count else []
+
+
+def _new_in_own_folders(store: Store, landing: Folder, now: RunTime) -> list[DataFrame]:
     names = (name for name in landing.names(_UPLOADS) if name.startswith(_PREFIX))
     folders = {RunTime(int(name.removeprefix(_PREFIX))): f"{_UPLOADS}/{name}" for name in names}
+    if not folders:
+        return []
     new = folders.keys() - set(list_deliveries(group_sync.taken_uploads(store)))
     sheets, loaded = [], []
     for received in sorted(instant for instant in new if instant <= now):

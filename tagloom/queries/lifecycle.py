@@ -6,10 +6,10 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagloom.functions.business_time import BUSINESS_ZONE, day_of_minute
+from tagloom.functions.business_time import BUSINESS_ZONE, business_day, day_of_minute
 from tagloom.operators.deliveries import RunTime, in_deliveries, list_deliveries
 from tagloom.plans import erasure, scheduled
-from tagloom.scaling.bounded import broadcast_if_few, local_table
+from tagloom.scaling.bounded import broadcast_if_few, list_periods, local_table
 from tagloom.scaling.scratch import checkpointed, discard_scratch
 from tagloom.sources.dataset import Dataset
 from tagloom.sources.files import Folder
@@ -23,9 +23,10 @@ def process_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, feed_name = Folder(spark, store.path("landing")), scheduled.FEED_NAMES[1]
     scheduled.land_uploads(data.group_uploads, landing.path)
     deliveries = list_deliveries(data.feature_feed)
+    upload_days = list_periods(data.group_uploads, business_day("received_at").alias("day"))
 
     runs, landed = [], None
-    for noon in _noons([*deliveries, *list_deliveries(data.group_uploads)]):
+    for noon in _noons([*(delivery.day for delivery in deliveries), *upload_days]):
         newest = max((delivery for delivery in deliveries if delivery <= noon), default=None)
         if newest != landed:
             landed = newest
@@ -47,9 +48,9 @@ def process_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _noons(landings: list[RunTime]) -> list[RunTime]:
+def _noons(landing_days: list[str]) -> list[RunTime]:
     """Noon of each business day with a landing, and of the day after."""
-    days = {datetime.strptime(landing.day, "%Y%m%d").replace(tzinfo=ZoneInfo(BUSINESS_ZONE)) for landing in landings}
+    days = {datetime.strptime(day, "%Y%m%d").replace(tzinfo=ZoneInfo(BUSINESS_ZONE)) for day in landing_days}
     return sorted({RunTime.of(day + timedelta(hours=hours)) for day in days for hours in (12, 36)})
 
 

@@ -9,7 +9,7 @@ from tagloom import schemas
 from tagloom.operators.deliveries import RunTime
 from tagloom.plans import daily
 from tagloom.plans.erasure import erase_customers
-from tagloom.plans.scheduled import process_new_files
+from tagloom.plans.scheduled import land_uploads, process_new_files
 from tagloom.scaling.scratch import discard_scratch, scratch_folder
 from tagloom.sources.feed_csv import HEADER
 from tagloom.sources.store import Store
@@ -46,6 +46,10 @@ def land_sheet(landing, time, tag):
     file.write_text(f"id,tags,c,p,d,m\ng,['{tag}'],,,,\n")
 
 
+def upload_row(time, tag):
+    return "groups/master.csv", time, 2, "g", f"['{tag}']", None, None, None, None
+
+
 def stop_before_commits_to(monkeypatch, name, allowed=0):
     commit, seen = Table._commit, []
 
@@ -76,6 +80,29 @@ def test_files_under_recurring_names_are_each_taken_once_and_not_before_they_lan
     assert rows_of(store.group_change_log.read(), "object_name") == {("groups/master [1].csv",): 2}
 
 
+def test_many_uploads_land_unchanged_in_few_files(spark, table, landing):
+    uploads = table(schemas.GROUP_UPLOADS, *(upload_row(MORNING + n * HOUR / 60, f"T{n}") for n in range(60)))
+    land_uploads(uploads.repartition(2), str(landing))
+    files = [str(file) for file in landing.rglob("*.parquet")]
+    assert len(files) == 2
+    assert rows_of(spark.read.parquet(*files)) == rows_of(uploads)
+
+
+def test_batched_uploads_are_each_taken_once_when_due_despite_a_stop_or_a_late_batch(store, table, landing, run):
+    batch = upload_row(MORNING, "A"), upload_row(MORNING + DAY, "C")
+    land_uploads(table(schemas.GROUP_UPLOADS, *batch), str(landing))
+    assert run(MORNING - HOUR) == (0, False)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        stop_before_commits_to(patch, "marketing_groups")
+        run(MORNING)
+    assert [run(MORNING), run(MORNING)] == [(1, False), (0, False)]
+
+    land_uploads(table(schemas.GROUP_UPLOADS, upload_row(MORNING - HOUR, "late")), str(landing))
+    land_sheet(landing, MORNING + HOUR, "B")
+    assert [run(MORNING + DAY), run(MORNING + DAY)] == [(3, False), (0, False)]
+    assert rows_of(store.group_change_log.read(), "new_value") == expect(("A",), ("B",), ("C",))
+
+
 @pytest.mark.parametrize(("stopped", "allowed"), [("marketing_groups", 0), ("assignment_log", 0), ("run_status", 1)])
 def test_a_retry_after_a_stop_loses_no_file_and_applies_none_twice(store, landing, run, stopped, allowed):
     land_feed(landing, MORNING, "a")
